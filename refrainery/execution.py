@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,7 +54,11 @@ def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet, for wide rows of which each reader needs only a part."""
+    """Like ``checkpoint`` but as Parquet, so that readers can skip columns and Spark knows the real size.
+
+    Loops that join a table to itself need this. A checkpoint inherits Spark's size estimate, which squares
+    at each such join until planning spends its time on the arithmetic.
+    """
     path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -83,7 +86,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -98,18 +101,14 @@ def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Run the enclosed actions with the given number of shuffle partitions."""
-    before = shuffle_partitions(spark)
-    if partitions == before:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same query in another session of this application, to run it under that session's settings."""
+    view = f"refrainery_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        df.sparkSession.catalog.dropGlobalTempView(view)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

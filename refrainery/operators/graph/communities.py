@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, materialize
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.network import Adjacency, Network, destination
 from refrainery.operators.graph.traversal import merged_arcs, name_groups, regroup
@@ -42,11 +42,11 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
 
 def _move_nodes(network: Network, sides: DataFrame | None) -> DataFrame:
     nodes = network.nodes.withColumn("side", F.lit(None).cast("int")) if sides is None else sides
-    state = checkpoint(nodes.selectExpr("node", "node AS group", "volume", "side"))
+    state = materialize(nodes.selectExpr("node", "node AS group", "volume", "side"))
     with network.laid_out() as adjacency:
         for turn in range(TURNS_PER_LEVEL):
             coin = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "node"), F.lit(2))
-            state = checkpoint(_take_turn(adjacency, state, F.coalesce("side", coin) == turn % 2, network.volume))
+            state = materialize(_take_turn(adjacency, state, F.coalesce("side", coin) == turn % 2, network.volume))
     return state.select("node", "group")
 
 

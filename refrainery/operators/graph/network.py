@@ -17,11 +17,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint_measured, shuffling_into
+from refrainery.execution import SHUFFLE_PARTITIONS, checkpoint, checkpoint_measured, in_session
 
-ARCS_PER_TASK = 2_000_000
+MIN_ARCS_PER_TASK = 25_000
+MAX_ARCS_PER_TASK = 2_000_000
 MIN_HUB_ARCS = 100_000
 STEPS_PER_CHECKPOINT = 6
+# The layout fixes the partitioning and the joins of every step, so planning again after each one only costs
+# time. Without stage numbers in their class names, all steps also share one piece of generated code.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @dataclass
@@ -73,17 +82,13 @@ class Network:
         if self._adjacency is not None:
             yield self._adjacency
             return
-        spark = self.arcs.sparkSession
-        needed = math.ceil((self.arc_count + self.node_count) / ARCS_PER_TASK)
-        partitions = max(spark.sparkContext.defaultParallelism, needed)
-        with shuffling_into(spark, partitions):
-            self._adjacency = Adjacency(self, partitions)
-            try:
-                self._adjacency.table.persist().count()
-                yield self._adjacency
-            finally:
-                self._adjacency.table.unpersist()
-                self._adjacency = None
+        self._adjacency = Adjacency(self)
+        try:
+            self._adjacency.table.persist().count()
+            yield self._adjacency
+        finally:
+            self._adjacency.table.unpersist()
+            self._adjacency = None
 
 
 class Adjacency:
@@ -96,7 +101,15 @@ class Adjacency:
     definition there are fewer hubs than partitions.
     """
 
-    def __init__(self, network: Network, partitions: int):
+    def __init__(self, network: Network):
+        spark = network.arcs.sparkSession
+        row_count = network.arc_count + network.node_count
+        busy_cores = min(math.ceil(row_count / MIN_ARCS_PER_TASK), spark.sparkContext.defaultParallelism)
+        partitions = max(busy_cores, math.ceil(row_count / MAX_ARCS_PER_TASK), 2)
+        self._session = spark.newSession()
+        for setting, value in {**STEP_SETTINGS, SHUFFLE_PARTITIONS: partitions}.items():
+            self._session.conf.set(setting, value)
+
         fair_share = max(network.arc_count // partitions, MIN_HUB_ARCS)
         self._partitions = partitions
         self._hubs: list[int] = []
@@ -123,11 +136,34 @@ class Adjacency:
             return state.hint("shuffle_hash").join(self.table, self._key)
         return state.join(self.table.hint("shuffle_hash"), self._key)
 
-    def spread_mass(self, state: DataFrame, one_row_per_node: bool = True) -> DataFrame:
+    def spread_mass(self, state: DataFrame) -> DataFrame:
         """Where the ``mass`` of the nodes in ``state`` lies after one random step."""
-        moving = self.leaving(state, one_row_per_node).where("NOT stay")
+        moving = self.leaving(state).where("NOT stay")
         return moving.groupBy(destination()).agg(F.expr("sum(mass * share) AS mass"))
 
+    def run(self, steps: DataFrame) -> DataFrame:
+        """Checkpoint a chain of steps, under settings that suit it and leave the caller's session alone."""
+        return in_session(checkpoint(in_session(steps, self._session)), steps.sparkSession)
+
+    def run_measured(self, steps: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``run``, with whole-table aggregates of the result."""
+        state, seen = checkpoint_measured(in_session(steps, self._session), **metrics)
+        return in_session(state, steps.sparkSession), seen
+
+    def until_settled(
+        self, state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Column, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Repeat ``step`` until no row is ``moving``, and return the final state with its ``metrics``.
+
+        Several steps run between checkpoints, so ``step`` must leave a settled state as it is.
+        """
+        while True:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                state = step(state)
+            state, seen = self.run_measured(state, moving=F.count_if(moving), **metrics)
+            if not seen["moving"]:
+                return state, seen
+
     def _shards(self) -> Column:
         return F.when(F.col("node").isin(self._hubs), self._partitions).otherwise(1)
 
@@ -145,18 +181,3 @@ def destination() -> Column:
 def own(column: Column | str) -> Column:
     """Within a step's aggregation, the value that the receiving node itself had, if it had any."""
     return F.max(F.when(F.col("stay"), F.col(column) if isinstance(column, str) else column))
-
-
-def until_settled(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Column, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Repeat ``step`` until no row is ``moving``, and return the final state with its ``metrics``.
-
-    Several steps run between checkpoints, so ``step`` must leave a settled state as it is.
-    """
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            state = step(state)
-        state, seen = checkpoint_measured(state, moving=F.count_if(moving), **metrics)
-        if not seen["moving"]:
-            return state, seen

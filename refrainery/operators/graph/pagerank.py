@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, checkpoint_measured
 from refrainery.operators.graph.model import Graph
-from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Adjacency, destination, own, until_settled
+from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Adjacency, destination, own
 from refrainery.operators.relational import top_k
 
 RESET = 0.15
@@ -43,7 +43,7 @@ def pagerank(graph: Graph, tolerance: float = GLOBAL_TOLERANCE, reset: float = R
     first = F.col("size") * reset
     start = graph.network.nodes.select("node", first.alias("rank"), first.alias("increment"))
     with graph.network.laid_out() as adjacency:
-        ranks, total = _settle_increments(start, _increment_step(adjacency, F.col("size") * tolerance, reset))
+        ranks, total = _settle_increments(adjacency, start, tolerance, reset)
     scale = graph.network.vertex_count / (total or 1)
     return graph.vertices.join(ranks, "node").withColumn("rank", F.col("rank") / F.col("size") * scale)
 
@@ -57,7 +57,7 @@ def personalized_pagerank(
     start = graph.network.nodes.where(F.col("node") == source.node).selectExpr("node", "0D AS rank", "1D AS increment")
     with graph.network.laid_out() as adjacency:
         start = _increment_step(adjacency, F.lit(tolerance), reset)(start)
-        ranks, total = _settle_increments(start, _increment_step(adjacency, F.col("size") * tolerance, reset))
+        ranks, total = _settle_increments(adjacency, start, tolerance, reset)
     rank = F.coalesce(F.col("rank") / F.col("size"), F.lit(0.0)) + (F.col("id") == source.id).cast("double")
     return graph.vertices.join(ranks, "node", "left").withColumn("rank", rank / (total + 1))
 
@@ -70,8 +70,9 @@ def _increment_step(adjacency: Adjacency, threshold: Column, reset: float) -> Ca
     return lambda state: adjacency.leaving(state).where(needed).groupBy(receiver).agg(*updates)
 
 
-def _settle_increments(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, float]:
-    state, seen = until_settled(start, step, F.col("increment") > 0, total=F.sum("rank"))
+def _settle_increments(adjacency: Adjacency, start: DataFrame, tolerance: float, reset: float) -> tuple[DataFrame, float]:
+    step = _increment_step(adjacency, F.col("size") * tolerance, reset)
+    state, seen = adjacency.until_settled(start, step, F.col("increment") > 0, total=F.sum("rank"))
     return state.select("node", "rank"), seen["total"] or 0.0
 
 
@@ -151,7 +152,7 @@ def _power_iteration(
                 new: F.max(F.abs(F.col(new) - F.col(old)) / F.col(new if relative else "vertices"))
                 for old, new in zip(history, results)
             }
-            state, seen = checkpoint_measured(state, **changes)
+            state, seen = adjacency.run_measured(state, **changes)
             settled = next((name for name in results if (seen[name] or 0.0) <= tolerance), None)
             state = state.select("node", "restart", F.col(settled or "rank").alias("rank"))
             if settled:
@@ -176,7 +177,7 @@ def restart_walks(graph: Graph, sources: DataFrame, steps: int, reset: float = R
             moving = adjacency.leaving(state, one_row_per_node=False).where("stay OR wave > 0")
             state = moving.groupBy("walk", destination()).agg(left_behind, wave)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                state = checkpoint(state)
+                state = adjacency.run(state)
     return state.selectExpr("walk", "node", "rank + wave AS rank")
 
 
@@ -218,7 +219,7 @@ def closest_of_kind(graph: Graph, kind: str, k: int = 5, precision: float = 0.00
             for _ in range(STEPS_PER_CHECKPOINT):
                 moving = adjacency.leaving(state, one_row_per_node=False).where(needed)
                 state = moving.groupBy("target", destination()).agg(*updates).where(worth_keeping)
-            state, seen = checkpoint_measured(state, active=F.count_if(active))
+            state, seen = adjacency.run_measured(state, active=F.count_if(active))
             scores.append(state.where("score > 0 AND node != target"))
             if not seen["active"]:
                 break

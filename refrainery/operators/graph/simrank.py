@@ -28,7 +28,7 @@ def simrank(graph: Graph, source: Row, steps: int = 5, decay: float = 0.8, sampl
         for _ in range(steps):
             waves.append(adjacency.spread_mass(waves[-1]))
         numbered = (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves) if step)
-        visits = checkpoint(reduce(DataFrame.union, numbered).join(network.nodes, "node"))
+        visits = adjacency.run(reduce(DataFrame.union, numbered).join(network.nodes, "node"))
 
         degree = F.col("volume") / F.col("size")
         meets_at_once = F.when(F.col("step") < steps, decay / degree).otherwise(0.0)
@@ -42,7 +42,7 @@ def simrank(graph: Graph, source: Row, steps: int = 5, decay: float = 0.8, sampl
         for step in range(steps, 0, -1):
             joining = meetings.where(F.col("step") == step).drop("step")
             returning = adjacency.spread_mass(returning.union(joining))
-        scores = checkpoint(returning.join(network.nodes, "node").selectExpr("node", "mass / volume AS score"))
+        scores = adjacency.run(returning.join(network.nodes, "node").selectExpr("node", "mass / volume AS score"))
     score = F.when(F.col("id") == source.id, 1.0).otherwise(F.greatest("score", F.lit(0.0)))
     return graph.vertices.join(scores, "node", "left").withColumn("score", score)
 

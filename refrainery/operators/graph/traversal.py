@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, materialize
 from refrainery.operators.graph.model import Graph
-from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Network, destination, own, until_settled
+from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Network, destination, own
 from refrainery.operators.relational import top_k
 
 
@@ -26,7 +26,7 @@ def _component_groups(network: Network, level: int) -> DataFrame:
     with network.laid_out() as adjacency:
         for _ in range(STEPS_PER_CHECKPOINT):
             groups = adjacency.leaving(groups).groupBy(destination()).agg(leader)
-        groups = checkpoint(groups)
+        groups = adjacency.run(groups)
         remaining = Network.of(merged_arcs(network, groups).where("node != dst"))
     return regroup(groups, _component_groups(remaining, level + 1)) if remaining.arc_count else groups
 
@@ -36,7 +36,7 @@ def merged_arcs(network: Network, groups: DataFrame) -> DataFrame:
     with network.laid_out() as adjacency:
         leaving = adjacency.leaving(groups).where("NOT stay").selectExpr("dst AS node", "group AS dst", "weight")
         merged = leaving.join(groups, "node").groupBy(F.col("group").alias("node"), "dst")
-        return checkpoint(merged.agg(F.sum("weight").alias("weight")))
+        return materialize(merged.agg(F.sum("weight").alias("weight")))
 
 
 def regroup(groups: DataFrame, merges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def distances(graph: Graph, sources: DataFrame) -> DataFrame:
         def widen(state: DataFrame) -> DataFrame:
             return adjacency.leaving(state).where("stay OR new").groupBy(destination()).agg(*updates)
 
-        reached, _ = until_settled(start, widen, F.col("new"))
+        reached, _ = adjacency.until_settled(start, widen, F.col("new"))
     return graph.vertices.join(reached.drop("new"), "node", "left")
 
 
