@@ -103,6 +103,8 @@ def fan_out(df: DataFrame, *keys: str) -> DataFrame:
 
 def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
     """The same query in another session of this application, to run it under that session's settings."""
+    if df.sparkSession is session:
+        return df
     view = f"refrainery_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:

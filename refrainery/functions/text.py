@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +10,8 @@ ASCII_SPACE = "\t\n\x0b\x0c\r "
 UNICODE_SPACE = ASCII_SPACE + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+# A whole run of ASCII punctuation that starts or ends a word. Each run is tried once, however long it is.
+EDGE_PUNCTUATION = r"\p{Punct}(?:(?<![^ ].)\p{Punct}*+|(?<!\p{Punct}.)\p{Punct}*+(?![^ ]))"
 # The endings that mark a title as a remix, in the order in which they are removed.
 REMIX_MARKS = ("- remix", "(remix)")
 
@@ -55,8 +55,8 @@ def strip_punctuation(text: Column | str) -> Column:
 
     A word of nothing but punctuation leaves an empty slot.
     """
-    pieces = F.array_remove(F.split(text, r"\p{IsWhite_Space}"), "")
-    return F.array_join(F.transform(pieces, lambda word: F.btrim(word, F.lit(string.punctuation))), " ")
+    spaced = F.array_join(F.array_remove(F.split(text, r"\p{IsWhite_Space}"), ""), " ")
+    return F.regexp_replace(spaced, EDGE_PUNCTUATION, "")
 
 
 def tokenize(text: Column | str) -> Column:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, materialize
 from refrainery.operators.graph.model import Graph
-from refrainery.operators.graph.network import Adjacency, Network, destination
+from refrainery.operators.graph.network import Network, destination
 from refrainery.operators.graph.traversal import merged_arcs, name_groups, regroup
 from refrainery.operators.relational import top_k
 
+log = logging.getLogger(__name__)
+
 TURNS_PER_LEVEL = 4
 
 
@@ -32,6 +36,7 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
         moved = _move_nodes(network, sides if modularity is None else None)
         arcs = merged_arcs(network, moved)
         reached = _modularity(arcs, network.volume)
+        log.info("modularity %.3f after grouping %d nodes", reached, network.node_count)
         if modularity is None or reached > modularity:
             groups = regroup(groups, moved)
         if modularity is not None and reached < modularity + min_gain:
@@ -41,26 +46,24 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
 
 
 def _move_nodes(network: Network, sides: DataFrame | None) -> DataFrame:
+    """Let the two sides take turns at moving each of their nodes to its best group, which may be its present one."""
     nodes = network.nodes.withColumn("side", F.lit(None).cast("int")) if sides is None else sides
-    state = materialize(nodes.selectExpr("node", "node AS group", "volume", "side"))
-    with network.laid_out() as adjacency:
+    others_volume = F.col("group_volume") - F.when(F.col("present"), F.col("own_volume")).otherwise(0)
+    gain = F.col("ties") - others_volume / network.volume * F.col("own_volume")
+    groups = network.nodes.selectExpr("node", "node AS group", "volume AS group_volume")
+    with network.towards(nodes.selectExpr("node AS dst", "volume AS own_volume", "side")).laid_out() as adjacency:
         for turn in range(TURNS_PER_LEVEL):
-            coin = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "node"), F.lit(2))
-            state = materialize(_take_turn(adjacency, state, F.coalesce("side", coin) == turn % 2, network.volume))
-    return state.select("node", "group")
-
-
-def _take_turn(adjacency: Adjacency, state: DataFrame, may_move: Column, total_volume: int) -> DataFrame:
-    """Move each node that may to its best group. Its ``stay`` row makes the present group a candidate."""
-    heard = adjacency.leaving(state.select("node", "group")).groupBy(destination(), F.col("group").alias("choice"))
-    options = heard.agg(F.expr("sum(if(node = dst, 0, weight)) AS ties"))
-    group_volumes = checkpoint(state.groupBy(F.col("group").alias("choice")).agg(F.sum("volume").alias("choice_volume")))
-    is_present = F.col("choice") == F.col("group")
-    others_volume = F.col("choice_volume") - F.when(is_present, F.col("volume")).otherwise(0)
-    gain = F.col("ties") - others_volume / total_volume * F.col("volume")
-    scored = options.join(state.where(may_move), "node").join(group_volumes, "choice").withColumn("gain", gain)
-    best = top_k(scored, [F.desc("gain"), is_present.desc(), "choice"], 1, by=["node"]).select("node", "choice")
-    return state.join(best, "node", "left").withColumn("group", F.coalesce("choice", "group")).drop("choice")
+            coin = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "dst"), F.lit(2))
+            heard = adjacency.leaving(groups).where(F.col("stay") | (F.coalesce("side", coin) == turn % 2))
+            options = heard.groupBy(destination(), "own_volume", "group", "group_volume").agg(
+                F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present")
+            )
+            best = top_k(options, [gain.desc(), F.desc("present"), "group"], 1, by=["node"])
+            moved = materialize(best.select("node", "group", "own_volume"))
+            if turn + 1 < TURNS_PER_LEVEL:
+                volumes = checkpoint(moved.groupBy("group").agg(F.sum("own_volume").alias("group_volume")))
+                groups = moved.drop("own_volume").join(volumes, "group")
+    return moved.select("node", "group")
 
 
 def _modularity(merged: DataFrame, total_volume: int) -> float:

@@ -22,7 +22,7 @@ from refrainery.execution import SHUFFLE_PARTITIONS, checkpoint, checkpoint_meas
 MIN_ARCS_PER_TASK = 25_000
 MAX_ARCS_PER_TASK = 2_000_000
 MIN_HUB_ARCS = 100_000
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 8
 # The layout fixes the partitioning and the joins of every step, so planning again after each one only costs
 # time. Without stage numbers in their class names, all steps also share one piece of generated code.
 STEP_SETTINGS = {
@@ -84,7 +84,7 @@ class Network:
             return
         self._adjacency = Adjacency(self)
         try:
-            self._adjacency.table.persist().count()
+            self._adjacency.table.persist()
             yield self._adjacency
         finally:
             self._adjacency.table.unpersist()
@@ -106,7 +106,7 @@ class Adjacency:
         row_count = network.arc_count + network.node_count
         busy_cores = min(math.ceil(row_count / MIN_ARCS_PER_TASK), spark.sparkContext.defaultParallelism)
         partitions = max(busy_cores, math.ceil(row_count / MAX_ARCS_PER_TASK), 2)
-        self._session = spark.newSession()
+        self._caller, self._session = spark, spark.newSession()
         for setting, value in {**STEP_SETTINGS, SHUFFLE_PARTITIONS: partitions}.items():
             self._session.conf.set(setting, value)
 
@@ -123,7 +123,7 @@ class Adjacency:
             rows = rows.withColumn("shard", F.pmod(F.hash("dst"), self._shards()))
         sources = self._per_shard(network.nodes.select("node", "size", "volume"))
         joined = rows.repartition(partitions, *self._key).join(sources.hint("shuffle_hash"), self._key)
-        self.table = joined.withColumn("share", F.expr("if(stay, 0D, weight / volume)"))
+        self.table = in_session(joined.withColumn("share", F.expr("if(stay, 0D, weight / volume)")), self._session)
 
     def leaving(self, state: DataFrame, one_row_per_node: bool = True) -> DataFrame:
         """Join ``state`` (node, ...) to the rows that leave its nodes.
@@ -141,28 +141,31 @@ class Adjacency:
         moving = self.leaving(state).where("NOT stay")
         return moving.groupBy(destination()).agg(F.expr("sum(mass * share) AS mass"))
 
-    def run(self, steps: DataFrame) -> DataFrame:
-        """Checkpoint a chain of steps, under settings that suit it and leave the caller's session alone."""
-        return in_session(checkpoint(in_session(steps, self._session)), steps.sparkSession)
+    def advance(self, steps: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Checkpoint a chain of steps and take whole-table aggregates, in a session with ``STEP_SETTINGS``."""
+        steps = in_session(steps, self._session)
+        return checkpoint_measured(steps, **metrics) if metrics else (checkpoint(steps), {})
+
+    def hand_back(self, state: DataFrame) -> DataFrame:
+        """Return a state from ``advance`` to the caller's session, whose settings were never touched."""
+        return in_session(state, self._caller)
 
-    def run_measured(self, steps: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``run``, with whole-table aggregates of the result."""
-        state, seen = checkpoint_measured(in_session(steps, self._session), **metrics)
-        return in_session(state, steps.sparkSession), seen
+    def run(self, steps: DataFrame) -> DataFrame:
+        return self.hand_back(self.advance(steps)[0])
 
     def until_settled(
         self, state: DataFrame, step: Callable[[DataFrame], DataFrame], moving: Column, **metrics: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Repeat ``step`` until no row is ``moving``, and return the final state with its ``metrics``.
 
-        Several steps run between checkpoints, so ``step`` must leave a settled state as it is.
+        Several steps run between checkpoints, so a settled state must come to no harm from more.
         """
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = step(state)
-            state, seen = self.run_measured(state, moving=F.count_if(moving), **metrics)
+            state, seen = self.advance(state, moving=F.count_if(moving), **metrics)
             if not seen["moving"]:
-                return state, seen
+                return self.hand_back(state), seen
 
     def _shards(self) -> Column:
         return F.when(F.col("node").isin(self._hubs), self._partitions).otherwise(1)

@@ -6,6 +6,7 @@ The state of a node is the total over its vertices; a vertex's own value is that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -44,8 +45,7 @@ def pagerank(graph: Graph, tolerance: float = GLOBAL_TOLERANCE, reset: float = R
     start = graph.network.nodes.select("node", first.alias("rank"), first.alias("increment"))
     with graph.network.laid_out() as adjacency:
         ranks, total = _settle_increments(adjacency, start, tolerance, reset)
-    scale = graph.network.vertex_count / (total or 1)
-    return graph.vertices.join(ranks, "node").withColumn("rank", F.col("rank") / F.col("size") * scale)
+    return _scaled_to_mean_one(graph, ranks, total)
 
 
 def personalized_pagerank(
@@ -100,33 +100,12 @@ def power_pagerank(
         state = state.drop("restart").join(per_node, "node", "left").fillna(0.0, "restart")
         vertices = vertices.join(restarts.drop("node"), "id", "left").fillna(0.0, "own_restart")
         rank = (F.col("rank") - F.col("restart")) / F.col("size") + F.col("own_restart")
-    ranks = _power_iteration(graph, state, tolerance, reset, max_steps, relative=False)
+    ranks = _power_iteration(graph, state, tolerance, reset, max_steps)
     return vertices.join(ranks, "node").select(*graph.vertices.columns, rank.alias("rank"))
 
 
-def converged_pagerank(
-    graph: Graph, earlier: DataFrame | None = None, precision: float = 0.01, reset: float = RESET
-) -> DataFrame:
-    """The vertices with their ``rank`` to about a relative ``precision``, scaled to a mean of 1.
-
-    ``earlier`` (kind, label, rank) holds ranks of a similar graph to start from. Changes shrink by a factor
-    of ``1 - reset`` per step, so those still to come add up to about the last one divided by ``reset``.
-    """
-    state = graph.network.nodes.select("node", (F.col("size") * reset).alias("restart"), "size", "volume")
-    # In an undirected graph, what a vertex receives is roughly in proportion to its degree.
-    per_edge = (1 - reset) * graph.network.vertex_count / max(graph.network.volume, 1)
-    guess = F.col("restart") + F.col("volume") * per_edge
-    if earlier is not None:
-        known = graph.vertices.where("id = node").join(earlier, ["kind", "label"]).select("node", "rank")
-        state, guess = state.join(known, "node", "left"), F.coalesce(F.col("rank") * F.col("size"), guess)
-    start = state.select("node", "restart", guess.alias("rank"))
-    ranks = _power_iteration(graph, start, precision * reset / 2, reset, None, relative=True).drop("restart")
-    scale = graph.network.vertex_count / (ranks.agg(F.sum("rank")).first()[0] or 1)
-    return graph.vertices.join(ranks, "node").withColumn("rank", F.col("rank") / F.col("size") * scale)
-
-
 def _power_iteration(
-    graph: Graph, state: DataFrame, tolerance: float, reset: float, max_steps: int | None, relative: bool
+    graph: Graph, state: DataFrame, tolerance: float, reset: float, max_steps: int | None
 ) -> DataFrame:
     """Iterate ``state`` (node, restart, rank) up to the first step whose changes are within ``tolerance``.
 
@@ -149,15 +128,52 @@ def _power_iteration(
                 state = adjacency.leaving(state).groupBy(destination()).agg(*updates)
             results = [*history[1:steps], "rank"]
             changes = {
-                new: F.max(F.abs(F.col(new) - F.col(old)) / F.col(new if relative else "vertices"))
+                new: F.max(F.abs(F.col(new) - F.col(old)) / F.col("vertices"))
                 for old, new in zip(history, results)
             }
-            state, seen = adjacency.run_measured(state, **changes)
+            state, seen = adjacency.advance(state, **changes)
             settled = next((name for name in results if (seen[name] or 0.0) <= tolerance), None)
             state = state.select("node", "restart", F.col(settled or "rank").alias("rank"))
             if settled:
                 break
-    return state
+    return adjacency.hand_back(state)
+
+
+def converged_pagerank(
+    graph: Graph, earlier: DataFrame | None = None, precision: float = 0.01, reset: float = RESET
+) -> DataFrame:
+    """The vertices of an undirected graph with their ``rank`` to a relative ``precision``, scaled to a mean of 1.
+
+    ``earlier`` (kind, label, rank) holds ranks of a similar graph to start from. Each step overshoots by the
+    optimal constant of the second-order Richardson method, which takes a third of the steps of plain power
+    iteration. It stops once no rank changes by more than a tenth of the precision.
+    """
+    _check(precision, reset)
+    nodes = graph.network.nodes
+    # What a vertex receives is roughly in proportion to its degree.
+    per_edge = (1 - reset) * graph.network.vertex_count / max(graph.network.volume, 1)
+    guess = F.col("size") * reset + F.col("volume") * per_edge
+    if earlier is not None:
+        known = graph.vertices.where("id = node").join(earlier, ["kind", "label"]).select("node", "rank")
+        nodes, guess = checkpoint(nodes.join(known, "node", "left")), F.coalesce(F.col("rank") * F.col("size"), guess)
+
+    overshoot = 2 / (1 + math.sqrt(1 - (1 - reset) ** 2))
+    plain = F.sum(F.col("rank") * F.col("share")) * (1 - reset) + own("size") * reset
+    updates = (overshoot * plain + (1 - overshoot) * own("before")).alias("rank"), own("rank").alias("before")
+    moving = F.abs(F.col("rank") - F.col("before")) > F.col("rank") * (precision / 10)
+    with graph.network.laid_out() as adjacency:
+        ranks, seen = adjacency.until_settled(
+            nodes.select("node", guess.alias("rank"), guess.alias("before")),
+            lambda state: adjacency.leaving(state).groupBy(destination()).agg(*updates),
+            moving,
+            total=F.sum("rank"),
+        )
+    return _scaled_to_mean_one(graph, ranks.drop("before"), seen["total"])
+
+
+def _scaled_to_mean_one(graph: Graph, ranks: DataFrame, total: float | None) -> DataFrame:
+    scale = graph.network.vertex_count / (total or 1)
+    return graph.vertices.join(ranks, "node").withColumn("rank", F.col("rank") / F.col("size") * scale)
 
 
 def restart_walks(graph: Graph, sources: DataFrame, steps: int, reset: float = RESET) -> DataFrame:
@@ -176,9 +192,9 @@ def restart_walks(graph: Graph, sources: DataFrame, steps: int, reset: float = R
         for step in range(1, steps + 1):
             moving = adjacency.leaving(state, one_row_per_node=False).where("stay OR wave > 0")
             state = moving.groupBy("walk", destination()).agg(left_behind, wave)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                state = adjacency.run(state)
-    return state.selectExpr("walk", "node", "rank + wave AS rank")
+            if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
+                state, _ = adjacency.advance(state)
+        return adjacency.run(state.selectExpr("walk", "node", "rank + wave AS rank"))
 
 
 def mean_personalized_pagerank(graph: Graph, sources: DataFrame, steps: int = 5, reset: float = RESET) -> DataFrame:
@@ -219,12 +235,13 @@ def closest_of_kind(graph: Graph, kind: str, k: int = 5, precision: float = 0.00
             for _ in range(STEPS_PER_CHECKPOINT):
                 moving = adjacency.leaving(state, one_row_per_node=False).where(needed)
                 state = moving.groupBy("target", destination()).agg(*updates).where(worth_keeping)
-            state, seen = adjacency.run_measured(state, active=F.count_if(active))
+            state, seen = adjacency.advance(state, active=F.count_if(active))
             scores.append(state.where("score > 0 AND node != target"))
             if not seen["active"]:
                 break
             state = state.where(active).withColumn("score", F.lit(0.0))
-    totals = reduce(DataFrame.union, scores).groupBy("node", "target").agg(F.sum("score").alias("score"))
+    found = adjacency.hand_back(reduce(DataFrame.union, scores))
+    totals = found.groupBy("node", "target").agg(F.sum("score").alias("score"))
     best = top_k(totals, [F.desc("score"), "target"], k, by=["node"])
     named = best.join(people, "node").join(people.toDF("target", "related"), "target")
     return named.select("label", "place", "related", "score")

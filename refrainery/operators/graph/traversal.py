@@ -27,16 +27,14 @@ def _component_groups(network: Network, level: int) -> DataFrame:
         for _ in range(STEPS_PER_CHECKPOINT):
             groups = adjacency.leaving(groups).groupBy(destination()).agg(leader)
         groups = adjacency.run(groups)
-        remaining = Network.of(merged_arcs(network, groups).where("node != dst"))
+    remaining = Network.of(merged_arcs(network, groups).where("node != dst"))
     return regroup(groups, _component_groups(remaining, level + 1)) if remaining.arc_count else groups
 
 
 def merged_arcs(network: Network, groups: DataFrame) -> DataFrame:
     """The stored arcs between and within the ``groups`` (node, group) of an undirected network."""
-    with network.laid_out() as adjacency:
-        leaving = adjacency.leaving(groups).where("NOT stay").selectExpr("dst AS node", "group AS dst", "weight")
-        merged = leaving.join(groups, "node").groupBy(F.col("group").alias("node"), "dst")
-        return materialize(merged.agg(F.sum("weight").alias("weight")))
+    ends = network.arcs.join(groups, "node").join(groups.toDF("dst", "dst_group"), "dst")
+    return materialize(ends.groupBy("group", "dst_group").agg(F.sum("weight")).toDF("node", "dst", "weight"))
 
 
 def regroup(groups: DataFrame, merges: DataFrame) -> DataFrame:

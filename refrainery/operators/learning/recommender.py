@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, fan_out
+from refrainery.operators.credits import known_credits
 from refrainery.operators.relational import dense_index, top_k
 
 # Two steps together less likely than this say nothing about a circle: they lead through a catch-all name.
@@ -17,19 +18,34 @@ PATH_PRECISION = 0.001
 PAIR = ["artist", "performer"]
 
 
+def collaborations(songs: DataFrame, performers: DataFrame) -> DataFrame:
+    """Who has worked with whom, stored, with the chance of a step ``to_performer`` and ``to_artist``.
+
+    A link weighs the square root of its songs, so that one long partnership does not drown the others.
+    """
+    credits = known_credits(performers).join(songs.select("song_id", "artist").dropna(), "song_id")
+    links = checkpoint(credits.groupBy(*PAIR).agg(F.sqrt(F.count("*")).alias("weight")))
+    pairs = links
+    for source, target in (PAIR, PAIR[::-1]):
+        totals = checkpoint(links.groupBy(source).agg(F.sum("weight").alias("total")))
+        pairs = pairs.join(totals, source).withColumn(f"to_{target}", F.col("weight") / F.col("total")).drop("total")
+    return checkpoint(pairs.drop("weight"))
+
+
 def recommend_performers(pairs: DataFrame, fallback: DataFrame, k: int = 10) -> DataFrame:
-    """For each ``artist`` in the stored ``composer_performer_pairs``, the ``k`` best performers new to them.
+    """For each ``artist`` in ``collaborations``, the ``k`` best performers who are new to them.
 
+    The chances of all paths from one performer sum to 1, so only a bounded number reach ``PATH_PRECISION``.
     Where walks find too few, the list is completed from ``fallback``, the result of ``popular_performers``.
     """
-    back = pairs.where(F.col("performer_share") >= PATH_PRECISION).selectExpr("performer AS via", "artist", "performer_share")
-    onward = pairs.where(F.col("composer_share") >= PATH_PRECISION).select(*PAIR, "composer_share")
-    paths = back.join(onward, "artist").withColumn("chance", F.col("performer_share") * F.col("composer_share"))
+    back = pairs.where(F.col("to_artist") >= PATH_PRECISION).selectExpr("performer AS via", "artist", "to_artist")
+    onward = pairs.where(F.col("to_performer") >= PATH_PRECISION).select(*PAIR, "to_performer")
+    paths = fan_out(back, "via").join(onward, "artist").withColumn("chance", F.expr("to_artist * to_performer"))
     likely = paths.where((F.col("chance") >= PATH_PRECISION) & (F.col("via") != F.col("performer")))
     related = checkpoint(likely.groupBy("via", "performer").agg(F.sum("chance").alias("chance")))
 
-    first_steps = pairs.selectExpr("artist", "performer AS via", "composer_share")
-    walks = first_steps.join(related, "via").selectExpr(*PAIR, "composer_share * chance AS score")
+    first_steps = pairs.selectExpr("artist", "performer AS via", "to_performer")
+    walks = first_steps.join(related, "via").selectExpr(*PAIR, "to_performer * chance AS score")
     nudges = fallback.select(*PAIR, PATH_PRECISION**2 / F.col("place"))
     scores = walks.union(nudges).groupBy(*PAIR).agg(F.round(F.sum("score"), 12).alias("score"))
     return _best_new(scores, pairs, k)
