@@ -16,57 +16,66 @@ from refrainery.operators.relational import top_k
 log = logging.getLogger(__name__)
 
 TURNS_PER_LEVEL = 4
+# Below this modularity a grouping shows no real structure, and a level that fails is tried again more gently.
+CLEAR_STRUCTURE = 0.35
+MOST_SIDES = 8
 
 
-def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
     """The vertices with the smallest id (``community``) and the size of their community.
 
     At each level, nodes move to the neighbouring community that raises modularity most, and communities then
-    become the nodes of the next level. It ends once a level gains less than ``min_gain``. Nodes move only
-    along arcs, so no community spans two components; all choices are hashes, so every run agrees.
+    become the nodes of the next level. It ends once a level adds less than the share ``min_gain``. Nodes move
+    only along arcs, so no community spans two components; all choices are hashes, so every run agrees.
+
+    Neighbours that move at once can overshoot or just swap places, so nodes are split into sides that take
+    turns: songs and people at first, as neither link among themselves, and by lot on the later levels.
     """
     network = graph.network
-    groups = network.nodes.selectExpr("node", "node AS group")
-    # Neighbours that move at once would only swap places. Songs and people are never neighbours among
-    # themselves, so they take turns at first; on later levels a coin decides who moves.
-    songs = graph.of_kind("song").where("id = node").selectExpr("node", "0 AS side")
-    sides = network.nodes.join(songs, "node", "left").fillna(1, "side")
-    modularity = None
-    while network.volume:
-        moved = _move_nodes(network, sides if modularity is None else None)
-        arcs = merged_arcs(network, moved)
-        reached = _modularity(arcs, network.volume)
-        log.info("modularity %.3f after grouping %d nodes", reached, network.node_count)
-        if modularity is None or reached > modularity:
-            groups = regroup(groups, moved)
-        if modularity is not None and reached < modularity + min_gain:
+    if not network.volume:
+        return name_groups(graph, network.nodes.selectExpr("node", "node AS group"), "community")
+    people = graph.vertices.where("kind != 'song'").selectExpr("node", "1 AS side")
+    groups = _move_nodes(network, checkpoint(network.nodes.join(people, "node", "left").fillna(0, "side")), 2)
+    network, modularity = _merge(network, groups)
+    side_count = 2
+    while side_count <= MOST_SIDES:
+        moved = _move_nodes(network, network.nodes.withColumn("side", F.lit(None).cast("int")), side_count)
+        merged, reached = _merge(network, moved)
+        stalled = reached <= max(modularity * (1 + min_gain), modularity + 0.001)
+        if reached > modularity:
+            network, modularity, groups = merged, reached, regroup(groups, moved)
+        if stalled and (modularity >= CLEAR_STRUCTURE or moved.where("node != group").isEmpty()):
             break
-        network, modularity = Network.of(arcs), reached
+        side_count *= 2 if stalled else 1
     return name_groups(graph, groups, "community")
 
 
-def _move_nodes(network: Network, sides: DataFrame | None) -> DataFrame:
-    """Let the two sides take turns at moving each of their nodes to its best group, which may be its present one."""
-    nodes = network.nodes.withColumn("side", F.lit(None).cast("int")) if sides is None else sides
+def _move_nodes(network: Network, nodes: DataFrame, side_count: int) -> DataFrame:
+    """Let the sides take turns at moving each of their nodes to its best group, which may be its present one."""
+    turns = max(TURNS_PER_LEVEL, side_count)
     others_volume = F.col("group_volume") - F.when(F.col("present"), F.col("own_volume")).otherwise(0)
     gain = F.col("ties") - others_volume / network.volume * F.col("own_volume")
     groups = network.nodes.selectExpr("node", "node AS group", "volume AS group_volume")
     with network.towards(nodes.selectExpr("node AS dst", "volume AS own_volume", "side")).laid_out() as adjacency:
-        for turn in range(TURNS_PER_LEVEL):
-            coin = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "dst"), F.lit(2))
-            heard = adjacency.leaving(groups).where(F.col("stay") | (F.coalesce("side", coin) == turn % 2))
+        for turn in range(turns):
+            lot = F.pmod(F.xxhash64(F.lit(network.node_count + turn // side_count), "dst"), F.lit(side_count))
+            heard = adjacency.leaving(groups).where(F.col("stay") | (F.coalesce("side", lot) == turn % side_count))
             options = heard.groupBy(destination(), "own_volume", "group", "group_volume").agg(
                 F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present")
             )
             best = top_k(options, [gain.desc(), F.desc("present"), "group"], 1, by=["node"])
             moved = materialize(best.select("node", "group", "own_volume"))
-            if turn + 1 < TURNS_PER_LEVEL:
+            if turn + 1 < turns:
                 volumes = checkpoint(moved.groupBy("group").agg(F.sum("own_volume").alias("group_volume")))
                 groups = moved.drop("own_volume").join(volumes, "group")
     return moved.select("node", "group")
 
 
-def _modularity(merged: DataFrame, total_volume: int) -> float:
-    inside = F.expr("sum(if(node = dst, weight, 0))") / total_volume
-    terms = merged.groupBy("node").agg((inside - (F.sum("weight") / total_volume) ** 2).alias("term"))
-    return terms.agg(F.round(F.sum("term"), 9)).first()[0]
+def _merge(network: Network, groups: DataFrame) -> tuple[Network, float]:
+    """The network of the groups, and their modularity."""
+    merged = Network.of(merged_arcs(network, groups))
+    inside = merged.arcs.where("node = dst").select((F.col("weight") / network.volume).alias("term"))
+    by_chance = merged.nodes.select(-((F.col("volume") / network.volume) ** 2))
+    modularity = inside.union(by_chance).agg(F.round(F.sum("term"), 9)).first()[0]
+    log.info("%d communities reach a modularity of %.3f", merged.node_count, modularity)
+    return merged, modularity

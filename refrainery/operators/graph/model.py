@@ -48,6 +48,16 @@ class Graph:
         """The vertices with their ``out_degree``, 0 if they are isolated."""
         return self.vertices.join(self.network.nodes.selectExpr("node", "volume div size AS out_degree"), "node")
 
+    def summary(self) -> DataFrame:
+        return self.degrees().groupBy("kind").agg(
+            F.count("*").alias("vertices"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.count_if(F.col("out_degree") == 0).alias("isolated"),
+            F.sum("out_degree").alias("edges"),
+            F.max("out_degree").alias("max_degree"),
+        )
+
     def neighbor_sums(self, values: DataFrame | None = None) -> DataFrame:
         """What each vertex with an in-edge receives (``msg_sum``) when all share a value among their out-edges.
 

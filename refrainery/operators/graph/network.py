@@ -12,9 +12,10 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrainery.execution import SHUFFLE_PARTITIONS, checkpoint, checkpoint_measured, in_session
@@ -47,6 +48,7 @@ class Network:
     arc_count: int
     volume: int
     most_arcs: int
+    destinations: DataFrame | None = None
     _adjacency: Adjacency | None = field(default=None, init=False, repr=False)
 
     @classmethod
@@ -70,8 +72,8 @@ class Network:
         return cls(arcs, nodes, **{name: total or 0 for name, total in totals.items()})
 
     def towards(self, destinations: DataFrame) -> Network:
-        """Only the arcs into ``destinations`` (dst, ...), each with its destination's columns attached."""
-        return replace(self, arcs=self.arcs.join(destinations, "dst"))
+        """A network whose layout leads only into ``destinations`` (dst, ...) and carries their columns."""
+        return replace(self, arcs=checkpoint(self.arcs.join(destinations, "dst")), destinations=destinations)
 
     @contextmanager
     def laid_out(self) -> Iterator[Adjacency]:
@@ -106,9 +108,7 @@ class Adjacency:
         row_count = network.arc_count + network.node_count
         busy_cores = min(math.ceil(row_count / MIN_ARCS_PER_TASK), spark.sparkContext.defaultParallelism)
         partitions = max(busy_cores, math.ceil(row_count / MAX_ARCS_PER_TASK), 2)
-        self._caller, self._session = spark, spark.newSession()
-        for setting, value in {**STEP_SETTINGS, SHUFFLE_PARTITIONS: partitions}.items():
-            self._session.conf.set(setting, value)
+        self._caller, self._session = spark, _step_session(spark, partitions)
 
         fair_share = max(network.arc_count // partitions, MIN_HUB_ARCS)
         self._partitions = partitions
@@ -117,8 +117,9 @@ class Adjacency:
             self._hubs = [row.node for row in network.nodes.where(F.col("arc_count") > fair_share).collect()]
         self._key = ["node", "shard"] if self._hubs else ["node"]
 
-        stays = network.nodes.selectExpr("node", "node AS dst", "0L AS weight", "true AS stay")
-        rows = network.arcs.withColumn("stay", F.lit(False)).unionByName(stays, allowMissingColumns=True)
+        receivers = network.nodes.selectExpr("node AS dst") if network.destinations is None else network.destinations
+        stays = receivers.selectExpr("*", "dst AS node", "0L AS weight", "true AS stay")
+        rows = network.arcs.withColumn("stay", F.lit(False)).unionByName(stays)
         if self._hubs:
             rows = rows.withColumn("shard", F.pmod(F.hash("dst"), self._shards()))
         sources = self._per_shard(network.nodes.select("node", "size", "volume"))
@@ -176,6 +177,15 @@ class Adjacency:
         return state.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards() - 1)))
 
 
+@lru_cache(maxsize=16)
+def _step_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """Sessions are reused, because each has its own cache of generated code."""
+    session = spark.newSession()
+    for setting, value in {**STEP_SETTINGS, SHUFFLE_PARTITIONS: partitions}.items():
+        session.conf.set(setting, value)
+    return session
+
+
 def destination() -> Column:
     """The grouping key that turns the rows of ``Adjacency.leaving`` into the next state."""
     return F.col("dst").alias("node")

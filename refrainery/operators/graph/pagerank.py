@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from refrainery.execution import checkpoint, checkpoint_measured
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Adjacency, destination, own
-from refrainery.operators.relational import top_k
+from refrainery.operators.relational import dense_index, top_k
 
 RESET = 0.15
 GLOBAL_TOLERANCE = 0.001
 PERSONALIZED_TOLERANCE = 0.0001
+WALKS_PER_ROW = 10
 
 
 class NoSourceError(ValueError):
@@ -180,21 +181,31 @@ def restart_walks(graph: Graph, sources: DataFrame, steps: int, reset: float = R
     """Many personalized PageRanks at once, each for a fixed number of steps.
 
     ``sources`` has one row (walk, node) per vertex at which a walk starts and restarts. The result has the
-    unscaled ``rank`` of every node that a ``walk`` reaches.
+    unscaled ``rank`` of every node that a ``walk`` reaches. Up to ``WALKS_PER_ROW`` walks travel as the columns
+    of one row, which shares the cost of joining and shuffling among them.
     """
     starts = checkpoint(sources.groupBy("walk", "node").count())
-    totals = checkpoint(starts.groupBy("walk").agg(F.sum("count").alias("total")))
-    state = starts.join(totals, "walk").selectExpr("walk", "node", "0D AS rank", "count / total AS wave")
-    # Only the mass that has not restarted yet moves; on a bipartite graph that is one side per step.
-    left_behind = F.coalesce(own(F.col("rank") + F.col("wave") * reset), F.lit(0.0)).alias("rank")
-    wave = (F.sum(F.col("wave") * F.col("share")) * (1 - reset)).alias("wave")
+    walks = dense_index(starts.groupBy("walk").agg(F.sum("count").alias("total")), ["walk"], "number")
+    walk_count = max(walks.count(), 1)
+    width = min(walk_count, WALKS_PER_ROW)
+    lanes = [f"lane_{lane}" for lane in range(width)]
+    key = ["node"] if walk_count == width else ["node", "first_walk"]
+
+    numbered = starts.join(walks, "walk").withColumn("first_walk", F.col("number") - F.col("number") % width)
+    shares = (F.expr(f"sum(if(number % {width} = {i}, count / total, 0D)) AS {lane}") for i, lane in enumerate(lanes))
+    state = checkpoint(numbered.groupBy(*key).agg(*shares))
+    restarts = state.select(*key, *(F.col(lane) * reset for lane in lanes))
+    message = ["dst AS node", *key[1:], *(f"{lane} * share * {1 - reset}D AS {lane}" for lane in lanes)]
+    sums = [F.sum(lane).alias(lane) for lane in lanes]
     with graph.network.laid_out() as adjacency:
         for step in range(1, steps + 1):
-            moving = adjacency.leaving(state, one_row_per_node=False).where("stay OR wave > 0")
-            state = moving.groupBy("walk", destination()).agg(left_behind, wave)
+            sent = adjacency.leaving(state, one_row_per_node=walk_count == width).where("NOT stay").selectExpr(*message)
+            state = sent.union(restarts).groupBy(*key).agg(*sums)
             if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
                 state, _ = adjacency.advance(state)
-        return adjacency.run(state.selectExpr("walk", "node", "rank + wave AS rank"))
+        ranks = adjacency.run(state).select(*key, F.posexplode(F.array(*lanes)).alias("lane", "rank"))
+    number = sum(map(F.col, key[1:]), F.col("lane"))
+    return ranks.where("rank > 0").withColumn("number", number).join(walks, "number").select("walk", "node", "rank")
 
 
 def mean_personalized_pagerank(graph: Graph, sources: DataFrame, steps: int = 5, reset: float = RESET) -> DataFrame:
@@ -220,7 +231,7 @@ def closest_of_kind(graph: Graph, kind: str, k: int = 5, precision: float = 0.00
     """
     _check(precision, reset)
     people = graph.of_kind(kind).select("node", "label")
-    flagged = graph.network.nodes.join(people.selectExpr("node", "true AS wanted"), "node", "left")
+    flagged = graph.network.nodes.where("volume > 0").join(people.selectExpr("node", "true AS wanted"), "node", "left")
     network = graph.network.towards(checkpoint(flagged.selectExpr("node AS dst", "volume AS dst_volume", "wanted")))
     active = F.col("chance") > precision / 2
     arriving = F.coalesce(F.expr("sum(chance * weight / dst_volume)"), F.lit(0.0)) * (1 - reset)

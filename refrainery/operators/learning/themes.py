@@ -30,11 +30,14 @@ def fit_clusters(tokenized: DataFrame, k: int = THEMES, presence_only: bool = Fa
     songs = _padded(tokenized)
     counter = CountVectorizer(inputCol="_padded", outputCol="_counts", vocabSize=VOCABULARY_SIZE, binary=presence_only)
     counter = counter.fit(songs)
-    counted = counter.transform(songs)
-    rarity = IDF(inputCol="_counts").fit(counted).idf
-    weigher = ElementwiseProduct(inputCol="_counts", outputCol="_weights", scalingVec=rarity + WEIGHT_FLOOR)
-    means = KMeans(k=k, featuresCol="_weights", predictionCol="cluster", distanceMeasure="cosine", seed=seed)
-    return PipelineModel([counter, weigher, means.fit(weigher.transform(counted))])
+    counted = counter.transform(songs).select("_counts").persist()
+    try:
+        rarity = IDF(inputCol="_counts").fit(counted).idf
+        weigher = ElementwiseProduct(inputCol="_counts", outputCol="_weights", scalingVec=rarity + WEIGHT_FLOOR)
+        means = KMeans(k=k, featuresCol="_weights", predictionCol="cluster", distanceMeasure="cosine", seed=seed)
+        return PipelineModel([counter, weigher, means.fit(weigher.transform(counted))])
+    finally:
+        counted.unpersist()
 
 
 def assign_clusters(tokenized: DataFrame, model: PipelineModel) -> DataFrame:

@@ -39,6 +39,9 @@ def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFr
     spark = df.sparkSession
 
     def first(rows: DataFrame, groups: Order) -> DataFrame:
+        if len(groups) > 1:
+            # Spark sorts fastest by its first key, so that key should tell all groups apart.
+            groups = [F.xxhash64(*groups), *groups]
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= k)
 

@@ -25,7 +25,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Run ``compare`` on blocks of both sides, so that within a group each two rows meet exactly once.
 
-    Both sides need a unique ``song_id``, and ``sizes`` are the group's row counts on the left and the right.
+    Rows are dealt into blocks by ``song_id``, and ``sizes`` are the group's row counts on the left and the right.
     Blocks are shuffled, never pairs; what leaves a tile is up to ``compare``.
     """
     tile = [*by, "_left_block", "_right_block"]

@@ -47,6 +47,11 @@ def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_table(missing, f"{output_dir or new_folder(spark)}/frontier")
 
 
+def skipped_song_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the links that give no record because their song page is missing or unusable."""
+    return crawl.skipped_links(checkpoint(_pages(spark, data_dir, "listing", "song")))
+
+
 def selector_extraction(
     spark: SparkSession,
     data_dir: str,

@@ -78,6 +78,11 @@ def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(Tables(spark, data_dir)).degrees().select(*VERTEX, "out_degree")
 
 
+def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each kind of vertex its id range, its isolated vertices and its links, to size a ranking run."""
+    return _graph(Tables(spark, data_dir)).summary()
+
+
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every edge the probability that a random walk takes it."""
     return catalog_edges(_graph(Tables(spark, data_dir)), probabilities=True)
@@ -150,7 +155,7 @@ def rank_composers_by_genre(spark: SparkSession, data_dir: str, steps: int = 20,
     graph = _graph(tables)
     tags = tables["genres"].join(F.broadcast(credits.largest_genres(tables["genres"])), "genre").distinct()
     sources = graph.of_kind("song").join(tags, "song_id").selectExpr("genre AS walk", "node")
-    ranks = pagerank.restart_walks(graph, sources, steps).where("rank > 0").withColumnRenamed("walk", "genre")
+    ranks = pagerank.restart_walks(graph, sources, steps).withColumnRenamed("walk", "genre")
     return _leading_composers(graph.vertices.join(ranks, "node"), "rank", size, "genre")
 
 

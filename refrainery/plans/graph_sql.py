@@ -102,6 +102,11 @@ TRANSITION_WEIGHTS = f"{_graph()} SELECT src, dst, share AS weight FROM edges"
 
 DEGREES = f"{_graph()} SELECT id, kind, label, out_degree FROM vertices JOIN degrees USING (id)"
 
+SUMMARY = f"""
+SELECT kind, count(*) AS vertices, min(id) AS min_id, max(id) AS max_id, count(*) FILTER (out_degree = 0) AS isolated,
+       sum(out_degree)::BIGINT AS edges, max(out_degree) AS max_degree
+FROM ({DEGREES}) GROUP BY kind"""
+
 NEIGHBOR_SUMS = f"{_graph()} SELECT id, kind, label, sum(share) AS msg_sum FROM vertices JOIN edges ON dst = id GROUP BY ALL"
 
 COMPOSER_RANKS = f"{_graph()}{_GLOBAL} SELECT id, label, rank {_RANKED_COMPOSERS}"

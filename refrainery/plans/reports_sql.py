@@ -22,11 +22,11 @@ SELECT row_number() OVER (ORDER BY count DESC, genre NULLS FIRST)::INT AS place,
        place <= 10 AND genre IS NOT NULL AS reported
 FROM (SELECT genre, count(*) AS count FROM genres GROUP BY genre)"""
 
+GENRE_PERFORMERS = "SELECT genre, performer, count(*) AS count FROM genres JOIN performers USING (song_id) GROUP BY ALL"
+
 _BY_CREDITS = "count DESC, performer NULLS FIRST"
 _CREDITS = "SELECT performer, count(*) AS count FROM performers GROUP BY ALL"
-_CREDITS_BY_GENRE = f"""
-SELECT genre, performer, count(*) AS count FROM genres JOIN performers USING (song_id)
-WHERE genre IN (SELECT genre FROM ({GENRE_COUNTS}) WHERE reported) GROUP BY ALL"""
+_CREDITS_BY_GENRE = f"FROM ({GENRE_PERFORMERS}) WHERE genre IN (SELECT genre FROM ({GENRE_COUNTS}) WHERE reported)"
 
 TOP_PERFORMERS = f"SELECT place, performer, count FROM {top(_CREDITS, _BY_CREDITS, 50)}"
 

@@ -32,6 +32,12 @@ def fit_vocabulary(
     return publish_table(fitted, f"{output_dir or new_folder(spark)}/vocabulary")
 
 
+def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every vocabulary feature in every song, one row each, for use in joins."""
+    songs = Tables(spark, data_dir)["songs"].select("song_id", "lyric")
+    return features.count_vectors(features.with_tokens(songs), Vocabulary.of(features.fit_vocabulary(songs)))
+
+
 def song_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each lyric into one sparse vector of unigram and bigram counts."""
     songs = Tables(spark, data_dir)["songs"].select("song_id", "lyric")

@@ -22,9 +22,13 @@ def _signed(source: str = "songs") -> str:
         SELECT song_id, idx + (n - 1) * (SELECT count(*) FROM vocabulary WHERE n = 1) AS feature, count(*) AS count
         FROM terms JOIN vocabulary USING (n, term) GROUP BY song_id, feature
     ),
+    hashed AS MATERIALIZED (
+        FROM (SELECT song_id, list(feature::INT) AS indices FROM features GROUP BY song_id), hash_family
+    ),
     minima AS MATERIALIZED (
-        SELECT song_id, hash_id, min((a * feature + b) % 2038074743 % 1000000000)::INT AS hash
-        FROM features, hash_family GROUP BY song_id, hash_id
+        SELECT song_id, hash_id,
+               list_min(list_transform(indices, lambda x: (a * x + b) % 2038074743 % 1000000000))::INT AS hash
+        FROM hashed
     )"""
 
 
@@ -55,6 +59,8 @@ _BY_TITLE = _scored(f"name IN {anchors('song')}", "name IS NOT NULL")
 
 VOCABULARY = f"WITH {_signed()} SELECT n, term, count, idx FROM vocabulary"
 
+COUNT_VECTORS = f"WITH {_signed()} SELECT song_id, feature, count FROM features"
+
 SONG_FEATURES = f"""
 WITH {_signed()}
 SELECT song_id, list(feature ORDER BY feature) AS indices, list(count ORDER BY feature) AS counts

@@ -24,7 +24,9 @@ def words(text: str) -> str:
 
 
 def ngrams(items: str, n: int | str) -> str:
-    return f"list_transform(range(len({items}) - {n} + 1), lambda i: array_to_string({items}[i + 1 : i + {n}], ' '))"
+    """The runs of ``n`` items of a list, for ``n`` up to 3."""
+    windows = f"list_zip({items}, {items}[2:], {items}[3:])[:greatest(len({items}) - {n} + 1, 0)]"
+    return f"list_transform({windows}, lambda w: concat_ws(' ', w[1], if({n} > 1, w[2], NULL), if({n} > 2, w[3], NULL)))"
 
 
 def runs(source: str, stop_terms: str = STOP_TERMS) -> str:

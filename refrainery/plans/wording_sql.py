@@ -81,7 +81,12 @@ FROM norms a JOIN norms b ON a.genre < b.genre"""
 
 PHRASE_HITS = f"""
 WITH {_WORDS}
-SELECT anchor_id, song_id, len(starts) AS hits, starts[1] AS first_pos FROM (
-    SELECT anchor_id, song_id, list_filter(range(len(items)), lambda i: items[i + 1 : i + len(phrase)] = phrase) AS starts
-    FROM worded, (SELECT anchor_id, {words("label")} AS phrase FROM anchors WHERE kind = 'phrase' AND len(phrase) > 0)
-) WHERE len(starts) > 0"""
+SELECT anchor_id, song_id, count(*) AS hits, min(start) AS first_pos FROM (
+    SELECT anchor_id, song_id, pos - phrase_pos AS start
+    FROM (SELECT song_id, unnest(items) AS word, generate_subscripts(items, 1) AS pos FROM worded)
+    JOIN (
+        SELECT anchor_id, len(phrase) AS size, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS phrase_pos
+        FROM (SELECT anchor_id, {words("label")} AS phrase FROM anchors WHERE kind = 'phrase')
+    ) USING (word)
+    GROUP BY anchor_id, song_id, start, size HAVING count(*) = size
+) GROUP BY anchor_id, song_id"""

@@ -17,6 +17,10 @@ DEFAULTS = {
     # Iterative jobs checkpoint often; Spark drops the checkpoints that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Stream state grows with the data, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a call site for every column expression slows down the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ import pytest
 from refrainery.plans import crawl
 from tests.awkward_rows import at
 from tests.small_crawl import FETCHES, LISTING, SEARCH, SITE, SONG
-from tests.support import assert_rows, table_rows, write_tables
+from tests.support import assert_rows, assert_same_frames, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,11 @@ def test_records_are_numbered_in_listing_order_and_a_rerun_adds_none(spark, craw
         assert_rows(crawl.pages_to_records(spark, crawl_dir, str(tmp_path)), expected)
     stored = spark.read.parquet(f"{tmp_path}/records").select("path", "body")
     assert_rows(stored, [(f"{song_id}.txt", body) for song_id, _, _, body in expected])
-    skipped = spark.read.parquet(f"{tmp_path}/skipped_links").select("href", "reason")
+    assert_same_frames(spark.read.parquet(f"{tmp_path}/skipped_links"), crawl.skipped_song_links(spark, crawl_dir))
+
+
+def test_skipped_links_say_why(spark, crawl_dir):
+    skipped = crawl.skipped_song_links(spark, crawl_dir).select("href", "reason")
     assert_rows(skipped, [(f"{SONG}broken", "unusable"), (f"{SONG}failed", "missing"), (f"{SONG}untried", "missing")])
 
 
