@@ -12,6 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -101,16 +102,14 @@ def fan_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema).limit(0)
+
+
 def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
-    """The same query in another session of this application, to run it under that session's settings."""
-    if df.sparkSession is session:
-        return df
-    view = f"refrainery_{uuid.uuid4().hex}"
-    df.createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        df.sparkSession.catalog.dropGlobalTempView(view)
+    """The same query under another session's settings; a union belongs to the session of its left side."""
+    return df if df.sparkSession is session else empty_table(session, df.schema).union(df)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

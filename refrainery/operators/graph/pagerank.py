@@ -71,7 +71,9 @@ def _increment_step(adjacency: Adjacency, threshold: Column, reset: float) -> Ca
     return lambda state: adjacency.leaving(state).where(needed).groupBy(receiver).agg(*updates)
 
 
-def _settle_increments(adjacency: Adjacency, start: DataFrame, tolerance: float, reset: float) -> tuple[DataFrame, float]:
+def _settle_increments(
+    adjacency: Adjacency, start: DataFrame, tolerance: float, reset: float
+) -> tuple[DataFrame, float]:
     step = _increment_step(adjacency, F.col("size") * tolerance, reset)
     state, seen = adjacency.until_settled(start, step, F.col("increment") > 0, total=F.sum("rank"))
     return state.select("node", "rank"), seen["total"] or 0.0

@@ -15,6 +15,7 @@ from refrainery.operators.relational import dense_index, top_k
 
 # Two steps together less likely than this say nothing about a circle: they lead through a catch-all name.
 PATH_PRECISION = 0.001
+POSITIONS_PER_ROW = 10_000
 PAIR = ["artist", "performer"]
 
 
@@ -58,8 +59,11 @@ def popular_performers(pairs: DataFrame, k: int = 10) -> DataFrame:
     """
     popularity = pairs.groupBy("performer").agg(F.count("*").cast("double").alias("score"))
     chart = dense_index(popularity, [F.desc("score"), "performer"], "position", start=1)
-    needed = pairs.groupBy("artist").count().select("artist", F.explode(F.sequence(F.lit(1), F.col("count") + k)))
-    return _best_new(needed.toDF("artist", "position").join(chart, "position"), pairs, k)
+    depths = pairs.groupBy("artist").agg((F.count("*") + k).alias("depth"))
+    stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(POSITIONS_PER_ROW))))
+    positions = F.sequence("start", F.least(F.col("start") + POSITIONS_PER_ROW - 1, "depth"))
+    needed = fan_out(stretches, "artist", "start").select("artist", F.explode(positions).alias("position"))
+    return _best_new(needed.join(chart, "position"), pairs, k)
 
 
 def _best_new(scores: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
@@ -73,7 +77,7 @@ def held_out_hits(
     """One row: the new pairs of known names (``test_pairs``), and how many each list foresaw."""
     new = held_out_songs.join(performers, "song_id").select(*PAIR).distinct().join(pairs, PAIR, "left_anti")
     for name in PAIR:
-        new = new.join(pairs.select(name).distinct(), name, "left_semi")
+        new = new.join(checkpoint(pairs.select(name).distinct()), name, "left_semi")
     for name, listed in (("hits", recommended), ("baseline_hits", baseline)):
         new = new.join(listed.select(*PAIR, F.col("place").alias(name)), PAIR, "left")
     return new.agg(F.count("*").alias("test_pairs"), *(F.count(name).alias(name) for name in ("hits", "baseline_hits")))

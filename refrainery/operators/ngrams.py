@@ -48,7 +48,11 @@ def ngram_rows(tokenized: DataFrame, sizes: Sequence[int] = SIZES) -> DataFrame:
 
 
 def count_ngrams(
-    tokenized: DataFrame, stop: StopList, by: Sequence[str] = (), weight: str | None = None, sizes: Sequence[int] = SIZES
+    tokenized: DataFrame,
+    stop: StopList,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    sizes: Sequence[int] = SIZES,
 ) -> DataFrame:
     """Occurrences (``count``) per group, ``n`` and ``words``. Each text counts ``weight`` times."""
     total = F.sum(weight) if weight else F.count("*")

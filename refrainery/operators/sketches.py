@@ -54,5 +54,5 @@ def frequent_ngrams(songs: DataFrame, stop: StopList, one_in: int = 5000) -> Dat
     merged = partial.groupBy("n").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total")
     )
-    leaders = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (words, estimate)", "total")
-    return leaders.where(F.col("estimate") * one_in >= F.col("total"))
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (words, estimate)"
+    return merged.selectExpr("n", leaders, "total").where(F.col("estimate") * one_in >= F.col("total"))

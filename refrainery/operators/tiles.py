@@ -11,15 +11,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refrainery.execution import fan_out
+from refrainery.functions.sets import chunks
 
 TILE_SIDE = 2048
 
+# Takes the left rows in small chunks and the right rows as one table, and yields result rows.
+Comparison = Callable[[Iterable[pa.Table], pa.Table], Iterable[pa.Table]]
+
 
 def compare_in_tiles(
     left: DataFrame,
     right: DataFrame,
     sizes: tuple[Column, Column],
-    compare: Callable[[pa.Table, pa.Table], Iterable[pa.Table]],
+    compare: Comparison,
     schema: StructType,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -39,7 +43,7 @@ def compare_in_tiles(
         return fan_out(copied.toDF(*copied.columns), *tile)
 
     def compare_tile(rows: pa.Table, columns: pa.Table) -> pa.Table:
-        results = compare(rows, columns) if rows.num_rows and columns.num_rows else []
+        results = compare(chunks(rows), columns) if rows.num_rows and columns.num_rows else []
         return pa.concat_tables([nothing, *(result.cast(nothing.schema) for result in results)])
 
     rows = dealt(left, "_left_block", left_blocks, "_right_block", right_blocks).groupBy(*tile)

@@ -64,7 +64,7 @@ def compound_words(songs: DataFrame, min_songs: int = 5, min_pmi: float = 3.0) -
     pmi = F.log(F.col("count") / (totals["pairs"] or 1) / (F.col("first_share") * F.col("second_share")))
     return (
         widespread.where(is_pair)
-        .selectExpr("split_part(term, ' ', 1) AS first_word", "split_part(term, ' ', 2) AS second_word", "count", "songs")
+        .selectExpr("*", "split_part(term, ' ', 1) AS first_word", "split_part(term, ' ', 2) AS second_word")
         .join(shares.toDF("first_word", "first_share"), "first_word")
         .join(shares.toDF("second_word", "second_share"), "second_word")
         .select("first_word", "second_word", "count", "songs", pmi.alias("pmi"))
@@ -75,7 +75,8 @@ def compound_words(songs: DataFrame, min_songs: int = 5, min_pmi: float = 3.0) -
 def song_frequencies(tokenized: DataFrame) -> tuple[DataFrame, int, int]:
     """The number of ``songs`` that hold each ``word``, the number with any word, and that table's size in bytes."""
     distinct = tokenized.select(F.posexplode(F.array_distinct("tokens")).alias("position", "word"))
-    counts = distinct.groupBy("word").agg(F.count("*").alias("songs"), F.count_if(F.col("position") == 0).alias("opens"))
+    # Every song with words has one first word, so counting those counts the songs in the same pass.
+    counts = distinct.groupBy("word").agg(F.count("*").alias("songs"), F.expr("count_if(position = 0) AS opens"))
     table, totals = checkpoint_measured(counts, songs=F.sum("opens"), size=table_bytes("word"))
     return table.drop("opens"), totals["songs"] or 0, totals["size"] or 0
 

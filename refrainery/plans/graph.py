@@ -52,7 +52,7 @@ def composer_influence(graph: Graph, tolerance: float = GLOBAL_TOLERANCE) -> Dat
 
 
 def closeness(graph: Graph, kind: str, labels: DataFrame, tolerance: float = PERSONALIZED_TOLERANCE) -> DataFrame:
-    """The vertices of ``kind``, ranked from the first that bears one of ``labels``; none, and a warning, if none does."""
+    """The vertices of ``kind``, ranked from the first that bears one of ``labels``; if none does, a warning."""
     try:
         source = pagerank.first_source(graph, kind, labels)
     except NoSourceError as error:
@@ -161,7 +161,8 @@ def rank_composers_by_genre(spark: SparkSession, data_dir: str, steps: int = 20,
 
 def related_composers_for_all(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """List for every composer the closest other composers by personalized PageRank."""
-    return pagerank.closest_of_kind(_graph(Tables(spark, data_dir)), "composer", size).withColumnRenamed("label", "artist")
+    closest = pagerank.closest_of_kind(_graph(Tables(spark, data_dir)), "composer", size)
+    return closest.withColumnRenamed("label", "artist")
 
 
 def pagerank_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -206,7 +207,8 @@ def simrank_composers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into its connected pieces."""
-    return traversal.connected_components(_graph(Tables(spark, data_dir))).select(*VERTEX, "component", "component_size")
+    components = traversal.connected_components(_graph(Tables(spark, data_dir)))
+    return components.select(*VERTEX, "component", "component_size")
 
 
 def graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ SELECT kind, count(*) AS vertices, min(id) AS min_id, max(id) AS max_id, count(*
        sum(out_degree)::BIGINT AS edges, max(out_degree) AS max_degree
 FROM ({DEGREES}) GROUP BY kind"""
 
-NEIGHBOR_SUMS = f"{_graph()} SELECT id, kind, label, sum(share) AS msg_sum FROM vertices JOIN edges ON dst = id GROUP BY ALL"
+NEIGHBOR_SUMS = f"""
+{_graph()} SELECT id, kind, label, sum(share) AS msg_sum FROM vertices JOIN edges ON dst = id GROUP BY ALL"""
 
 COMPOSER_RANKS = f"{_graph()}{_GLOBAL} SELECT id, label, rank {_RANKED_COMPOSERS}"
 
@@ -124,7 +125,8 @@ CREDIT_GRAPH_RANKS = f"""
 POWER_RANKS = f"{_graph()}{_power('FROM vertices', 0.0001)} SELECT id, kind, label, rank FROM {_RANKED}"
 
 SEED_SET_RANKS = f"""
-{_graph()}{_power(_anchored("composer"), 0.001)} SELECT place, id, label, rank FROM {top(_RANKED_COMPOSERS, _BY_RANK, 10)}"""
+{_graph()}{_power(_anchored("composer"), 0.001)}
+SELECT place, id, label, rank FROM {top(_RANKED_COMPOSERS, _BY_RANK, 10)}"""
 
 _MEAN_RANKS = """
 SELECT id, label, coalesce(sum(part), 0) / (SELECT count(*) FROM starts) AS rank
@@ -193,4 +195,5 @@ FROM (
 ) QUALIFY score > 0"""
 
 HYBRID_RECOMMENDATIONS = f"""
-SELECT place, song_id, name, lyric_score, graph_score, score FROM {top(_BLENDED, "round(score, 9) DESC, song_id", 50)}"""
+SELECT place, song_id, name, lyric_score, graph_score, score
+FROM {top(_BLENDED, "round(score, 9) DESC, song_id", 50)}"""

@@ -30,7 +30,8 @@ _CREDITS_BY_GENRE = f"FROM ({GENRE_PERFORMERS}) WHERE genre IN (SELECT genre FRO
 
 TOP_PERFORMERS = f"SELECT place, performer, count FROM {top(_CREDITS, _BY_CREDITS, 50)}"
 
-TOP_PERFORMERS_BY_GENRE = f"SELECT genre, place, performer, count FROM {top(_CREDITS_BY_GENRE, _BY_CREDITS, 50, 'genre')}"
+TOP_PERFORMERS_BY_GENRE = f"""
+SELECT genre, place, performer, count FROM {top(_CREDITS_BY_GENRE, _BY_CREDITS, 50, "genre")}"""
 
 ALL_REPORTS = f"""
 SELECT 'top_ngrams' AS report, NULL::VARCHAR AS genre, n, place, words AS item, count FROM ({TOP_NGRAMS})
@@ -53,6 +54,8 @@ SELECT a.performer, b.performer AS partner, count(*) AS shared_songs,
 FROM credits a JOIN credits b ON a.song_id = b.song_id AND a.performer <> b.performer GROUP BY ALL"""
 
 PERFORMER_PARTNERS = f"""
-WITH credits AS (SELECT *, count(*) OVER (PARTITION BY performer) AS repertoire FROM (SELECT DISTINCT * FROM performers))
+WITH credits AS (
+    SELECT *, count(*) OVER (PARTITION BY performer) AS repertoire FROM (SELECT DISTINCT * FROM performers)
+)
 SELECT performer, place, partner, shared_songs, jaccard
 FROM {top(_SHARED_SONGS, "shared_songs DESC, partner", 10, "performer")}"""

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrainery.execution import concurrently, new_folder, spread
+from refrainery.execution import concurrently, empty_table, new_folder, spread
 from refrainery.functions.minhash import HashFamily
 from refrainery.operators import features, records, similarity
 from refrainery.operators.graph.model import Graph, catalog_graph
@@ -20,7 +20,7 @@ from refrainery.plans.graph import closeness, composer_influence, write_vertex_r
 from refrainery.plans.reports import REPORTS
 from refrainery.plans.similarity import write_composer_ranking, write_song_ranking
 from refrainery.sources.folders import RunFolder
-from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, empty_table, label_table
+from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, label_table
 from refrainery.sources.text_files import STOP_LIST_FILE, catalog_csv_path, read_catalog_csv, read_stop_terms
 
 Labels = Sequence[str] | DataFrame
@@ -64,7 +64,9 @@ def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     concurrently(spark, *(partial(df.write.parquet, Tables(spark, folder).path(name)) for name, df in tables.items()))
 
 
-def _write_reports(run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], size: int, gzip: bool) -> DataFrame:
+def _write_reports(
+    run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], size: int, gzip: bool
+) -> DataFrame:
     def write(name: str) -> DataFrame:
         report = REPORTS[name]
         rows = run.table(f"tables/{name}", partial(report.build, tables, size))
@@ -167,5 +169,5 @@ def _label_table(spark: SparkSession, labels: Labels) -> DataFrame:
 
 def _digest(*label_tables: DataFrame) -> int | None:
     """A number that changes when any of the sets of labels does."""
-    hashes = (labels.select(F.xxhash64(F.lit(index), "label").alias("hash")) for index, labels in enumerate(label_tables))
+    hashes = (labels.select(F.xxhash64(F.lit(i), "label").alias("hash")) for i, labels in enumerate(label_tables))
     return reduce(DataFrame.union, hashes).distinct().agg(F.bit_xor("hash")).first()[0]

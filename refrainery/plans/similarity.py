@@ -65,7 +65,8 @@ def record_signatures(spark: SparkSession, data_dir: str, vocabulary_dir: str |
 def similar_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all other songs by their resemblance to the anchor titles, as text under ``similar_songs``."""
     tables = Tables(spark, data_dir)
-    ranking = checkpoint(similarity.similar_songs(tables["songs"], tables.anchor_labels("song"), catalog_signer(tables)))
+    titles = tables.anchor_labels("song")
+    ranking = checkpoint(similarity.similar_songs(tables["songs"], titles, catalog_signer(tables)))
     publish(spark, f"{output_dir or new_folder(spark)}/similar_songs", partial(write_song_ranking, ranking))
     return ranking
 

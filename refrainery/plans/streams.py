@@ -69,7 +69,8 @@ def stream_anchor_alerts(
 ) -> DataFrame:
     """Raise an alert whenever an arriving lyric resembles a song with an anchor title."""
     tables = Tables(spark, data_dir)
-    job = partial(records.alert_on_resemblance, watched=select_seeds(tables["songs"], "name", tables.anchor_labels("song")))
+    watched = select_seeds(tables["songs"], "name", tables.anchor_labels("song"))
+    job = partial(records.alert_on_resemblance, watched=watched)
     files = tables.stream("record_files", files_per_batch)
     return _catch_up(job, files, output_dir, records.ALERT_TABLES).read("alerts")
 

@@ -5,7 +5,8 @@ from refrainery.plans.text_sql import anchors, ngrams, top_runs, words
 
 INGESTED_SONGS = f"""
 WITH {RECORDS}
-SELECT song_id, file_id, name, artist, lyric, len(performers) AS performer_rows, len(genres) AS genre_rows FROM delivery"""
+SELECT song_id, file_id, name, artist, lyric, len(performers) AS performer_rows, len(genres) AS genre_rows
+FROM delivery"""
 
 DAILY_TOP_NGRAMS = f"""
 WITH {RECORDS} {top_runs("SELECT make_timestamp(epoch_us(written_at))::DATE AS day, lyric FROM records", "day")}"""

@@ -26,7 +26,8 @@ def words(text: str) -> str:
 def ngrams(items: str, n: int | str) -> str:
     """The runs of ``n`` items of a list, for ``n`` up to 3."""
     windows = f"list_zip({items}, {items}[2:], {items}[3:])[:greatest(len({items}) - {n} + 1, 0)]"
-    return f"list_transform({windows}, lambda w: concat_ws(' ', w[1], if({n} > 1, w[2], NULL), if({n} > 2, w[3], NULL)))"
+    run = f"concat_ws(' ', w[1], if({n} > 1, w[2], NULL), if({n} > 2, w[3], NULL))"
+    return f"list_transform({windows}, lambda w: {run})"
 
 
 def runs(source: str, stop_terms: str = STOP_TERMS) -> str:
@@ -46,7 +47,8 @@ def runs(source: str, stop_terms: str = STOP_TERMS) -> str:
 def top(source: str, order: str, k: int, by: str = "") -> str:
     """The first ``k`` rows of each group, with their ``place``."""
     partition = f"PARTITION BY {by}" if by else ""
-    return f"(SELECT *, row_number() OVER ({partition} ORDER BY {order})::INT AS place FROM ({source}) QUALIFY place <= {k})"
+    place = f"row_number() OVER ({partition} ORDER BY {order})::INT"
+    return f"(SELECT *, {place} AS place FROM ({source}) QUALIFY place <= {k})"
 
 
 def top_runs(source: str, by: str = "", stop_terms: str = STOP_TERMS) -> str:

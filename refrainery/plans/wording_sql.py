@@ -74,7 +74,8 @@ WITH {_WORDS},
 vectors AS (SELECT genre, word, count(*) AS count FROM content JOIN tags USING (song_id) GROUP BY ALL),
 norms AS (SELECT genre, sqrt(sum(count * count)) AS norm FROM vectors GROUP BY genre)
 SELECT a.genre AS genre_a, b.genre AS genre_b,
-       (SELECT count(*) FROM tags x JOIN tags y USING (song_id) WHERE x.genre = a.genre AND y.genre = b.genre) AS shared_songs,
+       (SELECT count(*) FROM tags x JOIN tags y USING (song_id)
+        WHERE x.genre = a.genre AND y.genre = b.genre) AS shared_songs,
        (SELECT coalesce(sum(x.count * y.count), 0) FROM vectors x JOIN vectors y USING (word)
         WHERE x.genre = a.genre AND y.genre = b.genre) / (a.norm * b.norm) AS cosine
 FROM norms a JOIN norms b ON a.genre < b.genre"""

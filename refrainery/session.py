@@ -21,6 +21,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A job runs hundreds of small stages, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression slows down the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,9 +30,10 @@ DEFAULTS = {
 
 def build_session(name: str = "refrainery", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over ``spark-submit`` options, which win over ``DEFAULTS``."""
-    # Options given to spark-submit become visible to SparkConf only once the JVM is attached.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # The JVM needs its memory settings at launch, and only then shows what spark-submit was given.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

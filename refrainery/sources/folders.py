@@ -35,6 +35,9 @@ class Location:
     def children(self) -> list[str]:
         return [entry.getPath().getName() for entry in self.files.listStatus(self.path)] if self.exists() else []
 
+    def size(self) -> int:
+        return self.files.getContentSummary(self.path).getLength()
+
     def fingerprint(self) -> list[int]:
         """Figures that change when the data does: its bytes, its files and its modification time."""
         content = self.files.getContentSummary(self.path)
@@ -94,13 +97,13 @@ def versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(match[1]) for match in matches if match)
 
 
-def version_path(folder: str, number: int) -> str:
-    return f"{folder}/v{number:08d}"
+def version_name(number: int) -> str:
+    return f"v{number:08d}"
 
 
 def publish_version(spark: SparkSession, folder: str, write: Writer) -> str:
     """Replace what ``folder`` holds, all at once, by publishing its next version."""
-    path = version_path(folder, max(versions(spark, folder), default=-1) + 1)
+    path = f"{folder}/{version_name(max(versions(spark, folder), default=-1) + 1)}"
     publish(spark, path, write)
     return path
 
@@ -108,7 +111,7 @@ def publish_version(spark: SparkSession, folder: str, write: Writer) -> str:
 def current_version(spark: SparkSession, folder: str) -> str:
     """The latest version in ``folder``, or the folder itself if it is a plain one."""
     numbers = versions(spark, folder)
-    return version_path(folder, numbers[-1]) if numbers else folder
+    return f"{folder}/{version_name(numbers[-1])}" if numbers else folder
 
 
 class RunFolder:

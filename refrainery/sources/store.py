@@ -1,25 +1,31 @@
 """Keyed Parquet tables that take upserts and change together.
 
 Each commit is one published version folder, so readers see all of it or none. An upsert writes only the
-rows that changed, and readers lay those over the last full copy with an anti join. That keeps the cost of
-a merge in proportion to the delivery and not to the table.
+rows that changed, and readers lay those over the last full copy with an anti join. That keeps what a merge
+writes in proportion to the delivery and not to the table. Each version lists the folders that make up every
+table in ``_tables.json``; folders that the latest list does not name are no longer needed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from refrainery.execution import checkpoint, concurrently
+from refrainery.execution import checkpoint, concurrently, empty_table
 from refrainery.operators.relational import with_keys, without_keys
-from refrainery.sources.folders import Location, publish, version_path, versions
-from refrainery.sources.tables import empty_table
+from refrainery.sources.folders import Location, publish, version_name, versions
 
-CHANGES_BETWEEN_FULL_COPIES = 16
+# When a table has this many change folders, they are merged: with the full copy if they have reached the
+# given share of its size, and otherwise only with each other.
+MOST_CHANGE_FOLDERS = 16
+REWRITE_SHARE = 0.25
+LISTING = "_tables.json"
 
 
 class Keyed(NamedTuple):
@@ -43,39 +49,32 @@ class TableStore:
         self.spark = spark
         self.folder = folder
         self.tables = tables
+        self._commits = max(versions(spark, folder), default=-1) + 1
 
-    def version(self) -> int | None:
-        """The number of the last commit, or None while there is none."""
-        return max(versions(self.spark, self.folder), default=None)
+    def commits(self) -> int:
+        """How many commits there have been, which is also the number of the next one."""
+        while self._at(version_name(self._commits)).exists():
+            self._commits += 1
+        return self._commits
 
     def has(self, name: str) -> bool:
-        return self._parts(name)[0] is not None
+        return name in self._listing()
 
     def read(self, name: str) -> DataFrame:
         """The table as of now; later commits do not alter the returned DataFrame."""
-        return self._overlay(name, *self._parts(name))
+        folders = self._listing().get(name)
+        if not folders:
+            return empty_table(self.spark, self.tables[name].schema)
+        return self._overlay(name, folders[0], self._read_changes(name, folders[1:]))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Commit complete new contents for the given tables."""
-        self._commit({name: self._conform(name, rows) for name, rows in tables.items()}, None)
-
-    def upsert(self, changes: Mapping[str, Change], version: int | None = None) -> None:
-        """Commit changes to several tables at once, as the given or else the next version."""
-        outputs = {}
-        for name, change in changes.items():
-            full, earlier = self._parts(name)
-            rows = self._conform(name, change.rows)
-            marked = rows.withColumn("_deleted", F.lit(False))
-            if change.deleted is not None:
-                gone = change.deleted.select(*self.tables[name].key, F.lit(True).alias("_deleted"))
-                marked = marked.unionByName(gone, allowMissingColumns=True)
-            if full is None:
-                outputs[name] = rows
-            elif len(earlier) >= CHANGES_BETWEEN_FULL_COPIES:
-                outputs[name] = self._overlay(name, full, [*earlier, marked])
-            else:
-                outputs[f"{name}.changes"] = marked
-        self._commit(outputs, version)
+        self._commit({name: ([], self._conform(name, rows)) for name, rows in tables.items()})
+
+    def upsert(self, changes: Mapping[str, Change]) -> None:
+        """Commit changes to several tables at once."""
+        listing = self._listing()
+        self._commit({name: self._apply(name, listing.get(name, []), change) for name, change in changes.items()})
 
     def adding(self, name: str, differences: DataFrame) -> Change:
         """The change that adds ``differences`` to a table of counters, deleting the rows that fall to zero."""
@@ -87,37 +86,62 @@ class TableStore:
         is_zero = F.greatest(F.lit(0), *map(F.abs, counters)) == 0
         return Change(totals.where(~is_zero), deleted=totals.where(is_zero))
 
+    def _apply(self, name: str, folders: list[str], change: Change) -> tuple[list[str], DataFrame]:
+        """Which of a table's folders stay, and the rows of the one that joins them."""
+        rows = self._conform(name, change.rows)
+        if not folders:
+            return [], rows
+        marked = rows.withColumn("_deleted", F.lit(False))
+        if change.deleted is not None:
+            gone = change.deleted.select(*self.tables[name].key, F.lit(True).alias("_deleted"))
+            marked = marked.unionByName(gone, allowMissingColumns=True)
+        full, *earlier = folders
+        if len(earlier) < MOST_CHANGE_FOLDERS:
+            return folders, marked
+        changes = [*self._read_changes(name, earlier), marked]
+        if sum(self._at(folder).size() for folder in earlier) < REWRITE_SHARE * self._at(full).size():
+            return [full], self._newest(name, changes)
+        return [], self._overlay(name, full, changes)
+
+    def _commit(self, outputs: Mapping[str, tuple[list[str], DataFrame]]) -> None:
+        version = version_name(self.commits())
+        listing = self._listing() | {name: [*kept, f"{version}/{name}"] for name, (kept, _) in outputs.items()}
+
+        def write(path: str) -> None:
+            writes = (partial(rows.write.parquet, f"{path}/{name}") for name, (_, rows) in outputs.items())
+            concurrently(self.spark, *writes)
+            Location(self.spark, f"{path}/{LISTING}").write_text(json.dumps(listing, indent=1))
+
+        publish(self.spark, f"{self.folder}/{version}", write)
+
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{path}")
+
+    def _listing(self) -> dict[str, list[str]]:
+        """Per table, the folder of its full copy and then those of its changes, oldest first."""
+        commits = self.commits()
+        return json.loads(self._at(f"{version_name(commits - 1)}/{LISTING}").read_text()) if commits else {}
+
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.to(empty_table(self.spark, self.tables[name].schema).schema)
+        return rows.to(StructType.fromDDL(self.tables[name].schema))
 
-    def _commit(self, outputs: Mapping[str, DataFrame], version: int | None) -> None:
-        if version is None:
-            version = max(versions(self.spark, self.folder), default=-1) + 1
+    def _read_changes(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
+        schema = f"{self.tables[name].schema}, _deleted boolean"
+        return [self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}") for folder in folders]
 
-        def write(path: str) -> None:
-            concurrently(self.spark, *(partial(df.write.parquet, f"{path}/{name}") for name, df in outputs.items()))
-
-        publish(self.spark, version_path(self.folder, version), write)
-
-    def _parts(self, name: str) -> tuple[DataFrame | None, list[DataFrame]]:
-        """The table's last full copy and the changes since, oldest first."""
-        schema = self.tables[name].schema
-        changes: list[DataFrame] = []
-        for number in reversed(versions(self.spark, self.folder)):
-            path = f"{version_path(self.folder, number)}/{name}"
-            if Location(self.spark, path).exists():
-                return self.spark.read.schema(schema).parquet(path), changes
-            if Location(self.spark, f"{path}.changes").exists():
-                changes.insert(0, self.spark.read.schema(f"{schema}, _deleted boolean").parquet(f"{path}.changes"))
-        return None, changes
-
-    def _overlay(self, name: str, full: DataFrame | None, changes: list[DataFrame]) -> DataFrame:
+    def _newest(self, name: str, changes: Sequence[DataFrame]) -> DataFrame:
+        """For each key, the rows of the last change that has it."""
+        if len(changes) == 1:
+            return changes[0]
+        key = self.tables[name].key
+        changed = reduce(DataFrame.union, (df.withColumn("_step", F.lit(step)) for step, df in enumerate(changes)))
+        last_steps = changed.groupBy(*key).agg(F.max("_step").alias("_step"))
+        return with_keys(changed, last_steps, [*key, "_step"]).drop("_step")
+
+    def _overlay(self, name: str, full_folder: str, changes: Sequence[DataFrame]) -> DataFrame:
         schema, key = self.tables[name]
-        if full is None:
-            return empty_table(self.spark, schema)
+        full = self.spark.read.schema(schema).parquet(f"{self.folder}/{full_folder}")
         if not changes:
             return full
-        changed = reduce(DataFrame.union, (df.withColumn("_step", F.lit(step)) for step, df in enumerate(changes)))
-        last_steps = changed.groupBy(*key).agg(F.max("_step").alias("_step"))
-        newest = changed if len(changes) == 1 else with_keys(changed, last_steps, [*key, "_step"])
-        return without_keys(full, last_steps, key).union(newest.where(~F.col("_deleted")).select(*full.columns))
+        live = self._newest(name, changes).where("NOT _deleted").drop("_deleted")
+        return without_keys(full, reduce(DataFrame.union, changes), key).union(live)

@@ -56,8 +56,3 @@ class Tables:
 def label_table(spark: SparkSession, labels: Iterable[str]) -> DataFrame:
     """Titles or names given as arguments, in the shape of ``Tables.anchor_labels``."""
     return spark.createDataFrame(pa.table({"label": pa.array(list(labels), pa.string())}))
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)

@@ -67,7 +67,8 @@ def enrich_songs(fetches: DataFrame, store: TableStore, sites: Sites = Sites())
         unchanged = without_keys(stored, fresh, PAGE_KEY)
         pages = unchanged.unionByName(fresh)
 
-        with_new_track = select_seeds(crawl.searches(unchanged, sites), "link", crawl.of_kind(fresh, "track").select("url"))
+        new_tracks = crawl.of_kind(fresh, "track").select("url")
+        with_new_track = select_seeds(crawl.searches(unchanged, sites), "link", new_tracks)
         changed_titles = crawl.searches(fresh, sites).union(with_new_track).select("query")
         songs = crawl.song_fields(fresh).union(select_seeds(crawl.song_fields(unchanged), "name", changed_titles))
         enrichment = select_seeds(crawl.search_enrichment(pages, sites), "query", songs.select("name"))

@@ -24,13 +24,13 @@ def into_store(
     def commit(batch: DataFrame, number: int) -> None:
         # A replayed batch is read as well, because that is what advances the stream's own state.
         with scratch_table(store.spark, batch) as arrived:
-            committed = store.version()
-            if committed is None or committed < number:
-                store.upsert(changes(arrived), version=number)
-            elif committed > number:
-                raise ValueError(f"{store.folder} is ahead of the stream's checkpoint")
+            if store.commits() == number:
+                store.upsert(changes(arrived))
+            elif store.commits() != number + 1:
+                raise ValueError(f"{store.folder} does not belong to the stream's checkpoint")
 
-    return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{store.folder}/_stream").foreachBatch(commit)
+    writer = rows.writeStream.option("checkpointLocation", f"{store.folder}/_stream")
+    return writer.outputMode(mode).foreachBatch(commit)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

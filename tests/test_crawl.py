@@ -16,7 +16,7 @@ def crawl_dir(spark, tmp_path_factory):
 
 def test_listing_links(spark, crawl_dir):
     pages = {("10", 10): ["moon", "broken"], ("9", 9): ["failed", "sea", "moon", "untried"], ("last", None): ["rain"]}
-    expected = [(LISTING + end, no, pos, SONG + key) for (end, no), keys in pages.items() for pos, key in enumerate(keys)]
+    expected = [(LISTING + end, no, i, SONG + key) for (end, no), keys in pages.items() for i, key in enumerate(keys)]
     assert_rows(crawl.listing_links(spark, crawl_dir), expected)
 
 
@@ -99,4 +99,5 @@ def test_sample_lyrics_agree_with_plain_tag_removal(spark, sample_dir):
     for song in songs:
         body = re.sub(r"(?s)<script>.*?</script>|<!--.*?-->|<p class=\"foot\">.*", "", pages[song.url])
         markup = re.split(r"""(?i)<div [^<]*class=["']?lyric["']?>""", body)[1]
-        assert song.lyric == re.sub(" +", " ", unescape(re.sub("<.*?>", "", re.sub("(?i)<br.*?>", " ", markup)))).strip()
+        text = unescape(re.sub("<.*?>", "", re.sub("(?i)<br.*?>", " ", markup)))
+        assert song.lyric == re.sub(" +", " ", text).strip()

@@ -10,7 +10,7 @@ from refrainery.operators.graph import model, network, pagerank, traversal
 from refrainery.operators.graph.model import Graph, catalog_graph
 from refrainery.plans import catalog_sql, graph, graph_sql
 from refrainery.sources.tables import label_table
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, assert_same_frames, frame, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,8 @@ def assert_ranks(ranked, expected, key="id"):
 
 
 def test_missing_vertices_get_a_placeholder(small):
-    assert_rows(small.degrees().where("id > 6").select("id", "label", "out_degree"), [(7, "7", 2), (8, "Missing Node", 0)])
+    last_two = small.degrees().where("id > 6").select("id", "label", "out_degree")
+    assert_rows(last_two, [(7, "7", 2), (8, "Missing Node", 0)])
 
 
 def test_neighbor_sums_of_given_values(spark, small):
@@ -191,5 +192,13 @@ def test_communities_are_modular_and_stay_within_components(spark, sample_dir):
     assert sum(src == dst for src, dst in edges) / len(edges) - expected >= 0.5
 
 
-def test_communities_are_the_same_in_every_run(spark, lopsided_dir):
-    assert rows_of(graph.graph_communities(spark, lopsided_dir)) == rows_of(graph.graph_communities(spark, lopsided_dir))
+def test_communities_are_the_same_in_every_run(spark, awkward_dir):
+    first, second = (rows_of(graph.graph_communities(spark, awkward_dir)) for _ in range(2))
+    assert first == second
+
+
+def test_more_walks_than_fit_one_row(small, monkeypatch):
+    sources = small.vertices.selectExpr("label AS walk", "node")
+    together = pagerank.restart_walks(small, sources, steps=2)
+    monkeypatch.setattr(pagerank, "WALKS_PER_ROW", 3)
+    assert_same_frames(pagerank.restart_walks(small, sources, steps=2), together)

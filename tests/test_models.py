@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from statistics import median
 
 import numpy as np
@@ -108,7 +108,7 @@ def test_recommendations_foresee_more_than_popularity_does(spark, sample_dir, tm
 
     rows = models.performer_recommendations(spark, sample_dir, str(tmp_path)).collect()
     recommended = {(row.artist, row.performer) for row in rows}
-    assert sorted(row[:2] for row in rows) == [(artist, place) for artist in sorted(composers) for place in range(1, 11)]
+    assert sorted(row[:2] for row in rows) == list(product(sorted(composers), range(1, 11)))
     assert len(recommended) == len(rows) and not recommended & training
     assert len(recommended & test) >= 2 * len(popular & test)
     evaluation = rows_of(spark.read.parquet(f"{tmp_path}/evaluation"))
@@ -117,10 +117,8 @@ def test_recommendations_foresee_more_than_popularity_does(spark, sample_dir, tm
 
 def test_word_neighbors_recover_planted_themes(spark, tmp_path):
     draw = random.Random(2)
-    lyrics = [
-        " ".join([f"theme{i % 8}-{draw.randrange(25)}" for _ in range(12)] + [f"any{draw.randrange(99)}" for _ in range(20)])
-        for i in range(800)
-    ]
+    lyrics = [" ".join(f"theme{i % 8}-{draw.randrange(25)}" for _ in range(12)) for i in range(800)]
+    lyrics = [" ".join([lyric, *(f"any{draw.randrange(99)}" for _ in range(20))]) for lyric in lyrics]
     songs = [(i, "t", "a", lyric) for i, lyric in enumerate([*lyrics, None, "", "rare"])]
     rows = models.word_neighbors(spark, write_tables(tmp_path, songs=songs)).collect()
     assert set(Counter(row.word for row in rows).values()) == {10} and len(rows) == (8 * 25 + 99) * 10

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from refrainery.functions.minhash import BINS, PRIME, HashFamily, signature
 from refrainery.functions.sets import SetIndex, unpack
@@ -66,8 +67,9 @@ def test_no_seeds_give_no_rows(spark):
 
 @pytest.mark.parametrize("operator", [similarity.similar_songs, similarity.pair_scores])
 def test_seeds_too_many_to_broadcast_are_tiled_with_the_same_result(spark, awkward_dir, monkeypatch, operator):
-    songs = Tables(spark, awkward_dir)["songs"].selectExpr("song_id", "if(song_id % 3 = 0, 'hit', name) AS name", "artist", "lyric")
-    sign = partial(features.sign_songs, vocabulary=Vocabulary.of(features.fit_vocabulary(songs)), family=HashFamily.random(64))
+    songs = Tables(spark, awkward_dir)["songs"].withColumn("name", F.expr("if(song_id % 3 = 0, 'hit', name)"))
+    vocabulary = Vocabulary.of(features.fit_vocabulary(songs))
+    sign = partial(features.sign_songs, vocabulary=vocabulary, family=HashFamily.random(64))
     broadcast = operator(songs, label_table(spark, ["hit"]), sign)
     monkeypatch.setattr(similarity, "MAX_BROADCAST_VALUES", 100)
     monkeypatch.setattr(tiles, "TILE_SIDE", 20)

@@ -1,4 +1,5 @@
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote
@@ -110,23 +111,27 @@ def test_the_performer_report_is_one_ordered_file(spark, awkward_dir, tmp_path):
 
 def test_a_ranking_is_ordered_across_files_with_one_line_per_row(spark, tmp_path):
     rows = [(i, "plain", float(i % 50)) for i in range(500)] + [(-1, "a\tb\nc\\", 99.0), (-2, None, 99.0)]
+    ranking = frame(spark, "id int, name string, score double", rows)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_ranking(frame(spark, "id int, name string, score double", rows), f"{tmp_path}/r", ["id", "name"], "score", "id")
+        write_ranking(ranking, f"{tmp_path}/r", ["id", "name"], "score", "id")
     lines = ranking_lines(tmp_path / "r")
     assert len(list(tmp_path.glob("r/part-*"))) > 1
     assert lines[:2] == [["-2", r"\N"], ["-1", r"a\tb\nc\\"]]
     assert [int(line[0]) for line in lines] == [row[0] for row in sorted(rows, key=lambda row: (-row[2], row[0]))]
 
 
-def test_a_store_applies_upserts_and_deletes_across_full_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "CHANGES_BETWEEN_FULL_COPIES", 2)
+@pytest.mark.parametrize("rewrite_share, folders", [(0, [3, 4]), (1000, [0, 3, 4])])
+def test_a_store_applies_upserts_and_deletes_across_merges(spark, tmp_path, monkeypatch, rewrite_share, folders):
+    monkeypatch.setattr(store_module, "MOST_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     store, expected = TableStore(spark, str(tmp_path), {"counts": Keyed(COUNTS, ["name"])}), {}
     assert_rows(store.read("counts"), [])
     for differences in [{"a": 1, None: 2}, {"b": 1, None: -2}, {None: 5, "b": 1}, {"a": -1}, {"a": 4, "b": -2}]:
         store.upsert({"counts": store.adding("counts", frame(spark, COUNTS, differences.items()))})
         expected |= {name: expected.get(name, 0) + change for name, change in differences.items()}
         assert_rows(store.read("counts"), [(name, count) for name, count in expected.items() if count])
-    assert len(list(tmp_path.glob("v*/counts"))) == 2
+    listing = json.loads((tmp_path / "v00000004/_tables.json").read_text())
+    assert listing == {"counts": [f"v{number:08d}/counts" for number in folders]}
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):

@@ -56,8 +56,11 @@ def stop_once(monkeypatch, after_commit):
     ],
     ids=["ingest", "daily_ngrams", "performer_counts", "alerts", "progress"],
 )
-def test_shuffled_and_repeated_batches_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch, job, name, sql, after_commit):
-    feed = Feed(tmp_path, name, **{table: table_rows(awkward_dir, table) for table in ("songs", "anchors", "stopwords")})
+def test_shuffled_and_repeated_batches_with_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch, job, name, sql, after_commit
+):
+    static = {table: table_rows(awkward_dir, table) for table in ("songs", "anchors", "stopwords")}
+    feed = Feed(tmp_path, name, **static)
     rows = table_rows(awkward_dir, name)
     random.Random(4).shuffle(rows)
     feed.deliver(rows[0::3])
