@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, checkpoint_measured, fan_out
 from refrainery.operators.ngrams import REPORT_SIZE
-from refrainery.operators.relational import dense_index, top_k
+from refrainery.operators.relational import dense_index, not_null, top_k
 
 REPORTED_GENRES = 10
 LARGE_CAST = 128
@@ -32,7 +32,7 @@ def ranked_genres(genres: DataFrame, reported: int = REPORTED_GENRES) -> DataFra
 
 def top_performers(performers: DataFrame, k: int = REPORT_SIZE, drop_null: bool = False) -> DataFrame:
     """The performers with the most credits. Unknown (null) counts as one performer unless ``drop_null``."""
-    counts = (performers.dropna(subset="performer") if drop_null else performers).groupBy("performer").count()
+    counts = (not_null(performers, "performer") if drop_null else performers).groupBy("performer").count()
     return top_k(counts, [F.desc("count"), "performer"], k).select("place", "performer", "count")
 
 
@@ -55,7 +55,11 @@ def top_performers_by_genre(
 
 
 def known_credits(performers: DataFrame) -> DataFrame:
-    return performers.select("song_id", "performer").dropna().distinct()
+    return not_null(performers.select("song_id", "performer")).distinct()
+
+
+def known_tags(genres: DataFrame) -> DataFrame:
+    return not_null(genres.select("song_id", "genre")).distinct()
 
 
 def composer_performer_pairs(songs: DataFrame, performers: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, materialize
+from refrainery.operators.credits import known_tags
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Network, destination, own
 from refrainery.operators.relational import top_k
@@ -79,7 +80,7 @@ def propagate_genres(graph: Graph, genres: DataFrame, reach: int = 3) -> DataFra
     A tagged song shares weight 1 among its genres and never changes. In turns, people and untagged songs
     take the mean weights of their neighbours.
     """
-    tags = genres.dropna().distinct()
+    tags = known_tags(genres)
     songs = graph.of_kind("song").join(tags.groupBy("song_id").agg(F.count("*").alias("tags")), "song_id", "left")
     songs = checkpoint(songs.select("song_id", "node", "tags"))
     untagged = songs.where("tags IS NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, fan_out
 from refrainery.operators.credits import known_credits
-from refrainery.operators.relational import dense_index, top_k
+from refrainery.operators.relational import dense_index, not_null, top_k
 
 # Two steps together less likely than this say nothing about a circle: they lead through a catch-all name.
 PATH_PRECISION = 0.001
@@ -24,7 +24,7 @@ def collaborations(songs: DataFrame, performers: DataFrame) -> DataFrame:
 
     A link weighs the square root of its songs, so that one long partnership does not drown the others.
     """
-    credits = known_credits(performers).join(songs.select("song_id", "artist").dropna(), "song_id")
+    credits = known_credits(performers).join(not_null(songs.select("song_id", "artist")), "song_id")
     links = checkpoint(credits.groupBy(*PAIR).agg(F.sqrt(F.count("*")).alias("weight")))
     pairs = links
     for source, target in (PAIR, PAIR[::-1]):

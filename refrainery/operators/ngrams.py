@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import spread
 from refrainery.functions.text import ngram_size, ngrams, shifted, strip_punctuation, tokenize, words
-from refrainery.operators.relational import top_k
+from refrainery.operators.relational import not_null, top_k
 from refrainery.operators.stoplist import StopList
 
 SIZES = (1, 2, 3)
@@ -79,14 +79,14 @@ def top_ngrams(
 
     With ``clean``, the text is raw and loses its edge punctuation first, as lyrics do when they are loaded.
     """
-    usable = spread(texts.select(*by, text).dropna())
+    usable = spread(not_null(texts.select(*by, text)))
     tokenized = filtered_tokens(usable, stop, by, strip_punctuation(text) if clean else text, drop_empty)
     return most_frequent(count_ngrams(tokenized, stop, by, sizes=sizes), k, by)
 
 
 def genre_lyrics(songs: DataFrame, genres: DataFrame) -> DataFrame:
     """Each song once per non-null genre. A repeated tag becomes a weight (``copies``) and not a second row."""
-    tags = genres.dropna(subset="genre").groupBy("song_id", "genre").agg(F.count("*").alias("copies"))
+    tags = not_null(genres, "genre").groupBy("song_id", "genre").agg(F.count("*").alias("copies"))
     return spread(songs.select("song_id", "lyric"), "song_id").join(tags, "song_id")
 
 

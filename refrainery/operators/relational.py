@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ Order = Sequence[Column | str]
 POSITION_BITS = 33
 
 
+def not_null(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows with values in the given columns, or in all. Unlike ``dropna``, this filter reaches the scan."""
+    return df.where(reduce(and_, (F.col(name).isNotNull() for name in columns or df.columns)))
+
+
 def dense_index(df: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
     """Add consecutive numbers from ``start`` in the given order, without a single-partition window.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import broadcast_if_small, checkpoint, checkpoint_measured, spread, table_bytes
 from refrainery.functions.text import has_words, ngrams, words
+from refrainery.operators.credits import known_tags
 from refrainery.operators.ngrams import REPORT_SIZE, filtered_tokens, term_frequencies
 from refrainery.operators.relational import dense_index, top_k
 from refrainery.operators.stoplist import StopList
@@ -17,7 +18,7 @@ from refrainery.operators.stoplist import StopList
 
 def tagged_lyrics(songs: DataFrame, genres: DataFrame, overall: bool = False) -> DataFrame:
     """Each lyric once per distinct ``genre``; with ``overall``, once more under a null genre, tagged or not."""
-    tags = genres.select("song_id", "genre").dropna().distinct()
+    tags = known_tags(genres)
     if overall:
         tags = tags.unionByName(songs.select("song_id"), allowMissingColumns=True)
     return spread(songs.select("song_id", "lyric"), "song_id").join(tags, "song_id")
@@ -136,7 +137,7 @@ def genre_similarity(songs: DataFrame, genres: DataFrame, stop: StopList) -> Dat
         met = vectors.toDF("key", "genre_a", "a").join(vectors.toDF("key", "genre_b", "b"), "key")
         return met.where("genre_a < genre_b").groupBy("genre_a", "genre_b").agg(F.expr(f"sum(a * b) AS {name}"))
 
-    tags = genres.join(songs, "song_id", "left_semi").selectExpr("song_id", "genre", "1L").dropna().distinct()
+    tags = known_tags(genres).join(songs, "song_id", "left_semi").selectExpr("song_id", "genre", "1L")
     return (
         pairs.join(products(counts, "product"), ["genre_a", "genre_b"], "left")
         .join(products(tags, "shared_songs"), ["genre_a", "genre_b"], "left")

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refrainery.execution import checkpoint, new_folder
+from refrainery.execution import checkpoint, materialize, new_folder
 from refrainery.functions.minhash import HashFamily
 from refrainery.operators import features, near_copies, records, similarity
 from refrainery.operators.features import VOCABULARY_SIZE, Vocabulary
@@ -107,4 +107,4 @@ def record_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each newly delivered song the catalogue song whose lyric it most likely reworks."""
     tables = Tables(spark, data_dir)
     new_songs = records.current_records(tables["record_files"]).join(tables["songs"], "song_id", "left_anti")
-    return near_copies.best_matches(new_songs, tables["songs"])
+    return near_copies.best_matches(materialize(new_songs.select("song_id", "lyric")), tables["songs"])
