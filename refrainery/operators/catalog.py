@@ -25,6 +25,7 @@ def integrity_findings(songs: DataFrame, performers: DataFrame, genres: DataFram
 
 
 def _credit_summary(credits: DataFrame, name: str) -> DataFrame:
+    """Per song id, its ``rows``, the ``surplus`` of repeated ones, and whether any is ``named``."""
     summary = F.struct(
         F.sum("count").alias("rows"),
         F.sum(F.col("count") - 1).alias("surplus"),

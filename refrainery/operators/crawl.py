@@ -104,6 +104,7 @@ def song_fields(pages: DataFrame) -> DataFrame:
 
 
 def search_hits(pages: DataFrame) -> DataFrame:
+    """The hits of each search page, numbered (``pos``) in document order; a missing title or link is null."""
     hits = of_kind(pages, "search").select("url", F.posexplode("hits").alias("pos", "hit"))
     return hits.select("url", "pos", "hit.title", "hit.link")
 
@@ -116,6 +117,7 @@ def track_genres(fetches: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def first_link() -> Column:
+    """The link of a search page's first hit that has one; its track supplies the genres."""
     return F.get(F.array_compact("hits.link"), 0)
 
 

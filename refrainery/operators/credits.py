@@ -55,10 +55,12 @@ def top_performers_by_genre(
 
 
 def known_credits(performers: DataFrame) -> DataFrame:
+    """Each credit of a known performer, once."""
     return not_null(performers.select("song_id", "performer")).distinct()
 
 
 def known_tags(genres: DataFrame) -> DataFrame:
+    """Each tag of a known genre, once."""
     return not_null(genres.select("song_id", "genre")).distinct()
 
 

@@ -1,8 +1,16 @@
-"""Communities by modularity: a synchronous form of the Louvain method (Blondel et al., 2008)."""
+"""Communities by modularity: a synchronous form of the Louvain method (Blondel et al., 2008).
+
+At each level, nodes move to the neighbouring community that raises modularity most, and the communities then
+become the nodes of the next level. Neighbours that move at once can overshoot or just swap places, so nodes
+are split into sides that take turns: songs and people on the first level, as neither link among themselves,
+and by lot on the later ones. Nodes move only along arcs, so no community spans two components; all lots are
+hashes, so every run agrees.
+"""
 
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,66 +24,78 @@ from refrainery.operators.relational import top_k
 log = logging.getLogger(__name__)
 
 TURNS_PER_LEVEL = 4
-# Below this modularity a grouping shows no real structure, and a level that fails is tried again more gently.
+# Above this modularity a grouping shows clear structure. Below it, the search goes on for smaller gains.
 CLEAR_STRUCTURE = 0.35
-MOST_SIDES = 8
+SMALLEST_GAIN = 0.002
 
 
-def communities(graph: Graph, min_gain: float = 0.05) -> DataFrame:
-    """The vertices with the smallest id (``community``) and the size of their community.
+class Grouping(NamedTuple):
+    """The ``groups`` (node, group) of a network, the network that they form, and their modularity."""
+
+    groups: DataFrame
+    merged: Network
+    modularity: float
 
-    At each level, nodes move to the neighbouring community that raises modularity most, and communities then
-    become the nodes of the next level. It ends once a level adds less than the share ``min_gain``. Nodes move
-    only along arcs, so no community spans two components; all choices are hashes, so every run agrees.
+    @classmethod
+    def of(cls, network: Network, groups: DataFrame) -> Grouping:
+        merged = Network.of(merged_arcs(network, groups))
+        inside = merged.arcs.where("node = dst").select((F.col("weight") / network.volume).alias("term"))
+        by_chance = merged.nodes.select(-((F.col("volume") / network.volume) ** 2))
+        modularity = inside.union(by_chance).agg(F.round(F.sum("term"), 9)).first()[0]
+        log.info("%d communities reach a modularity of %.3f", merged.node_count, modularity)
+        return cls(groups, merged, modularity)
+
+
+def communities(graph: Graph, min_gain: float = 0.03) -> DataFrame:
+    """The vertices with the smallest id (``community``) and the size of their community.
 
-    Neighbours that move at once can overshoot or just swap places, so nodes are split into sides that take
-    turns: songs and people at first, as neither link among themselves, and by lot on the later levels.
+    Once the structure is clear, the search ends at the first level that adds less than ``min_gain``. While it
+    is faint, early merges are often wrong, so single nodes get to move again after each level.
     """
     network = graph.network
     if not network.volume:
         return name_groups(graph, network.nodes.selectExpr("node", "node AS group"), "community")
     people = graph.vertices.where("kind != 'song'").selectExpr("node", "1 AS side")
-    groups = _move_nodes(network, checkpoint(network.nodes.join(people, "node", "left").fillna(0, "side")), 2)
-    network, modularity = _merge(network, groups)
-    side_count = 2
-    while side_count <= MOST_SIDES:
-        moved = _move_nodes(network, network.nodes.withColumn("side", F.lit(None).cast("int")), side_count)
-        merged, reached = _merge(network, moved)
-        stalled = reached <= max(modularity * (1 + min_gain), modularity + 0.001)
-        if reached > modularity:
-            network, modularity, groups = merged, reached, regroup(groups, moved)
-        if stalled and (modularity >= CLEAR_STRUCTURE or moved.where("node != group").isEmpty()):
-            break
-        side_count *= 2 if stalled else 1
-    return name_groups(graph, groups, "community")
-
-
-def _move_nodes(network: Network, nodes: DataFrame, side_count: int) -> DataFrame:
-    """Let the sides take turns at moving each of their nodes to its best group, which may be its present one."""
-    turns = max(TURNS_PER_LEVEL, side_count)
+    sided = checkpoint(network.nodes.join(people, "node", "left").fillna(0, "side"))
+    best = Grouping.of(network, _move_nodes(network, sided))
+    while True:
+        before = best.modularity
+        by_lot = best.merged.nodes.selectExpr("*", "int(NULL) AS side")
+        coarser = Grouping.of(best.merged, _move_nodes(best.merged, by_lot))
+        if coarser.modularity > best.modularity:
+            best = coarser._replace(groups=regroup(best.groups, coarser.groups))
+        if best.modularity < CLEAR_STRUCTURE:
+            refined = Grouping.of(network, _move_nodes(network, sided, best.groups))
+            best = max(best, refined, key=lambda grouping: grouping.modularity)
+        if best.modularity - before < (min_gain if best.modularity >= CLEAR_STRUCTURE else SMALLEST_GAIN):
+            return name_groups(graph, best.groups, "community")
+
+
+def _move_nodes(network: Network, nodes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Let the sides take turns at moving each of their ``nodes`` to its best group, which may be its present one.
+
+    Nodes start in ``groups``, or else alone. Those whose ``side`` is null draw lots.
+    """
     others_volume = F.col("group_volume") - F.when(F.col("present"), F.col("own_volume")).otherwise(0)
     gain = F.col("ties") - others_volume / network.volume * F.col("own_volume")
-    groups = network.nodes.selectExpr("node", "node AS group", "volume AS group_volume")
+    if groups is not None:
+        groups = groups.join(nodes.selectExpr("node", "volume AS own_volume"), "node")
     with network.towards(nodes.selectExpr("node AS dst", "volume AS own_volume", "side")).laid_out() as adjacency:
-        for turn in range(turns):
-            lot = F.pmod(F.xxhash64(F.lit(network.node_count + turn // side_count), "dst"), F.lit(side_count))
-            heard = adjacency.leaving(groups).where(F.col("stay") | (F.coalesce("side", lot) == turn % side_count))
-            options = heard.groupBy(destination(), "own_volume", "group", "group_volume").agg(
-                F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present")
+        for turn in range(TURNS_PER_LEVEL):
+            lot = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "dst"), F.lit(2))
+            offers = adjacency.leaving(_with_group_volumes(nodes, groups))
+            options = (
+                offers.where(F.col("stay") | (F.coalesce("side", lot) == turn % 2))
+                .groupBy(destination(), "own_volume", "group", "group_volume")
+                .agg(F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present"))
             )
-            best = top_k(options, [gain.desc(), F.desc("present"), "group"], 1, by=["node"])
-            moved = materialize(best.select("node", "group", "own_volume"))
-            if turn + 1 < turns:
-                volumes = checkpoint(moved.groupBy("group").agg(F.sum("own_volume").alias("group_volume")))
-                groups = moved.drop("own_volume").join(volumes, "group")
-    return moved.select("node", "group")
-
-
-def _merge(network: Network, groups: DataFrame) -> tuple[Network, float]:
-    """The network of the groups, and their modularity."""
-    merged = Network.of(merged_arcs(network, groups))
-    inside = merged.arcs.where("node = dst").select((F.col("weight") / network.volume).alias("term"))
-    by_chance = merged.nodes.select(-((F.col("volume") / network.volume) ** 2))
-    modularity = inside.union(by_chance).agg(F.round(F.sum("term"), 9)).first()[0]
-    log.info("%d communities reach a modularity of %.3f", merged.node_count, modularity)
-    return merged, modularity
+            chosen = top_k(options, [gain.desc(), F.desc("present"), "group"], 1, by=["node"])
+            groups = materialize(chosen.select("node", "group", "own_volume"))
+    return groups.select("node", "group")
+
+
+def _with_group_volumes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    if groups is None:
+        return nodes.selectExpr("node", "node AS group", "volume AS group_volume")
+    volumes = checkpoint(groups.groupBy("group").agg(F.sum("own_volume").alias("group_volume")))
+    return groups.drop("own_volume").join(volumes, "group")

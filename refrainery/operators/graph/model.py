@@ -49,6 +49,7 @@ class Graph:
         return self.vertices.join(self.network.nodes.selectExpr("node", "volume div size AS out_degree"), "node")
 
     def summary(self) -> DataFrame:
+        """One row per kind: its vertices and their ids, how many are isolated, and the edges that leave them."""
         return self.degrees().groupBy("kind").agg(
             F.count("*").alias("vertices"),
             F.min("id").alias("min_id"),
@@ -153,4 +154,5 @@ def _with_placeholders(vertices: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _unfolded(vertices: DataFrame) -> DataFrame:
+    """Give each vertex a node of its own."""
     return vertices.selectExpr("*", "id AS node", "1L AS size")

@@ -153,6 +153,7 @@ class Adjacency:
         return in_session(state, self._caller)
 
     def run(self, steps: DataFrame) -> DataFrame:
+        """Checkpoint a last chain of steps and hand its result back."""
         return self.hand_back(self.advance(steps)[0])
 
     def until_settled(

@@ -64,6 +64,7 @@ def personalized_pagerank(
 
 
 def _increment_step(adjacency: Adjacency, threshold: Column, reset: float) -> Callable[[DataFrame], DataFrame]:
+    """One step on (node, rank, increment), in which only increments above ``threshold`` are passed on."""
     needed = F.col("stay") | (F.col("increment") > threshold)
     received = F.sum(F.col("increment") * F.col("share")) * (1 - reset)
     updates = (F.coalesce(own("rank"), F.lit(0.0)) + received).alias("rank"), received.alias("increment")
@@ -74,6 +75,7 @@ def _increment_step(adjacency: Adjacency, threshold: Column, reset: float) -> Ca
 def _settle_increments(
     adjacency: Adjacency, start: DataFrame, tolerance: float, reset: float
 ) -> tuple[DataFrame, float]:
+    """Step until nothing is sent, and return the unscaled ranks with their total."""
     step = _increment_step(adjacency, F.col("size") * tolerance, reset)
     state, seen = adjacency.until_settled(start, step, F.col("increment") > 0, total=F.sum("rank"))
     return state.select("node", "rank"), seen["total"] or 0.0

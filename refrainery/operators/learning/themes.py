@@ -14,6 +14,7 @@ from refrainery.operators.relational import top_k
 from refrainery.operators.wording import song_frequencies
 
 THEMES = 10
+WORDS_PER_TOPIC = 10
 # A cosine needs a non-zero vector, so every song gets one extra token and every weight this small floor.
 PADDING_TOKEN = ""
 WEIGHT_FLOOR = 1e-6
@@ -55,7 +56,7 @@ def fit_topics(tokenized: DataFrame, k: int = THEMES, min_songs: int = 2, one_so
     frequencies, song_count, _ = song_frequencies(tokenized)
     vocabulary = frequencies.where((F.col("songs") >= min_songs) & (F.col("songs") * one_song_in <= song_count))
     word_count, uses = vocabulary.agg(F.count("*"), F.sum("songs")).first()
-    if word_count < k:
+    if word_count < WORDS_PER_TOPIC:
         return vocabulary.selectExpr("0 AS topic", "word", "0D AS weight").limit(0)
 
     clustered = assign_clusters(tokenized, fit_clusters(tokenized, k, presence_only=True))
@@ -73,5 +74,6 @@ def _with_topic_total(rows: DataFrame, column: str) -> DataFrame:
     return rows.join(F.broadcast(rows.groupBy("topic").agg(F.sum(column).alias("total"))), "topic")
 
 
-def leading_words(topics: DataFrame, k: int = 10) -> DataFrame:
+def leading_words(topics: DataFrame, k: int = WORDS_PER_TOPIC) -> DataFrame:
+    """The ``k`` likeliest words of each topic."""
     return top_k(topics, [F.desc("weight"), "word"], k, by=["topic"]).select("topic", "place", "word", "weight")

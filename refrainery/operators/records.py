@@ -44,6 +44,7 @@ def with_faults(files: DataFrame) -> DataFrame:
 
 
 def valid_records(files: DataFrame) -> DataFrame:
+    """The files that are records, with their ``song_id``."""
     return with_faults(files).where(F.col("fault").isNull()).drop("fault")
 
 

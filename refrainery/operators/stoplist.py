@@ -31,6 +31,7 @@ class StopList:
 
     @classmethod
     def from_table(cls, stopwords: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> StopList:
+        """From a table with the column ``term``. At most ``max_inline_terms`` + 1 rows are ever collected."""
         table = stopwords.select(F.lower("term").alias("_term")).dropna()
         rows = table.take(max_inline_terms + 1)
         return cls(frozenset(term for (term,) in rows)) if len(rows) <= max_inline_terms else cls(table=table)

@@ -48,6 +48,7 @@ def _leading_composers(ranked: DataFrame, rank: str, size: int, *by: str) -> Dat
 
 
 def composer_influence(graph: Graph, tolerance: float = GLOBAL_TOLERANCE) -> DataFrame:
+    """The composer vertices with their global ``rank``."""
     return pagerank.pagerank(graph, tolerance).where("kind = 'composer'")
 
 
@@ -93,23 +94,29 @@ def neighbor_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(Tables(spark, data_dir)).neighbor_sums().select(*VERTEX, "msg_sum")
 
 
-def rank_composers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rank_composers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = GLOBAL_TOLERANCE
+) -> DataFrame:
     """Rank composers by influence (global PageRank), as text under ``rank_composers``."""
-    ranking = composer_influence(_graph(Tables(spark, data_dir)))
+    ranking = composer_influence(_graph(Tables(spark, data_dir)), tolerance)
     return _publish_ranking(ranking.select("id", "label", "rank"), output_dir, "rank_composers")
 
 
-def related_composers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def related_composers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = PERSONALIZED_TOLERANCE
+) -> DataFrame:
     """Rank composers by closeness to the first anchor composer, as text under ``related_composers``."""
     tables = Tables(spark, data_dir)
-    ranking = closeness(_graph(tables), "composer", tables.anchor_labels("composer"))
+    ranking = closeness(_graph(tables), "composer", tables.anchor_labels("composer"), tolerance)
     return _publish_ranking(ranking.select("id", "label", "rank"), output_dir, "related_composers")
 
 
-def related_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def related_songs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = PERSONALIZED_TOLERANCE
+) -> DataFrame:
     """Rank songs by closeness to the first song with an anchor title, as text under ``related_songs``."""
     tables = Tables(spark, data_dir)
-    ranking = closeness(_graph(tables), "song", tables.anchor_labels("song"))
+    ranking = closeness(_graph(tables), "song", tables.anchor_labels("song"), tolerance)
     return _publish_ranking(ranking.select("id", "song_id", "label", "rank"), output_dir, "related_songs")
 
 

@@ -67,6 +67,8 @@ def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 def _write_reports(
     run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], size: int, gzip: bool
 ) -> DataFrame:
+    """Store each report as a table and as CSV files, and return the rows of all of them."""
+
     def write(name: str) -> DataFrame:
         report = REPORTS[name]
         rows = run.table(f"tables/{name}", partial(report.build, tables, size))

@@ -62,20 +62,24 @@ def record_signatures(spark: SparkSession, data_dir: str, vocabulary_dir: str |
     return features.sign_new_songs(delivered, Vocabulary.of(stored), HashFamily.from_table(tables["hash_family"]))
 
 
-def similar_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def similar_songs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, estimator: str = "set"
+) -> DataFrame:
     """Rank all other songs by their resemblance to the anchor titles, as text under ``similar_songs``."""
     tables = Tables(spark, data_dir)
     titles = tables.anchor_labels("song")
-    ranking = checkpoint(similarity.similar_songs(tables["songs"], titles, catalog_signer(tables)))
+    ranking = checkpoint(similarity.similar_songs(tables["songs"], titles, catalog_signer(tables), estimator))
     publish(spark, f"{output_dir or new_folder(spark)}/similar_songs", partial(write_song_ranking, ranking))
     return ranking
 
 
-def similar_composers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def similar_composers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, estimator: str = "set"
+) -> DataFrame:
     """Rank all other composers by their resemblance to the anchor composers, as text under ``similar_composers``."""
     tables = Tables(spark, data_dir)
     composers = tables.anchor_labels("composer")
-    ranking = checkpoint(similarity.similar_composers(tables["songs"], composers, catalog_signer(tables)))
+    ranking = checkpoint(similarity.similar_composers(tables["songs"], composers, catalog_signer(tables), estimator))
     publish(spark, f"{output_dir or new_folder(spark)}/similar_composers", partial(write_composer_ranking, ranking))
     return ranking
 

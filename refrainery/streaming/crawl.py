@@ -35,6 +35,7 @@ def track_progress(fetches: DataFrame, store: TableStore, lateness: str | None =
     """Keep ``PROGRESS_TABLES`` current: fetches, failures and newly obtained pages per UTC hour and kind.
 
     A late fetch can show that a page was obtained earlier than was known, which moves it between hours.
+    Fetch ids are remembered for good, unless a ``lateness`` such as '3 days' says when to stop counting them.
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
@@ -51,7 +52,9 @@ def track_progress(fetches: DataFrame, store: TableStore, lateness: str | None =
 
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
     outcomes = fetches.withColumns({"hour_start": hour, "failed": F.col("html").isNull()}).drop("html")
-    return into_store(once_each(outcomes, "fetch_id", "fetched_at", lateness), store, changes)
+    if lateness is not None:
+        outcomes = outcomes.withWatermark("fetched_at", lateness)
+    return into_store(once_each(outcomes, crawl.FETCH_VERSION), store, changes)
 
 
 def enrich_songs(fetches: DataFrame, store: TableStore, sites: Sites = Sites()) -> DataStreamWriter:

@@ -78,20 +78,24 @@ def report_daily_ngrams(
         standing = without_keys(with_keys(store.read("reports"), risen, ["day", "n"]), risen, ["day", "n", "words"])
         return {"reports": Change(ngrams.most_frequent(risen.union(standing), k, ["day"]))}
 
-    parsed = records.parse_records(once_each(records.valid_records(files), "file_id", "written_at", None))
+    parsed = records.parse_records(once_each(records.valid_records(files), ["file_id"]))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / SECONDS_PER_DAY))
     tokenized = ngrams.filtered_tokens(parsed.withColumn("day", day), stop, ["day"])
     return into_store(ngrams.count_ngrams(tokenized, stop, ["day"]), store, changes, mode="update")
 
 
 def alert_on_resemblance(
-    files: DataFrame, store: TableStore, watched: DataFrame, threshold: float = 0.3, lateness: str | None = None
+    files: DataFrame, store: TableStore, watched: DataFrame, threshold: float = 0.3
 ) -> DataStreamWriter:
-    """Add to ``ALERT_TABLES`` each record whose lyric reaches ``threshold`` against one of the ``watched`` songs."""
+    """Add to ``ALERT_TABLES`` each record whose lyric reaches ``threshold`` against one of the ``watched`` songs.
+
+    A redelivered record is recognised by its stored alerts, so the stream keeps no state of its own.
+    """
     seeds = Seeds(with_terms(watched.select("song_id", "lyric")))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        lyrics = records.parse_records(spread(batch)).select("file_id", "song_id", "lyric")
+        unseen = without_keys(batch.distinct(), store.read("alerts"), ["file_id"])
+        lyrics = records.parse_records(spread(unseen)).select("file_id", "song_id", "lyric")
         return {"alerts": Change(matches_above(with_terms(lyrics), seeds, threshold))}
 
-    return into_store(once_each(records.valid_records(files), "file_id", "written_at", lateness), store, changes)
+    return into_store(records.valid_records(files), store, changes)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from refrainery.sources.folders import scratch_table
 from refrainery.sources.store import Change, TableStore
 
+SALTS = 1024
+
 
 def into_store(
     rows: DataFrame, store: TableStore, changes: Callable[[DataFrame], Mapping[str, Change]], mode: str = "append"
@@ -38,11 +40,10 @@ def run_to_end(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def once_each(rows: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
-    """Drop redelivered rows. Keys are remembered for good, unless a ``lateness`` such as '3 days' bounds them."""
-    if lateness is None:
-        return rows.dropDuplicates([key])
-    return rows.withWatermark(time, lateness).dropDuplicates([key, time])
+def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop redelivered rows. A salted first pass keeps a row that repeats very often from flooding one task."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
 def newer_than_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

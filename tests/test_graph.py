@@ -1,5 +1,6 @@
 """Graph algorithms against known values, and the approximate ones against dense linear algebra."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -177,6 +178,12 @@ def test_refreshed_ranks_are_within_one_percent(spark, awkward_dir, tmp_path):
         assert {row.artist: row[column] for row in rows if row[column]} == pytest.approx(true_ranks(folder), rel=0.01)
 
 
+def modularity(community, folder):
+    edges = [(community[src], community[dst]) for src, dst, _ in sql_rows(graph_sql.EDGES, folder)]
+    by_chance = sum((count / len(edges)) ** 2 for count in Counter(src for src, _ in edges).values())
+    return sum(src == dst for src, dst in edges) / len(edges) - by_chance
+
+
 def test_communities_are_modular_and_stay_within_components(spark, sample_dir):
     rows = graph.graph_communities(spark, sample_dir).collect()
     community, members = {row.id: row.community for row in rows}, defaultdict(list)
@@ -187,9 +194,17 @@ def test_communities_are_modular_and_stay_within_components(spark, sample_dir):
     for row in rows:
         assert (row.community, row.community_size) == (min(members[row.community]), len(members[row.community]))
         assert component[row.id] == component[row.community]
-    edges = [(community[src], community[dst]) for src, dst, _ in sql_rows(graph_sql.EDGES, sample_dir)]
-    expected = sum((count / len(edges)) ** 2 for count in Counter(src for src, _ in edges).values())
-    assert sum(src == dst for src, dst in edges) / len(edges) - expected >= 0.5
+    assert modularity(community, sample_dir) >= 0.5
+
+
+def test_faint_planted_communities_are_found(spark, tmp_path):
+    """Four scenes, in which two of five credits go to anyone at all."""
+    draw = random.Random(6)
+    slots = [*range(800)] * 8
+    singers = [(i, draw.randrange(i % 4, 200, 4) if draw.random() < 0.6 else draw.randrange(200)) for i in slots]
+    songs, performers = [(i, str(i), None, None) for i in range(800)], [(i, str(singer)) for i, singer in singers]
+    folder = write_tables(tmp_path, songs=songs, performers=performers)
+    assert modularity(dict(graph.graph_communities(spark, folder).select("id", "community").collect()), folder) >= 0.35
 
 
 def test_communities_are_the_same_in_every_run(spark, awkward_dir):

@@ -9,7 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from refrainery.plans import streams, streams_sql
 from refrainery.sources.store import TableStore
+from refrainery.sources.tables import Tables
+from refrainery.streaming import crawl
 from refrainery.streaming.records import CATALOG_TABLES
+from refrainery.streaming.sink import run_to_end
 from tests.awkward_rows import at
 from tests.small_crawl import ENRICHED, FETCHES
 from tests.support import arrow_table, assert_matches_sql, assert_rows, table_rows, write_tables
@@ -98,6 +101,15 @@ def test_a_performer_without_credits_left_is_removed(spark, tmp_path):
     assert_rows(feed.run(spark, streams.stream_performer_counts), [("bob", 1, 1), (None, 1, 1)])
 
 
+def test_a_lateness_bound_ignores_only_fetches_beyond_it(spark, tmp_path):
+    feed = Feed(tmp_path, "fetched_pages")
+    store = TableStore(spark, feed.output, crawl.PROGRESS_TABLES)
+    for days in ([9], [9, 8, 1]):
+        feed.deliver([(day, "song", "url", at(day), "page") for day in days])
+        run_to_end(crawl.track_progress(Tables(spark, feed.folder).stream(feed.name), store, lateness="3 days"))
+    assert_rows(store.read("progress"), [(at(8), "song", 1, 0, 1), (at(9), "song", 1, 0, 0)])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)], ids=["songs_first", "corrections_first"])
 def test_songs_are_enriched_whichever_page_comes_first(spark, tmp_path, order):
     corrections = [fetch for fetch in FETCHES if fetch[3] > at(1)]
