@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ ROWS_PER_CHUNK = 256
 # A value held by more than this share of the indexed sets is counted by a matrix product.
 COMMON_SHARE = 1 / 32
 
+Rows = TypeVar("Rows", pa.Table, pa.RecordBatch, pa.Array)
+
 
 def unpack(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A list column as its concatenated values and the length of each list."""
@@ -30,9 +33,9 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def chunks(table: pa.Table) -> Iterator[pa.Table]:
-    """Slices that are small enough to compare with a whole ``SetIndex`` at once."""
-    return (table.slice(start, ROWS_PER_CHUNK) for start in range(0, table.num_rows, ROWS_PER_CHUNK))
+def chunks(rows: Rows) -> Iterator[Rows]:
+    """Slices small enough that a dense matrix over their rows stays small too."""
+    return (rows.slice(start, ROWS_PER_CHUNK) for start in range(0, len(rows), ROWS_PER_CHUNK))
 
 
 class SetIndex:

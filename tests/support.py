@@ -3,6 +3,7 @@
 import csv
 import gzip
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from refrainery.execution import checkpoint
 from refrainery.sources.tables import SCHEMAS
 
 
@@ -107,6 +109,15 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(request, spark, folder):
+    """Start the ``job`` of each selected test in a module, a few at a time, as small jobs mostly wait."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: checkpoint(job(spark, folder)), job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

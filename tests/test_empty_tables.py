@@ -3,7 +3,7 @@ import inspect
 import pytest
 
 from refrainery import cli
-from tests.support import write_tables
+from tests.support import side_by_side, write_tables
 
 TABLE_JOBS = {
     name: job
@@ -13,10 +13,11 @@ TABLE_JOBS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def running(request, spark, tmp_path_factory):
+    with side_by_side(request, spark, write_tables(tmp_path_factory.mktemp("empty"))) as started:
+        yield started
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert TABLE_JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", TABLE_JOBS.values(), ids=TABLE_JOBS)
+def test_empty_tables_give_an_empty_result(running, job):
+    assert running[job].result().collect() == []

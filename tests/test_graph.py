@@ -98,6 +98,21 @@ def test_sharding_hubs_and_titles_changes_no_result(spark, lopsided_dir, monkeyp
     assert_matches_sql(job(spark, lopsided_dir), sql, lopsided_dir)
 
 
+def test_an_iteration_survives_losing_every_cached_block_and_shuffle_file(spark, lopsided_dir, monkeypatch):
+    """After each checkpoint, everything that lives only on the executor is thrown away."""
+    advance, environment, lost = network.Adjacency.advance, spark._jsc.sc().env(), []
+
+    def advance_and_lose_the_executor(adjacency, steps, **metrics):
+        result = advance(adjacency, steps, **metrics)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        lost.extend(environment.blockManager().removeRdd(rdd) for rdd in spark._jsc.getPersistentRDDs())
+        return result
+
+    monkeypatch.setattr(network.Adjacency, "advance", advance_and_lose_the_executor)
+    assert_matches_sql(graph.rank_composers(spark, lopsided_dir), graph_sql.COMPOSER_RANKS, lopsided_dir)
+    assert sum(lost) > 0
+
+
 def test_a_title_with_a_billion_edges_stays_small(spark):
     songs = spark.range(30_000).selectExpr("id AS song_id", "'hit' AS name", "string(id) AS artist")
     built = catalog_graph(songs, frame(spark, "performers", []))

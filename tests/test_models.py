@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from refrainery.operators.learning import themes
+from refrainery.operators.learning import classifier, themes
 from refrainery.plans import models
-from tests.support import assert_rows, frame, rows_of, table_rows, words_of, write_tables
+from tests.support import assert_rows, assert_same_frames, frame, rows_of, table_rows, words_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_composers_are_predicted_better_than_by_guessing(spark, sample_dir, tmp_
 
 def test_held_out_tags_are_not_learned_and_unknown_words_get_the_commonest_tag(spark, tmp_path):
     training = [i for i in range(1, 200) if i % 5]
-    songs = [(i, "t", "a", "sea wave" if i % 3 else "moon star") for i in training]
+    songs = [(i, "t", "a", f"sea wave {i}" if i % 3 else f"moon star {i}") for i in training]
     genres = [(i, "shanty" if i % 3 else "lullaby") for i in training]
     songs += [(-5, "t", "a", "MOON  star"), (5, "t", "a", "unheard of"), (10, "t", "a", " "), (201, "t", "a", "star")]
     genres += [(-5, "secret"), (5, "secret"), (5, "secret"), (10, "secret"), (201, None), (999, "orphan")]
@@ -61,6 +61,16 @@ def test_held_out_tags_are_not_learned_and_unknown_words_get_the_commonest_tag(s
     assert_rows(result, [(-5, "held_out", "lullaby"), (5, "held_out", "shanty"), (201, "untagged", "lullaby")])
 
 
+def test_copies_of_a_lyric_change_only_the_priors(spark):
+    examples = [("shanty", f"sea {i}") for i in range(50)] + [("lullaby", f"moon {i}") for i in range(40)]
+    plain, copied = (
+        classifier.fit_classifier(frame(spark, "label string, lyric string", rows)).drop("prior")
+        for rows in (examples, examples + examples[:1] * 100)
+    )
+    assert {row.word for row in plain.collect()} == {classifier.ANY_SONG, "sea", "moon"}
+    assert_same_frames(copied, plain)
+
+
 def test_topics_are_distinct_and_coherent(spark, sample_dir, content_words, tmp_path):
     holders, topics, total = defaultdict(set), defaultdict(list), len(content_words)
     for song_id, words in content_words.items():
