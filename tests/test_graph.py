@@ -105,12 +105,16 @@ def test_an_iteration_survives_losing_every_cached_block_and_shuffle_file(spark,
     def advance_and_lose_the_executor(adjacency, steps, **metrics):
         result = advance(adjacency, steps, **metrics)
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        lost.extend(environment.blockManager().removeRdd(rdd) for rdd in spark._jsc.getPersistentRDDs())
+        for rdd in spark._jsc.getPersistentRDDs():
+            blocks, first_block = environment.blockManager(), spark._jvm.org.apache.spark.storage.RDDBlockId(rdd, 0)
+            was_cached = blocks.getStatus(first_block).isDefined()
+            blocks.master().removeRdd(rdd, True)
+            lost.append(was_cached and blocks.getStatus(first_block).isEmpty())
         return result
 
     monkeypatch.setattr(network.Adjacency, "advance", advance_and_lose_the_executor)
     assert_matches_sql(graph.rank_composers(spark, lopsided_dir), graph_sql.COMPOSER_RANKS, lopsided_dir)
-    assert sum(lost) > 0
+    assert sum(lost) > 1
 
 
 def test_a_title_with_a_billion_edges_stays_small(spark):
