@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from refrainery.execution import shuffle_partitions, spread
 from refrainery.llm.batches import pack
 from refrainery.llm.components import components
-from refrainery.llm.frames import Scratch
+from refrainery.llm.frames import Scratch, stored
 from refrainery.llm.tiles import map_tiles, open_tiles
 from refrainery.operators.relational import both_ways
 
@@ -67,7 +67,7 @@ def embedding_duplicate_groups(
         points = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
         groups, recall = Descent(points, threshold, scratch).search(min_recall, audit_size)
         component_id = F.coalesce("component_id", "vec_id")
-        return scratch.result(
+        return stored(
             rows.join(groups, "key", "left").select(
                 "vec_id",
                 F.coalesce(F.col("linked") + F.col("copies") - 1, F.lit(0)).alias("n_links"),

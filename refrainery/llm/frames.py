@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrainery.execution import materialize, new_folder
+from refrainery.execution import new_folder
 from refrainery.sources.folders import Location
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,12 +51,23 @@ def attach(df: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str
     return df.withColumn(key_name, key).join(side, key_name, "left").drop(key_name), name
 
 
-class Scratch:
-    """The intermediate tables of one operator call, in a folder of its own that is removed afterwards.
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet, by default in the shared folder, where it outlives any executor.
 
-    The tables lie in the shared folder and so outlive any executor. Once a table is written nothing depends
-    on the shuffles behind it, and their files are freed at once.
+    Nothing depends on the shuffles behind a written table, so their files are freed at once.
     """
+    spark = df.sparkSession
+    path, before = path or new_folder(spark, "table"), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one operator call, in a shared folder of its own that is removed afterwards."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -74,24 +84,7 @@ class Scratch:
     def table(self, df: DataFrame) -> DataFrame:
         """Store ``df`` until the operator ends."""
         self.tables += 1
-        path = f"{self.folder}/{self.tables}"
-        with self._freeing_shuffles():
-            df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def result(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` beyond the operator's end, for the plan that it returns."""
-        with self._freeing_shuffles():
-            return materialize(df)
-
-    @contextmanager
-    def _freeing_shuffles(self) -> Iterator[None]:
-        before = self.spark.conf.get(FREE_SHUFFLES)
-        self.spark.conf.set(FREE_SHUFFLES, "true")
-        try:
-            yield
-        finally:
-            self.spark.conf.set(FREE_SHUFFLES, before)
+        return stored(df, f"{self.folder}/{self.tables}")
 
 
 def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

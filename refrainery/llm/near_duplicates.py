@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from refrainery.execution import spread
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, window_hashes
 from refrainery.llm.components import components
-from refrainery.llm.frames import Scratch, attach, free_name, text_bytes, text_key
+from refrainery.llm.frames import Scratch, attach, free_name, stored, text_bytes, text_key
 from refrainery.llm.lsh_forest import Forest, minhash
 from refrainery.llm.tiles import map_tiles
 from refrainery.operators.relational import both_ways
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         rows, groups = _find_groups(docs, width, Forest.for_threshold(percent), text, doc_id, scratch)
         named = rows.join(groups, "key", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        return scratch.result(named.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"))
+        return stored(named.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"))
 
 
 def drop_near_duplicates(
@@ -54,7 +54,7 @@ def drop_near_duplicates(
     """Exactly one row of each component of ``near_duplicate_groups``, unchanged: one with its smallest id."""
     with Scratch(docs.sparkSession) as scratch:
         _, groups = _find_groups(docs, width, Forest.for_threshold(percent), text, doc_id, scratch)
-        groups = scratch.result(groups)
+        groups = stored(groups)
     marked, name = attach(docs, text_key(text), groups)
     group = F.col(name)
     chosen = marked.where(group.isNull() | group["leads"] & group["component_id"].eqNullSafe(F.col(doc_id)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import spread
 from refrainery.llm.batches import pack, ranges, slices
-from refrainery.llm.frames import Scratch, free_name, with_fields
+from refrainery.llm.frames import free_name, stored, with_fields
 from refrainery.llm.tokens import ID, Encoder, encodable, read_tokenizer
 from refrainery.operators.relational import dense_index
 
@@ -68,16 +68,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces of equal length take their places in the order of those ids, and repeated rows each get their own.
     An empty table stays empty.
     """
-    position = free_name(pieces, "_position")
-    with Scratch(pieces.sparkSession) as scratch:
-        pieces = scratch.table(pieces)
-        length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-        histogram = np.zeros(capacity + 1, np.int64)
-        for size, count in pieces.groupBy(length).count().collect():
-            histogram[size] = count
-        if histogram[0]:
-            raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
-        numbered = dense_index(pieces, ["length", "doc_id", "piece"], position)
+    # The pieces are stored once, and only their lengths are sorted, as the token ids are as large as the corpus.
+    row = free_name(pieces, "_row")
+    pieces = stored(pieces.withColumn(row, F.monotonically_increasing_id()))
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    histogram = np.zeros(capacity + 1, np.int64)
+    for size, count in pieces.groupBy(length).count().collect():
+        histogram[size] = count
+    if histogram[0]:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
+    order = ["length", "doc_id", "piece", row]
+    numbered = dense_index(pieces.select(*order), order, "position")
     places = pieces.sparkSession.sparkContext.broadcast(_places(plan_sequences(histogram)))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
@@ -87,7 +88,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         repeat, turn = np.divmod(wanted - first, per_sequence)
         return pa.StructArray.from_arrays([sequence + repeat, offset + turn * size], ["sequence_id", "offset"])
 
-    return with_fields(numbered, place(position)).drop(position)
+    found = free_name(pieces, "_place")
+    placed = pieces.join(numbered.select(row, place("position").alias(found)), row)
+    return with_fields(placed, F.col(found)).drop(row, found)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

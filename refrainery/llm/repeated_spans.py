@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import spread
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, slices, unpack, window_hashes
-from refrainery.llm.frames import Scratch, attach, text_bytes, text_key, with_fields
+from refrainery.llm.frames import Scratch, attach, stored, text_bytes, text_key, with_fields
 from refrainery.operators.relational import dense_index
 
 WORD_RULE = byte_rule(WHITESPACE, fold_case=False)
@@ -52,7 +52,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, text: str = "text",
         repeats = _verified(scratch.table(_later_occurrences(edges, paths)), passages, window)
         per_text = repeats.groupBy("key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
         changed = originals.join(per_text, "key", "left").where("copies > 1 OR spans IS NOT NULL")
-        changes = scratch.result(changed.select("key", "first_id", "spans"))
+        changes = stored(changed.select("key", "first_id", "spans"))
 
     marked, name = attach(docs, text_key(text), changes)
     change = F.col(name)

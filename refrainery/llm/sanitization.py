@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import spread
-from refrainery.llm.frames import Scratch, attach, text_key
+from refrainery.llm.frames import Scratch, attach, stored, text_key
 from refrainery.llm.spans import bind, covered_before, matches, replace_spans
 
 # The look-behinds and possessive quantifiers change no match. They keep the time linear and the stack flat.
@@ -80,7 +80,7 @@ def sanitize(docs: DataFrame, disclosure: float = 0.9, min_support: int = 3, tex
         found = suspects.select(text_key("text").alias("key"), "*", identifiers(F.col("text")).alias("identifiers"))
         named = scratch.table(found).where(F.size("identifiers") > 0)
         risky = scratch.table(_risky_terms(texts, named, docs.count(), disclosure, min_support, scratch))
-        spans = scratch.result(_all_spans(named, risky))
+        spans = stored(_all_spans(named, risky))
 
     marked, name = attach(docs, text_key(text), spans)
     found = F.coalesce(F.col(name)["spans"], F.array().cast(SPANS_TYPE))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refrainery.execution import materialize, shuffle_partitions
+from refrainery.execution import broadcast_if_small, materialize, shuffle_partitions, table_bytes
 from refrainery.llm.batches import pack, slices
 from refrainery.llm.bits import RankedBits
 from refrainery.llm.tokens import ID, Encoder, encodable, read_tokenizer
@@ -192,7 +192,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
-    placed = _files(spark, folder).join(spark.read.parquet(f"{folder}/manifest"), "file")
+    manifest = spark.read.parquet(f"{folder}/manifest")
+    placed = _files(spark, folder).join(broadcast_if_small(manifest, manifest.agg(table_bytes("file")).first()[0]), "file")
     return placed.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
