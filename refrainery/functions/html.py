@@ -8,6 +8,7 @@ standard library's tolerant parser, one Arrow batch at a time. Selectors are ``x
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from html import unescape
 from html.entities import html5
@@ -57,6 +58,7 @@ class Page(HTMLParser):
         self.text_from: dict[Element, int] = {self.root: 0}
         self.text_until: dict[Element, int] = {}
         self._open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._in_text = False
         self.feed(OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", html).replace("\r\n", "\n").replace("\r", "\n"))
         if not UNFINISHED_MARKUP.match(self.rawdata):
@@ -80,11 +82,12 @@ class Page(HTMLParser):
         if tag in VOID:
             self.text_until[element] = len(self.texts)
         else:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and any(element.tag in ("math", "svg") for element in self._open):
+        if tag not in VOID and self._innermost(("math", "svg")):
             self._end({tag}, ())
 
     def handle_endtag(self, tag):
@@ -93,7 +96,7 @@ class Page(HTMLParser):
             self._in_text = False
         elif tag in SCOPES or tag in ("tbody", "tfoot", "thead", "tr"):
             self._end({tag}, {"table"})
-        elif tag in BLOCKS or tag == "a":
+        elif tag in BLOCKS:
             self._end(HEADINGS if tag in HEADINGS else {tag}, SCOPES)
         elif tag not in ("body", "html"):
             self._end({tag}, BLOCKS)
@@ -114,15 +117,18 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _end(self, tags, shields):
-        """End the innermost open element among ``tags``, with all that is open inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                while len(self._open) > depth:
-                    self.text_until[self._open.pop()] = len(self.texts)
-                self._in_text = False
-                return
-            if self._open[depth].tag in shields:
-                return
+        """End the innermost open element among ``tags``, with all that is open inside it, unless that is a shield."""
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or depth >= self._innermost(shields)):
+            while len(self._open) > depth:
+                ended = self._open.pop()
+                self._depths[ended.tag].pop()
+                self.text_until[ended] = len(self.texts)
+            self._in_text = False
+
+    def _innermost(self, tags) -> int:
+        """The depth of the innermost open element among ``tags``, or 0, found without walking the open ones."""
+        return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
 
 
 def _escape_unless_entity(match: re.Match) -> str:
@@ -189,11 +195,17 @@ def _struct(fields: Mapping[str, Field]) -> Field:
 
 def extract(html: Column | str, fields: Mapping[str, Field]) -> Column:
     """A struct of ``fields``, all from one parse of each page. Null reads as an empty page."""
-    result = _struct(fields)
+    return extract_by_kind(html, F.lit("any"), {"any": fields})
+
+
+def extract_by_kind(html: Column | str, kind: Column | str, fields: Mapping[str, Mapping[str, Field]]) -> Column:
+    """A struct of the ``fields`` of all kinds of page. A page is searched only for its own; the others are null."""
+    readers = {name: _struct(own).read for name, own in fields.items()}
+    result_type = _struct({name: field for own in fields.values() for name, field in own.items()}).type
 
-    @F.arrow_udf(from_arrow_type(result.type))
-    def extract_fields(batch: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(result_type))
+    def extract_fields(batch: pa.Array, kinds: pa.Array) -> pa.Array:
         pages = (Page(text or "") for text in batch.to_pylist())
-        return pa.array([result.read(page, page.root) for page in pages], result.type)
+        return pa.array([readers[own](page, page.root) for page, own in zip(pages, kinds.to_pylist())], result_type)
 
-    return extract_fields(html)
+    return extract_fields(html, kind)

@@ -1,5 +1,7 @@
 """The markup here is made up for the tests, and much of it is broken on purpose."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +34,7 @@ def read(field, markup):
         (TITLE, "<h2 class=name>first<h2>second</h2>outside", ["first"]),
         (LYRIC, "<div class=lyric>a<br>b<BR />c<div>d</div><b>e</div>f<div class=lyric>g</div>", "a b cde"),
         (LYRIC, "<div class=lyric></div>", ""),
+        (LYRIC, '<a href=x><div class="lyric">one</a> two</div>', "one two"),
         (LYRIC, "<div class=lyrics>a</div>", None),
         (LYRIC, "<div class=lyric>cut off &amp", "cut off &"),
         (LYRIC, '<div class=lyric>cut in a tag<a href="x', "cut in a tag"),
@@ -45,6 +48,12 @@ def test_pages_are_read_as_a_browser_reads_them(field, markup, expected):
     assert read(field, markup) == expected
 
 
+def test_stray_end_tags_cost_linear_time():
+    started = time.process_time()
+    assert read(LYRIC, "<i><div class=lyric>" + "<b>" * 20_000 + "</i></u>" * 20_000 + "end") == "end"
+    assert time.process_time() - started < 10
+
+
 FRAGMENTS = "< > </ <! <![ <? <!-- --> ]]> & &# &#x &copy ; = ' \" / a br li script <div <a class=lyric href=".split()
 
 
