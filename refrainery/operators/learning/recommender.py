@@ -1,7 +1,9 @@
 """Which performers a composer is likely to work with next.
 
-The score is the chance of a three-step walk: from the composer to one of their performers, on to another
-composer of that performer, and on to one of that composer's performers (Cooper et al., 2014).
+Every performer starts with a random direction. Composers and performers then take, in turns, the mean direction of
+those they have worked with, so the people of one circle come to point the same way, however many circles there are
+(Chen et al., 2019). Each turn is one pass over the pairs, and no paths are ever listed, so a catch-all name costs no
+more than its own pairs. A performer's score is their popularity, damped by the angle to the composer.
 """
 
 from __future__ import annotations
@@ -9,49 +11,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint, fan_out
+from refrainery.execution import checkpoint, fan_out, materialize
 from refrainery.operators.credits import known_credits
+from refrainery.operators.learning.vectors import close_partners, dot, random_signs, sum_along, to_unit_length
 from refrainery.operators.relational import dense_index, not_null, top_k
 
-# Two steps together less likely than this say nothing about a circle: they lead through a catch-all name.
-PATH_PRECISION = 0.001
 POSITIONS_PER_ROW = 10_000
 PAIR = ["artist", "performer"]
 
 
 def collaborations(songs: DataFrame, performers: DataFrame) -> DataFrame:
-    """Who has worked with whom, stored, with the chance of a step ``to_performer`` and ``to_artist``.
+    """Who has worked with whom, stored.
 
-    A link weighs the square root of its songs, so that one long partnership does not drown the others.
+    A pair's ``weight`` is the square root of its songs, so that one long partnership does not drown the others.
     """
     credits = known_credits(performers).join(not_null(songs.select("song_id", "artist")), "song_id")
-    links = checkpoint(credits.groupBy(*PAIR).agg(F.sqrt(F.count("*")).alias("weight")))
-    pairs = links
-    for source, target in (PAIR, PAIR[::-1]):
-        totals = checkpoint(links.groupBy(source).agg(F.sum("weight").alias("total")))
-        pairs = pairs.join(totals, source).withColumn(f"to_{target}", F.col("weight") / F.col("total")).drop("total")
-    return checkpoint(pairs.drop("weight"))
+    return materialize(credits.groupBy(*PAIR).agg(F.sqrt(F.count("*")).alias("weight")))
 
 
-def recommend_performers(pairs: DataFrame, fallback: DataFrame, k: int = 10) -> DataFrame:
+def recommend_performers(
+    pairs: DataFrame, fallback: DataFrame, k: int = 10, dimensions: int = 96, turns: int = 3, sharpness: int = 4
+) -> DataFrame:
     """For each ``artist`` in ``collaborations``, the ``k`` best performers who are new to them.
 
-    The chances of all paths from one performer sum to 1, so only a bounded number reach ``PATH_PRECISION``.
-    Where walks find too few, the list is completed from ``fallback``, the result of ``popular_performers``.
+    The candidates are the performers in the composer's buckets, and those of ``fallback``, the result of
+    ``popular_performers``, which makes sure that there are enough.
     """
-    back = pairs.where(F.col("to_artist") >= PATH_PRECISION).selectExpr("performer AS via", "artist", "to_artist")
-    onward = pairs.where(F.col("to_performer") >= PATH_PRECISION).select(*PAIR, "to_performer")
-    paths = fan_out(back, "via").join(onward, "artist").withColumn("chance", F.expr("to_artist * to_performer"))
-    likely = paths.where((F.col("chance") >= PATH_PRECISION) & (F.col("via") != F.col("performer")))
-    related = checkpoint(likely.groupBy("via", "performer").agg(F.sum("chance").alias("chance")))
-
-    first_steps = pairs.selectExpr("artist", "performer AS via", "to_performer")
-    walks = first_steps.join(related, "via").selectExpr(*PAIR, "to_performer * chance AS score")
-    nudges = fallback.select(*PAIR, PATH_PRECISION**2 / F.col("place"))
-    scores = walks.union(nudges).groupBy(*PAIR).agg(F.round(F.sum("score"), 12).alias("score"))
+    artists, singers = (_people(pairs, role) for role in PAIR)
+    counts = artists.count(), singers.count()
+    ends = pairs.join(artists.selectExpr("artist", "id AS artist_id", "total AS artist_total"), "artist")
+    ends = materialize(ends.join(singers, "performer").drop(*PAIR))
+    # Those who work with everyone say little about any circle, and are damped.
+    to_artists = ends.selectExpr("id", "artist_id", "weight / sqrt(total) AS weight")
+    to_singers = ends.selectExpr("artist_id", "id", "weight / sqrt(artist_total) AS weight")
+    voices = singers.select("id", random_signs("id", dimensions).alias("vector"))
+    for _ in range(turns):
+        tastes = materialize(to_unit_length(sum_along(to_artists, voices, counts[1], dimensions)))
+        voices = materialize(to_unit_length(sum_along(to_singers, tastes, counts[0], dimensions)))
+
+    artists, singers = artists.join(tastes.toDF("id", "vector"), "id"), singers.join(voices, "id")
+    asking = artists.selectExpr("id", "vector", f"partners + {k} AS wanted", "0D AS appeal")
+    close = close_partners(asking.union(singers.selectExpr("id", "vector", "0", "total")), sum(counts), sharpness)
+    close = close.join(artists.select("id", "artist"), "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
+    popular = fallback.select(*PAIR).join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
+    popular = popular.withColumn("cosine", dot("taste", "vector"))
+    scored = popular.selectExpr(*PAIR, f"round(signum(cosine) * pow(abs(cosine), {sharpness}) * total, 6) AS score")
+    scores = scored.union(close.select(*PAIR, "score")).groupBy(*PAIR).agg(F.max("score").alias("score"))
     return _best_new(scores, pairs, k)
 
 
+def _people(pairs: DataFrame, role: str) -> DataFrame:
+    """Those in one ``role``, each with an ``id``, their ``total`` weight and their number of ``partners``."""
+    totals = pairs.groupBy(role).agg(F.sum("weight").alias("total"), F.count("*").alias("partners"))
+    return materialize(totals.withColumn("id", F.xxhash64(F.lit(role), role)))
+
+
 def popular_performers(pairs: DataFrame, k: int = 10) -> DataFrame:
     """For each ``artist``, the ``k`` performers new to them who work with the most composers.
 

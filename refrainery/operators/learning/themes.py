@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint
-from refrainery.operators.features import VOCABULARY_SIZE
 from refrainery.operators.relational import top_k
 from refrainery.operators.wording import song_frequencies
 
 THEMES = 10
 WORDS_PER_TOPIC = 10
+HASHED_FEATURES = 2**16
 # A cosine needs a non-zero vector, so every song gets one extra token and every weight this small floor.
 PADDING_TOKEN = ""
 WEIGHT_FLOOR = 1e-6
@@ -26,11 +26,12 @@ def _padded(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumn("_padded", F.array_append("tokens", PADDING_TOKEN))
 
 
-def fit_clusters(tokenized: DataFrame, k: int = THEMES, presence_only: bool = False, seed: int = 1) -> PipelineModel:
-    """Spherical k-means on TF-IDF vectors. The model's size is bounded by ``k`` and the vocabulary size."""
+def fit_clusters(
+    tokenized: DataFrame, k: int = THEMES, presence_only: bool = False, seed: int = 1, features: int = HASHED_FEATURES
+) -> PipelineModel:
+    """Spherical k-means on TF-IDF vectors. Every word counts, hashed to one of ``features``, which bounds the model."""
     songs = _padded(tokenized)
-    counter = CountVectorizer(inputCol="_padded", outputCol="_counts", vocabSize=VOCABULARY_SIZE, binary=presence_only)
-    counter = counter.fit(songs)
+    counter = HashingTF(inputCol="_padded", outputCol="_counts", numFeatures=features, binary=presence_only)
     counted = counter.transform(songs).select("_counts").persist()
     try:
         rarity = IDF(inputCol="_counts").fit(counted).idf

@@ -1,8 +1,7 @@
 """Word vectors by latent semantic analysis: words are close if they turn up in the same kinds of song.
 
-The leading singular vectors of the songs-by-words matrix are found by subspace iteration (Halko et al.,
-2011). Each pass streams over all songs and sums their contributions per word; only the words-by-dimensions
-basis, whose size the arguments bound, is ever held in one place.
+The leading singular vectors of the songs-by-words matrix are found by subspace iteration (Halko et al., 2011).
+The vectors stay in a table and travel by joins; only their dimensions-by-dimensions moments are collected.
 """
 
 from __future__ import annotations
@@ -11,85 +10,67 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint, spread
-from refrainery.functions.sets import chunks, owners, pack, unpack
+from refrainery.execution import checkpoint, checkpoint_measured, materialize, spread
+from refrainery.functions.sets import pack
 from refrainery.functions.text import words
-from refrainery.functions.vectors import term_vector
-from refrainery.operators.wording import song_frequencies
-
-MAX_WORDS = 50_000
+from refrainery.operators.learning.vectors import as_matrix, close_partners, random_signs, sum_along, to_unit_length
+from refrainery.operators.relational import top_k
 
 
 def fit_word_vectors(
     songs: DataFrame, dimensions: int = 48, min_songs: int = 5, passes: int = 4, seed: int = 42
 ) -> DataFrame:
-    """A unit ``vector`` for each common ``word``: the ``MAX_WORDS`` most widespread with at least ``min_songs``."""
-    spark = songs.sparkSession
-    tokenized = spread(songs.select("lyric")).select(words("lyric").alias("tokens"))
-    frequencies, _, _ = song_frequencies(tokenized)
-    common = frequencies.where(F.col("songs") >= min_songs).orderBy(F.desc("songs"), "word").limit(MAX_WORDS).toArrow()
-    if not len(common):
-        return spark.createDataFrame([], "word string, vector array<float>")
-    vocabulary = spark.sparkContext.broadcast(common["word"].combine_chunks())
-    encoded = checkpoint(tokenized.select(term_vector("tokens", vocabulary, bigrams=False)["indices"].alias("indices")))
-
-    # Scaling by frequency makes the first singular vector plain word frequency, which is projected out.
-    root = np.sqrt(common["songs"].to_numpy())[:, None]
-    frequency = root / np.linalg.norm(root)
-    image = np.random.RandomState(seed).normal(size=(len(common), min(dimensions, len(common))))
-    for _ in range(passes):
-        image = _through_songs(encoded, np.linalg.qr(image)[0] / root) / root
-        image -= frequency @ (frequency.T @ image)
-    unit = image / np.maximum(np.linalg.norm(image, axis=1, keepdims=True), 1e-12)
-    vectors = pack(unit.astype(np.float32).ravel(), np.full(len(unit), unit.shape[1]))
-    return spark.createDataFrame(pa.table({"word": common["word"], "vector": vectors}))
-
-
-def _through_songs(encoded: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """Give each song the mean of its words' rows of ``basis``, and each word the sum over its songs."""
-    shared = encoded.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
-
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value.shape)
-        for piece in (piece for batch in batches for piece in chunks(batch)):
-            indices, lengths = unpack(piece["indices"])
-            present, columns = np.unique(indices, return_inverse=True)
-            holds = np.zeros((len(lengths), len(present)), np.float32)
-            holds[owners(lengths), columns] = lengths[owners(lengths)] ** -0.5
-            sums[present] += holds.T @ (holds @ shared.value[present])
-        yield pa.record_batch({"index": np.arange(len(sums)), "sum": pack(sums.ravel(), np.full(*sums.shape))})
-
-    partial = encoded.mapInArrow(partition_sums, "index bigint, sum array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sum"))))
-    summed = partial.groupBy("index").agg(total.alias("sum")).toArrow().sort_by("index")
-    shared.unpersist()
-    return unpack(summed["sum"])[0].reshape(basis.shape)
+    """A unit ``vector`` for every ``word`` that at least ``min_songs`` songs hold."""
+    held = spread(songs.select("song_id", "lyric")).select("song_id", F.explode(F.array_distinct(words("lyric"))))
+    held = held.toDF("song_id", "word").withColumn("id", F.xxhash64("word"))
+    frequencies = held.groupBy("id", "word").agg(F.count("*").alias("songs")).where(F.col("songs") >= min_songs)
+    common, found = checkpoint_measured(frequencies, words=F.count("*"))
+    links = materialize(held.join(common, "id", "left_semi").select("song_id", "id"))
+    lengths, sung = checkpoint_measured(links.groupBy("song_id").count(), songs=F.count("*"))
+    links = checkpoint(spread(links.join(lengths, "song_id"), "song_id"))
+
+    vectors = common.withColumn("vector", random_signs("id", dimensions, seed))
+    for _ in range(passes if found["words"] else 0):
+        basis = _whitened(vectors, dimensions)
+        means = sum_along(links.selectExpr("id", "song_id", "1 / count AS weight"), basis, found["words"], dimensions)
+        sums = sum_along(links.selectExpr("song_id", "id", "1 AS weight"), means, sung["songs"], dimensions)
+        mean = F.transform("vector", lambda total: (total / F.col("songs")).cast("float"))
+        vectors = materialize(sums.join(common, "id").withColumn("vector", mean))
+    return to_unit_length(vectors).select("word", "vector")
+
+
+def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Centre the vectors, which takes out plain word frequency, and make their dimensions orthonormal."""
+
+    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dimensions + 1, dimensions + 1))
+        for batch in batches:
+            rows = np.c_[np.ones(len(batch)), as_matrix(batch["vector"])]
+            total += (rows.T * batch["songs"].to_numpy()) @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = vectors.select("vector", "songs").mapInArrow(partial_moments, "cell bigint, value double")
+    summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
+    moments = summed.reshape(dimensions + 1, -1) / summed[0]
+    centre = moments[0, 1:]
+    variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(centre, centre))
+    whitening = axes / np.sqrt(np.where(variances > 1e-9, variances, np.inf))
+
+    @F.arrow_udf("array<float>")
+    def whiten(batch: pa.Array) -> pa.Array:
+        rows = (as_matrix(batch) - centre) @ whitening
+        return pack(rows.astype(np.float32).ravel(), np.full(len(batch), dimensions))
+
+    return vectors.withColumn("vector", whiten("vector"))
 
 
 def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """For each ``word`` of a fitted model, the ``k`` closest others (``neighbor``) by cosine ``similarity``."""
-    model = vectors.limit(MAX_WORDS + 1).toArrow().sort_by("word")
-    if len(model) > MAX_WORDS:
-        raise ValueError(f"a model can have at most {MAX_WORDS} words")
-    shared, k = vectors.sparkSession.sparkContext.broadcast(model), min(k, len(model) - 1)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["word"].combine_chunks()
-        position = {word: index for index, word in enumerate(known.to_pylist())}
-        for piece in (piece for batch in batches for piece in chunks(batch)):
-            own, every = (unpack(table["vector"])[0].reshape(len(table), -1) for table in (piece, shared.value))
-            cosines = np.clip(own @ every.T, -1, 1).astype(np.float64)
-            cosines[np.arange(len(piece)), [position[word] for word in piece["word"].to_pylist()]] = -np.inf
-            best = np.sort(np.argpartition(-cosines, k, axis=1)[:, :k], axis=1)
-            order = np.argsort(-np.take_along_axis(cosines, best, axis=1), axis=1, kind="stable")
-            rows, best = np.repeat(np.arange(len(piece)), k), np.take_along_axis(best, order, axis=1).ravel()
-            places = np.tile(np.arange(1, k + 1, dtype=np.int32), len(piece))
-            columns = [piece["word"].take(rows), places, known.take(best), cosines[rows, best]]
-            yield pa.record_batch(columns, ["word", "place", "neighbor", "similarity"])
-
-    return spread(vectors).mapInArrow(search, "word string, place int, neighbor string, similarity double")
+    """For each ``word`` of a fitted model, the ``k`` closest others (``neighbor``) that share a bucket with it."""
+    members = vectors.select(F.xxhash64("word").alias("id"), "vector", F.lit(k).alias("wanted"), F.lit(1.0).alias("appeal"))
+    best = top_k(close_partners(members, vectors.count()), [F.desc("score"), "partner"], k, by=["id"])
+    names = vectors.select(F.xxhash64("word").alias("id"), "word")
+    named = best.join(names, "id").join(names.toDF("partner", "neighbor"), "partner")
+    return named.selectExpr("word", "place", "neighbor", "score AS similarity")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from refrainery.operators.learning import classifier, themes
+from refrainery.operators.learning import classifier, themes, word_vectors
 from refrainery.plans import models
 from tests.support import assert_rows, assert_same_frames, frame, rows_of, table_rows, words_of, write_tables
 
@@ -67,7 +67,7 @@ def test_copies_of_a_lyric_change_only_the_priors(spark):
         classifier.fit_classifier(frame(spark, "label string, lyric string", rows)).drop("prior")
         for rows in (examples, examples + examples[:1] * 100)
     )
-    assert {row.word for row in plain.collect()} == {classifier.ANY_SONG, "sea", "moon"}
+    assert {row.word for row in plain.collect()} == {classifier.ANY_SONG, "sea", "moon", *map(str, range(50))}
     assert_same_frames(copied, plain)
 
 
@@ -135,3 +135,39 @@ def test_word_neighbors_recover_planted_themes(spark, tmp_path):
     assert all(row.word != row.neighbor for row in rows)
     themed = [row.word.split("-")[0] == row.neighbor.split("-")[0] for row in rows if row.word.startswith("theme")]
     assert np.mean(themed) >= 0.95
+
+
+def test_a_thousand_composers_are_told_apart_by_their_choice_of_common_words(spark, tmp_path):
+    draw = random.Random(3)
+    habits = [draw.sample(range(40), 12) for _ in range(1000)]
+    lyrics = (" ".join(f"w{word}" for word in draw.choices(habits[i // 15], k=60)) for i in range(15_000))
+    songs = [(i, "t", f"composer {i // 15}", lyric) for i, lyric in enumerate(lyrics)]
+    models.composer_attribution(spark, write_tables(tmp_path, songs=songs), f"{tmp_path}/out")
+    ((held_out, accuracy, baseline),) = rows_of(spark.read.parquet(f"{tmp_path}/out/evaluation"))
+    assert (held_out, baseline) == (3000, 0.001) and accuracy >= 0.99
+
+
+def test_recommendations_stay_within_large_circles_of_equal_partners(spark, tmp_path):
+    draw = random.Random(4)
+    pairs = [(f"{c}-{a}", f"{c}-{p}") for c in range(10) for a in range(60) for p in draw.sample(range(60), 52)]
+    songs = [(i, "t", artist, None) for i, (artist, _) in enumerate(pairs)]
+    folder = write_tables(tmp_path, songs=songs, performers=[(i, singer) for i, (_, singer) in enumerate(pairs)])
+    rows = models.performer_recommendations(spark, folder, f"{tmp_path}/out").collect()
+    assert all(row.artist[0] == row.performer[0] for row in rows)
+    ((test_pairs, hits, baseline_hits),) = rows_of(spark.read.parquet(f"{tmp_path}/out/evaluation"))
+    assert hits >= test_pairs / 2 >= 10 * baseline_hits
+
+
+def test_sixty_thousand_common_words_all_get_their_neighbors(spark):
+    stanza = "array_join(transform(sequence(1, 30), place -> concat(id % 2000, '-', place)), ' ')"
+    songs = spark.range(4000).selectExpr("id AS song_id", f"{stanza} AS lyric")
+    found = word_vectors.nearest_words(word_vectors.fit_word_vectors(songs, 16, min_songs=2, passes=1), k=1)
+    same_stanza = "count_if(substring_index(word, '-', 1) = substring_index(neighbor, '-', 1))"
+    assert_rows(found.selectExpr("count(DISTINCT word)", same_stanza), [(60_000, 60_000)])
+
+
+def test_clusters_use_words_beyond_their_number_of_features(spark):
+    songs = spark.range(40).selectExpr("id AS song_id", "transform(sequence(1, 9), i -> concat(id, '-', i)) AS tokens")
+    counter = themes.fit_clusters(songs, k=2, features=64).stages[0]
+    counted = counter.transform(songs.withColumnRenamed("tokens", counter.getInputCol())).collect()
+    assert {row[counter.getOutputCol()].values.sum() for row in counted} == {9}
