@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from refrainery.operators.crawl import Sites
 from refrainery.plans import catalog, crawl, graph, models, reports, runs, similarity, streams, wording
 from refrainery.session import build_session
 
@@ -19,6 +20,8 @@ OPTION_KINDS = {
     "bool": {"action": "store_true"},
     "Labels": {"nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
+    "Sites": {"type": Sites.from_json, "metavar": "JSON"},
 }
 
 

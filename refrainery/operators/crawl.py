@@ -7,6 +7,7 @@ Nothing here fetches anything.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,11 @@ class Sites:
     hit_link: str = "./div/a"
     genre: str = ".//a[@class='genre-track-log']"
 
+    @classmethod
+    def from_json(cls, text: str) -> Sites:
+        """From a JSON object with the fields that differ from the defaults."""
+        return cls(**json.loads(text))
+
 
 def tidy_text(text: Column) -> Column:
     """Collapse runs of spaces, but not line breaks, and strip the ends."""
@@ -60,14 +66,21 @@ def parse_pages(fetches: DataFrame, kinds: Sequence[str] = KINDS, sites: Sites =
     Fetches are parsed where they are read, and only then reduced to the latest, so that the shuffle carries
     the few extracted values and no HTML.
     """
+    return latest(parse_fetches(fetches, kinds, sites), PAGE_KEY, FETCH_VERSION)
+
+
+def parse_fetches(fetches: DataFrame, kinds: Sequence[str] = KINDS, sites: Sites = Sites()) -> DataFrame:
+    """What every successful fetch holds. The columns that belong to other kinds of page are null."""
     hit = {"titles": html.attributes(sites.hit_title, "title"), "paths": html.attributes(sites.hit_link, "href")}
     fields = {
-        "links": html.attributes(sites.song_link, "href"),
-        "titles": html.own_texts(sites.title),
-        "composers": html.own_texts(sites.composer),
-        "lyric": html.full_text(sites.lyric),
-        "hits": html.each(sites.hit, hit),
-        "genres": html.own_texts(sites.genre),
+        "listing": {"links": html.attributes(sites.song_link, "href")},
+        "song": {
+            "titles": html.own_texts(sites.title),
+            "composers": html.own_texts(sites.composer),
+            "lyric": html.full_text(sites.lyric),
+        },
+        "search": {"hits": html.each(sites.hit, hit)},
+        "track": {"genres": html.own_texts(sites.genre)},
     }
 
     def title_and_link(found: Column) -> Column:
@@ -75,7 +88,7 @@ def parse_pages(fetches: DataFrame, kinds: Sequence[str] = KINDS, sites: Sites =
         return F.struct(F.get(found["titles"], 0).alias("title"), link.alias("link"))
 
     fetched = spread(fetches.where(F.col("kind").isin(*kinds) & F.col("html").isNotNull()))
-    parsed = fetched.withColumn("page", html.extract("html", fields)).select(
+    return fetched.withColumn("page", html.extract_by_kind("html", "kind", fields)).select(
         *PAGE_KEY,
         *FETCH_VERSION,
         "page.links",
@@ -85,7 +98,6 @@ def parse_pages(fetches: DataFrame, kinds: Sequence[str] = KINDS, sites: Sites =
         F.transform("page.hits", title_and_link).alias("hits"),
         "page.genres",
     )
-    return latest(parsed, PAGE_KEY, FETCH_VERSION)
 
 
 def of_kind(pages: DataFrame, kind: str) -> DataFrame:
@@ -138,15 +150,25 @@ def matching_performers(titles: Column | str, query: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.transform(names, strip)))
 
 
+def search_results(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """Each search's ``query``, its first ``link``, and the matching hits' ``performers`` joined with commas."""
+    performers = F.array_join(matching_performers("titles", "query"), ",").alias("performers")
+    return searches(pages, sites).select("query", "link", performers)
+
+
+def track_results(pages: DataFrame) -> DataFrame:
+    """Each track's ``link`` and its ``genres`` joined with commas."""
+    return of_kind(pages, "track").select(F.col("url").alias("link"), F.array_join("genres", ",").alias("genres"))
+
+
+def with_track_genres(results: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Replace the ``link`` of ``search_results`` by the genres in ``track_results``, which may be none."""
+    return results.join(tracks, "link", "left").select("query", "performers", null_to_empty("genres").alias("genres"))
+
+
 def search_enrichment(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     """Per searched title, the matching hits' performers and the first hit's genres, each joined with commas."""
-    tracks = of_kind(pages, "track").select(F.col("url").alias("link"), "genres")
-    return (
-        searches(pages, sites)
-        .select("query", "link", F.array_join(matching_performers("titles", "query"), ",").alias("performers"))
-        .join(tracks, "link", "left")
-        .select("query", "performers", null_to_empty(F.array_join("genres", ",")).alias("genres"))
-    )
+    return with_track_genres(search_results(pages, sites), track_results(pages))
 
 
 def enrich_songs(songs: DataFrame, enrichment: DataFrame) -> DataFrame:

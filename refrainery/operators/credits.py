@@ -39,16 +39,22 @@ def top_performers(performers: DataFrame, k: int = REPORT_SIZE, drop_null: bool
 def genre_performers(performers: DataFrame, genres: DataFrame) -> DataFrame:
     """The number (``count``) of pairs of a tag and a credit of one song, per genre and performer.
 
-    Repeated tags are counted before the join, so a song with many rows on both sides does not multiply them.
+    Repeats on both sides are counted before the join, so a song with many such rows does not multiply them.
     """
     tags = checkpoint(genres.groupBy("song_id", "genre").agg(F.count("*").alias("copies")))
-    return performers.join(tags, "song_id").groupBy("genre", "performer").agg(F.sum("copies").alias("count"))
+    credits = performers.groupBy("song_id", "performer").count()
+    return credits.join(tags, "song_id").groupBy("genre", "performer").agg(F.expr("sum(copies * count) AS count"))
 
 
 def top_performers_by_genre(
-    performers: DataFrame, genres: DataFrame, k: int = REPORT_SIZE, groups: int = REPORTED_GENRES
+    performers: DataFrame,
+    genres: DataFrame,
+    k: int = REPORT_SIZE,
+    groups: int = REPORTED_GENRES,
+    drop_null: bool = False,
 ) -> DataFrame:
-    """The most credited performers within each of the largest genres."""
+    """The most credited performers within each of the largest genres, with unknown (null) unless ``drop_null``."""
+    performers = not_null(performers, "performer") if drop_null else performers
     reported = genres.join(F.broadcast(largest_genres(genres, groups)), "genre", "left_semi")
     ranked = top_k(genre_performers(performers, reported), [F.desc("count"), "performer"], k, by=["genre"])
     return ranked.select("genre", "place", "performer", "count")

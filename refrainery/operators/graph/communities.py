@@ -10,6 +10,7 @@ hashes, so every run agrees.
 from __future__ import annotations
 
 import logging
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,10 +24,7 @@ from refrainery.operators.relational import top_k
 
 log = logging.getLogger(__name__)
 
-TURNS_PER_LEVEL = 4
-# Above this modularity a grouping shows clear structure. Below it, the search goes on for smaller gains.
-CLEAR_STRUCTURE = 0.35
-SMALLEST_GAIN = 0.002
+SIDES = 2
 
 
 class Grouping(NamedTuple):
@@ -46,46 +44,42 @@ class Grouping(NamedTuple):
         return cls(groups, merged, modularity)
 
 
-def communities(graph: Graph, min_gain: float = 0.03) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
     """The vertices with the smallest id (``community``) and the size of their community.
 
-    Once the structure is clear, the search ends at the first level that adds less than ``min_gain``. While it
-    is faint, early merges are often wrong, so single nodes get to move again after each level.
+    In each sweep, whole communities get to move and then single nodes, which corrects early merges. The search
+    ends with the first sweep that adds less than ``min_gain`` to the modularity.
     """
     network = graph.network
     if not network.volume:
         return name_groups(graph, network.nodes.selectExpr("node", "node AS group"), "community")
     people = graph.vertices.where("kind != 'song'").selectExpr("node", "1 AS side")
     sided = checkpoint(network.nodes.join(people, "node", "left").fillna(0, "side"))
-    best = Grouping.of(network, _move_nodes(network, sided))
-    while True:
-        before = best.modularity
+    best = Grouping.of(network, _move_nodes(network, sided, 0))
+    for sweep in count(1):
         by_lot = best.merged.nodes.selectExpr("*", "int(NULL) AS side")
-        coarser = Grouping.of(best.merged, _move_nodes(best.merged, by_lot))
-        if coarser.modularity > best.modularity:
-            best = coarser._replace(groups=regroup(best.groups, coarser.groups))
-        if best.modularity < CLEAR_STRUCTURE:
-            refined = Grouping.of(network, _move_nodes(network, sided, best.groups))
-            best = max(best, refined, key=lambda grouping: grouping.modularity)
-        if best.modularity - before < (min_gain if best.modularity >= CLEAR_STRUCTURE else SMALLEST_GAIN):
+        coarser = regroup(best.groups, _move_nodes(best.merged, by_lot, sweep))
+        before, after = best, Grouping.of(network, _move_nodes(network, sided, sweep, coarser))
+        best = max(before, after, key=lambda grouping: grouping.modularity)
+        if after.modularity - before.modularity < min_gain:
             return name_groups(graph, best.groups, "community")
 
 
-def _move_nodes(network: Network, nodes: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Let the sides take turns at moving each of their ``nodes`` to its best group, which may be its present one.
+def _move_nodes(network: Network, nodes: DataFrame, sweep: int, groups: DataFrame | None = None) -> DataFrame:
+    """Let each side in turn move its ``nodes`` to their best groups, which may be their present ones.
 
-    Nodes start in ``groups``, or else alone. Those whose ``side`` is null draw lots.
+    Nodes start in ``groups``, or else alone. Those whose ``side`` is null draw lots, anew for each ``sweep``.
     """
     others_volume = F.col("group_volume") - F.when(F.col("present"), F.col("own_volume")).otherwise(0)
     gain = F.col("ties") - others_volume / network.volume * F.col("own_volume")
     if groups is not None:
         groups = groups.join(nodes.selectExpr("node", "volume AS own_volume"), "node")
     with network.towards(nodes.selectExpr("node AS dst", "volume AS own_volume", "side")).laid_out() as adjacency:
-        for turn in range(TURNS_PER_LEVEL):
-            lot = F.pmod(F.xxhash64(F.lit(network.node_count + turn // 2), "dst"), F.lit(2))
+        for turn in range(SIDES):
+            lot = F.pmod(F.xxhash64(F.lit(sweep), "dst"), F.lit(SIDES))
             offers = adjacency.leaving(_with_group_volumes(nodes, groups))
             options = (
-                offers.where(F.col("stay") | (F.coalesce("side", lot) == turn % 2))
+                offers.where(F.col("stay") | (F.coalesce("side", lot) == turn))
                 .groupBy(destination(), "own_volume", "group", "group_volume")
                 .agg(F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present"))
             )

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -229,34 +228,34 @@ def mean_personalized_pagerank(graph: Graph, sources: DataFrame, steps: int = 5,
 def closest_of_kind(graph: Graph, kind: str, k: int = 5, precision: float = 0.002, reset: float = RESET) -> DataFrame:
     """For every person (``label``) of ``kind``, the ``k`` others (``related``) with the highest personalized rank.
 
-    The walks are followed backwards, from each target to the sources that may reach it, for as long as that
-    chance exceeds half the ``precision``. A hub passes only a tiny share of its walks to any one target, so
-    the search stops there, and the total work stays in proportion to the graph and not to its square.
+    The walks are followed backwards, from each target to the sources that may reach it (Andersen et al., 2007).
+    A node keeps the chance that reaches it until that has added up to ``precision``, and then passes it on.
+    Nothing is discarded, so no score falls short by more than ``precision``. A hub passes only a tiny share of
+    its walks to any one target, so the work stays in proportion to the graph and not to its square.
     """
     _check(precision, reset)
     people = graph.of_kind(kind).select("node", "label")
     flagged = graph.network.nodes.where("volume > 0").join(people.selectExpr("node", "true AS wanted"), "node", "left")
     network = graph.network.towards(checkpoint(flagged.selectExpr("node AS dst", "volume AS dst_volume", "wanted")))
-    active = F.col("chance") > precision / 2
+    active = F.col("chance") > precision
     arriving = F.coalesce(F.expr("sum(chance * weight / dst_volume)"), F.lit(0.0)) * (1 - reset)
+    waiting = F.coalesce(own(F.when(~active, F.col("chance"))), F.lit(0.0))
     gained = F.when(F.max("wanted"), arriving * reset).otherwise(0.0)
-    updates = arriving.alias("chance"), (F.coalesce(own("score"), F.lit(0.0)) + gained).alias("score")
-    needed, worth_keeping = F.col("stay") | active, active | (F.col("score") > 0)
+    updates = (waiting + arriving).alias("chance"), (F.coalesce(own("score"), F.lit(0.0)) + gained).alias("score")
 
     state = people.selectExpr("node AS target", "node", "1D AS chance", "0D AS score")
-    scores = []
     with network.laid_out() as adjacency:
         while True:
+            # Only the active rows go through the next steps; the rest wait to be added to what those bring.
+            moving = state.where(active)
             for _ in range(STEPS_PER_CHECKPOINT):
-                moving = adjacency.leaving(state, one_row_per_node=False).where(needed)
-                state = moving.groupBy("target", destination()).agg(*updates).where(worth_keeping)
-            state, seen = adjacency.advance(state, active=F.count_if(active))
-            scores.append(state.where("score > 0 AND node != target"))
+                sent = adjacency.leaving(moving, one_row_per_node=False).where(F.col("stay") | active)
+                moving = sent.groupBy("target", destination()).agg(*updates)
+            merged = moving.union(state.where(~active)).groupBy("target", "node").sum("chance", "score")
+            state, seen = adjacency.advance(merged.toDF(*state.columns), active=F.count_if(active))
             if not seen["active"]:
                 break
-            state = state.where(active).withColumn("score", F.lit(0.0))
-    found = adjacency.hand_back(reduce(DataFrame.union, scores))
-    totals = found.groupBy("node", "target").agg(F.sum("score").alias("score"))
+    totals = adjacency.hand_back(state).where("score > 0 AND node != target")
     best = top_k(totals, [F.desc("score"), "target"], k, by=["node"])
     named = best.join(people, "node").join(people.toDF("target", "related"), "target")
     return named.select("label", "place", "related", "score")

@@ -85,15 +85,19 @@ def top_ngrams(
 
 
 def genre_lyrics(songs: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each song once per non-null genre. A repeated tag becomes a weight (``copies``) and not a second row."""
-    tags = not_null(genres, "genre").groupBy("song_id", "genre").agg(F.count("*").alias("copies"))
+    """Each song with its non-null ``tags`` (genre, copies). A repeated tag is a weight and not a second item."""
+    counted = not_null(genres, "genre").groupBy("song_id", "genre").agg(F.count("*").alias("copies"))
+    tags = counted.groupBy("song_id").agg(F.collect_list(F.struct("genre", "copies")).alias("tags"))
     return spread(songs.select("song_id", "lyric"), "song_id").join(tags, "song_id")
 
 
-def top_ngrams_by_genre(songs: DataFrame, genres: DataFrame, stop: StopList, k: int = REPORT_SIZE) -> DataFrame:
-    """The most frequent runs of all genres, in one pass over the lyrics."""
-    tokenized = filtered_tokens(genre_lyrics(songs, genres), stop, ["genre", "copies"])
-    return most_frequent(count_ngrams(tokenized, stop, ["genre"], weight="copies"), k, ["genre"])
+def top_ngrams_by_genre(
+    songs: DataFrame, genres: DataFrame, stop: StopList, k: int = REPORT_SIZE, drop_empty: bool = False
+) -> DataFrame:
+    """The most frequent runs of all genres, in one pass over the lyrics that tokenises each of them once."""
+    tokenized = filtered_tokens(genre_lyrics(songs, genres), stop, ["tags"], drop_empty=drop_empty)
+    per_genre = tokenized.select("tokens", F.inline("tags"))
+    return most_frequent(count_ngrams(per_genre, stop, ["genre"], weight="copies"), k, ["genre"])
 
 
 def token_table(songs: DataFrame, stop: StopList) -> DataFrame:

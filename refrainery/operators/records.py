@@ -76,9 +76,9 @@ def _list_items(line: Column) -> Column:
     return F.transform(F.split(strip(line), ","), lambda item: F.when(item != "", item))
 
 
-def current_records(files: DataFrame) -> DataFrame:
+def current_records(files: DataFrame, line_separator: str = ".") -> DataFrame:
     """Each song's latest valid record, parsed. Superseded versions are dropped unparsed."""
-    return parse_records(latest(valid_records(files).drop("path"), ["song_id"], VERSION))
+    return parse_records(latest(valid_records(files).drop("path"), ["song_id"], VERSION), line_separator)
 
 
 def catalog_tables(parsed: DataFrame) -> dict[str, DataFrame]:

@@ -32,7 +32,7 @@ class StopList:
     @classmethod
     def from_table(cls, stopwords: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> StopList:
         """From a table with the column ``term``. At most ``max_inline_terms`` + 1 rows are ever collected."""
-        table = stopwords.select(F.lower("term").alias("_term")).dropna()
+        table = stopwords.select(F.lower("term").alias("_term")).dropna().distinct()
         rows = table.take(max_inline_terms + 1)
         return cls(frozenset(term for (term,) in rows)) if len(rows) <= max_inline_terms else cls(table=table)
 
@@ -40,7 +40,7 @@ class StopList:
         """Add the boolean column ``name``: whether ``column`` equals a whole term."""
         if self.table is None:
             return df.withColumn(name, F.expr(_is_one_of(f"`{column}`", self.terms)))
-        joined = df.join(self.table.distinct(), F.col(column) == F.col("_term"), "left")
+        joined = df.join(self.table, F.col(column) == F.col("_term"), "left")
         return joined.withColumn(name, F.col("_term").isNotNull()).drop("_term")
 
     def drop_rows(self, df: DataFrame, column: str) -> DataFrame:

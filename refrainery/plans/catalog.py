@@ -18,18 +18,22 @@ from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables
 STORED_CATALOG = {name: Keyed(SCHEMAS[name], ["song_id"]) for name in CATALOG_TABLES}
 
 
-def normalize_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_corpus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_separator: str = "."
+) -> DataFrame:
     """Parse the ``record_files`` table into a CSV catalogue. A rerun replaces its three tables together."""
-    return _normalize(Tables(spark, data_dir)["record_files"], output_dir or new_folder(spark))
+    return _normalize(Tables(spark, data_dir)["record_files"], output_dir or new_folder(spark), line_separator)
 
 
-def normalize_record_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def normalize_record_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_separator: str = "."
+) -> DataFrame:
     """Parse a folder of one-song text files into a CSV catalogue. A rerun replaces its three tables together."""
-    return _normalize(text_files.read_record_folder(spark, data_dir), output_dir or new_folder(spark))
+    return _normalize(text_files.read_record_folder(spark, data_dir), output_dir or new_folder(spark), line_separator)
 
 
-def _normalize(files: DataFrame, output_dir: str) -> DataFrame:
-    parsed = materialize(records.current_records(files))
+def _normalize(files: DataFrame, output_dir: str, line_separator: str) -> DataFrame:
+    parsed = materialize(records.current_records(files, line_separator))
     text_files.replace_catalog_csv(files.sparkSession, records.catalog_tables(parsed), output_dir)
     return parsed.select("song_id", "name", "artist", "lyric", "performers", "genres")
 

@@ -2,54 +2,59 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refrainery.execution import checkpoint, concurrently, materialize, new_folder
 from refrainery.operators import crawl
 from refrainery.operators.crawl import Sites
 from refrainery.operators.records import record_path
-from refrainery.sources.folders import RunFolder, publish_table
+from refrainery.sources.folders import RunFolder, output_path, publish_table
 from refrainery.sources.tables import Tables
 
 
-def _pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return crawl.parse_pages(Tables(spark, data_dir)["fetched_pages"], kinds or crawl.KINDS)
+def _pages(spark: SparkSession, data_dir: str, sites: Sites, *kinds: str) -> DataFrame:
+    return crawl.parse_pages(Tables(spark, data_dir)["fetched_pages"], kinds or crawl.KINDS, sites)
 
 
-def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_links(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """Extract the song links of every listing page, in page order."""
-    return crawl.listing_links(_pages(spark, data_dir, "listing"))
+    return crawl.listing_links(_pages(spark, data_dir, sites, "listing"))
 
 
-def song_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_page_fields(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """Extract the canonical title, the composer and the lyric of every song page."""
-    return crawl.song_fields(_pages(spark, data_dir, "song"))
+    return crawl.song_fields(_pages(spark, data_dir, sites, "song"))
 
 
-def search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_hits(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """Extract the title and track link of every search hit."""
-    return crawl.search_hits(_pages(spark, data_dir, "search"))
+    return crawl.search_hits(_pages(spark, data_dir, sites, "search"))
 
 
-def track_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_genres(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """Extract the genre tags of every track page."""
-    return crawl.track_genres(Tables(spark, data_dir)["fetched_pages"], _pages(spark, data_dir, "track"))
+    return crawl.track_genres(Tables(spark, data_dir)["fetched_pages"], _pages(spark, data_dir, sites, "track"))
 
 
-def search_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_enrichment(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """Look up the performers and genres of every searched title."""
-    return crawl.search_enrichment(checkpoint(_pages(spark, data_dir, "search", "track")))
+    return crawl.search_enrichment(checkpoint(_pages(spark, data_dir, sites, "search", "track")), sites)
 
 
-def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_frontier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sites = Sites()
+) -> DataFrame:
     """Write the table ``frontier`` of pages that a stopped crawl still has to fetch."""
-    missing = crawl.frontier(Tables(spark, data_dir)["fetched_pages"], materialize(_pages(spark, data_dir)))
-    return publish_table(missing, f"{output_dir or new_folder(spark)}/frontier")
+    path = output_path(spark, output_dir, "frontier")
+    pages = materialize(_pages(spark, data_dir, sites))
+    return publish_table(crawl.frontier(Tables(spark, data_dir)["fetched_pages"], pages, sites), path)
 
 
-def skipped_song_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_song_links(spark: SparkSession, data_dir: str, sites: Sites = Sites()) -> DataFrame:
     """List the links that give no record because their song page is missing or unusable."""
-    return crawl.skipped_links(checkpoint(_pages(spark, data_dir, "listing", "song")))
+    return crawl.skipped_links(checkpoint(_pages(spark, data_dir, sites, "listing", "song")))
 
 
 def selector_extraction(
@@ -63,14 +68,16 @@ def selector_extraction(
     return crawl.extract_parts(Tables(spark, data_dir)["pages"].select("page_id", "html"), links, heading, text)
 
 
-def pages_to_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pages_to_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sites = Sites()
+) -> DataFrame:
     """Turn a crawl into numbered song records with performers and genres.
 
     Writes the tables ``pages``, ``records`` and ``skipped_links``. A restart goes on where it stopped.
     """
     tables = Tables(spark, data_dir)
-    run = RunFolder(spark, output_dir or new_folder(spark), [tables.path("fetched_pages")], {})
-    return stored_records(run, tables["fetched_pages"]).drop("path")
+    run = RunFolder(spark, output_dir or new_folder(spark), [tables.path("fetched_pages")], asdict(sites))
+    return stored_records(run, tables["fetched_pages"], sites).drop("path")
 
 
 def stored_records(run: RunFolder, fetches: DataFrame, sites: Sites = Sites()) -> DataFrame:

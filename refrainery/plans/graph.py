@@ -18,7 +18,7 @@ from refrainery.operators.graph.simrank import simrank
 from refrainery.operators.relational import exclude_seeds, top_k, without_keys
 from refrainery.plans.catalog import delivery
 from refrainery.plans.similarity import catalog_signer
-from refrainery.sources.folders import publish, publish_table
+from refrainery.sources.folders import output_path, publish, publish_table
 from refrainery.sources.reports import write_ranking
 from refrainery.sources.store import Keyed, TableStore
 from refrainery.sources.tables import Tables
@@ -26,18 +26,19 @@ from refrainery.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 VERTEX = ("id", "kind", "label")
-STORED_RANKS = {"ranks": Keyed("kind string, label string, rank double", ["kind", "label"])}
+RANKS = Keyed("kind string, label string, rank double", ["kind", "label"])
+STORED_RANKS = {"ranks": RANKS, "earlier_ranks": RANKS, "delivery": Keyed("files bigint, digest bigint", ["digest"])}
 
 write_vertex_ranking = partial(write_ranking, columns=["id", "rank", "label"], score="rank", key="id")
 
 
-def _graph(tables: Tables) -> Graph:
-    return catalog_graph(tables["songs"], tables["performers"])
+def _graph(tables: Tables, link_by: str = "name") -> Graph:
+    return catalog_graph(tables["songs"], tables["performers"], link_by=link_by)
 
 
-def _publish_ranking(ranking: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    spark, ranking = ranking.sparkSession, checkpoint(ranking)
-    publish(spark, f"{output_dir or new_folder(spark)}/{name}", partial(write_vertex_ranking, ranking))
+def _publish_ranking(ranking: DataFrame, path: str) -> DataFrame:
+    ranking = checkpoint(ranking)
+    publish(ranking.sparkSession, path, partial(write_vertex_ranking, ranking))
     return ranking
 
 
@@ -64,14 +65,14 @@ def closeness(graph: Graph, kind: str, labels: DataFrame, tolerance: float = PER
 
 def graph_vertices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number all songs, composers and performers, and store them as the table ``vertices``."""
-    tables = Tables(spark, data_dir)
-    vertices = catalog_vertices(tables["songs"], tables["performers"])
-    return publish_table(vertices, f"{output_dir or new_folder(spark)}/vertices")
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "vertices")
+    return publish_table(catalog_vertices(tables["songs"], tables["performers"]), path)
 
 
 def graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link every song both ways to the people of its title, and store the links as the table ``edges``."""
-    return publish_table(catalog_edges(_graph(Tables(spark, data_dir))), f"{output_dir or new_folder(spark)}/edges")
+    path = output_path(spark, output_dir, "edges")
+    return publish_table(catalog_edges(_graph(Tables(spark, data_dir))), path)
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,29 +96,42 @@ def neighbor_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_composers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = GLOBAL_TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = GLOBAL_TOLERANCE,
+    link_by: str = "name",
 ) -> DataFrame:
     """Rank composers by influence (global PageRank), as text under ``rank_composers``."""
-    ranking = composer_influence(_graph(Tables(spark, data_dir)), tolerance)
-    return _publish_ranking(ranking.select("id", "label", "rank"), output_dir, "rank_composers")
+    path = output_path(spark, output_dir, "rank_composers")
+    ranking = composer_influence(_graph(Tables(spark, data_dir), link_by), tolerance)
+    return _publish_ranking(ranking.select("id", "label", "rank"), path)
 
 
 def related_composers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = PERSONALIZED_TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = PERSONALIZED_TOLERANCE,
+    link_by: str = "name",
 ) -> DataFrame:
     """Rank composers by closeness to the first anchor composer, as text under ``related_composers``."""
-    tables = Tables(spark, data_dir)
-    ranking = closeness(_graph(tables), "composer", tables.anchor_labels("composer"), tolerance)
-    return _publish_ranking(ranking.select("id", "label", "rank"), output_dir, "related_composers")
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "related_composers")
+    ranking = closeness(_graph(tables, link_by), "composer", tables.anchor_labels("composer"), tolerance)
+    return _publish_ranking(ranking.select("id", "label", "rank"), path)
 
 
 def related_songs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = PERSONALIZED_TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = PERSONALIZED_TOLERANCE,
+    link_by: str = "name",
 ) -> DataFrame:
     """Rank songs by closeness to the first song with an anchor title, as text under ``related_songs``."""
-    tables = Tables(spark, data_dir)
-    ranking = closeness(_graph(tables), "song", tables.anchor_labels("song"), tolerance)
-    return _publish_ranking(ranking.select("id", "song_id", "label", "rank"), output_dir, "related_songs")
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "related_songs")
+    ranking = closeness(_graph(tables, link_by), "song", tables.anchor_labels("song"), tolerance)
+    return _publish_ranking(ranking.select("id", "song_id", "label", "rank"), path)
 
 
 def power_pagerank(
@@ -176,10 +190,13 @@ def pagerank_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     """Update the stored ranks after a delivery, and show each composer's rank before and after.
 
     Ranks are stored by kind and name, as a delivery renumbers the vertices. The new iteration starts from
-    the stored ranks, and they are replaced only once it has finished.
+    the stored ranks, and they are replaced only once it has finished. The same commit keeps the earlier ranks
+    and a digest of the delivery, so a second run with that delivery changes nothing and returns the same rows.
     """
     tables = Tables(spark, data_dir)
     store = TableStore(spark, output_dir or new_folder(spark), STORED_RANKS)
+    files = tables["record_files"].select(F.xxhash64("*").alias("hash")).distinct()
+    identity = checkpoint(files.agg(F.count("*").alias("files"), F.bit_xor("hash").alias("digest")))
 
     def stored_ranks() -> DataFrame:
         if not store.has("ranks"):
@@ -191,11 +208,13 @@ def pagerank_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
         kept = {name: without_keys(tables[name], delivered["songs"], ["song_id"]) for name in ("songs", "performers")}
         return catalog_graph(**{name: rows.union(delivered[name]) for name, rows in kept.items()})
 
-    old, graph = concurrently(spark, stored_ranks, merged_graph)
-    store.replace({"ranks": pagerank.converged_pagerank(graph, old).where("id = node")})
+    if store.read("delivery").first() != identity.first():
+        old, graph = concurrently(spark, stored_ranks, merged_graph)
+        new = pagerank.converged_pagerank(graph, old).where("id = node")
+        store.replace({"ranks": new, "earlier_ranks": old, "delivery": identity})
     before, after = (
         ranks.where("kind = 'composer' AND label IS NOT NULL").selectExpr("label AS artist", f"rank AS {name}")
-        for ranks, name in ((old, "old_rank"), (store.read("ranks"), "new_rank"))
+        for ranks, name in ((store.read("earlier_ranks"), "old_rank"), (store.read("ranks"), "new_rank"))
     )
     return before.join(after, "artist", "full")
 

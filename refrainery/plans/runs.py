@@ -1,8 +1,13 @@
-"""The restartable end-to-end runs. Started again on the same output folder, each completes what is missing."""
+"""The restartable end-to-end runs. Started again on the same output folder, each completes what is missing.
+
+A run parses each CSV table once, into Parquet. With ``one_line_rows``, which promises that no field holds a line
+break, even a single file is parsed by many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +16,7 @@ from pyspark.sql import functions as F
 from refrainery.execution import concurrently, empty_table, new_folder, spread
 from refrainery.functions.minhash import HashFamily
 from refrainery.operators import features, records, similarity
+from refrainery.operators.crawl import Sites
 from refrainery.operators.graph.model import Graph, catalog_graph
 from refrainery.operators.graph.network import Network
 from refrainery.operators.graph.pagerank import GLOBAL_TOLERANCE, PERSONALIZED_TOLERANCE
@@ -21,7 +27,7 @@ from refrainery.plans.reports import REPORTS
 from refrainery.plans.similarity import write_composer_ranking, write_song_ranking
 from refrainery.sources.folders import RunFolder
 from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, label_table
-from refrainery.sources.text_files import STOP_LIST_FILE, catalog_csv_path, read_catalog_csv, read_stop_terms
+from refrainery.sources.text_files import STOP_LIST_FILE, catalog_csv_path, import_catalog_csv, read_stop_terms
 
 Labels = Sequence[str] | DataFrame
 
@@ -33,31 +39,45 @@ def frequency_reports_run(
     size: int = REPORT_SIZE,
     reports: Sequence[str] = tuple(REPORTS),
     gzip: bool = False,
+    drop_empty: bool = False,
+    drop_null: bool = False,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Write the frequency reports of a CSV catalogue whose folder also holds ``stopwords.txt``."""
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"choose reports among {', '.join(REPORTS)}")
     stop_list = f"{catalog_dir}/{STOP_LIST_FILE}"
     inputs = [stop_list, *(catalog_csv_path(spark, catalog_dir, name) for name in CATALOG_TABLES)]
-    run = RunFolder(spark, output_dir, inputs, {"size": size, "gzip": gzip})
-    tables = {
-        name: read_stop_terms(spark, stop_list) if name == "stopwords" else read_catalog_csv(spark, catalog_dir, name)
-        for name in {name for report in reports for name in REPORTS[report].inputs}
-    }
-    return _write_reports(run, tables, list(dict.fromkeys(reports)), size, gzip)
+    options = {"size": size, "drop_empty": drop_empty, "drop_null": drop_null}
+    run = RunFolder(spark, output_dir, inputs, options | {"gzip": gzip})
+    needed = {name for report in reports for name in REPORTS[report].inputs}
+    tables = _import_tables(run, catalog_dir, sorted(needed - {"stopwords"}), one_line_rows)
+    if "stopwords" in needed:
+        tables["stopwords"] = read_stop_terms(spark, stop_list)
+    return _write_reports(run, tables, list(dict.fromkeys(reports)), gzip, **options)
+
+
+def _import_tables(run: RunFolder, catalog_dir: str, names: Sequence[str], one_line_rows: bool) -> dict[str, DataFrame]:
+    imports = (partial(import_catalog_csv, run, catalog_dir, name, one_line_rows) for name in names)
+    return dict(zip(names, concurrently(run.spark, *imports)))
 
 
 def pages_to_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = REPORT_SIZE, gzip: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = REPORT_SIZE,
+    gzip: bool = False,
+    sites: Sites = Sites(),
 ) -> DataFrame:
     """Go from a stored crawl through records and catalogue tables to all frequency reports."""
     tables = Tables(spark, data_dir)
     inputs = [tables.path("fetched_pages"), tables.path("stopwords")]
-    run = RunFolder(spark, output_dir or new_folder(spark), inputs, {"size": size, "gzip": gzip})
-    bodies = stored_records(run, tables["fetched_pages"]).select("song_id", "body")
+    run = RunFolder(spark, output_dir or new_folder(spark), inputs, {"size": size, "gzip": gzip} | asdict(sites))
+    bodies = stored_records(run, tables["fetched_pages"], sites).select("song_id", "body")
     parsed = records.catalog_tables(records.parse_records(spread(bodies)))
     catalog = Tables(spark, run.once("catalog", partial(_write_tables, spark, parsed))).catalog()
-    return _write_reports(run, catalog | {"stopwords": tables["stopwords"]}, list(REPORTS), size, gzip)
+    return _write_reports(run, catalog | {"stopwords": tables["stopwords"]}, list(REPORTS), gzip, size=size)
 
 
 def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -65,13 +85,13 @@ def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 
 def _write_reports(
-    run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], size: int, gzip: bool
+    run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], gzip: bool, **options
 ) -> DataFrame:
     """Store each report as a table and as CSV files, and return the rows of all of them."""
 
     def write(name: str) -> DataFrame:
         report = REPORTS[name]
-        rows = run.table(f"tables/{name}", partial(report.build, tables, size))
+        rows = run.table(f"tables/{name}", partial(report.build, tables, **options))
         run.once(report.folder, partial(report.write, rows, gzip=gzip))
         return rows.withColumn("report", F.lit(name)).withColumnRenamed(report.item, "item")
 
@@ -87,21 +107,28 @@ def similarity_run(
     composers: Labels = (),
     hash_family: str | None = None,
     estimator: str = "set",
+    signature_length: int = 1000,
+    seed: int = 42,
+    ngram_sizes: Sequence[int] = features.FEATURE_SIZES,
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Sign the lyrics of a CSV catalogue once, and rank songs against ``titles`` and composers against ``composers``.
 
-    ``hash_family`` is the path of stored coefficients; without it they are drawn from a fixed seed.
+    ``hash_family`` is the path of stored coefficients; without it, ``signature_length`` are drawn from ``seed``.
     """
     titles, composers = _label_table(spark, titles), _label_table(spark, composers)
     inputs = filter(None, [catalog_csv_path(spark, catalog_dir, "songs"), hash_family])
-    run = RunFolder(spark, output_dir, inputs, {"seeds": _digest(titles, composers), "estimator": estimator})
+    settings = {"estimator": estimator, "signature": [signature_length, seed], "ngram_sizes": list(ngram_sizes)}
+    run = RunFolder(spark, output_dir, inputs, settings | {"seeds": _digest(titles, composers)})
 
     def sign_catalog() -> DataFrame:
-        songs = read_catalog_csv(spark, catalog_dir, "songs")
-        vocabulary = features.Vocabulary.of(run.table("vocabulary", partial(features.fit_vocabulary, songs)))
-        stored_family = spark.read.schema(SCHEMAS["hash_family"])
-        family = HashFamily.from_table(stored_family.parquet(hash_family)) if hash_family else HashFamily.random()
-        return features.sign_songs(songs, vocabulary, family).drop("indices")
+        songs = import_catalog_csv(run, catalog_dir, "songs", one_line_rows)
+        fitted = run.table("vocabulary", partial(features.fit_vocabulary, songs, sizes=ngram_sizes))
+        if hash_family:
+            family = HashFamily.from_table(spark.read.schema(SCHEMAS["hash_family"]).parquet(hash_family))
+        else:
+            family = HashFamily.random(signature_length, seed)
+        return features.sign_songs(songs, features.Vocabulary.of(fitted), family).drop("indices")
 
     signed = run.table("signatures", sign_catalog)
 
@@ -125,18 +152,20 @@ def graph_ranking_run(
     titles: Labels = (),
     tolerance: float = GLOBAL_TOLERANCE,
     personalized_tolerance: float = PERSONALIZED_TOLERANCE,
+    link_by: str = "name",
+    one_line_rows: bool = False,
 ) -> DataFrame:
     """Build the graph of a CSV catalogue once, and write the global and both personalized rankings.
 
     The graph is stored under ``graph``. Its edges run between nodes, and each vertex names its node.
     """
     composers, titles = _label_table(spark, composers), _label_table(spark, titles)
-    settings = {"seeds": _digest(composers, titles), "tolerances": [tolerance, personalized_tolerance]}
+    settings = {"seeds": _digest(composers, titles), "tolerances": [tolerance, personalized_tolerance], "link_by": link_by}
     names = ("songs", "performers")
     run = RunFolder(spark, output_dir, [catalog_csv_path(spark, catalog_dir, name) for name in names], settings)
 
     def store_graph(folder: str) -> None:
-        built = catalog_graph(*(read_catalog_csv(spark, catalog_dir, name) for name in names))
+        built = catalog_graph(**_import_tables(run, catalog_dir, names, one_line_rows), link_by=link_by)
         _write_tables(spark, {"vertices": built.vertices, "edges": built.network.arcs}, folder)
 
     stored = Tables(spark, run.once("graph", store_graph))

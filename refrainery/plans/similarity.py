@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refrainery.execution import checkpoint, materialize, new_folder
+from refrainery.execution import checkpoint, materialize
 from refrainery.functions.minhash import HashFamily
 from refrainery.operators import features, near_copies, records, similarity
-from refrainery.operators.features import VOCABULARY_SIZE, Vocabulary
-from refrainery.sources.folders import publish, publish_table
+from refrainery.operators.features import FEATURE_SIZES, VOCABULARY_SIZE, Vocabulary
+from refrainery.sources.folders import output_path, publish, publish_table
 from refrainery.sources.reports import write_ranking
 from refrainery.sources.tables import Tables
 
@@ -18,18 +19,28 @@ write_song_ranking = partial(write_ranking, columns=["name", "artist", "jaccard"
 write_composer_ranking = partial(write_ranking, columns=["artist", "mean_jaccard"], score="mean_jaccard", key="artist")
 
 
-def catalog_signer(tables: Tables) -> similarity.Signer:
-    """A function that signs songs with the catalogue's vocabulary and the stored hash family."""
-    vocabulary = Vocabulary.of(features.fit_vocabulary(tables["songs"]))
+def catalog_signer(tables: Tables, vocabulary_dir: str | None = None) -> similarity.Signer:
+    """A function that signs songs with the stored hash family and the catalogue's vocabulary.
+
+    ``vocabulary_dir`` is an output folder of ``fit_vocabulary``; without it, the vocabulary is fitted now.
+    """
+    if vocabulary_dir:
+        vocabulary = Vocabulary.of(tables.spark.read.parquet(f"{vocabulary_dir}/vocabulary"))
+    else:
+        vocabulary = Vocabulary.of(features.fit_vocabulary(tables["songs"]))
     return partial(features.sign_songs, vocabulary=vocabulary, family=HashFamily.from_table(tables["hash_family"]))
 
 
 def fit_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = VOCABULARY_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = VOCABULARY_SIZE,
+    ngram_sizes: Sequence[int] = FEATURE_SIZES,
 ) -> DataFrame:
-    """Fit the unigram and bigram vocabularies and store them as the table ``vocabulary``."""
-    fitted = features.fit_vocabulary(Tables(spark, data_dir)["songs"], size)
-    return publish_table(fitted, f"{output_dir or new_folder(spark)}/vocabulary")
+    """Fit a vocabulary for each n-gram size and store them as the table ``vocabulary``."""
+    path = output_path(spark, output_dir, "vocabulary")
+    return publish_table(features.fit_vocabulary(Tables(spark, data_dir)["songs"], size, ngram_sizes), path)
 
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +57,9 @@ def song_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_signatures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sign every lyric and store the result as the table ``signatures``."""
-    tables = Tables(spark, data_dir)
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "signatures")
     signed = catalog_signer(tables)(tables["songs"].select("song_id", "lyric")).select("song_id", "hashes")
-    return publish_table(signed, f"{output_dir or new_folder(spark)}/signatures")
+    return publish_table(signed, path)
 
 
 def record_signatures(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
@@ -63,24 +74,32 @@ def record_signatures(spark: SparkSession, data_dir: str, vocabulary_dir: str |
 
 
 def similar_songs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, estimator: str = "set"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    estimator: str = "set",
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Rank all other songs by their resemblance to the anchor titles, as text under ``similar_songs``."""
-    tables = Tables(spark, data_dir)
-    titles = tables.anchor_labels("song")
-    ranking = checkpoint(similarity.similar_songs(tables["songs"], titles, catalog_signer(tables), estimator))
-    publish(spark, f"{output_dir or new_folder(spark)}/similar_songs", partial(write_song_ranking, ranking))
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "similar_songs")
+    titles, signer = tables.anchor_labels("song"), catalog_signer(tables, vocabulary_dir)
+    ranking = checkpoint(similarity.similar_songs(tables["songs"], titles, signer, estimator))
+    publish(spark, path, partial(write_song_ranking, ranking))
     return ranking
 
 
 def similar_composers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, estimator: str = "set"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    estimator: str = "set",
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
     """Rank all other composers by their resemblance to the anchor composers, as text under ``similar_composers``."""
-    tables = Tables(spark, data_dir)
-    composers = tables.anchor_labels("composer")
-    ranking = checkpoint(similarity.similar_composers(tables["songs"], composers, catalog_signer(tables), estimator))
-    publish(spark, f"{output_dir or new_folder(spark)}/similar_composers", partial(write_composer_ranking, ranking))
+    tables, path = Tables(spark, data_dir), output_path(spark, output_dir, "similar_composers")
+    composers, signer = tables.anchor_labels("composer"), catalog_signer(tables, vocabulary_dir)
+    ranking = checkpoint(similarity.similar_composers(tables["songs"], composers, signer, estimator))
+    publish(spark, path, partial(write_composer_ranking, ranking))
     return ranking
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from refrainery.execution import new_folder
+from refrainery.operators.crawl import Sites
 from refrainery.operators.records import CREDIT_COLUMNS
 from refrainery.operators.relational import select_seeds
 from refrainery.operators.stoplist import StopList
@@ -84,8 +85,13 @@ def stream_crawl_progress(
 
 
 def stream_song_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    sites: Sites = Sites(),
 ) -> DataFrame:
     """Assemble songs with their performers and genres while the crawl runs."""
     fetches = Tables(spark, data_dir).stream("fetched_pages", files_per_batch)
-    return _catch_up(crawl.enrich_songs, fetches, output_dir, crawl.ENRICHMENT_TABLES).read("songs")
+    job = partial(crawl.enrich_songs, sites=sites)
+    return _catch_up(job, fetches, output_dir, crawl.ENRICHMENT_TABLES).read("songs")

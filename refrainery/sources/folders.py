@@ -63,11 +63,23 @@ class Location:
             stream.close()
 
 
-def publish(spark: SparkSession, path: str, write: Writer) -> None:
-    """Let ``write`` fill a hidden sibling of ``path``, and give that its name once it is complete."""
+def _unused(spark: SparkSession, path: str) -> Location:
     target = Location(spark, path)
     if target.exists():
         raise FileExistsError(f"{path} exists already; choose a new output folder")
+    return target
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job will publish ``name``. Asking first refuses an existing output before any work is done."""
+    path = f"{output_dir or new_folder(spark)}/{name}"
+    _unused(spark, path)
+    return path
+
+
+def publish(spark: SparkSession, path: str, write: Writer) -> None:
+    """Let ``write`` fill a hidden sibling of ``path``, and give that its name once it is complete."""
+    target = _unused(spark, path)
     parent, slash, _ = path.rstrip("/").rpartition("/")
     unfinished = f"{parent}{slash}_unfinished-{uuid.uuid4().hex}"
     write(unfinished)

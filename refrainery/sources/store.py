@@ -18,21 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refrainery.execution import checkpoint, concurrently, empty_table
-from refrainery.operators.relational import with_keys, without_keys
+from refrainery.operators.relational import select_seeds, with_keys, without_keys
 from refrainery.sources.folders import Location, publish, version_name, versions
 
 # When a table has this many change folders, they are merged: with the full copy if they have reached the
 # given share of its size, and otherwise only with each other.
 MOST_CHANGE_FOLDERS = 16
 REWRITE_SHARE = 0.25
+MOST_PUSHED_VALUES = 1000
 LISTING = "_tables.json"
 
 
 class Keyed(NamedTuple):
-    """A table's schema and the columns by which its rows are replaced. A key may have several rows."""
+    """A table's schema and the columns by which its rows are replaced. A key may have several rows.
+
+    In a table of ``counters``, a change is added to its key's row instead, and a row of zeros is no row. The
+    files are partitioned by ``partition_by``, and have Bloom filters on the columns that are ``looked_up``.
+    """
 
     schema: str
     key: Sequence[str]
+    counters: bool = False
+    partition_by: Sequence[str] = ()
+    looked_up: Sequence[str] = ()
 
 
 class Change(NamedTuple):
@@ -67,6 +75,18 @@ class TableStore:
             return empty_table(self.spark, self.tables[name].schema)
         return self._overlay(name, folders[0], self._read_changes(name, folders[1:]))
 
+    def look_up(self, name: str, column: str, values: DataFrame) -> DataFrame:
+        """The rows whose ``column`` is in the one-column table ``values``.
+
+        A few values become a filter with which Parquet skips the row groups that lack them; more are joined.
+        """
+        if not self.has(name):
+            return self.read(name)
+        few = values.dropna().distinct().take(MOST_PUSHED_VALUES + 1)
+        if len(few) > MOST_PUSHED_VALUES:
+            return select_seeds(self.read(name), column, values)
+        return self.read(name).where(F.col(column).isin([value for (value,) in few]))
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Commit complete new contents for the given tables."""
         self._commit({name: ([], self._conform(name, rows)) for name, rows in tables.items()})
@@ -89,6 +109,8 @@ class TableStore:
     def _apply(self, name: str, folders: list[str], change: Change) -> tuple[list[str], DataFrame]:
         """Which of a table's folders stay, and the rows of the one that joins them."""
         rows = self._conform(name, change.rows)
+        if self.tables[name].counters:
+            rows = self._summed(name, [rows])
         if not folders:
             return [], rows
         marked = rows.withColumn("_deleted", F.lit(False))
@@ -108,12 +130,28 @@ class TableStore:
         listing = self._listing() | {name: [*kept, f"{version}/{name}"] for name, (kept, _) in outputs.items()}
 
         def write(path: str) -> None:
-            writes = (partial(rows.write.parquet, f"{path}/{name}") for name, (_, rows) in outputs.items())
+            writes = (partial(self._write, name, rows, f"{path}/{name}") for name, (_, rows) in outputs.items())
             concurrently(self.spark, *writes)
             Location(self.spark, f"{path}/{LISTING}").write_text(json.dumps(listing, indent=1))
 
         publish(self.spark, f"{self.folder}/{version}", write)
 
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        table = self.tables[name]
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.looked_up}
+        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.partitionBy(*table.partition_by).parquet(path)
+
+    def _read(self, schema: str, folder: str) -> DataFrame:
+        fields = StructType.fromDDL(schema)
+        return self.spark.read.schema(fields).parquet(f"{self.folder}/{folder}").select(*fields.names)
+
+    def _summed(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
+        key, rows = self.tables[name].key, reduce(DataFrame.union, (part.drop("_deleted") for part in parts))
+        counters = [column for column in rows.columns if column not in key]
+        totals = rows.groupBy(*key).agg(*(F.sum(column).alias(column) for column in counters))
+        return totals.where(F.greatest(F.lit(0), *map(F.abs, counters)) > 0).select(*rows.columns)
+
     def _at(self, path: str) -> Location:
         return Location(self.spark, f"{self.folder}/{path}")
 
@@ -126,11 +164,12 @@ class TableStore:
         return rows.to(StructType.fromDDL(self.tables[name].schema))
 
     def _read_changes(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
-        schema = f"{self.tables[name].schema}, _deleted boolean"
-        return [self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}") for folder in folders]
+        return [self._read(f"{self.tables[name].schema}, _deleted boolean", folder) for folder in folders]
 
     def _newest(self, name: str, changes: Sequence[DataFrame]) -> DataFrame:
-        """For each key, the rows of the last change that has it."""
+        """For each key, the rows of the last change that has it, or the sum of its changes to counters."""
+        if self.tables[name].counters:
+            return self._summed(name, changes).withColumn("_deleted", F.lit(False))
         if len(changes) == 1:
             return changes[0]
         key = self.tables[name].key
@@ -139,9 +178,10 @@ class TableStore:
         return with_keys(changed, last_steps, [*key, "_step"]).drop("_step")
 
     def _overlay(self, name: str, full_folder: str, changes: Sequence[DataFrame]) -> DataFrame:
-        schema, key = self.tables[name]
-        full = self.spark.read.schema(schema).parquet(f"{self.folder}/{full_folder}")
+        key, full = self.tables[name].key, self._read(self.tables[name].schema, full_folder)
         if not changes:
             return full
+        if self.tables[name].counters:
+            return self._summed(name, [full, *changes])
         live = self._newest(name, changes).where("NOT _deleted").drop("_deleted")
         return without_keys(full, reduce(DataFrame.union, changes), key).union(live)

@@ -9,24 +9,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from refrainery.execution import checkpoint
 from refrainery.operators import crawl
 from refrainery.operators.crawl import PAGE_KEY, Sites
-from refrainery.operators.relational import select_seeds, without_keys
+from refrainery.operators.relational import without_keys
 from refrainery.sources.store import Change, Keyed, TableStore
-from refrainery.streaming.sink import into_store, newer_than_stored, once_each
+from refrainery.streaming.sink import into_store
+from refrainery.streaming.state import newest, once_each
 
 SECONDS_PER_HOUR = 3600
 
 PROGRESS_TABLES = {
-    "first_hours": Keyed("kind string, url string, hour_start timestamp", PAGE_KEY),
     "progress": Keyed(
-        "hour_start timestamp, kind string, fetches bigint, failures bigint, new_pages bigint", ["hour_start", "kind"]
+        "hour_start timestamp, kind string, fetches bigint, failures bigint, new_pages bigint",
+        ["hour_start", "kind"],
+        counters=True,
     ),
 }
 ENRICHMENT_TABLES = {
-    "pages": Keyed(
-        "kind string, url string, fetched_at timestamp, fetch_id bigint, links array<string>, name string, "
-        "artist string, lyric string, hits array<struct<title: string, link: string>>, genres array<string>",
-        PAGE_KEY,
-    ),
+    "song_pages": Keyed("url string, name string, artist string, lyric string", ["url"], looked_up=["name"]),
+    "searches": Keyed("query string, link string, performers string", ["query"], looked_up=["query", "link"]),
+    "tracks": Keyed("link string, genres string", ["link"], looked_up=["link"]),
     "songs": Keyed("url string, name string, artist string, performers string, genres string, lyric string", ["url"]),
 }
 
@@ -37,45 +37,41 @@ def track_progress(fetches: DataFrame, store: TableStore, lateness: str | None =
     A late fetch can show that a page was obtained earlier than was known, which moves it between hours.
     Fetch ids are remembered for good, unless a ``lateness`` such as '3 days' says when to stop counting them.
     """
-
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        obtained = batch.where("NOT failed").groupBy(*PAGE_KEY).agg(F.min("hour_start").alias("hour_start"))
-        known = store.read("first_hours").join(batch, list(PAGE_KEY), "left_semi")
-        compared = obtained.join(known.withColumnRenamed("hour_start", "known_hour"), list(PAGE_KEY), "left")
-        moved = checkpoint(compared.where("known_hour IS NULL OR hour_start < known_hour"))
-        differences = (
-            batch.selectExpr("hour_start", "kind", "1 AS fetches", "int(failed) AS failures", "0 AS new_pages")
-            .union(moved.selectExpr("hour_start", "kind", "0", "0", "1"))
-            .union(moved.selectExpr("known_hour", "kind", "0", "0", "-1").dropna(subset="known_hour"))
-        )
-        return {"first_hours": Change(moved), "progress": store.adding("progress", differences)}
-
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
     outcomes = fetches.withColumns({"hour_start": hour, "failed": F.col("html").isNull()}).drop("html")
-    if lateness is not None:
-        outcomes = outcomes.withWatermark("fetched_at", lateness)
-    return into_store(once_each(outcomes, crawl.FETCH_VERSION), store, changes)
+    counted = once_each(outcomes, crawl.FETCH_VERSION, lateness and ("fetched_at", lateness))
+    obtained = (counted if lateness else outcomes).where("NOT failed").select(*PAGE_KEY, "hour_start")
+    moved = newest(obtained, PAGE_KEY, (-F.unix_seconds("hour_start"), F.lit(0)), ["hour_start"])
+    moves = moved.selectExpr("stack(2, hour_start, 1, replaced.hour_start, -1) AS (hour_start, change)", "kind")
+    tallies = counted.selectExpr("hour_start", "kind", "1 AS fetches", "int(failed) AS failures", "0 AS new_pages")
+    differences = tallies.union(moves.dropna().selectExpr("hour_start", "kind", "0", "0", "change"))
+    return into_store(differences, store, lambda batch: {"progress": Change(batch)})
 
 
 def enrich_songs(fetches: DataFrame, store: TableStore, sites: Sites = Sites()) -> DataStreamWriter:
     """Keep ``ENRICHMENT_TABLES`` current, joining song, search and track pages in whatever order they come.
 
-    Each page is parsed once. A batch rebuilds only the songs that depend on a page that it changed.
+    Each page is parsed once, and the stream remembers its version. A batch rebuilds only the songs that depend
+    on a page that it changed, and looks up what they need in one narrow table per kind of page.
     """
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        stored = store.read("pages")
-        parsed = crawl.parse_pages(batch, ("song", "search", "track"), sites)
-        fresh = checkpoint(newer_than_stored(checkpoint(parsed), stored, PAGE_KEY, crawl.FETCH_VERSION))
-        unchanged = without_keys(stored, fresh, PAGE_KEY)
-        pages = unchanged.unionByName(fresh)
-
-        new_tracks = crawl.of_kind(fresh, "track").select("url")
-        with_new_track = select_seeds(crawl.searches(unchanged, sites), "link", new_tracks)
-        changed_titles = crawl.searches(fresh, sites).union(with_new_track).select("query")
-        songs = crawl.song_fields(fresh).union(select_seeds(crawl.song_fields(unchanged), "name", changed_titles))
-        enrichment = select_seeds(crawl.search_enrichment(pages, sites), "query", songs.select("name"))
-        enriched = Change(crawl.enrich_songs(songs, enrichment), deleted=crawl.of_kind(fresh, "song"))
-        return {"pages": Change(fresh), "songs": enriched}
+    def with_stored(name: str, fresh: DataFrame, column: str, values: DataFrame, replaced: DataFrame) -> DataFrame:
+        stored = without_keys(store.look_up(name, column, values), replaced, store.tables[name].key)
+        return checkpoint(fresh.unionByName(stored)) if store.has(name) else fresh
 
-    return into_store(fetches, store, changes)
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        song_urls, new_songs = crawl.of_kind(batch, "song"), crawl.song_fields(batch)
+        new_searches, new_tracks = crawl.search_results(batch, sites), crawl.track_results(batch)
+        changed = with_stored("searches", new_searches, "link", new_tracks.select("link"), new_searches)
+        songs = with_stored("song_pages", new_songs, "name", changed.select("query"), song_urls)
+        searches = with_stored("searches", changed, "query", new_songs.select("name"), changed)
+        tracks = with_stored("tracks", new_tracks, "link", searches.select("link"), new_tracks)
+        return {
+            "song_pages": Change(new_songs, deleted=song_urls),
+            "searches": Change(new_searches),
+            "tracks": Change(new_tracks),
+            "songs": Change(crawl.enrich_songs(songs, crawl.with_track_genres(searches, tracks)), deleted=song_urls),
+        }
+
+    parsed = crawl.parse_fetches(fetches, ("song", "search", "track"), sites)
+    return into_store(newest(parsed, PAGE_KEY, (F.unix_micros("fetched_at"), F.col("fetch_id"))), store, changes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from refrainery.execution import checkpoint, spread
 from refrainery.operators import ngrams, records
 from refrainery.operators.near_copies import with_terms
-from refrainery.operators.relational import latest, with_keys, without_keys
+from refrainery.operators.relational import without_keys
 from refrainery.operators.similarity import Seeds, matches_above
 from refrainery.operators.stoplist import StopList
 from refrainery.sources.store import Change, Keyed, TableStore
 from refrainery.sources.tables import SCHEMAS
-from refrainery.streaming.sink import into_store, newer_than_stored, once_each
+from refrainery.streaming.sink import into_store
+from refrainery.streaming.state import newest, once_each
 
 SONG = ["song_id"]
 SECONDS_PER_DAY = 86_400
@@ -25,41 +28,53 @@ CATALOG_TABLES = {
     "genres": Keyed(SCHEMAS["genres"], SONG),
     "quarantine": Keyed(f"{SCHEMAS['record_files']}, verdict string", ["file_id"]),
 }
-DAILY_REPORT_TABLES = {"reports": Keyed("day date, n int, place int, words string, count bigint", ["day", "n"])}
-PERFORMER_COUNT_TABLES = {
-    "casts": Keyed("song_id bigint, file_id bigint, written_at timestamp, performers array<string>", SONG),
-    "counts": Keyed("performer string, count bigint, songs bigint", ["performer"]),
+DAILY_REPORT_TABLES = {
+    "counts": Keyed(
+        "day date, n int, words string, count bigint", ["day", "n", "words"], counters=True, partition_by=["day"]
+    ),
+    "reports": Keyed("day date, n int, place int, words string, count bigint", ["day", "n"]),
+}
+PERFORMER_COUNT_TABLES = {"counts": Keyed("performer string, count bigint, songs bigint", ["performer"], counters=True)}
+ALERT_TABLES = {
+    "alerts": Keyed("file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"], looked_up=["file_id"])
 }
-ALERT_TABLES = {"alerts": Keyed("file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"])}
+
+
+def _newest_records(valid: DataFrame, remembered: Sequence[str] = ()) -> DataFrame:
+    return newest(valid, SONG, (F.unix_micros("written_at"), F.col("file_id")), remembered)
 
 
 def ingest_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``CATALOG_TABLES`` current: each song as its latest valid record has it, faulty files set aside."""
+    """Keep ``CATALOG_TABLES`` current: each song as its latest valid record has it, faulty files set aside.
+
+    The stream remembers each song's version, so a batch only writes to the tables and never reads them.
+    """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        delivered = records.current_records(batch)
-        fresh = checkpoint(newer_than_stored(delivered, store.read("songs"), SONG, records.VERSION))
+        fresh = checkpoint(records.parse_records(records.valid_records(batch)))
         tables = records.catalog_tables(fresh) | {"songs": fresh, "quarantine": records.rejected_records(batch)}
         return {name: Change(rows) for name, rows in tables.items()}
 
-    return into_store(files, store, changes)
+    fresh = _newest_records(records.valid_records(files))
+    faulty = records.with_faults(files).where("fault IS NOT NULL")
+    return into_store(fresh.select(*files.columns).union(faulty.select(*files.columns)), store, changes)
 
 
 def count_performers(files: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Keep ``PERFORMER_COUNT_TABLES`` current. A newer record withdraws the credits of the one it replaces."""
+    """Keep ``PERFORMER_COUNT_TABLES`` current. A newer record withdraws the credits of the one it replaces.
+
+    The stream remembers each song's performers, so a batch only adds its differences to the table.
+    """
 
-    def credits(casts: DataFrame, sign: int) -> DataFrame:
-        listed = casts.select("song_id", F.explode("performers").alias("performer")).groupBy("performer")
+    def credits(batch: DataFrame, cast: str, sign: int) -> DataFrame:
+        listed = batch.select("song_id", F.explode(cast).alias("performer")).groupBy("performer")
         return listed.agg((F.count("*") * sign).alias("count"), (F.count_distinct("song_id") * sign).alias("songs"))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        stored = store.read("casts")
-        fresh = checkpoint(newer_than_stored(latest(batch, SONG, records.VERSION), stored, SONG, records.VERSION))
-        differences = credits(fresh, 1).union(credits(with_keys(stored, fresh, SONG), -1))
-        return {"casts": Change(fresh), "counts": store.adding("counts", differences)}
+        return {"counts": Change(credits(batch, "performers", 1).union(credits(batch, "replaced.performers", -1)))}
 
-    parsed = records.parse_records(records.valid_records(files))
-    return into_store(parsed.select("song_id", "file_id", "written_at", "performers"), store, changes)
+    casts = records.parse_records(records.valid_records(files)).select("song_id", "file_id", "written_at", "performers")
+    return into_store(_newest_records(casts, ["performers"]), store, changes)
 
 
 def report_daily_ngrams(
@@ -67,21 +82,20 @@ def report_daily_ngrams(
 ) -> DataStreamWriter:
     """Keep ``DAILY_REPORT_TABLES`` current with the ``k`` most frequent runs of each UTC day.
 
-    The running counts are stream state, which emits only those that changed. Counts never fall, so a day's
-    new leaders are among its old leaders and the changed runs.
+    The counts are a table partitioned by day, of which a batch reads only its own days. The stream itself
+    remembers just the file ids.
     """
-    if stop.table is not None:
-        raise ValueError("a stream needs a stop list that is short enough to be inlined")
 
-    def changes(counts: DataFrame) -> dict[str, Change]:
-        risen = checkpoint(ngrams.most_frequent(counts, k, ["day"]))
-        standing = without_keys(with_keys(store.read("reports"), risen, ["day", "n"]), risen, ["day", "n", "words"])
-        return {"reports": Change(ngrams.most_frequent(risen.union(standing), k, ["day"]))}
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        tokenized = ngrams.filtered_tokens(records.parse_records(spread(batch)), stop, ["day"])
+        added = checkpoint(ngrams.count_ngrams(tokenized, stop, ["day"]))
+        counts = added.union(store.look_up("counts", "day", batch.select("day")))
+        totals = counts.groupBy("day", "n", "words").agg(F.sum("count").alias("count"))
+        return {"counts": Change(added), "reports": Change(ngrams.most_frequent(totals, k, ["day"]))}
 
-    parsed = records.parse_records(once_each(records.valid_records(files), ["file_id"]))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("written_at") / SECONDS_PER_DAY))
-    tokenized = ngrams.filtered_tokens(parsed.withColumn("day", day), stop, ["day"])
-    return into_store(ngrams.count_ngrams(tokenized, stop, ["day"]), store, changes, mode="update")
+    dated = records.valid_records(files).select("file_id", day.alias("day"), "body")
+    return into_store(once_each(dated, ["file_id"]), store, changes)
 
 
 def alert_on_resemblance(
@@ -94,7 +108,7 @@ def alert_on_resemblance(
     seeds = Seeds(with_terms(watched.select("song_id", "lyric")))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        unseen = without_keys(batch.distinct(), store.read("alerts"), ["file_id"])
+        unseen = without_keys(batch.distinct(), store.look_up("alerts", "file_id", batch.select("file_id")), ["file_id"])
         lyrics = records.parse_records(spread(unseen)).select("file_id", "song_id", "lyric")
         return {"alerts": Change(matches_above(with_terms(lyrics), seeds, threshold))}
 

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from refrainery.sources.folders import scratch_table
 from refrainery.sources.store import Change, TableStore
 
-SALTS = 1024
-
 
 def into_store(
-    rows: DataFrame, store: TableStore, changes: Callable[[DataFrame], Mapping[str, Change]], mode: str = "append"
+    rows: DataFrame, store: TableStore, changes: Callable[[DataFrame], Mapping[str, Change]]
 ) -> DataStreamWriter:
     """A writer, still to be given a trigger and started, that commits ``changes(batch)`` for each batch.
 
@@ -31,23 +28,9 @@ def into_store(
             elif store.commits() != number + 1:
                 raise ValueError(f"{store.folder} does not belong to the stream's checkpoint")
 
-    writer = rows.writeStream.option("checkpointLocation", f"{store.folder}/_stream")
-    return writer.outputMode(mode).foreachBatch(commit)
+    return rows.writeStream.option("checkpointLocation", f"{store.folder}/_stream").foreachBatch(commit)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:
     """Process all that has arrived and stop; a later run goes on from there."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop redelivered rows. A salted first pass keeps a row that repeats very often from flooding one task."""
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
-
-
-def newer_than_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The rows whose key is new or whose version is later than the stored one, so late rows do no harm."""
-    known = stored.select(*key, F.struct(*version).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
-    return rows.join(known.join(rows, list(key), "left_semi"), list(key), "left").where(is_newer).drop("_stored")

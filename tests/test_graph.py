@@ -11,6 +11,7 @@ from refrainery.operators.graph import model, network, pagerank, traversal
 from refrainery.operators.graph.model import Graph, catalog_graph
 from refrainery.plans import catalog_sql, graph, graph_sql
 from refrainery.sources.tables import label_table
+from refrainery.sources.store import TableStore
 from tests.support import assert_matches_sql, assert_rows, assert_same_frames, frame, rows_of, sql_rows, write_tables
 
 
@@ -183,7 +184,7 @@ def test_simrank_is_close_to_the_full_recurrence(spark, request, data):
         assert score == pytest.approx(true[source, vertex], rel=0.03, abs=0)
 
 
-def test_refreshed_ranks_are_within_one_percent(spark, awkward_dir, tmp_path):
+def test_refreshed_ranks_are_within_one_percent_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path, monkeypatch):
     def true_ranks(folder):
         steps, composers = dense_graph(folder)
         ranks = walk_shares(steps).sum(axis=0)
@@ -192,9 +193,20 @@ def test_refreshed_ranks_are_within_one_percent(spark, awkward_dir, tmp_path):
     songs = [row[:4] for row in sql_rows(catalog_sql.MERGED_SONGS, awkward_dir)]
     performers = [row[1:3] for row in sql_rows(catalog_sql.MERGED_CREDITS, awkward_dir) if row[0] == "performer"]
     merged_dir = write_tables(tmp_path / "merged", songs=songs, performers=performers)
+    replace = TableStore.replace
+
+    def stop_after_the_last_commit(store, tables):
+        replace(store, tables)
+        if store.commits() == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(TableStore, "replace", stop_after_the_last_commit)
+    with pytest.raises(InterruptedError):
+        graph.pagerank_refresh(spark, awkward_dir, f"{tmp_path}/ranks")
     rows = graph.pagerank_refresh(spark, awkward_dir, f"{tmp_path}/ranks").collect()
     for column, folder in (("old_rank", awkward_dir), ("new_rank", merged_dir)):
         assert {row.artist: row[column] for row in rows if row[column]} == pytest.approx(true_ranks(folder), rel=0.01)
+    assert set(graph.pagerank_refresh(spark, awkward_dir, f"{tmp_path}/ranks").collect()) == set(rows)
 
 
 def modularity(community, folder):

@@ -1,5 +1,6 @@
 import csv
 import json
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote
@@ -13,7 +14,7 @@ from refrainery.sources.folders import RunFolder, publish
 from refrainery.sources.reports import write_ranking
 from refrainery.sources.store import Change, Keyed, TableStore
 from refrainery.sources.text_files import read_catalog_csv
-from tests.support import assert_rows, frame, ranking_lines, report_file, rows_of, settings, sql_rows
+from tests.support import assert_rows, frame, ranking_lines, report_file, rows_of, settings, sql_rows, write_tables
 
 COUNTS = "name string, count bigint"
 
@@ -91,16 +92,29 @@ def test_a_record_folder_becomes_a_csv_catalogue_that_a_rerun_replaces(spark, tm
 def test_every_genre_gets_one_folder_of_ordered_reports(spark, awkward_dir, tmp_path):
     expected = {}
     for row in reports.top_ngrams_by_genre(spark, awkward_dir, str(tmp_path)).orderBy("place").collect():
-        lines = expected.setdefault(row.genre, {}).setdefault(f"n={row.n}", [["words", "count"]])
-        lines.append([row.words, str(row["count"])])
+        files = expected.setdefault(row.genre, {f"n={n}": [["words", "count"]] for n in (1, 2, 3)})
+        files[f"n={row.n}"].append([row.words, str(row["count"])])
     written = {
         unquote(folder.name.removeprefix("genre=")): {part.name: report_file(part) for part in folder.iterdir()}
         for folder in tmp_path.glob("genre/genre=*")
     }
-    renamed = expected.keys() - written.keys()
-    assert renamed == {"", "very long " * 40} and len(written) == len(expected)
-    for genre, files in expected.items():
-        assert files in written.values() if genre in renamed else files == written[genre]
+    renamed = dict(report_file(tmp_path / "genre/_folders/genre")[1:])
+    assert set(renamed.values()) == {"", "very long " * 40}
+    assert {renamed.get(name, name): files for name, files in written.items()} == expected
+
+
+def test_a_size_without_runs_gets_a_header_and_an_existing_report_is_refused_at_once(spark, tmp_path):
+    reports.top_ngrams(spark, write_tables(tmp_path, songs=[(1, "t", "a", "one two")]), f"{tmp_path}/out")
+    assert report_file(tmp_path / "out/lyric/n=2") == [["words", "count"], ["one two", "1"]]
+    assert report_file(tmp_path / "out/lyric/n=3") == [["words", "count"]]
+    with pytest.raises(FileExistsError):
+        reports.top_ngrams(spark, f"{tmp_path}/no such tables", f"{tmp_path}/out")
+
+
+def test_nul_characters_survive_csv(spark, tmp_path):
+    songs = [(i, "t", "a", "".join(lyric)) for i, lyric in enumerate(product('\x00\n",\\a', repeat=4))]
+    returned = catalog.catalog_csv_round_trip(spark, write_tables(tmp_path, songs=songs))
+    assert_rows(returned.select("song_id", "name", "artist", "lyric"), songs)
 
 
 def test_the_performer_report_is_one_ordered_file(spark, awkward_dir, tmp_path):

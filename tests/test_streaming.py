@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from refrainery.plans import streams, streams_sql
-from refrainery.sources.store import TableStore
+from refrainery.sources.store import Keyed, TableStore
 from refrainery.sources.tables import Tables
 from refrainery.streaming import crawl
 from refrainery.streaming.records import CATALOG_TABLES
 from refrainery.streaming.sink import run_to_end
 from tests.awkward_rows import at
 from tests.small_crawl import ENRICHED, FETCHES
-from tests.support import arrow_table, assert_matches_sql, assert_rows, table_rows, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, table_rows, write_tables
 
 
 class Feed:
@@ -120,3 +120,46 @@ def test_songs_are_enriched_whichever_page_comes_first(spark, tmp_path, order):
         feed.deliver(batches[index])
         songs = feed.run(spark, streams.stream_song_enrichment)
     assert_rows(songs, ENRICHED)
+
+
+@pytest.mark.parametrize(
+    "job, name, rows, history",
+    [
+        (streams.stream_record_ingest, "record_files", VERSIONS, "*"),
+        (streams.stream_performer_counts, "record_files", VERSIONS, "*"),
+        (streams.stream_crawl_progress, "fetched_pages", FETCHES, "*"),
+        (streams.stream_daily_top_ngrams, "record_files", VERSIONS, "counts/day=*"),
+    ],
+    ids=["ingest", "performer_counts", "progress", "daily_ngrams"],
+)
+def test_a_batch_does_not_read_the_history(spark, tmp_path, job, name, rows, history):
+    feed = Feed(tmp_path, name)
+    feed.deliver(rows[:1])
+    feed.run(spark, job)
+    stored = list(Path(feed.output).glob(f"v00000000/{history}/*.parquet"))
+    for path in stored:
+        # Deliberately corrupted for the test: any read of the file would fail the stream.
+        path.write_bytes(b"unreadable")
+    feed.deliver(rows[1:])
+    feed.run(spark, job)
+    assert stored and Path(feed.output, "v00000001").exists()
+
+
+def test_looking_up_a_few_values_skips_the_rest_of_a_table(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path), {"pages": Keyed("url string, name string", ["url"], looked_up=["name"])})
+    store.replace({"pages": spark.range(0, 40_000, 1, 20).selectExpr("string(id) AS url", "md5(string(id)) AS name")})
+    wanted = frame(spark, "id string", [("7",), ("7",), (None,), ("absent",)]).selectExpr("md5(id)")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = store.look_up("pages", "name", wanted)
+        assert [row.url for row in found.collect()] == ["7"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000 / 4
+    monkeypatch.setattr("refrainery.sources.store.MOST_PUSHED_VALUES", 1)
+    assert [row.url for row in store.look_up("pages", "name", wanted).collect()] == ["7"]
+
+
+def test_a_stream_takes_a_stop_list_of_any_length(spark, tmp_path):
+    feed = Feed(tmp_path, "record_files", stopwords=[(f"s{i}",) for i in range(25_000)] + [("a b",)])
+    feed.deliver([(1, "1.txt", at(1), "t\nc\np\ng\na s7 b S24999 c")])
+    report = feed.run(spark, streams.stream_daily_top_ngrams)
+    assert_rows(report.select("words"), [("a",), ("b",), ("c",), ("b c",), ("a b c",)])
