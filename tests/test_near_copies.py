@@ -96,3 +96,46 @@ def test_fifty_thousand_identical_lyrics_are_not_paired_up(spark):
     songs = spark.range(50_000).selectExpr("id AS song_id", "'lyrics are not available yet' AS lyric")
     neighbors = near_copies.nearest_songs(songs, k=2).groupBy("neighbor_id", "jaccard").count()
     assert_rows(neighbors, [(0, 1.0, 49_999), (1, 1.0, 49_999), (2, 1.0, 2)])
+
+
+def loose_rewrites(count, seed):
+    """Copies of a lyric of a hundred words, each with twenty of them replaced; no two come near the threshold."""
+    draw = random.Random(seed)
+    changes = (set(draw.sample(range(100), 20)) for _ in range(count))
+    return [[f"x{copy}-{i}" if i in changed else f"w{i}" for i in range(100)] for copy, changed in enumerate(changes)]
+
+
+def test_the_pairs_scored_in_a_crowd_of_rewrites_grow_far_less_than_its_square(spark, monkeypatch):
+    scored, tiled, compared = near_copies._scored, near_copies.compare_in_tiles, []
+
+    def counting_pairs(pairs, lyrics):
+        compared.append(pairs.count())
+        return scored(pairs, lyrics)
+
+    def counting_tiles(left, *others, by):
+        compared.append(left.groupBy().sum("columns").first()[0] or 0)
+        return tiled(left, *others, by)
+
+    monkeypatch.setattr(near_copies, "_scored", counting_pairs)
+    monkeypatch.setattr(near_copies, "compare_in_tiles", counting_tiles)
+
+    def work(count):
+        compared.clear()
+        lyrics = loose_rewrites(count, count)
+        # Twenty more, each changed in the same places as an earlier one, and therefore close to it.
+        lyrics += [[word.replace("x", "y") for word in lyric] for lyric in lyrics[:20]]
+        found = near_copies.similar_pairs(lyrics_frame(spark, map(" ".join, lyrics)))
+        assert_rows(found.drop("jaccard"), [(i, count + i) for i in range(1, 21)])
+        return sum(compared)
+
+    small, large = work(1000), work(4000)
+    assert large <= 3**2 * small and large <= 0.02 * 4000**2 / 2
+
+
+def test_crowds_within_a_crowd_and_lyrics_near_its_consensus_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CROWDED_BUCKET", 20)
+    lyrics = loose_rewrites(600, 1)
+    lyrics += [[f"w{i}" for i in range(length)] for length in (100, 97, 94)] + [[*lyrics[0], str(i)] for i in range(40)]
+    lyrics = list(map(" ".join, lyrics))
+    terms = term_sets(enumerate(lyrics, 1))
+    check_pairs(near_copies.similar_pairs(lyrics_frame(spark, lyrics)), terms, close_pairs(terms))
