@@ -52,8 +52,8 @@ def recommend_performers(
     artists, singers = artists.join(tastes.toDF("id", "vector"), "id"), singers.join(voices, "id")
     asking = artists.selectExpr("id", "vector", f"partners + {k} AS wanted", "0D AS appeal")
     close = close_partners(asking.union(singers.selectExpr("id", "vector", "0", "total")), sum(counts), sharpness)
-    close = close.join(artists.select("id", "artist"), "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
-    popular = fallback.select(*PAIR).join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
+    close = close.join(artists, "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
+    popular = fallback.join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
     popular = popular.withColumn("cosine", dot("taste", "vector"))
     scored = popular.selectExpr(*PAIR, f"round(signum(cosine) * pow(abs(cosine), {sharpness}) * total, 6) AS score")
     scores = scored.union(close.select(*PAIR, "score")).groupBy(*PAIR).agg(F.max("score").alias("score"))

@@ -34,7 +34,7 @@ def to_unit_length(vectors: DataFrame) -> DataFrame:
 
 
 def sum_along(links: DataFrame, vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
-    """Give each far end of ``links`` (near, far, weight) the weighted sum of the ``count`` ``vectors`` (near, vector)."""
+    """Give each far end of ``links`` (near, far, weight) the weighted sum of the ``count`` near ends' ``vectors``."""
     near, far, weight = links.columns
     known = broadcast_if_small(vectors.select(near, "vector"), count * (4 * dimensions + 64))
     sums = ", ".join(f"float(sum(vector[{place}] * {weight}))" for place in range(dimensions))

@@ -160,7 +160,8 @@ def graph_ranking_run(
     The graph is stored under ``graph``. Its edges run between nodes, and each vertex names its node.
     """
     composers, titles = _label_table(spark, composers), _label_table(spark, titles)
-    settings = {"seeds": _digest(composers, titles), "tolerances": [tolerance, personalized_tolerance], "link_by": link_by}
+    tolerances = [tolerance, personalized_tolerance]
+    settings = {"seeds": _digest(composers, titles), "tolerances": tolerances, "link_by": link_by}
     names = ("songs", "performers")
     run = RunFolder(spark, output_dir, [catalog_csv_path(spark, catalog_dir, name) for name in names], settings)
 

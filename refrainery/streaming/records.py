@@ -36,7 +36,9 @@ DAILY_REPORT_TABLES = {
 }
 PERFORMER_COUNT_TABLES = {"counts": Keyed("performer string, count bigint, songs bigint", ["performer"], counters=True)}
 ALERT_TABLES = {
-    "alerts": Keyed("file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"], looked_up=["file_id"])
+    "alerts": Keyed(
+        "file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"], looked_up=["file_id"]
+    )
 }
 
 
@@ -108,7 +110,8 @@ def alert_on_resemblance(
     seeds = Seeds(with_terms(watched.select("song_id", "lyric")))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        unseen = without_keys(batch.distinct(), store.look_up("alerts", "file_id", batch.select("file_id")), ["file_id"])
+        alerted = store.look_up("alerts", "file_id", batch.select("file_id"))
+        unseen = without_keys(batch.distinct(), alerted, ["file_id"])
         lyrics = records.parse_records(spread(unseen)).select("file_id", "song_id", "lyric")
         return {"alerts": Change(matches_above(with_terms(lyrics), seeds, threshold))}
 

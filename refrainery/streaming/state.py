@@ -66,4 +66,5 @@ def newest(
     unpacked = changed.withColumn("row", F.from_json("row", rows.schema, JSON_OPTIONS))
     if not remembered:
         return unpacked.select("row.*")
-    return unpacked.select("row.*", F.from_json("replaced", rows.select(*remembered).schema, JSON_OPTIONS).alias("replaced"))
+    replaced = F.from_json("replaced", rows.select(*remembered).schema, JSON_OPTIONS)
+    return unpacked.select("row.*", replaced.alias("replaced"))

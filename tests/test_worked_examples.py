@@ -36,7 +36,8 @@ def test_genre_lyric_profile(spark, tmp_path):
 def test_genre_similarity(spark, tmp_path):
     """Over the words a, b and c, folk is (2, 2, 0), pop (2, 1, 0) and ska (0, 0, 1)."""
     songs = lyrics("a a b the", "b", "c", None)
-    genres = [(1, "pop"), (1, "pop"), (1, "folk"), (2, "folk"), (2, None), (3, "ska"), (4, "pop"), (4, "folk"), (4, "x")]
+    genres = [(1, "pop"), (1, "pop"), (1, "folk"), (2, "folk"), (2, None), (3, "ska")]
+    genres += [(4, "pop"), (4, "folk"), (4, "wordless")]
     result = wording.genre_similarity(spark, write_tables(tmp_path, songs=songs, genres=genres, stopwords=[("the",)]))
     assert_rows(result, [("folk", "pop", 2, 6 / sqrt(8 * 5)), ("folk", "ska", 0, 0.0), ("pop", "ska", 0, 0.0)])
 
@@ -71,13 +72,15 @@ def test_rank_composers_by_genre(spark, tmp_path):
     songs = [(1, "a", "bob", None), (2, "b", "ann", None), (3, "c", None, None)]
     genres = [(1, "pop"), (1, "pop"), (2, "pop"), (1, "folk"), (2, None), (3, "ska")]
     result = graph.rank_composers_by_genre(spark, write_tables(tmp_path, songs=songs, genres=genres))
-    assert_rows(result, [("pop", 1, 5, "ann", alone / 2), ("pop", 2, 6, "bob", alone / 2), ("folk", 1, 6, "bob", alone)])
+    pop = [("pop", 1, 5, "ann", alone / 2), ("pop", 2, 6, "bob", alone / 2)]
+    assert_rows(result, [*pop, ("folk", 1, 6, "bob", alone)])
 
 
 def test_hybrid_song_recommendations(spark, tmp_path):
     """Song 4 has the seed's lyric and composer, songs 2 and 3 have one of the two, and song 5 has neither."""
     songs = [(1, "seed", "ann", "la"), (2, "b", "bob", "la"), (3, "c", "ann", None), (4, "d", "ann", "la")]
     songs += [(5, "e", "bob", "other"), (6, None, "ann", "la")]
-    folder = write_tables(tmp_path, songs=songs, anchors=[(1, "song", "seed"), (2, "song", "seed")], hash_family=[(1, 5, 3)])
+    anchors = [(1, "song", "seed"), (2, "song", "seed")]
+    folder = write_tables(tmp_path, songs=songs, anchors=anchors, hash_family=[(1, 5, 3)])
     result = graph.hybrid_song_recommendations(spark, folder).select("place", "song_id", "lyric_score", "score")
     assert_rows(result, [(1, 4, 1.0, 1.0), (2, 2, 1.0, 0.5), (3, 3, 0.0, 0.5)])
