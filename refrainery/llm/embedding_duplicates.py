@@ -21,6 +21,7 @@ from refrainery.llm.batches import pack
 from refrainery.llm.components import components
 from refrainery.llm.frames import Scratch, stored
 from refrainery.llm.tiles import map_tiles, open_tiles
+from refrainery.operators.learning.vectors import dot
 from refrainery.operators.relational import both_ways
 
 FIRST_LIST, LONGEST_LIST = 4, 64
@@ -205,20 +206,18 @@ class Descent:
     def _groups(self, graph: DataFrame) -> DataFrame:
         """Name the components, and count for every point the rows of other points that it is ``linked`` to."""
         links = graph.where(F.col("cosine") >= self.threshold)
-        crowded = links.where("place = 1").select(F.col("a").alias("node"), (F.col("links") >= LONGEST_LIST).alias("crowded"))
+        crowded = links.where("place = 1").selectExpr("a AS node", f"links >= {LONGEST_LIST} AS crowded")
         members = self.points.join(components(links, self.scratch), "node").join(crowded, "node")
         members = self.scratch.table(members)
         partners = members.selectExpr("node AS b", "copies", "crowded")
         listed = links.join(partners, "b").where((F.col("links") < LONGEST_LIST) | ~F.col("crowded"))
-        counted = listed.selectExpr("a AS node", "copies AS linked").union(self._count_in_crowds(members.where("crowded")))
+        counted = self._count_in_crowds(members.where("crowded")).union(listed.select("a", "copies"))
         totals = counted.groupBy("node").agg(F.sum("linked").alias("linked"))
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = members.select("node", "component").join(names.hint("rebalance"), "component").join(totals, "node", "left")
-        return self.scratch.table(
-            self.points.join(named, "node", "left").selectExpr(
-                "node", "key", "copies", "coalesce(linked, 0) AS linked", "coalesce(component_id, first_id) AS component_id"
-            )
-        )
+        named = members.select("node", "component").join(names.hint("rebalance"), "component")
+        joined = self.points.join(named, "node", "left").join(totals, "node", "left").fillna(0, "linked")
+        component_id = F.coalesce("component_id", "first_id").alias("component_id")
+        return self.scratch.table(joined.select("node", "key", "copies", "linked", component_id))
 
     def _count_in_crowds(self, crowded: DataFrame) -> DataFrame:
         """Partial counts (node, linked) of all links among the ``crowded`` points of each component.
@@ -234,12 +233,11 @@ class Descent:
             flat = unit_rows(vectors, width)[0].ravel()
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
 
-        def dot(a: str, b: str):
-            return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
-        crowded = crowded.select("node", "vector", "copies", F.col("component").alias("group"), unit("vector").alias("unit"))
+        crowded = crowded.selectExpr("node", "vector", "copies", "component AS group")
+        crowded = crowded.withColumn("unit", unit("vector"))
         sums = crowded.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("total"))
-        centres = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+        centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
+        centres = sums.groupBy("group").agg(centre.alias("centre"))
         settled = dot("unit", "centre") > inner * F.sqrt(dot("centre", "centre"))
         placed = crowded.join(centres.hint("rebalance"), "group").withColumn("settled", settled).drop("unit", "centre")
         placed = self.scratch.table(placed)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrainery.execution import new_folder
+from refrainery.execution import new_folder, spread
 from refrainery.sources.folders import Location
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,6 +25,11 @@ def text_key(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text_bytes(text), 256), 1, 32))
 
 
+def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Just ``doc_id``, the ``text`` as bytes and its ``key``, dealt out to all cores."""
+    return spread(docs.select(doc_id, text_key(text), text_bytes(text)).toDF("doc_id", "key", "text"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not use."""
     taken = {column.lower() for column in df.columns}

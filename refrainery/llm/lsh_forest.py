@@ -89,9 +89,10 @@ class Forest:
         leaves = members.select("node", "component", "n_shingles", "signature", F.explode("trees").alias("tree"))
         leaves = leaves.withColumn("group", self.root(F.col("tree")))
         shares = leaves.groupBy("group", "component").count()
-        roots = shares.groupBy("group").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("n"))
-        mixed = roots.selectExpr("group", "top.component AS largest", "top.count AS n_settled", "n - top.count AS n_loose")
-        open_leaves = leaves.join(mixed.where("n_loose > 0"), "group").withColumn("settled", F.expr("component = largest"))
+        roots = shares.groupBy("group").agg(F.expr("max(struct(count, component)) AS top"), F.sum("count").alias("n"))
+        sizes = roots.selectExpr("group", "top.component", "top.count", "n - top.count")
+        mixed = sizes.toDF("group", "largest", "n_settled", "n_loose").where("n_loose > 0")
+        open_leaves = leaves.join(mixed, "group").withColumn("settled", F.expr("component = largest"))
 
         def compare(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("left", "right"))

@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, window_hashes
 from refrainery.llm.components import components
-from refrainery.llm.frames import Scratch, attach, free_name, stored, text_bytes, text_key
+from refrainery.llm.frames import Scratch, attach, free_name, keyed_texts, stored, text_key
 from refrainery.llm.lsh_forest import Forest, minhash
 from refrainery.llm.tiles import map_tiles
 from refrainery.operators.relational import both_ways
@@ -87,7 +86,7 @@ def _find_groups(
 
     One text of a component ``leads`` it; ``repeated`` says that its smallest id is on several of its rows.
     """
-    texts = spread(docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("key"), text_bytes(text).alias("text")))
+    texts = keyed_texts(docs, doc_id, text)
 
     def sketch(batch: pa.Array) -> pa.Array:
         sets, multipliers = shingle_sets(batch, width), forest.multipliers()
@@ -98,7 +97,8 @@ def _find_groups(
     sketched = per_slice(sketch, "n_shingles bigint, signature binary")("text").alias("sketch")
     rows = texts.select("doc_id", "key", sketched).select("doc_id", "key", "sketch.*")
     rows = scratch.table(rows.withColumn("node", F.monotonically_increasing_id()))
-    by_id = rows.where("n_shingles > 0").groupBy("key", "doc_id").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    by_id = rows.where("n_shingles > 0").groupBy("key", "doc_id")
+    by_id = by_id.agg(F.min("node").alias("node"), F.count("*").alias("n"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "node", "n")).alias("first")
     distinct = by_id.groupBy("key").agg(first, F.sum("n").alias("copies"))
     distinct = scratch.table(distinct.select("first.node", "key", "first", "copies"))
@@ -145,7 +145,8 @@ def _members(distinct: DataFrame, forest: Forest) -> DataFrame:
 def _a_few_each(candidates: DataFrame) -> DataFrame:
     """Each text's most promising candidate, and some at random, which is enough to connect a crowd."""
     drawn = (F.min_by("b", F.xxhash64("a", "b", F.lit(draw))) for draw in range(RANDOM_NEIGHBOURS))
-    chosen = both_ways(candidates, ("a", "b")).groupBy("a").agg(F.array(F.max_by("b", "agreement"), *drawn).alias("some"))
+    some = F.array(F.max_by("b", "agreement"), *drawn).alias("some")
+    chosen = both_ways(candidates, ("a", "b")).groupBy("a").agg(some)
     return chosen.select("a", F.explode(F.array_distinct("some")).alias("b"))
 
 

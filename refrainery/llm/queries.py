@@ -74,7 +74,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         text_key("text").alias("key"),
     )
     placed = balance_shards(materialize(sized), F.col("size"), F.col("key"), shards=16)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    described = placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+    return described.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

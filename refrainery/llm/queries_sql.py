@@ -24,7 +24,9 @@ phrases AS (
     SELECT doc_id, place, width, array_to_string(words[1:width], ' ') AS phrase
     FROM ahead, (SELECT DISTINCT width FROM windows)
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (phrase, width)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (phrase, width)
+),
 found AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
     FROM hits GROUP BY doc_id
@@ -37,9 +39,13 @@ FROM docs LEFT JOIN found USING (doc_id)
 NEAR_DUPLICATE_DOCUMENTS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_SPACED_WORD}) AS words FROM documents),
 neighbours AS (SELECT doc_id, len(words) AS size, unnest(words) AS word, unnest(words[2:]) AS next FROM docs),
-shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', word, next) AS shingle FROM neighbours WHERE next NOTNULL OR size = 1),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next) AS shingle FROM neighbours WHERE next NOTNULL OR size = 1
+),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 80 * (x.size + y.size - n)
@@ -58,7 +64,8 @@ windows AS (
     FROM placed
 ),
 judged AS (
-    SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS seen FROM windows
+    SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS seen
+    FROM windows
 ),
 covered AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

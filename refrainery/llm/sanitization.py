@@ -112,12 +112,13 @@ def _risky_terms(
     mentions = mentions.select("key", "copies", F.concat_ws(":", kind, spelling).alias("entity")).distinct()
     # Entities that occur in the same texts have the same statistics. Folding them keeps long address lists cheap.
     profile = F.bit_xor(F.xxhash64("key")).alias("profile")
-    entities = mentions.groupBy("entity").agg(profile, F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
+    support = F.count("*").alias("texts")
+    entities = mentions.groupBy("entity").agg(profile, F.sum("copies").alias("entity_docs"), support)
     entities = scratch.table(entities.where(F.col("texts") >= min_support))
     protected = scratch.table(mentions.join(entities, "entity").select("key", "profile", "entity_docs").distinct())
 
     contexts = named.join(protected, "key").select("key", "copies", "profile", "entity_docs", _terms_and_stems("text"))
-    together = contexts.groupBy("profile", "entity_docs", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+    together = contexts.groupBy("profile", "entity_docs", "term").agg(F.sum("copies").alias("both"), support)
     frequencies = texts.select(_terms_and_stems("text")).groupBy("term").agg(F.count("*").alias("term_docs"))
     information = F.log(total / F.col("entity_docs"))
     mutual_information = information + F.log(F.col("both") / F.col("term_docs"))
@@ -149,7 +150,7 @@ def _all_spans(named: DataFrame, risky: DataFrame) -> DataFrame:
         return span["kind"].isin(GENERALISED, REMOVED)
 
     def outside_identifiers(spans: Column) -> Column:
-        kept = F.zip_with(spans, covered_before(spans), lambda s, reached: F.when(~is_term(s) | (s["end"] > reached), s))
+        kept = F.zip_with(spans, covered_before(spans), lambda s, end: F.when(~is_term(s) | (s["end"] > end), s))
         return F.filter(kept, lambda span: span.isNotNull())
 
     both = F.concat(F.transform("identifiers", masked), F.coalesce("terms", F.array().cast(SPANS_TYPE)))

@@ -193,7 +193,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    placed = _files(spark, folder).join(broadcast_if_small(manifest, manifest.agg(table_bytes("file")).first()[0]), "file")
+    (size,) = manifest.agg(table_bytes("file")).first()
+    placed = _files(spark, folder).join(broadcast_if_small(manifest, size), "file")
     return placed.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

@@ -51,7 +51,8 @@ def test_odd_vectors(spark):
     rows += [(19, [1e-320, 1e-320]), (30, [1.0, 1.0, 0.0]), (31, [-1.0, -1.0]), (None, [5.0])]
     expected = [(i, 0, i, True) for i in [*range(12), 30, 31, None]]
     expected += [(20, 3, 19, False), (20, 3, 19, False), (None, 3, 19, False), (19, 3, 19, True)]
-    assert_rows(embedding_duplicate_groups(with_clashing_columns(frame(spark, VECTORS, rows))).select(*COLUMNS), expected)
+    vectors = with_clashing_columns(frame(spark, VECTORS, rows))
+    assert_rows(embedding_duplicate_groups(vectors).select(*COLUMNS), expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -41,7 +41,7 @@ def test_the_longest_rule_decides_and_else_the_list(spark):
 
 
 def test_canonical_urls(spark):
-    cases = [("ftp://me@www.a.test.:80//", "a.test"), ("http://a.test:8080/B?gclid=1&&z", "a.test:8080/B?z"), ("://", None)]
+    cases = [("ftp://me@www.a.test.:80//", "a.test"), ("http://a.test:81/B?gclid=1&&z", "a.test:81/B?z"), ("://", None)]
     assert_rows(urls(spark, [url for url, _ in cases]).select("url", canonical_url(F.col("url"))), cases)
 
 
@@ -61,4 +61,4 @@ def test_the_exact_join_corrects_a_saturated_filter(spark, monkeypatch):
 
 @pytest.mark.parametrize("pages, listed", [([], ["http://a.test/"]), (["http://a.test/"], [])])
 def test_empty_tables(spark, pages, listed):
-    assert [row.verdict for row in filter_urls(urls(spark, pages), urls(spark, listed)).collect()] == [ALLOW] * len(pages)
+    assert_rows(filter_urls(urls(spark, pages), urls(spark, listed)).select("verdict"), [(ALLOW,)] * len(pages))
