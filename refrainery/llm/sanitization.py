@@ -61,14 +61,15 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
-def sanitize(docs: DataFrame, disclosure: float = 0.9, min_support: int = 3, text: str = "text") -> DataFrame:
+def sanitize(docs: DataFrame, disclosure: float = 0.9, min_support: int = 1, text: str = "text") -> DataFrame:
     """Add ``spans`` (start, end, kind, replacement; in code points, by start) and ``clean_text`` with them replaced.
 
     Every identifier is a protected entity, and is replaced by its kind, as in ``[EMAIL]``. In the texts that
-    name an entity, a term is risky if it reveals at least the share ``disclosure`` of the entity's information and
-    is seen with it in at least ``min_support`` different texts; any rare word would pass on a single sighting.
-    A risky term is generalised to its first letters, or removed if even they are risky. All documents count
-    towards the probabilities, and a text without an identifier is never changed.
+    name an entity, a term is risky if it reveals at least the share ``disclosure`` of the entity's information.
+    That includes a name or a key that occurs in one such text and nowhere else; a ``min_support`` above 1 spares
+    the terms that are seen with the entity in fewer different texts. A risky term is generalised to its first
+    letters, or removed if even they are risky. All documents count towards the probabilities, and a text without
+    an identifier is never changed.
 
     A null or empty text has no spans and stays as it is. Texts are read whole. Repeated rows count as documents,
     but not as support, and get equal results. Overlapping spans are replaced as one, under the first's kind.

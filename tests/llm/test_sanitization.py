@@ -1,6 +1,7 @@
 """All names, addresses and numbers in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -37,8 +38,9 @@ def brute_force(text):
     return *map(len, found), hashlib.sha256(listing.encode()).hexdigest()
 
 
-def cleaned(spark, texts):
-    return [row.clean_text for row in sanitize(docs_frame(spark, numbered(texts))).orderBy("doc_id").collect()]
+def cleaned(spark, texts, **options):
+    result = sanitize(docs_frame(spark, numbered(texts)), **options)
+    return [row.clean_text for row in result.orderBy("doc_id").collect()]
 
 
 def test_identifiers_are_those_of_the_plain_patterns(spark, tmp_path, small_dir):
@@ -59,16 +61,34 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     common = [f"the quiet note number {word} is on the table" for word in range(200)]
     told = [f"The {once} Quillon Zyx is Ann@x.test" for once in ("first", "second", "third")]
     copies = ["the lone Xanadu is bob@x.test"] * 5
-    result = cleaned(spark, [*common, *told, *copies])
+    result = cleaned(spark, [*common, *told, *copies], min_support=3)
     assert result[:200] == common
     assert result[200:203] == [f"The {once} Qu…  is [EMAIL]" for once in ("first", "second", "third")]
     assert set(result[203:]) == {"the lone Xanadu is [EMAIL]"}
 
 
+def test_the_risky_terms_are_those_of_brute_force(spark):
+    draw = random.Random(5)
+    texts = [[f"w{int(draw.paretovariate(0.5))}" for _ in range(20)] for _ in range(300)]
+    entities = [f"+1-555-000-{draw.randrange(25):04}" for _ in range(60)] + [None] * 240
+    texts, entities = texts + texts[:5], entities + entities[:5]
+
+    def discloses(word, entity):
+        holders = [own for words, own in zip(texts, entities) if word in words]
+        information = math.log(len(texts) / entities.count(entity))
+        return information + math.log(holders.count(entity) / len(holders)) >= 0.9 * information
+
+    rows = numbered([*words, "at", entity] if entity else [*words, "at"] for words, entity in zip(texts, entities))
+    result = sanitize(docs_frame(spark, rows)).orderBy("doc_id").collect()
+    found = [[row.text[span.start : span.end] for span in row.spans if span.kind != "phone"] for row in result]
+    assert found == [[w for w in words if entity and discloses(w, entity)] for words, entity in zip(texts, entities)]
+    assert any(found)
+
+
 def test_a_term_is_safe_once_enough_other_documents_use_it(spark):
     told = [f"{once} Zyx 10.0.0.1" for once in "abc"]
     others = ["Zyx again"] * 3 + ["filler"] * 94
-    assert cleaned(spark, told + others) == [f"{once} Zyx [IP]" for once in "abc"] + others
+    assert cleaned(spark, told + others, min_support=3) == [f"{once} Zyx [IP]" for once in "abc"] + others
 
 
 def test_overlaps_odd_texts_and_very_long_ones(spark):
@@ -80,7 +100,7 @@ def test_overlaps_odd_texts_and_very_long_ones(spark):
         many: " or ".join(["[IP]"] * 5000),
         **{text: text for text in ODD_TEXTS},
     }
-    assert cleaned(spark, list(cases)) == list(cases.values())
+    assert cleaned(spark, list(cases), min_support=3) == list(cases.values())
 
 
 def test_other_columns_stay_and_an_empty_table_is_empty(spark):
