@@ -40,12 +40,16 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not pairs:
         return
     nodes, ends = np.unique(np.concatenate(pairs, axis=1).ravel(), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes, "component": nodes[least_reachable(*ends.reshape(2, -1), len(nodes))]})
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the least that the links from ``a`` to ``b`` connect it with."""
+    root = np.arange(size)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refrainery.functions.sets import pack
 from refrainery.llm.batches import unpack
 from refrainery.llm.tiles import map_tiles, open_tiles
 
@@ -76,17 +77,21 @@ class Forest:
                 labels = np.take_along_axis(signatures, read, axis=1)
                 common = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
                 for a, b in region_pairs(common, self.root_depth):
-                    yield self._plausible(batch, a, b, (signatures[a] == signatures[b]).sum(axis=1))
+                    agreement = (signatures[a] == signatures[b]).sum(axis=1)
+                    found = {"a": batch["node"].take(a), "b": batch["node"].take(b), "agreement": agreement}
+                    yield pa.record_batch(found).filter(self._plausible(batch, a, b, agreement))
 
         ordered = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
         return ordered.mapInArrow(walk, "a bigint, b bigint, agreement bigint")
 
     def strangers(self, members: DataFrame) -> DataFrame:
-        """Once each, all candidates (a, b, agreement) that share a root but not yet the column ``component``.
+        """All candidates that share a root but not yet the column ``component``, as (block_a, block_b, nodes).
 
-        The largest component under a root is never compared with itself, so a linked crowd costs nothing here.
+        No pair is listed, only the nodes that have a candidate between those values of the column ``block``. The
+        largest component under a root is never compared with itself, so a linked crowd costs nothing here.
         """
-        leaves = members.select("node", "component", "n_shingles", "signature", F.explode("trees").alias("tree"))
+        tree = F.explode("trees").alias("tree")
+        leaves = members.select("node", "block", "component", "n_shingles", "signature", tree)
         leaves = leaves.withColumn("group", self.root(F.col("tree")))
         shares = leaves.groupBy("group", "component").count()
         roots = shares.groupBy("group").agg(F.expr("max(struct(count, component)) AS top"), F.sum("count").alias("n"))
@@ -101,28 +106,31 @@ class Forest:
             rows, columns = np.nonzero(differ.outer(component[left], component[right]))
             a, b = left[rows], right[columns]
             equal = signatures[a] == signatures[b]
-            agreement = equal.sum(axis=1)
-            near = np.flatnonzero(agreement >= self._least_agreement())
-            if len(near):
-                first_tree = equal[near].reshape(len(near), self.trees, -1).all(axis=2).argmax(axis=1)
-                near = near[first_tree == tile["tree"][0].as_py()]
-                yield self._plausible(tile, a[near], b[near], agreement[near])
+            near = np.flatnonzero(self._plausible(tile, a, b, equal.sum(axis=1)))
+            first_tree = equal[near].reshape(len(near), self.trees, self.root_depth).all(axis=2).argmax(axis=1)
+            if len(near := near[first_tree == tile["tree"][0].as_py()]):
+                yield _nodes_by_blocks(tile, a[near], b[near])
 
         tiles = open_tiles(open_leaves.drop("largest"), TILE_SIDE)
-        return map_tiles(tiles, compare, "a bigint, b bigint, agreement bigint")
+        return map_tiles(tiles, compare, "block_a bigint, block_b bigint, nodes array<bigint>")
 
     def _signatures(self, rows: pa.RecordBatch) -> np.ndarray:
         return unpack(rows["signature"])[0].view(np.uint16).reshape(-1, self.length)
 
-    def _least_agreement(self) -> float:
-        similarity = self.percent / 100
-        return self.length * similarity - DOUBT * (self.length * similarity * (1 - similarity)) ** 0.5
-
-    def _plausible(self, rows: pa.RecordBatch, a: np.ndarray, b: np.ndarray, agreement: np.ndarray) -> pa.RecordBatch:
-        nodes, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+    def _plausible(self, rows: pa.RecordBatch, a: np.ndarray, b: np.ndarray, agreement: np.ndarray) -> np.ndarray:
+        similarity, sizes = self.percent / 100, rows["n_shingles"].to_numpy()
+        least = self.length * similarity - DOUBT * (self.length * similarity * (1 - similarity)) ** 0.5
         fitting = 100 * np.minimum(sizes[a], sizes[b]) >= self.percent * np.maximum(sizes[a], sizes[b])
-        kept = fitting & (agreement >= self._least_agreement())
-        return pa.record_batch({"a": nodes[a[kept]], "b": nodes[b[kept]], "agreement": agreement[kept]})
+        return fitting & (agreement >= least)
+
+
+def _nodes_by_blocks(rows: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    blocks, codes = np.unique(rows["block"].to_numpy(), return_inverse=True)
+    between = (np.minimum(codes[a], codes[b]) * len(blocks) + np.maximum(codes[a], codes[b])) * len(rows)
+    between, ends = np.divmod(np.unique(np.r_[between + a, between + b]), len(rows))
+    between, counts = np.unique(between, return_counts=True)
+    block_a, block_b = blocks[np.array(np.divmod(between, len(blocks)))]
+    return pa.record_batch({"block_a": block_a, "block_b": block_b, "nodes": pack(rows["node"].take(ends), counts)})
 
 
 def minhash(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrainery.functions.sets import SetIndex, chunks, pack, unpack
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, window_hashes
-from refrainery.llm.components import components
+from refrainery.llm.components import components, least_reachable
 from refrainery.llm.frames import Scratch, attach, free_name, keyed_texts, stored, text_key
 from refrainery.llm.lsh_forest import Forest, minhash
-from refrainery.llm.tiles import map_tiles
+from refrainery.llm.tiles import map_tiles, part_of_node
 from refrainery.operators.relational import both_ways
 
 WORD_RULE = byte_rule(WHITESPACE, fold_case=True)
@@ -26,6 +27,7 @@ SHINGLES_PER_BLOCK = 200_000
 # What a text counts for beyond its shingles, which bounds the texts of a block.
 SHINGLES_PER_TEXT = 200
 RANDOM_NEIGHBOURS = 2
+LINKS = "a bigint, b bigint"
 
 
 def near_duplicate_groups(
@@ -108,10 +110,10 @@ def _find_groups(
     own_text = [F.col("key") == F.col("own_key"), F.col("doc_id").eqNullSafe(F.col("own_id"))]
     member_texts = scratch.table(texts.join(owners, own_text).select("node", "text").dropDuplicates(["node"]))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return scratch.table(_confirm(pairs, members, member_texts, width, forest.percent))
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        return scratch.table(_confirm(candidates, member_texts, width, forest.percent))
 
-    links = confirmed(_a_few_each(forest.neighbours(members)))
+    links = confirmed(_a_few_each(forest.neighbours(members), members.select("node", "block")))
     linked = components(links, scratch)
     placed = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     further = confirmed(forest.strangers(scratch.table(placed)))
@@ -138,52 +140,38 @@ def _members(distinct: DataFrame, forest: Forest) -> DataFrame:
     members = distinct.join(per_text, "node")
     load = F.sum(F.col("n_shingles") + SHINGLES_PER_TEXT)
     families = members.groupBy("family").agg(F.ceil(load / SHINGLES_PER_BLOCK).alias("blocks"))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks"))
+    block = F.xxhash64("family", part_of_node(F.col("blocks")))
     return members.join(families.hint("rebalance"), "family").withColumn("block", block).drop("family", "blocks")
 
 
-def _a_few_each(candidates: DataFrame) -> DataFrame:
-    """Each text's most promising candidate, and some at random, which is enough to connect a crowd."""
+def _a_few_each(neighbours: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each text's most promising neighbour, and some at random, which is enough to connect a crowd."""
     drawn = (F.min_by("b", F.xxhash64("a", "b", F.lit(draw))) for draw in range(RANDOM_NEIGHBOURS))
     some = F.array(F.max_by("b", "agreement"), *drawn).alias("some")
-    chosen = both_ways(candidates, ("a", "b")).groupBy("a").agg(some)
-    return chosen.select("a", F.explode(F.array_distinct("some")).alias("b"))
+    chosen = both_ways(neighbours, ("a", "b")).groupBy("a").agg(some)
+    pairs = chosen.select("a", F.explode(F.array_distinct("some")).alias("b"))
+    placed = pairs.join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
+    return placed.select("block_a", "block_b", F.array("a", "b").alias("nodes"))
 
 
-def _confirm(pairs: DataFrame, members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all that the similar ones of ``pairs`` connect.
+def _confirm(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts among ``candidates`` (block_a, block_b, nodes).
 
-    The pairs between two blocks form a tile, to which each of their texts travels once.
+    The candidates between two blocks form a tile, to which each of their texts travels once. There the full sets
+    are intersected, and only one link per text comes back.
     """
-    blocks = members.select("node", "block")
-    placed = pairs.join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
-    ends = placed.selectExpr(
-        "xxhash64(least(block_a, block_b), greatest(block_a, block_b)) AS tile",
-        "inline(array(named_struct('node', a, 'partner', b), named_struct('node', b, 'partner', bigint(NULL))))",
-    )
-    needed = ends.groupBy("tile", "node").agg(F.collect_set("partner").alias("partners"))
 
     def confirm(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nodes = tile["node"].to_pylist()
         hashed = shingle_sets(tile["text"], width)
-        known, numbers = np.unique(np.concatenate(hashed), return_inverse=True)
-        sets = dict(zip(nodes, np.split(numbers, np.cumsum([len(shingles) for shingles in hashed]))))
-        present, parent, links = np.zeros(len(known), bool), dict(zip(nodes, nodes)), []
-
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for a, partners in zip(nodes, tile["partners"].to_pylist()):
-            present[sets[a]] = True
-            for b in partners:
-                if root(a) != root(b):
-                    shared = np.count_nonzero(present[sets[b]])
-                    if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-                        parent[root(a)] = root(b)
-                        links.append((a, b))
-            present[sets[a]] = False
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
-
-    return map_tiles(needed.join(texts, "node"), confirm, "a bigint, b bigint")
+        values, sizes = np.concatenate(hashed), np.array([len(shingles) for shingles in hashed])
+        index, similar = SetIndex(values, sizes), []
+        for own_values, own_sizes in map(unpack, chunks(pack(values, sizes))):
+            shared = index.overlaps(own_values, own_sizes)
+            similar.append(100 * shared >= percent * (own_sizes[:, None] + sizes - shared))
+        nodes = tile["node"].to_numpy()
+        leaders = nodes[least_reachable(*np.nonzero(np.triu(np.concatenate(similar), 1)), len(nodes))]
+        yield pa.record_batch({"a": nodes, "b": leaders}).filter(nodes != leaders)
+
+    tile = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("tile")
+    needed = candidates.groupBy(tile).agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    return map_tiles(needed.select("tile", F.explode("nodes").alias("node")).join(texts, "node"), confirm, LINKS)

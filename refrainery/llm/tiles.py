@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import fan_out
@@ -14,6 +14,11 @@ from refrainery.llm.frames import groups_of
 TileFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
+def part_of_node(parts: Column) -> Column:
+    """A lot below ``parts`` for the column ``node``. Nodes that share one also get close lots out of other totals."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("node"), 33) * parts, 31)
+
+
 def open_tiles(members: DataFrame, side: int) -> DataFrame:
     """Deal ``members`` out so that each two of a group meet in one ``tile``, unless both are settled.
 
@@ -22,8 +27,7 @@ def open_tiles(members: DataFrame, side: int) -> DataFrame:
     its rows are both. A group of settled members needs no tile, however large it is.
     """
     loose, settled = (F.ceil(F.col(name) / side) for name in ("n_loose", "n_settled"))
-    draw = F.xxhash64("node")
-    part = F.when(F.col("settled"), loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+    part = F.when(F.col("settled"), loose + part_of_node(settled)).otherwise(part_of_node(loose))
     met = F.when(F.col("settled"), loose).otherwise(loose + settled)
     dealt = members.where("n_loose > 0").withColumn("part", part)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))

@@ -68,17 +68,28 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert Counter((row.doc_id, row.text and row.text.removesuffix(" tail")) for row in kept.collect()) == Counter(stay)
 
 
-def test_a_crowd_is_linked_with_a_few_comparisons_for_each_text(spark, monkeypatch):
-    confirm, compared = near_duplicates._confirm, []
+@pytest.fixture
+def candidate_rows(monkeypatch):
+    confirm, counts = near_duplicates._confirm, []
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return confirm(pairs, *rest)
+    def counting(candidates, *rest):
+        counts.append(candidates.count())
+        return confirm(candidates, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def test_a_crowd_is_linked_with_a_few_candidates_for_each_text(spark, candidate_rows):
     rows = numbered(edited(prose(1, 200), 1, seed) for seed in range(2000))
     assert_rows(drop_near_duplicates(docs_frame(spark, rows)), rows[:1])
-    assert sum(compared) <= 4 * len(rows)
+    assert sum(candidate_rows) <= 4 * len(rows)
+
+
+def test_a_crowd_around_the_threshold_is_resolved_without_listing_its_pairs(spark, candidate_rows):
+    rows = numbered(edited(prose(1, 150), seed % 12, seed) for seed in range(700))
+    assert_rows(near_duplicate_groups(docs_frame(spark, rows), width=2), brute_force(rows, 2))
+    assert sum(candidate_rows) <= 4 * len(rows)
 
 
 def test_regions_reach_deeper_where_a_prefix_is_crowded():
