@@ -46,6 +46,7 @@ def decontaminate(
     A null or empty text has no words and stays as it is. Texts are read whole, and repeated rows get equal
     results. An item without an id marks words but is not listed. An empty benchmark hits nothing, and an empty
     corpus stays empty. A benchmark too large to broadcast is searched in blocks, one pass over the corpus each.
+    Other columns pass through, except that a result replaces one of its name.
     """
     name = free_name(docs, "_findings")
     searched, earlier = spread(docs), []

@@ -52,7 +52,7 @@ def embedding_duplicate_groups(
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors
     of different lengths link. Equal vectors and repeated rows are linked to each other. A null id names a
-    component only if it has no other. An empty table stays empty.
+    component only if it has no other. An empty table stays empty, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")

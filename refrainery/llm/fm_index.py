@@ -12,7 +12,7 @@ SAMPLE_EVERY = 16
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order; ``symbols`` ends with its only 0.
 
-    Each round doubles the compared prefix and sorts only the suffixes that are still tied.
+    Each step doubles the compared prefix and sorts only the suffixes that are still tied.
     """
     size = len(symbols)
     order, rank, tied = np.arange(size), np.zeros(size, np.int64), np.arange(size)

@@ -96,6 +96,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A null text, one without a letter, and every text under a model without languages is ``und`` with score 0.
     Languages that fit equally well go by name, as in an unknown script, which scores one over their number.
     Texts are read whole, and equal texts get equal results. An empty table stays empty.
+    Other columns pass through, except that a result replaces one of its name.
     """
     names = model.languages
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

@@ -41,7 +41,7 @@ def near_duplicate_groups(
 
     A null or wordless text has an empty set and no links. Texts are read whole. Rows with one id are each judged
     by their own text, and repeated rows get equal results. A null id names a component only if it has no other.
-    An empty table stays empty.
+    An empty table stays empty, and other columns are ignored, whatever their names.
     """
     with Scratch(docs.sparkSession) as scratch:
         rows, groups = _find_groups(docs, width, Forest.for_threshold(percent), text, doc_id, scratch)
@@ -52,7 +52,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
-    """Exactly one row of each component of ``near_duplicate_groups``, unchanged: one with its smallest id."""
+    """Exactly one row of each component of ``near_duplicate_groups``, with all its columns unchanged.
+
+    It is a row with the smallest id. Among different texts with that id a digest decides, and of rows that are
+    equal in both any one stays. Null and wordless texts all stay, and an empty table stays empty.
+    """
     with Scratch(docs.sparkSession) as scratch:
         _, groups = _find_groups(docs, width, Forest.for_threshold(percent), text, doc_id, scratch)
         groups = stored(groups)

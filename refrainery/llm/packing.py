@@ -23,7 +23,7 @@ from refrainery.operators.relational import dense_index
 
 # The number of sequences for each combination of piece lengths, given as (length, pieces) pairs.
 Plan = Counter[tuple[tuple[int, int], ...]]
-PRICING_ROUNDS = 12
+PRICING_STEPS = 12
 GRADIENT_STEPS = 150
 
 
@@ -35,7 +35,7 @@ def cut_pieces(
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit); other input columns are left out. Only longer documents are cut, and
     only their first piece can be short. A null or empty text is the end id alone. A repeated row gives its
-    pieces again, and a null id is kept as it is.
+    pieces again, and a null id is kept as it is. An empty table stays empty.
     """
     definition = read_tokenizer(tokenizer)
 
@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is refused.
     Pieces of equal length take their places in the order of those ids, and repeated rows each get their own.
-    An empty table stays empty.
+    An empty table stays empty. Other columns pass through, except that a result replaces one of its name.
     """
     # The pieces are stored once, and only their lengths are sorted, as the token ids are as large as the corpus.
     row = free_name(pieces, "_row")
@@ -138,14 +138,14 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
     """Non-negative least squares: the patterns in use, and repeats that reproduce ``histogram`` most closely.
 
     Errors are weighted by length, as long pieces are the hard ones to place later. The solution is kept sparse
-    by a working set: each round admits the best pattern of every length, solves, and drops the unused.
+    by a working set: each step admits the best pattern of every length, solves, and drops the unused.
     """
     weights = (np.arange(len(histogram)) / len(histogram)) ** 2
     working, repeats = np.zeros(0, np.int64), np.zeros(0)
     draw = np.random.default_rng(0)
-    for _ in range(PRICING_ROUNDS):
+    for _ in range(PRICING_STEPS):
         shortfall = weights * (histogram - _pieces_used(patterns[:, working], repeats, len(histogram)))
-        # Without the jitter, all lengths would choose the same few partners in a round.
+        # Without the jitter, all lengths would choose the same few partners at once.
         gains = sum(shortfall[lengths] for lengths in patterns) * draw.random(patterns.shape[1])
         gains[working] = 0
         best = np.zeros(len(histogram))

@@ -73,7 +73,7 @@ def sanitize(docs: DataFrame, disclosure: float = 0.9, min_support: int = 1, tex
 
     A null or empty text has no spans and stays as it is. Texts are read whole. Repeated rows count as documents,
     but not as support, and get equal results. Overlapping spans are replaced as one, under the first's kind.
-    An empty table stays empty.
+    An empty table stays empty. Other columns pass through, except that a result replaces one of its name.
     """
     texts = spread(docs.select(F.col(text).alias("text")))
     with Scratch(docs.sparkSession) as scratch:

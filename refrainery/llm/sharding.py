@@ -28,6 +28,7 @@ def balance_shards(rows: DataFrame, size: Column, group: Column, shards: int = 1
     Rows with an equal ``group`` share a shard, and the null group is a group like any other. A group larger
     than a fair share gets a shard to itself. A null or negative size counts as 0. Slots follow the column
     ``order``; ties and repeated rows each get their own. An empty table stays empty.
+    Other columns pass through, except that a result replaces one of its name.
     """
     key = F.struct(group.alias("value"))
     with Scratch(rows.sparkSession) as scratch:

@@ -105,6 +105,7 @@ def filter_urls(pages: DataFrame, blocklist: DataFrame, rules: Iterable[Rule] =
 
     A URL that is null or has no ``://`` has an empty host and path, is never listed, and is allowed. Such entries
     and repeats in the list are ignored. Repeated pages are each judged. Either table may be empty.
+    URLs are read whole. Other columns pass through, except that a result replaces one of its name.
     """
     listed = materialize(blocklist.select(canonical_url(F.col(url)).alias("key")).where("key IS NOT NULL").distinct())
     canonical, possible, hit = (free_name(pages, name) for name in ("_canonical", "_possible", "_hit"))
