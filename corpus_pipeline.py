@@ -7,6 +7,7 @@ table stays empty. Texts are read whole.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from refrainery.llm.near_duplicates import drop_near_duplicates
 from refrainery.llm.packing import cut_pieces, pack_pieces
 from refrainery.llm.queries import read_table
 from refrainery.llm.sanitization import sanitize
+from refrainery.session import build_session
 from refrainery.sources.folders import RunFolder
 from refrainery.sources.tables import Tables
 
@@ -103,3 +105,11 @@ def _rewritten(cleaned: DataFrame) -> DataFrame:
         length = F.length("clean_text").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars")))
     return cleaned.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one Parquet table per stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
