@@ -10,17 +10,19 @@ hashes, so every run agrees.
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint, materialize
+from refrainery.execution import checkpoint
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.network import Network, destination
 from refrainery.operators.graph.traversal import merged_arcs, name_groups, regroup
 from refrainery.operators.relational import top_k
+from refrainery.sources.folders import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +76,8 @@ def _move_nodes(network: Network, nodes: DataFrame, sweep: int, groups: DataFram
     gain = F.col("ties") - others_volume / network.volume * F.col("own_volume")
     if groups is not None:
         groups = groups.join(nodes.selectExpr("node", "volume AS own_volume"), "node")
-    with network.towards(nodes.selectExpr("node AS dst", "volume AS own_volume", "side")).laid_out() as adjacency:
+    receivers = nodes.selectExpr("node AS dst", "volume AS own_volume", "side")
+    with ExitStack() as turns, network.towards(receivers).laid_out() as adjacency:
         for turn in range(SIDES):
             lot = F.pmod(F.xxhash64(F.lit(sweep), "dst"), F.lit(SIDES))
             offers = adjacency.leaving(_with_group_volumes(nodes, groups))
@@ -84,8 +87,9 @@ def _move_nodes(network: Network, nodes: DataFrame, sweep: int, groups: DataFram
                 .agg(F.expr("sum(if(node = dst, 0, weight)) AS ties"), F.bool_or("stay").alias("present"))
             )
             chosen = top_k(options, [gain.desc(), F.desc("present"), "group"], 1, by=["node"])
-            groups = materialize(chosen.select("node", "group", "own_volume"))
-    return groups.select("node", "group")
+            moved = chosen.select("node", "group", "own_volume")
+            groups = turns.enter_context(scratch_table(moved.sparkSession, moved))
+        return checkpoint(groups.select("node", "group"))
 
 
 def _with_group_volumes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
