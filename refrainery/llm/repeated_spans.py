@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, slices, unpack, window_hashes
-from refrainery.llm.frames import Scratch, attach, stored, text_bytes, text_key, with_fields
+from refrainery.llm.frames import Scratch, attach, keyed_texts, stored, text_bytes, text_key, with_fields
 from refrainery.operators.relational import dense_index
 
 WORD_RULE = byte_rule(WHITESPACE, fold_case=False)
@@ -44,7 +43,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, text: str = "text",
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    texts = spread(docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("key"), text_bytes(text).alias("text")))
+    texts = keyed_texts(docs, doc_id, text)
     with Scratch(docs.sparkSession) as scratch:
         originals, passages = _suspect_passages(texts, window, scratch)
         edges = _edges(passages, window)
@@ -67,24 +66,32 @@ def _suspect_passages(texts: DataFrame, window: int, scratch: Scratch) -> tuple[
 
     A stretch is (passage, key, first_word, words), with its words joined by single spaces.
     """
+    with Scratch(texts.sparkSession) as passing:
+        originals, suspects = _suspect_windows(texts, window, scratch, passing)
+    own_text = [F.col("key") == F.col("own_key"), F.col("doc_id").eqNullSafe(F.col("first_id"))]
+    extract = per_slice(lambda *columns: _stretches(*columns, window), "array<struct<first_word: int, words: binary>>")
+    stretches = texts.join(suspects, own_text).select("first_id", "key", extract("text", "runs").alias("found"))
+    with Scratch(texts.sparkSession) as passing:
+        stretches = passing.table(stretches.select("first_id", "key", F.inline("found")).distinct())
+        numbered = dense_index(stretches, [F.col("first_id").asc_nulls_last(), "key", "first_word"], "passage")
+    return originals, numbered.drop("first_id")
+
+
+def _suspect_windows(texts: DataFrame, window: int, scratch: Scratch, passing: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts, and (own_key, first_id, runs) for those with windows whose minimizer is repeated."""
     find = per_slice(lambda batch: minimizers(batch, window), "array<struct<seed: bigint, first: int, size: int>>")
     seeded = texts.select("doc_id", "key", find("text").alias("seeds"))
-    seeded = scratch.table(seeded.withColumn("row", F.monotonically_increasing_id()))
+    seeded = passing.table(seeded.withColumn("row", F.monotonically_increasing_id()))
     summary = F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.count("*").alias("copies")
     originals = scratch.table(seeded.groupBy("key").agg(*summary))
 
-    seeds = seeded.join(originals, "row", "left_semi").select("row", F.inline("seeds"))
-    repeated = scratch.table(seeds.groupBy("seed").count().where("count > 1").select("seed"))
+    # All copies of a text have a seed at the same spot, which does not make it a repeated one.
+    seeds, spot = seeded.select("row", "key", F.inline("seeds")), F.xxhash64("key", "first")
+    spots = seeds.groupBy("seed").agg((F.min(spot) != F.max(spot)).alias("repeated"))
+    repeated = passing.table(spots.where("repeated").select("seed"))
     runs = F.sort_array(F.collect_list(F.struct("first", "size"))).alias("runs")
     suspects = seeds.join(repeated, "seed", "left_semi").groupBy("row").agg(runs).join(originals, "row")
-    suspects = scratch.table(suspects.selectExpr("key AS own_key", "first_id", "runs"))
-
-    own_text = [F.col("key") == F.col("own_key"), F.col("doc_id").eqNullSafe(F.col("first_id"))]
-    extract = per_slice(lambda *columns: _stretches(*columns, window), "array<struct<first_word: int, words: binary>>")
-    stretches = texts.join(suspects, own_text).select("first_id", "key", extract("text", "runs").alias("found"))
-    stretches = scratch.table(stretches.select("first_id", "key", F.inline("found")).distinct())
-    numbered = dense_index(stretches, [F.col("first_id").asc_nulls_last(), "key", "first_word"], "passage")
-    return originals, numbered.drop("first_id")
+    return originals, scratch.table(suspects.selectExpr("key AS own_key", "first_id", "runs"))
 
 
 def minimizers(texts: pa.Array, window: int) -> pa.Array:
@@ -107,7 +114,8 @@ def minimizers(texts: pa.Array, window: int) -> pa.Array:
     firsts = starts[opens] - np.repeat(words.bounds[:-1], np.diff(bounds))
     sizes = np.diff(opens, append=len(starts))
     fields = [halves[chosen[opens]].view(np.int64), firsts.astype(np.int32), sizes.astype(np.int32)]
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), pa.StructArray.from_arrays(fields, ["seed", "first", "size"]))
+    runs = pa.StructArray.from_arrays(fields, ["seed", "first", "size"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), runs)
 
 
 def _stretches(texts: pa.Array, runs: pa.Array, window: int) -> pa.Array:
