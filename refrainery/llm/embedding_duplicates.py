@@ -2,7 +2,8 @@
 
 Neighbour lists start from random-projection orders and improve by joins with the lists of neighbours. A list
 that is full of links doubles. A brute-force audit of a sample measures the recall, and more orders are added
-until it is reached. Vectors whose links outgrow the longest list are counted exactly, in tiles, without pairs.
+until it is reached. Vectors whose links outgrow the longest list are counted exactly, in tiles, without pairs,
+and so are the vectors and the other crowds next to them.
 """
 
 from __future__ import annotations
@@ -16,19 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrainery.execution import shuffle_partitions, spread
-from refrainery.llm.batches import pack
+from refrainery.execution import spread
 from refrainery.llm.components import components
+from refrainery.llm.crowds import TILE_SIDE, Crowds
 from refrainery.llm.frames import Scratch, stored
-from refrainery.llm.tiles import map_tiles, open_tiles
-from refrainery.operators.learning.vectors import dot
+from refrainery.llm.projections import cosines, map_leaves, orders_needed, unit_rows
 from refrainery.operators.relational import both_ways
 
 FIRST_LIST, LONGEST_LIST = 4, 64
 PROBES = 3
-LEAF_SIZE = 512
-CODE_BITS = 128
-TILE_SIDE = 1024
 AUDIT_VALUES = 2**22
 MAX_ATTEMPTS = 5
 EDGES = "a bigint, b bigint, cosine double"
@@ -79,21 +76,6 @@ def embedding_duplicate_groups(
         )
 
 
-def unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """``vectors`` scaled to length 1 and padded with zeros to ``width``, and their numbers of components."""
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), width))
-    matrix[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), sizes
-
-
-def cosines(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
-    """The cosine of every left with every right vector; -1 where their lengths differ."""
-    (a, sizes_a), (b, sizes_b) = unit_rows(left, width), unit_rows(right, width)
-    return np.where(sizes_a[:, None] == sizes_b, a @ b.T, -1.0)
-
-
 @dataclass
 class Descent:
     """The search among distinct ``points`` (node, key, vector, copies, first_id).
@@ -122,10 +104,7 @@ class Descent:
         raise RuntimeError(f"the audited recall is {recall:.3f} after {orders.stop} projection orders")
 
     def _orders_needed(self) -> int:
-        """Enough orders to put a pair at the threshold into one leaf 99 times in 100."""
-        same_side = 1 - math.acos(self.threshold) / math.pi
-        same_leaf = 0.75 * same_side ** math.log2(max(2 * self.size / LEAF_SIZE, 1))
-        return math.ceil(math.log(0.01) / math.log1p(-same_leaf))
+        return orders_needed(self.size, math.acos(self.threshold))
 
     def _seed(self, orders: range) -> DataFrame:
         """Edges within leaves, which are runs of the points sorted by their sides of random hyperplanes.
@@ -134,32 +113,17 @@ class Descent:
         """
         width, threshold = self.width, self.threshold
 
-        @F.arrow_udf("array<binary>")
-        def codes(vectors: pa.Array) -> pa.Array:
-            units = unit_rows(vectors, width)[0]
-            planes = (np.random.default_rng(order).standard_normal((width, CODE_BITS)) for order in orders)
-            sides = np.stack([np.packbits(units @ normals > 0, axis=1) for normals in planes], axis=1)
-            flat = pack(sides.ravel(), np.arange(0, sides.size + 1, CODE_BITS // 8))
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(orders), dtype=np.int32), flat)
+        def within(leaf: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            nodes, scores = leaf["node"].to_numpy(), cosines(leaf["vector"], leaf["vector"], width)
+            scores[nodes[:, None] == nodes] = -1
+            nearest = np.argpartition(-scores, min(FIRST_LIST, len(nodes) - 1), axis=1)[:, :FIRST_LIST]
+            weakest = np.where(scores >= threshold, scores, 3 - scores).argmin(axis=1)
+            chosen = np.zeros(scores.shape, bool)
+            np.put_along_axis(chosen, np.c_[nearest, weakest], True, axis=1)
+            a, b = np.nonzero(chosen & (scores > -1))
+            yield pa.record_batch({"a": nodes[a], "b": nodes[b], "cosine": scores[a, b]})
 
-        def within_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, LEAF_SIZE):
-                    leaf = batch.slice(start, LEAF_SIZE)
-                    nodes, scores = leaf["node"].to_numpy(), cosines(leaf["vector"], leaf["vector"], width)
-                    scores[nodes[:, None] == nodes] = -1
-                    nearest = np.argpartition(-scores, min(FIRST_LIST, len(nodes) - 1), axis=1)[:, :FIRST_LIST]
-                    weakest = np.where(scores >= threshold, scores, 3 - scores).argmin(axis=1)
-                    chosen = np.zeros(scores.shape, bool)
-                    np.put_along_axis(chosen, np.c_[nearest, weakest], True, axis=1)
-                    a, b = np.nonzero(chosen & (scores > -1))
-                    yield pa.record_batch({"a": nodes[a], "b": nodes[b], "cosine": scores[a, b]})
-
-        coded = self.points.select("node", "vector", F.posexplode(codes("vector")).alias("order", "code"))
-        order = ["order", "code", F.xxhash64("node", "order")]
-        tasks = min(shuffle_partitions(self.points.sparkSession), self.size * len(orders) // (4 * LEAF_SIZE) + 1)
-        ordered = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        return ordered.select("node", "vector").mapInArrow(within_leaves, EDGES)
+        return map_leaves(self.points.select("node", "vector"), self.size, width, orders, within, EDGES)
 
     def _descend(self, edges: DataFrame, graph: DataFrame | None) -> DataFrame:
         """Merge ``edges`` into the graph, and refine it until a step finds no new link."""
@@ -206,58 +170,39 @@ class Descent:
     def _groups(self, graph: DataFrame) -> DataFrame:
         """Name the components, and count for every point the rows of other points that it is ``linked`` to."""
         links = graph.where(F.col("cosine") >= self.threshold)
-        crowded = links.where("place = 1").selectExpr("a AS node", f"links >= {LONGEST_LIST} AS crowded")
-        members = self.points.join(components(links, self.scratch), "node").join(crowded, "node")
-        members = self.scratch.table(members)
-        partners = members.selectExpr("node AS b", "copies", "crowded")
-        listed = links.join(partners, "b").where((F.col("links") < LONGEST_LIST) | ~F.col("crowded"))
-        counted = self._count_in_crowds(members.where("crowded")).union(listed.select("a", "copies"))
+        named, counted = components(links, self.scratch), self._listed_counts(links)
+        full = links.where(f"place = 1 AND links >= {LONGEST_LIST}").selectExpr("a AS node")
+        if not full.isEmpty():
+            named, crowds = self._join_crowds(graph, named, full)
+            crowded = crowds.points.selectExpr("node", "true AS crowded")
+            marked = links.join(crowded.toDF("a", "in_a"), "a", "left").join(crowded.toDF("b", "in_b"), "b", "left")
+            counted = self._listed_counts(marked.where("in_a IS NULL OR in_b IS NULL")).union(crowds.link_counts())
         totals = counted.groupBy("node").agg(F.sum("linked").alias("linked"))
-        names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = members.select("node", "component").join(names.hint("rebalance"), "component")
+        names = self.points.join(named, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
+        named = named.join(names.hint("rebalance"), "component")
         joined = self.points.join(named, "node", "left").join(totals, "node", "left").fillna(0, "linked")
         component_id = F.coalesce("component_id", "first_id").alias("component_id")
         return self.scratch.table(joined.select("node", "key", "copies", "linked", component_id))
 
-    def _count_in_crowds(self, crowded: DataFrame) -> DataFrame:
-        """Partial counts (node, linked) of all links among the ``crowded`` points of each component.
-
-        Points within half the threshold's angle of the centre are all linked, by the triangle inequality, so
-        only the others are compared.
-        """
-        width, threshold = self.width, self.threshold
-        inner = math.cos(math.acos(threshold) / 2) + 1e-9
-
-        @F.arrow_udf("array<double>")
-        def unit(vectors: pa.Array) -> pa.Array:
-            flat = unit_rows(vectors, width)[0].ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
-
-        crowded = crowded.selectExpr("node", "vector", "copies", "component AS group")
-        crowded = crowded.withColumn("unit", unit("vector"))
-        sums = crowded.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("total"))
-        centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
-        centres = sums.groupBy("group").agg(centre.alias("centre"))
-        settled = dot("unit", "centre") > inner * F.sqrt(dot("centre", "centre"))
-        placed = crowded.join(centres.hint("rebalance"), "group").withColumn("settled", settled).drop("unit", "centre")
-        placed = self.scratch.table(placed)
-        sizes = placed.groupBy("group").agg(
-            F.count_if("settled").alias("n_settled"),
-            F.count_if(~F.col("settled")).alias("n_loose"),
-            F.sum(F.when(F.col("settled"), F.col("copies"))).alias("settled_rows"),
-        )
-        placed = placed.join(sizes.hint("rebalance"), "group")
-
-        def count(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            left, right = tile.filter(tile["left"]), tile.filter(tile["right"])
-            linked = cosines(left["vector"], right["vector"], width) >= threshold
-            linked &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
-            yield pa.record_batch({"node": left["node"], "linked": linked @ right["copies"].to_numpy()})
-            if left.num_rows + right.num_rows == tile.num_rows:
-                yield pa.record_batch({"node": right["node"], "linked": left["copies"].to_numpy() @ linked})
-
-        compared = map_tiles(open_tiles(placed, TILE_SIDE), count, "node bigint, linked bigint")
-        return compared.union(placed.where("settled").selectExpr("node", "settled_rows - copies AS linked"))
+    def _listed_counts(self, links: DataFrame) -> DataFrame:
+        partners = self.points.selectExpr("node AS b", "copies")
+        return links.join(partners, "b").selectExpr("a AS node", "copies AS linked")
+
+    def _join_crowds(self, graph: DataFrame, named: DataFrame, full: DataFrame) -> tuple[DataFrame, Crowds]:
+        """The components and their crowds: the points with ``full`` lists, and all that link with one of those."""
+
+        def crowds_of(nodes: DataFrame, named: DataFrame) -> Crowds:
+            members = self.points.join(nodes, "node", "left_semi").join(named.toDF("node", "crowd"), "node")
+            return Crowds(members.select("node", "vector", "copies", "crowd"), self.threshold, self.width, self.scratch)
+
+        crowds = crowds_of(full, named)
+        seen = graph.where(F.col("links") < LONGEST_LIST).join(crowds.points.selectExpr("node AS b", "crowd"), "b")
+        visitors = seen.selectExpr("a AS node", "crowd").distinct().join(self.points.select("node", "vector"), "node")
+        bridges = self.scratch.table(crowds.bridges(visitors))
+        if bridges.isEmpty():
+            return named, crowds
+        named = components(bridges.union(named), self.scratch)
+        return named, crowds_of(full.union(bridges.select("a")), named)
 
     def _audit(self, groups: DataFrame, audit_size: int) -> float:
         """Count the true links of a bounded sample against all points, and compare with those found."""

@@ -40,6 +40,21 @@ def open_tiles(members: DataFrame, side: int) -> DataFrame:
     ).drop("group", "settled", "n_settled", "n_loose", "part", "other")
 
 
+def facing_tiles(members: DataFrame, side: int) -> DataFrame:
+    """Deal ``members`` (node, group, left) out so that each left one meets each ``right`` one of its group.
+
+    A ``tile`` has about ``side`` rows of each side. A group with only one side gets none.
+    """
+    is_left = F.col("left")
+    sizes = members.groupBy("group").agg(F.ceil(F.count_if(is_left) / side), F.ceil(F.count_if(~is_left) / side))
+    sizes = sizes.toDF("group", "lefts", "rights").where("lefts > 0 AND rights > 0")
+    part = part_of_node(F.when(is_left, F.col("lefts")).otherwise(F.col("rights")))
+    met = F.when(is_left, F.col("rights")).otherwise(F.col("lefts"))
+    dealt = members.join(sizes.hint("rebalance"), "group").withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    tile = F.when(is_left, F.xxhash64("group", part, "other")).otherwise(F.xxhash64("group", "other", part))
+    return dealt.withColumns({"tile": tile, "right": ~is_left}).drop("lefts", "rights", "other")
+
+
 def map_tiles(rows: DataFrame, function: TileFunction, schema: str) -> DataFrame:
     """Call ``function`` on the rows of each ``tile``."""
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from refrainery.llm import embedding_duplicates, queries
+from refrainery.llm import crowds, projections, queries
 from refrainery.llm.embedding_duplicates import Descent, embedding_duplicate_groups
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, table_rows
@@ -23,19 +23,19 @@ def clusters(draw, sizes, noise, width=32):
 
 
 def test_links_and_groups_are_those_of_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "TILE_SIDE", 50)
+    monkeypatch.setattr(crowds, "TILE_SIDE", 50)
     draw = np.random.default_rng(5)
     angles = np.arange(12) * 0.25
     chain = np.pad(np.c_[np.cos(angles), np.sin(angles)], ((0, 0), (0, 30)))
-    crowds = clusters(draw, [600, 70, 40, 20, 9, *[2] * 40], 0.13)
-    matrix = draw.permutation(np.concatenate([draw.normal(size=(900, 32)), crowds, crowds[::7], 3 * chain]))
+    groups = clusters(draw, [600, 70, 40, 20, 9, *[2] * 40], 0.13)
+    matrix = draw.permutation(np.concatenate([draw.normal(size=(900, 32)), groups, groups[::7], 3 * chain]))
     result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))))
     assert_rows(result.select(*COLUMNS), brute_force(matrix))
     assert result.first().recall == 1
 
 
 def test_the_audit_widens_a_search_that_misses_links(spark, monkeypatch):
-    monkeypatch.setattr(embedding_duplicates, "LEAF_SIZE", 16)
+    monkeypatch.setattr(projections, "LEAF_SIZE", 16)
     monkeypatch.setattr(Descent, "_orders_needed", lambda self: 2)
     audit, recalls = Descent._audit, []
     monkeypatch.setattr(Descent, "_audit", lambda *arguments: recalls.append(audit(*arguments)) or recalls[-1])
@@ -62,3 +62,28 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_vectors_match_brute_force(spark, small_dir):
     matrix = np.array([row[1] for row in sorted(table_rows(small_dir, "embeddings"))])
     assert_rows(queries.near_duplicate_embeddings(spark, small_dir).select(*COLUMNS), brute_force(matrix))
+
+
+def around(draw, angle, size, width=64):
+    """A tight crowd at ``angle`` in the plane of the first two axes."""
+    return np.c_[np.full((size, 2), [np.cos(angle), np.sin(angle)]), 0.01 * draw.normal(size=(size, width - 2))]
+
+
+def with_few_links(crowd, size, links):
+    """Another crowd, turned towards ``crowd`` until there are just ``links`` links between the two."""
+    near, far = 0.0, 1.0
+    for _ in range(30):
+        other = around(np.random.default_rng(size), (near + far) / 2, size)
+        scores = crowd @ other.T / np.outer(np.linalg.norm(crowd, axis=1), np.linalg.norm(other, axis=1))
+        if (found := (scores >= 0.95).sum()) == links:
+            return other
+        near, far = ((near + far) / 2, far) if found > links else (near, (near + far) / 2)
+    raise AssertionError("no angle gives that many links")
+
+
+@pytest.mark.parametrize("size, links", [(900, 2), (1, 5)], ids=["another crowd", "a lone vector"])
+def test_the_few_links_into_a_crowd_are_all_found(spark, size, links):
+    crowd = around(np.random.default_rng(7), 0, 3000)
+    matrix = np.concatenate([crowd, with_few_links(crowd, size, links)])
+    result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))))
+    assert_rows(result.select(*COLUMNS), brute_force(matrix))
