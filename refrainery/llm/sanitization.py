@@ -123,7 +123,8 @@ def _risky_terms(
     frequencies = texts.select(_terms_and_stems("text")).groupBy("term").agg(F.count("*").alias("term_docs"))
     information = F.log(total / F.col("entity_docs"))
     mutual_information = information + F.log(F.col("both") / F.col("term_docs"))
-    scored = together.where(F.col("texts") >= min_support).join(frequencies, "term")
+    # A common word occurs with every entity. The rebalance lets adaptive execution split the join on it.
+    scored = together.where(F.col("texts") >= min_support).join(frequencies.hint("rebalance"), "term")
     revealing = scored.where((mutual_information > 0) & (mutual_information >= disclosure * information))
     return contexts.join(revealing, ["profile", "term"], "left_semi").select("key", "term").distinct()
 
