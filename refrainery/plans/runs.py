@@ -1,7 +1,7 @@
 """The restartable end-to-end runs. Started again on the same output folder, each completes what is missing.
 
-A run parses each CSV table once, into Parquet. With ``one_line_rows``, which promises that no field holds a line
-break, even a single file is parsed by many tasks.
+A run parses each CSV table once, into Parquet, and many tasks share even a single file. ``one_line_rows`` promises
+that no field holds a line break, which saves the pass that finds where rows start.
 """
 
 from __future__ import annotations
