@@ -26,6 +26,8 @@ from refrainery.operators.relational import both_ways
 
 FIRST_LIST, LONGEST_LIST = 4, 64
 PROBES = 3
+# Each order shuffles every vector once. Larger tables need more orders, but never hold more than these on disk.
+ORDERS_PER_PASS = 6
 AUDIT_VALUES = 2**22
 MAX_ATTEMPTS = 5
 EDGES = "a bigint, b bigint, cosine double"
@@ -80,8 +82,9 @@ def embedding_duplicate_groups(
 class Descent:
     """The search among distinct ``points`` (node, key, vector, copies, first_id).
 
-    Its graph is a table (a, b, cosine, links, place): the edges of ``a``, how many of them are links, and the
-    place of ``b`` in a random order that all lists share. Links are never dropped, and are stored both ways.
+    Its graph is a table (a, b, cosine, since, links, place): the edges of ``a``, the step that found each, how many
+    of them are links, and the place of ``b`` in a random order that all lists share. Links are never dropped, and
+    are stored both ways.
     """
 
     points: DataFrame
@@ -90,14 +93,16 @@ class Descent:
 
     def __post_init__(self) -> None:
         self.size, longest = self.points.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.width, self.steps = longest or 1, 0
+        self.width, self.steps, self.explored = longest or 1, 0, 0
 
     def search(self, min_recall: float, audit_size: int) -> tuple[DataFrame, float]:
         """(node, key, copies, linked, component_id) for every point, and the recall."""
         graph, orders = None, range(0)
         for _ in range(MAX_ATTEMPTS):
             orders = range(orders.stop, 2 * orders.stop or self._orders_needed())
-            graph = self._descend(self._seed(orders), graph)
+            for first in range(0, len(orders), ORDERS_PER_PASS):
+                graph = self._lists(self._seed(orders[first : first + ORDERS_PER_PASS]), graph)
+            graph = self._descend(graph)
             groups = self._groups(graph)
             if (recall := self._audit(groups, audit_size)) >= min_recall:
                 return groups, recall
@@ -109,7 +114,8 @@ class Descent:
     def _seed(self, orders: range) -> DataFrame:
         """Edges within leaves, which are runs of the points sorted by their sides of random hyperplanes.
 
-        A point gets its nearest ones and its weakest link, which is the likeliest to lead to another crowd.
+        A point gets its nearest ones and its weakest link, which is the likeliest to lead to another crowd. Only
+        links are offered to their other end too, as that has nearer points of its own.
         """
         width, threshold = self.width, self.threshold
 
@@ -120,40 +126,51 @@ class Descent:
             weakest = np.where(scores >= threshold, scores, 3 - scores).argmin(axis=1)
             chosen = np.zeros(scores.shape, bool)
             np.put_along_axis(chosen, np.c_[nearest, weakest], True, axis=1)
-            a, b = np.nonzero(chosen & (scores > -1))
+            scores = np.maximum(scores, scores.T)
+            a, b = np.nonzero(chosen & (scores > -1) | chosen.T & (scores >= threshold))
             yield pa.record_batch({"a": nodes[a], "b": nodes[b], "cosine": scores[a, b]})
 
         return map_leaves(self.points.select("node", "vector"), self.size, width, orders, within, EDGES)
 
-    def _descend(self, edges: DataFrame, graph: DataFrame | None) -> DataFrame:
-        """Merge ``edges`` into the graph, and refine it until a step finds no new link."""
+    def _descend(self, graph: DataFrame) -> DataFrame:
+        """Refine the graph until a step finds no new link."""
         known = -1
         while True:
-            offered = both_ways(edges, ("a", "b"))
-            graph = self._lists(offered if graph is None else offered.union(graph.select(*offered.columns)))
             before, known = known, graph.where(F.col("cosine") >= self.threshold).count()
             if known == before:
                 return graph
-            edges = self._score(self._neighbours_of_neighbours(graph))
+            edges, self.explored = self._score(self._neighbours_of_neighbours(graph)), self.steps
+            graph = self._lists(both_ways(edges, ("a", "b")), graph)
 
-    def _lists(self, edges: DataFrame) -> DataFrame:
-        """Keep each point's links and best other edges. A list doubles whenever links fill it."""
+    def _lists(self, edges: DataFrame, graph: DataFrame | None) -> DataFrame:
+        """The next ``graph``: each point's links and best other edges. A list doubles whenever links fill it."""
         self.steps += 1
+        edges = edges.withColumn("since", F.lit(self.steps))
+        if graph is not None:
+            edges = edges.union(graph.select(*edges.columns))
         is_link, own = F.col("cosine") >= self.threshold, Window.partitionBy("a")
         size = FIRST_LIST * F.pow(2, F.greatest(F.ceil(F.log2((F.col("links") + 1) / FIRST_LIST)), F.lit(0)))
-        ranked = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumns(
+        distinct = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("since").alias("since"))
+        ranked = distinct.withColumns(
             {"rank": F.row_number().over(own.orderBy(F.desc("cosine"), "b")), "links": F.count_if(is_link).over(own)}
         )
         kept = ranked.where(is_link | (F.col("rank") <= F.least(size, F.lit(LONGEST_LIST)))).drop("rank")
         place = F.row_number().over(own.orderBy(~is_link, F.xxhash64("b", F.lit(self.steps))))
-        return self.scratch.table(kept.withColumn("place", place))
+        return self.scratch.table(kept.withColumn("place", place), replacing=graph)
 
     def _neighbours_of_neighbours(self, graph: DataFrame) -> DataFrame:
-        """New pairs (a, b): each point with room in its list meets the lists of a few of its neighbours."""
-        asking = graph.where((F.col("links") < LONGEST_LIST) & (F.col("place") <= PROBES)).selectExpr("a", "b AS via")
-        listed = graph.where(F.col("place") <= LONGEST_LIST).selectExpr("a AS via", "b")
-        met = asking.join(listed, "via").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        return met.distinct().join(graph, ["a", "b"], "left_anti")
+        """New pairs (a, b): each point with room in its list meets the lists of a few of its neighbours.
+
+        Two edges that an earlier step already had are followed again only if the first is a link, so the work of a
+        step shrinks as the graph settles.
+        """
+        fresh = F.col("since") > self.explored
+        promising = (fresh | (F.col("cosine") >= self.threshold)).alias("promising")
+        asking = graph.where((F.col("links") < LONGEST_LIST) & (F.col("place") <= PROBES))
+        asking = asking.select("a", F.col("b").alias("via"), promising)
+        listed = graph.where(F.col("place") <= LONGEST_LIST).select(F.col("a").alias("via"), "b", fresh.alias("fresh"))
+        met = asking.join(listed, "via").where("a != b AND (promising OR fresh)")
+        return met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().join(graph, ["a", "b"], "left_anti")
 
     def _score(self, pairs: DataFrame) -> DataFrame:
         width = self.width

@@ -78,18 +78,27 @@ class Scratch:
         self.spark = spark
         self.folder = new_folder(spark, "scratch")
         self.tables = 0
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        made = Location(self.spark, self.folder)
-        made.files.delete(made.path, True)
+        self._remove(self.folder)
 
-    def table(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` until the operator ends."""
+    def table(self, df: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store ``df`` until the operator ends. An earlier table that it is ``replacing`` goes once it is written."""
         self.tables += 1
-        return stored(df, f"{self.folder}/{self.tables}")
+        path = f"{self.folder}/{self.tables}"
+        table = stored(df, path)
+        self._paths[table] = path
+        if replacing is not None:
+            self._remove(self._paths.pop(replacing))
+        return table
+
+    def _remove(self, path: str) -> None:
+        made = Location(self.spark, path)
+        made.files.delete(made.path, True)
 
 
 def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,16 @@ def test_the_audit_widens_a_search_that_misses_links(spark, monkeypatch):
     assert recalls[0] < 0.9 <= recalls[-1] == pytest.approx(found)
 
 
+def test_later_steps_score_only_what_has_changed(spark, monkeypatch):
+    score, scored = Descent._score, []
+    monkeypatch.setattr(Descent, "_score", lambda self, pairs: scored.append(pairs.count()) or score(self, pairs))
+    draw = np.random.default_rng(8)
+    matrix = np.concatenate([draw.normal(size=(3000, 32)), clusters(draw, [30], 0.1)])
+    result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))))
+    assert_rows(result.select(*COLUMNS), brute_force(matrix))
+    assert len(scored) > 1 and scored[-1] < scored[0] / 4
+
+
 def test_odd_vectors(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(broken + broken), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300])]
