@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from refrainery.execution import broadcast_if_small, checkpoint, fan_out
+from refrainery.execution import broadcast_if_small, checkpoint, materialize
 from refrainery.functions.sets import pack, unpack
+from refrainery.operators.tiles import compare_in_tiles
 
 BUCKET_SIZE = 512
-LARGEST_BUCKET = 2048
 BUCKETS_PER_VECTOR = 12
+ASKS, OFFERED = "wanted > 0", "appeal != 0"
+PARTNERS = "id bigint, partner bigint, score double"
 
 
 def random_signs(key: str, dimensions: int, seed: int = 42) -> Column:
@@ -49,35 +53,57 @@ def close_partners(members: DataFrame, count: int, sharpness: int = 1) -> DataFr
     """Candidates (id, partner, score) among ``count`` ``members`` (id, unit vector, wanted, appeal).
 
     Members fall into buckets by their sides of random hyperplanes, several times over; there are more planes for
-    more members, and a crowded bucket is split by lot. In each bucket, a member gets the ``wanted`` best of
-    those with an ``appeal``. The score is that appeal times the signed power ``sharpness`` of the cosine.
+    more members. In each bucket, however crowded, a member gets the ``wanted`` best of those with an ``appeal``.
+    The score is that appeal times the signed power ``sharpness`` of the cosine.
     """
     planes = math.ceil(math.log2(max(count / BUCKET_SIZE, 1)))
+    entries = _in_buckets(materialize(members), planes, range(BUCKETS_PER_VECTOR))
+    sized = entries.join(checkpoint(_sizes(entries, "bucket")), "bucket")
+    return _distinct(_best_in_tiles(sized, sized, (F.col("asking"), F.col("offered")), sharpness, by=["bucket"]))
+
+
+def _in_buckets(members: DataFrame, planes: int, tables: range) -> DataFrame:
+    """Every member once per table, with its ``bucket`` there."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
-        normals = np.random.RandomState(0).normal(size=(matrix.shape[1], BUCKETS_PER_VECTOR * planes))
-        sides = (matrix @ normals > 0).reshape(len(matrix), BUCKETS_PER_VECTOR, planes)
-        codes = (sides @ 2 ** np.arange(planes)) * BUCKETS_PER_VECTOR + np.arange(BUCKETS_PER_VECTOR)
-        return pack(codes.ravel(), np.full(len(matrix), BUCKETS_PER_VECTOR))
-
-    def search(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("id")
-        ids, wanted, appeal = (bucket[name].to_numpy() for name in ("id", "wanted", "appeal"))
-        matrix, asking, offered = as_matrix(bucket["vector"]), np.flatnonzero(wanted), np.flatnonzero(appeal)
-        cosines = np.clip(matrix[asking] @ matrix[offered].T, -1, 1)
-        scores = np.round(cosines * np.abs(cosines) ** (sharpness - 1) * appeal[offered], 6)
-        scores[asking[:, None] == offered] = -np.inf
-        best = np.argsort(-scores, axis=1)
-        row, place = np.nonzero((np.arange(len(offered)) < wanted[asking, None]) & (offered[best] != asking[:, None]))
-        column = best[row, place]
-        return pa.table({"id": ids[asking[row]], "partner": ids[offered[column]], "score": scores[row, column]})
-
-    coded = checkpoint(members.withColumn("buckets", buckets("vector")))
-    entries = coded.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    sizes = checkpoint(entries.groupBy("bucket").agg(F.ceil(F.count("*") / LARGEST_BUCKET).alias("parts")))
-    dealt = entries.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id", "bucket"), "parts"))
-    grouped = fan_out(dealt, "bucket", "part").groupBy("bucket", "part")
-    found = grouped.applyInArrow(search, "id bigint, partner bigint, score double")
+        normals = (np.random.RandomState(table).normal(size=(matrix.shape[1], planes)) for table in tables)
+        codes = np.column_stack([(matrix @ normal > 0) @ 2 ** np.arange(planes) for normal in normals])
+        return pack((codes + np.array(tables) * 2**planes).ravel(), np.full(len(matrix), len(tables)))
+
+    return members.withColumn("bucket", F.explode(buckets("vector")))
+
+
+def _sizes(members: DataFrame, *by: str) -> DataFrame:
+    return members.groupBy(*by).agg(F.expr(f"count_if({ASKS}) AS asking"), F.expr(f"count_if({OFFERED}) AS offered"))
+
+
+def _distinct(found: DataFrame) -> DataFrame:
     return found.groupBy("id", "partner").agg(F.max("score").alias("score"))
+
+
+def _best_in_tiles(
+    asking: DataFrame, offered: DataFrame, sizes: tuple[Column, Column], sharpness: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Score all pairs of each group. Only a member's ``wanted`` best leave a tile, and ties go by id."""
+
+    def compare(rows: Iterable[pa.Table], columns: pa.Table) -> Iterator[pa.Table]:
+        columns = columns.sort_by("id")
+        partners, appeal, matrix = columns["id"].to_numpy(), columns["appeal"].to_numpy(), as_matrix(columns["vector"])
+        for chunk in rows:
+            ids, wanted = chunk["id"].to_numpy(), np.minimum(chunk["wanted"].to_numpy(), len(partners))
+            scores = as_matrix(chunk["vector"]) @ matrix.T
+            scores.clip(-1, 1, out=scores)
+            scores *= appeal if sharpness == 1 else np.abs(scores) ** (sharpness - 1) * appeal
+            scores.round(6, out=scores)
+            scores[ids[:, None] == partners] = -np.inf
+            best = np.sort(np.partition(scores, -wanted.max(), axis=1)[:, -wanted.max() :], axis=1)
+            row, column = np.nonzero(scores >= best[np.arange(len(ids)), -wanted, None])
+            column = column[np.lexsort((-scores[row, column], row))]
+            kept = (np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]) & (ids[row] != partners[column])
+            row, column = row[kept], column[kept]
+            yield pa.table({"id": ids[row], "partner": partners[column], "score": scores[row, column]})
+
+    sides = asking.where(ASKS), offered.where(OFFERED)
+    return compare_in_tiles(*sides, sizes, compare, StructType.fromDDL(PARTNERS), by, key="id")

@@ -26,10 +26,11 @@ def compare_in_tiles(
     compare: Comparison,
     schema: StructType,
     by: Sequence[str] = (),
+    key: str = "song_id",
 ) -> DataFrame:
     """Run ``compare`` on blocks of both sides, so that within a group each two rows meet exactly once.
 
-    Rows are dealt into blocks by ``song_id``, and ``sizes`` are the group's row counts on the left and the right.
+    Rows are dealt into blocks by ``key``, and ``sizes`` are the group's row counts on the left and the right.
     Blocks are shuffled, never pairs; what leaves a tile is up to ``compare``.
     """
     tile = [*by, "_left_block", "_right_block"]
@@ -37,7 +38,7 @@ def compare_in_tiles(
     nothing = to_arrow_schema(schema).empty_table()
 
     def dealt(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("song_id"), own_blocks))
+        placed = side.withColumn(own, F.pmod(F.xxhash64(key), own_blocks))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
         # Renaming gives the columns identities of their own, as both sides may be the same table.
         return fan_out(copied.toDF(*copied.columns), *tile)
