@@ -34,7 +34,7 @@ def recommend_performers(
 ) -> DataFrame:
     """For each ``artist`` in ``collaborations``, the ``k`` best performers who are new to them.
 
-    The candidates are the performers in the composer's buckets, and those of ``fallback``, the result of
+    The candidates are the composer's ``close_partners``, and those of ``fallback``, the result of
     ``popular_performers``, which makes sure that there are enough.
     """
     artists, singers = (_people(pairs, role) for role in PAIR)
@@ -51,7 +51,8 @@ def recommend_performers(
 
     artists, singers = artists.join(tastes.toDF("id", "vector"), "id"), singers.join(voices, "id")
     asking = artists.selectExpr("id", "vector", f"partners + {k} AS wanted", "0D AS appeal")
-    close = close_partners(asking.union(singers.selectExpr("id", "vector", "0", "total")), sum(counts), sharpness)
+    members = asking.union(singers.selectExpr("id", "vector", "0", "total"))
+    close = close_partners(members, sum(counts), sharpness, used=k)
     close = close.join(artists, "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
     popular = fallback.join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
     popular = popular.withColumn("cosine", dot("taste", "vector"))

@@ -68,7 +68,7 @@ def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 
 def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """For each ``word`` of a fitted model, the ``k`` closest others (``neighbor``) that share a bucket with it."""
+    """For each ``word`` of a fitted model, the ``k`` closest others (``neighbor``) by ``close_partners``."""
     members = vectors.selectExpr("xxhash64(word) AS id", "vector", f"{k} AS wanted", "1D AS appeal")
     best = top_k(close_partners(members, vectors.count()), [F.desc("score"), "partner"], k, by=["id"])
     names = vectors.select(F.xxhash64("word").alias("id"), "word")
