@@ -25,18 +25,21 @@ from refrainery.sources.folders import RunFolder
 from refrainery.sources.tables import Tables
 
 MIN_LANGUAGE_SCORE = 0.3
+# Halfway between chance and the likelihood of a language's own training texts.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or have no learned language with a score of 0.3.
 
+    Gibberish and unlearned languages lean towards some learned language too, and go by ``MIN_LANGUAGE_FIT``.
     The model is learned from the labelled documents that are not held out. If there are none, nothing can be
     judged, and only the texts without a letter go.
     """
     model = fit_language_model(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(_wrapped(docs), model)
+    judged = identify_languages(_wrapped(docs), model, min_fit=MIN_LANGUAGE_FIT)
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

@@ -87,11 +87,15 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang",
     return LanguageModel(tuple(languages), np.log((1 - SMOOTHING) * own + SMOOTHING * pooled).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 4.0) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 4.0, min_fit: float | None = None
+) -> DataFrame:
     """Add ``languages`` (lang, share of the letters; largest first), its first as ``lang_pred``, and a ``score``.
 
     The score is the first language's share, times the probability that it fits better than the languages left
     out. A further language must raise the log-likelihood by ``penalty`` plus half the log of the text's words.
+    The score only compares the learned languages with each other. With ``min_fit``, a text whose ``absolute_fit``
+    to its languages is lower is ``und``.
 
     A null text, one without a letter, and every text under a model without languages is ``und`` with score 0.
     Languages that fit equally well go by name, as in an unknown script, which scores one over their number.
@@ -100,11 +104,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     names = model.languages
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    chance = -np.log(model.log_probabilities.shape[1])
+    usual_gains = (np.exp(model.log_probabilities) * model.log_probabilities).sum(axis=1) - chance
 
     def judge(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, LETTER_RULE)
         spelling = Spelling.of(words.vocabulary)
-        fits, sizes = spelling.fits(weights.value), spelling.letters() / LETTERS_PER_WORD
+        scores, grams = spelling.scores(weights.value)
+        fits = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)) + STRAY_WORD
+        gains, sizes = scores - chance * grams[:, None], spelling.letters() / LETTERS_PER_WORD
         verdicts = []
         for part in words.of_each_text():
             codes = words.codes[part]
@@ -113,6 +121,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 verdicts.append((UNDETERMINED, 0.0, []))
                 continue
             shares, score = infer_mixture(fits.take(codes, axis=0), size, penalty)
+            if min_fit is not None and absolute_fit(gains[codes], grams[codes], shares, usual_gains) < min_fit:
+                verdicts.append((UNDETERMINED, 0.0, []))
+                continue
             found = [(names[i], shares[i]) for i in np.argsort(-shares, kind="stable") if shares[i]]
             verdicts.append((found[0][0], score, found))
         return pa.array(verdicts, VERDICT)
@@ -146,6 +157,16 @@ def infer_mixture(fits: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[
     return all_shares, min(1.0, shares.max() / (1 + np.exp(alone - likelihood).sum()))
 
 
+def absolute_fit(gains: np.ndarray, grams: np.ndarray, shares: np.ndarray, usual_gains: np.ndarray) -> float:
+    """How likely a text is in its languages: 1 is like their training texts, and 0 no better than chance.
+
+    ``gains`` are each word's log-likelihoods above those of equally likely n-grams, and ``usual_gains`` each
+    language's mean gain per n-gram. A word counts in the best of the languages that have a share.
+    """
+    best = np.where(shares > 0, gains, -np.inf).argmax(axis=1)
+    return gains[np.arange(len(best)), best].sum() / (grams @ usual_gains[best])
+
+
 def _maximise(fits: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Expectation-maximisation: each word votes for the languages in proportion to their posterior."""
     votes = sizes / sizes.sum()
@@ -187,12 +208,12 @@ class Spelling:
             if back:
                 unbroken &= first != SPACE
 
-    def fits(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Each word's likelihood in each language, relative to its best. The orders overlap, so they are averaged."""
+    def scores(self, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log-likelihood per language, and its number of n-grams. The overlapping orders are averaged."""
         languages, buckets = log_probabilities.shape
         grams = list(self.grams(buckets.bit_length() - 1))
         scores = np.zeros((self.size, languages))
         for column, row in enumerate(log_probabilities):
             row = np.append(row, np.float32(0))
             scores[:, column] = np.bincount(self.owners, sum(row[found] for found in grams), self.size) / ORDERS
-        return np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)) + STRAY_WORD
+        return scores, np.bincount(self.owners, sum(found < buckets for found in grams), self.size) / ORDERS

@@ -3,6 +3,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from refrainery.llm import language, queries
 from refrainery.llm.language import fit_language_model, identify_languages
 from tests.llm.corpus import assert_other_columns_kept, docs_frame, numbered, with_clashing_columns
@@ -82,3 +83,16 @@ def test_held_out_documents_are_recognised(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_texts_in_no_learned_language_are_dropped(spark):
+    draw = random.Random(1)
+    # Made up for the test: random letters, a language that is not learned, and an unknown script.
+    gibberish = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(50))
+    unknown = [gibberish, "pieni koira juoksee joka aamu metsän halki järven rannalle", "μικρό σκυλί"]
+    known = [speak("aa", 3, 50), speak("bb", 200, 51), f"{speak('cc', 30, 52)} {speak('aa', 30, 53)}"]
+    rows = [(speak(lang, 50, seed), lang) for lang in SYLLABLES for seed in range(10)]
+    rows += [(text, None) for text in known + unknown]
+    docs = frame(spark, "doc_id bigint, text string, lang string", [(i, *row) for i, row in enumerate(rows)])
+    kept = {row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert {text for text, _ in rows} - kept == set(unknown)
