@@ -1,8 +1,8 @@
 """Finding the rows of a large CSV file in many tasks, although a quoted field may hold line breaks.
 
-Quotes inside a field are doubled, so a line starts a row exactly if an even number of quotes precede it. Each block
-of the file counts its own quotes, and its rows for both cases. A running sum over the blocks then tells each one
-which case holds, and how many rows come before it.
+A line starts a row unless it begins inside a quoted field. Each block of the file works out, for both ways in which
+it may begin, how it ends and how many rows it has. A pass over the blocks then tells each one which case holds, and
+how many rows come before it.
 """
 
 from __future__ import annotations
@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import broadcast_if_small, checkpoint_measured, table_bytes
 
-# A row as RFC 4180 has it: a field is either quoted as a whole or holds no quote and no line break.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+# A field is either quoted as a whole, or holds no line break and does not start with a quote.
+FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 ROW = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
-# Spark's from_csv takes this character for the end of a row.
-ROW_END = "\uffff"
 
 
 class CsvBlocks:
     """The lines of the CSV files at ``path``, and where their blocks stand.
 
-    ``regular`` says that all quotes stand where RFC 4180 puts them, so that counting them finds the rows.
+    ``regular`` says that every row consists of such fields as ``FIELD`` allows, so that the rows can be found.
     ``one_line_rows`` says that no field holds a line break.
     """
 
@@ -32,20 +30,20 @@ class CsvBlocks:
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
-            (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+            F.array(_ends_quoted(False), _ends_quoted(True)).alias("ends"),
             text.isin("", "\r").alias("blank"),
             text,
         )
         blocks, found = checkpoint_measured(
             _placed_blocks(self._lines), faults=F.sum("faults"), breaks=F.sum("breaks"), size=table_bytes()
         )
-        self._blocks = broadcast_if_small(blocks.select("file", "block", "quotes_before", "rows_before"), found["size"])
+        self._blocks = broadcast_if_small(blocks.select("file", "block", "case", "rows_before"), found["size"])
         self.regular, self.one_line_rows = not found["faults"], not found["breaks"]
 
     def rows(self, parts: int) -> DataFrame:
         """The ``text`` of every row of ``regular`` files, and its number (``row``) from 1 in its file."""
-        lines = self._lines.join(self._blocks, ["file", "block"])
-        lines = lines.withColumn("quoted", (F.col("quotes_before") + _sum_before("quotes", _in_block())) % 2 == 1)
+        lines = _with_beginnings(self._lines.join(self._blocks, ["file", "block"]), _in_block())
+        lines = lines.withColumn("quoted", F.col("begins")[F.col("case")] == 1)
         starts = _starts_row(F.col("quoted"))
         numbered = lines.withColumn("row", F.col("rows_before") + F.count_if(starts).over(_in_block()))
         pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
@@ -55,33 +53,51 @@ class CsvBlocks:
 
 
 def _placed_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: the quotes and rows before it, and its lines with misplaced quotes (``faults``) or ``breaks``."""
-    text, odd = F.col("value"), F.col("quotes") % 2 == 1
+    """Per block: its ``case``, the rows before it, and its malformed lines (``faults``) and ``breaks``."""
+    text, ends, begins = F.col("value"), F.col("ends"), F.col("begins")
 
-    def fits(quoted: bool) -> Column:
-        closed = F.concat_ws("", F.lit('"' * quoted), text, F.when(odd != quoted, '"'))
-        return closed.rlike(ROW) & ~text.contains(ROW_END)
+    def fits(case: int) -> Column:
+        return (ends[case] == 0) | F.concat(F.lit('"' * case), text, F.lit('"')).rlike(ROW)
 
-    def tally(quoted: Column) -> Column:
-        fitting = F.when(quoted, F.col("fits_inside")).otherwise(F.col("fits_outside"))
-        return F.struct(F.count_if(_starts_row(quoted)).alias("rows"), F.count_if(~fitting).alias("faults"))
+    def tally(case: int) -> Column:
+        starts, fitting = _starts_row(begins[case] == 1), F.col("fits")[begins[case]]
+        return F.struct(F.count_if(starts).alias("rows"), F.count_if(~fitting).alias("faults"))
 
-    flags = {"fits_inside": fits(True), "fits_outside": fits(False), "broken": odd | text.rlike(r"\r(?!\z)")}
-    turned = lines.withColumns(flags).drop("value").withColumn("turned", _sum_before("quotes", _in_block()) % 2 == 1)
-    blocks = turned.groupBy("file", "block").agg(
-        F.sum("quotes").alias("quotes"),
+    flags = {"fits": F.array(fits(0), fits(1)), "broken": (ends[0] == 1) | text.rlike(r"\r(?!\z)")}
+    lines = _with_beginnings(lines.withColumns(flags).drop("value"), _in_block())
+    blocks = lines.groupBy("file", "block").agg(
+        F.array(*(F.max_by(ends[begins[case]], "line") for case in (0, 1))).alias("ends"),
         F.count_if("broken").alias("breaks"),
-        F.array(tally(F.col("turned")), tally(~F.col("turned"))).alias("cases"),
+        F.array(tally(0), tally(1)).alias("tallies"),
     )
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = blocks.withColumn("quotes_before", _sum_before("quotes", in_file))
-    blocks = blocks.withColumn("case", F.col("cases")[(F.col("quotes_before") % 2).cast("int")])
-    left_open = F.sum("quotes").over(Window.partitionBy("file")) % 2
+    blocks = _with_beginnings(blocks, in_file).withColumns({"case": begins[0], "tally": F.col("tallies")[begins[0]]})
+    left_open = F.when(F.lead("block").over(in_file).isNull(), ends[F.col("case")]).otherwise(0)
     return blocks.withColumns(
-        {"rows_before": _sum_before("case.rows", in_file), "faults": F.col("case.faults") + left_open}
+        {"rows_before": _sum_before("tally.rows", in_file), "faults": F.col("tally.faults") + left_open}
     )
 
 
+def _ends_quoted(begins_quoted: bool) -> Column:
+    """0 if a line that begins that way completes a row, and otherwise 1."""
+    return (~F.concat(F.lit('"' * begins_quoted), "value").rlike(ROW)).cast("int")
+
+
+def _with_beginnings(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add whether each line or block ``begins`` inside quotes (1) or outside (0), for both beginnings of the first.
+
+    ``ends`` holds a piece's closing state for both of its own beginnings. So a piece keeps the state, turns it, or
+    settles it whatever it was, and only the turns since the last settling piece count.
+    """
+    outside, inside = F.col("ends")[0], F.col("ends")[1]
+    turned = pieces.withColumn("turn", (outside > inside).cast("int")).withColumn("turns", _sum_before("turn", window))
+    settling = F.when(outside == inside, outside + F.col("turns"))
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    settled = turned.withColumn("settled", F.last(settling, ignorenulls=True).over(earlier))
+    begins = (((F.coalesce("settled", F.lit(case)) + F.col("turns")) % 2).cast("int") for case in (0, 1))
+    return settled.withColumn("begins", F.array(*begins)).drop("turn", "turns", "settled")
+
+
 def _starts_row(quoted: Column) -> Column:
     """Whether a line starts a row, given whether it begins inside quotes. Blank lines between rows are none."""
     return ~quoted & ~F.col("blank")
