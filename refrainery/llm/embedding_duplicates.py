@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
+from refrainery.execution import empty_table, spread
 from refrainery.llm.components import components
 from refrainery.llm.crowds import TILE_SIDE, Crowds
 from refrainery.llm.frames import Scratch, stored
@@ -29,6 +29,8 @@ PROBES = 3
 # Each order shuffles every vector once. Larger tables need more orders, but never hold more than these on disk.
 ORDERS_PER_PASS = 6
 AUDIT_VALUES = 2**22
+# An audit draws vectors until this many of them have a true link.
+AUDIT_LINKED = 200
 MAX_ATTEMPTS = 5
 EDGES = "a bigint, b bigint, cosine double"
 
@@ -45,9 +47,11 @@ def embedding_duplicate_groups(
 
     Vectors are linked if they are found and their cosine, in double precision, is at least ``threshold``.
     ``component_id`` is the smallest id that can be reached by links, and a row is kept if that is its own.
-    The audit compares up to ``audit_size`` distinct vectors, chosen by hash, with all others. The recall is the
-    mean share of their links that was found, and 1 if they have none. Below ``min_recall`` the search is
-    widened, and after ``MAX_ATTEMPTS`` it fails.
+    The audit compares blocks of up to ``audit_size`` distinct vectors, chosen by hash, with all others, until
+    ``AUDIT_LINKED`` of them have a link or none is left; so the rarer links are, the longer it takes. It finds the
+    mean share of their links that was found, for vectors inside and outside crowds apart. The recall is the lower
+    share, and null if no two distinct vectors link. Below ``min_recall`` the search is widened, and after
+    ``MAX_ATTEMPTS`` it fails.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors
     of different lengths link. Equal vectors and repeated rows are linked to each other. A null id names a
@@ -73,7 +77,7 @@ def embedding_duplicate_groups(
                 F.coalesce(F.col("linked") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
                 component_id.alias("component_id"),
                 component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("recall"),
+                F.lit(recall).cast("double").alias("recall"),
             )
         )
 
@@ -95,8 +99,8 @@ class Descent:
         self.size, longest = self.points.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.width, self.steps, self.explored = longest or 1, 0, 0
 
-    def search(self, min_recall: float, audit_size: int) -> tuple[DataFrame, float]:
-        """(node, key, copies, linked, component_id) for every point, and the recall."""
+    def search(self, min_recall: float, audit_size: int) -> tuple[DataFrame, float | None]:
+        """(node, key, copies, linked, crowded, component_id) for every point, and the recall."""
         graph, orders = None, range(0)
         for _ in range(MAX_ATTEMPTS):
             orders = range(orders.stop, 2 * orders.stop or self._orders_needed())
@@ -104,7 +108,7 @@ class Descent:
                 graph = self._lists(self._seed(orders[first : first + ORDERS_PER_PASS]), graph)
             graph = self._descend(graph)
             groups = self._groups(graph)
-            if (recall := self._audit(groups, audit_size)) >= min_recall:
+            if (recall := self._audit(groups, audit_size)) is None or recall >= min_recall:
                 return groups, recall
         raise RuntimeError(f"the audited recall is {recall:.3f} after {orders.stop} projection orders")
 
@@ -189,6 +193,7 @@ class Descent:
         links = graph.where(F.col("cosine") >= self.threshold)
         named, counted = components(links, self.scratch), self._listed_counts(links)
         full = links.where(f"place = 1 AND links >= {LONGEST_LIST}").selectExpr("a AS node")
+        crowded = empty_table(graph.sparkSession, "node bigint, crowded boolean")
         if not full.isEmpty():
             named, crowds = self._join_crowds(graph, named, full)
             crowded = crowds.points.selectExpr("node", "true AS crowded")
@@ -198,8 +203,9 @@ class Descent:
         names = self.points.join(named, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = named.join(names.hint("rebalance"), "component")
         joined = self.points.join(named, "node", "left").join(totals, "node", "left").fillna(0, "linked")
+        joined = joined.join(crowded, "node", "left").fillna(False, "crowded")
         component_id = F.coalesce("component_id", "first_id").alias("component_id")
-        return self.scratch.table(joined.select("node", "key", "copies", "linked", component_id))
+        return self.scratch.table(joined.select("node", "key", "copies", "linked", "crowded", component_id))
 
     def _listed_counts(self, links: DataFrame) -> DataFrame:
         partners = self.points.selectExpr("node AS b", "copies")
@@ -221,11 +227,29 @@ class Descent:
         named = components(bridges.union(named), self.scratch)
         return named, crowds_of(full.union(bridges.select("a")), named)
 
-    def _audit(self, groups: DataFrame, audit_size: int) -> float:
-        """Count the true links of a bounded sample against all points, and compare with those found."""
+    def _audit(self, groups: DataFrame, audit_size: int) -> float | None:
+        """The lower of the recalls outside and inside crowds, whose exact counts would hide the others' misses."""
+        size = max(min(audit_size, AUDIT_VALUES // self.width), 1)
+        kinds = groups.groupBy("crowded").count().collect()
+        recalls = (self._recall(groups.where(F.col("crowded") == crowded), total, size) for crowded, total in kinds)
+        return min((recall for recall in recalls if recall is not None), default=None)
+
+    def _recall(self, groups: DataFrame, total: int, size: int) -> float | None:
+        """The mean share of true links found, drawing ``size`` of the ``total`` points of ``groups`` at a time."""
+        audited, shares, last = 0, 0.0, b""
+        for _ in range(0, total, size):
+            block = groups.where(F.col("key") > F.lit(last)).orderBy("key").limit(size).select("node")
+            drawn = self.points.join(F.broadcast(block), "node").select("node", "vector", "key").toArrow()
+            compared = self._true_links(drawn).join(groups, "node")
+            linked, found = compared.agg(F.count("*"), F.sum(F.col("linked") / F.col("actual"))).first()
+            audited, shares, last = audited + linked, shares + (found or 0), max(drawn["key"].to_pylist())
+            if audited >= AUDIT_LINKED:
+                break
+        return shares / audited if audited else None
+
+    def _true_links(self, drawn: pa.Table) -> DataFrame:
+        """(node, actual) for the ``drawn`` points that have links, counted against all points."""
         width, threshold = self.width, self.threshold
-        size = max(min(audit_size, AUDIT_VALUES // width), 1)
-        drawn = self.points.select("node", "vector", "key").orderBy("key").limit(size).toArrow()
         sample = self.points.sparkSession.sparkContext.broadcast(drawn)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,5 +264,4 @@ class Descent:
             yield pa.record_batch({"node": nodes[totals > 0], "actual": totals[totals > 0]})
 
         actual = self.points.select("node", "vector", "copies").mapInArrow(count, "node bigint, actual bigint")
-        audited = actual.groupBy("node").agg(F.sum("actual").alias("actual")).join(groups, "node")
-        return audited.agg(F.coalesce(F.avg(F.col("linked") / F.col("actual")), F.lit(1.0))).first()[0]
+        return actual.groupBy("node").agg(F.sum("actual").alias("actual"))

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from refrainery.llm import crowds, projections, queries
-from refrainery.llm.embedding_duplicates import Descent, embedding_duplicate_groups
+from refrainery.llm.embedding_duplicates import LONGEST_LIST, Descent, embedding_duplicate_groups
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, table_rows
 
@@ -97,3 +98,26 @@ def test_the_few_links_into_a_crowd_are_all_found(spark, size, links):
     matrix = np.concatenate([crowd, with_few_links(crowd, size, links)])
     result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))))
     assert_rows(result.select(*COLUMNS), brute_force(matrix))
+
+
+def test_the_recall_is_null_without_any_link(spark):
+    result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(np.eye(3).tolist()))))
+    assert_rows(result.select("recall"), [(None,)] * 3)
+
+
+def test_the_audit_draws_on_until_it_meets_rare_links(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "_descend", lambda self, graph: graph.where("cosine < 0.95"))
+    # The only linked pair is not among the first ten vectors drawn.
+    matrix = clusters(np.random.default_rng(12), [2, *[1] * 58], 0.01)
+    vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    assert embedding_duplicate_groups(vectors, min_recall=0, audit_size=10).first().recall == 0
+
+
+def test_a_crowd_does_not_hide_the_links_missed_outside_it(spark, monkeypatch):
+    def only_the_crowd(self, graph):
+        return graph.where("links > 1").withColumn("links", F.lit(LONGEST_LIST))
+
+    monkeypatch.setattr(Descent, "_descend", only_the_crowd)
+    matrix = clusters(np.random.default_rng(10), [200, 2], 0.01)
+    vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    assert embedding_duplicate_groups(vectors, min_recall=0).first().recall == 0
