@@ -38,9 +38,9 @@ def pack(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``, which bounds a task's working memory."""
-    starts = unpack(texts)[1][:-1] // SLICE_BYTES
+def slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``size`` bytes, which bounds a task's working memory."""
+    starts = unpack(texts)[1][:-1] // (size or SLICE_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(starts)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in zip(cuts, cuts[1:]))
 

@@ -102,10 +102,10 @@ class Scratch:
 
 
 def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The groups of a partition that is sorted by the integer ``key``; far cheaper than a UDF call for each."""
+    """The groups of a partition that is sorted by the column ``key``; far cheaper than a UDF call for each."""
     parts, current = [], None
     for batch in batches:
-        keys = batch[key].to_numpy()
+        keys = batch[key].to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)]).tolist()
         for start, end in zip(starts, [*starts[1:], len(keys)]):
             if parts and keys[start] != current:

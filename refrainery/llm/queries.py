@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrainery.execution import materialize, new_folder
+from refrainery.llm.alignment import align_tokens, score_links
 from refrainery.llm.decontamination import decontaminate
+from refrainery.llm.divergence import count_terms, source_distances, telling_terms
 from refrainery.llm.embedding_duplicates import embedding_duplicate_groups
 from refrainery.llm.frames import text_bytes, text_key
 from refrainery.llm.language import fit_language_model, held_out, identify_languages
 from refrainery.llm.near_duplicates import near_duplicate_groups
 from refrainery.llm.packing import cut_pieces, pack_pieces
+from refrainery.llm.quality import fit_quality_model, score_quality
 from refrainery.llm.repeated_spans import remove_repeated_spans
 from refrainery.llm.sanitization import IDENTIFIERS, KINDS, sanitize
 from refrainery.llm.sharding import balance_shards
@@ -106,3 +109,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers cut every document, and how usual the pairs of tokens that end together are."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), link="end")
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "pairs"}
+    counts = (F.size(listed).cast("bigint").alias(name) for name, listed in sizes.items())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = score_links(aligned.select("doc_id", *counts, digest, "pairs"))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's chance of being good, by a model of the labels of the three quarters that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", is_held_out.alias("held_out"), "score", predicted, "margin")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each language, how far every source is from each other one, and the ten terms that set it apart."""
+    counted = count_terms(read_table(spark, data_dir, "documents"))
+    pairs = source_distances(counted).selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(telling_terms(counted).selectExpr("lang", "source", "'term'", "term", "value", "rank"))

@@ -3,6 +3,7 @@
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 _BARE_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_LETTERS = r"'[^\x00-\x40\x5B-\x60\x7B-\x7F]+'"
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words FROM documents),
@@ -72,3 +73,36 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM (SELECT doc_id FROM docs) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCE = f"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, {_LETTERS}) AS terms
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS overall FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, overall, coalesce(own, 0) AS own FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS own FROM uses GROUP BY ALL) USING (lang, source, term)
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (own + 2)::HUGEINT // sum(own + 2) OVER (PARTITION BY lang, source) AS p,
+        1 + 1000000000 * (overall + 2)::HUGEINT // sum(overall + 2) OVER (PARTITION BY lang, source) AS q
+    FROM counts
+),
+sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT
+    FROM shares WHERE own > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""
