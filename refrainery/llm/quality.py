@@ -1,8 +1,9 @@
 """A quality classifier by compression (after Frank, Chui and Witten, 2000).
 
 One zstandard dictionary is built from good texts and one from bad ones. A text's margin is the number of bytes that
-the good dictionary saves over the bad one, per byte of text. Isotonic regression on margins that were measured out
-of fold turns it into a probability. Scoring needs no shuffle.
+the good dictionary saves over the bad one, per byte of text. All of a text is compressed, but a kilobyte at a time,
+since a long one would soon be its own dictionary. Isotonic regression on margins that were measured out of fold
+turns the margin into a probability. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -108,9 +109,11 @@ class Margins:
         self.bad, self.good = (zstandard.ZstdCompressor(LEVEL, known, write_dict_id=False) for known in loaded)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        contents = (text.as_buffer() for text in texts)
-        saved = ((len(self.bad.compress(own)) - len(self.good.compress(own))) / max(len(own), 1) for own in contents)
-        return np.fromiter(saved, float, len(texts))
+        return np.fromiter((self._of(text.as_py()) for text in texts), float, len(texts))
+
+    def _of(self, text: bytes) -> float:
+        passages = (text[start : start + PASSAGE_BYTES] for start in range(0, len(text), PASSAGE_BYTES))
+        return sum(len(self.bad.compress(part)) - len(self.good.compress(part)) for part in passages) / (len(text) or 1)
 
 
 class Pool(NamedTuple):
