@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, materialize
 from refrainery.functions.text import captured_number, empty_to_null, normalize_field, shifted, strip, strip_punctuation
 from refrainery.operators.relational import latest
 
@@ -98,6 +98,22 @@ def record_verdicts(files: DataFrame) -> DataFrame:
     return marked.select("file_id", "path", "song_id", "line_count", "copies", verdict)
 
 
+def judge_folder(files: DataFrame, line_separator: str = ".") -> DataFrame:
+    """One row per file of ``read_record_folder`` with its ``verdict``, and the five fields if that is 'current'.
+
+    ``7.txt``, ``007.txt`` and ``7.bak`` are versions of one song. The latest wins, by whole seconds, since not every
+    store keeps finer times, and then by name.
+    """
+    files = materialize(files.withColumn("line_count", F.array_size(lines_of("body"))).transform(with_faults))
+    valid = files.where(F.col("fault").isNull()).withColumn("second", F.unix_seconds("written_at"))
+    current = latest(valid.select("path", "song_id", "second", "body"), ["song_id"], ["second", "path"])
+    parsed = parse_records(current, line_separator).drop("song_id", "second").withColumn("standing", F.lit("current"))
+    empty = F.when((F.col("size_bytes") == 0) & F.col("song_id").isNotNull(), "empty")
+    verdict = F.coalesce(empty, "fault", "standing", F.lit("superseded")).alias("verdict")
+    described = F.col("path").alias("file_name"), "size_bytes", "song_id", "line_count", verdict
+    return files.join(parsed, "path", "left").select(*described, "name", "artist", "lyric", *CREDIT_COLUMNS)
+
+
 def record_path(song_id: str = "song_id") -> Column:
     return F.concat(F.col(song_id).cast("string"), F.lit(".txt"))
 

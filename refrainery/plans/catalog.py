@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from refrainery.execution import materialize, new_folder
 from refrainery.operators import catalog, records
 from refrainery.sources import text_files
-from refrainery.sources.folders import publish, publish_table
+from refrainery.sources.folders import Location, publish, publish_table
 from refrainery.sources.store import Change, Keyed, TableStore
 from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables
 
+log = logging.getLogger(__name__)
+
+PARSED_COLUMNS = ("song_id", "name", "artist", "lyric", "performers", "genres")
 STORED_CATALOG = {name: Keyed(SCHEMAS[name], ["song_id"]) for name in CATALOG_TABLES}
 
 
@@ -22,20 +26,34 @@ def normalize_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_separator: str = "."
 ) -> DataFrame:
     """Parse the ``record_files`` table into a CSV catalogue. A rerun replaces its three tables together."""
-    return _normalize(Tables(spark, data_dir)["record_files"], output_dir or new_folder(spark), line_separator)
+    parsed = materialize(records.current_records(Tables(spark, data_dir)["record_files"], line_separator))
+    text_files.replace_catalog_csv(spark, records.catalog_tables(parsed), output_dir or new_folder(spark))
+    return parsed.select(*PARSED_COLUMNS)
 
 
 def normalize_record_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_separator: str = "."
 ) -> DataFrame:
-    """Parse a folder of one-song text files into a CSV catalogue. A rerun replaces its three tables together."""
-    return _normalize(text_files.read_record_folder(spark, data_dir), output_dir or new_folder(spark), line_separator)
-
-
-def _normalize(files: DataFrame, output_dir: str, line_separator: str) -> DataFrame:
-    parsed = materialize(records.current_records(files, line_separator))
-    text_files.replace_catalog_csv(files.sparkSession, records.catalog_tables(parsed), output_dir)
-    return parsed.select("song_id", "name", "artist", "lyric", "performers", "genres")
+    """Parse a folder of one-song text files into a CSV catalogue, like ``record_folder_ingest``, and list its songs."""
+    judged = record_folder_ingest(spark, data_dir, output_dir or new_folder(spark), line_separator)
+    return judged.where("verdict = 'current'").select(*PARSED_COLUMNS)
+
+
+def record_folder_ingest(spark: SparkSession, input_dir: str, output_dir: str, line_separator: str = ".") -> DataFrame:
+    """Load a CSV catalogue from a folder of one-song text files, and account for every file in it.
+
+    Each file gets the first verdict that applies: 'bad_name', 'empty', 'unreadable', 'too_short', 'superseded' or
+    'current'. The current ones make up the catalogue, and all others are listed beside it in ``skipped_files``.
+    A rerun replaces the four tables together. The input folder is only read.
+    """
+    if f"{Location(spark, output_dir).qualified()}/".startswith(f"{Location(spark, input_dir).qualified()}/"):
+        raise ValueError("the output folder must lie outside the input folder")
+    judged = materialize(records.judge_folder(text_files.read_record_folder(spark, input_dir), line_separator))
+    skipped = judged.where("verdict != 'current'").drop(*records.FIELDS)
+    tables = records.catalog_tables(judged.where("verdict = 'current'")) | {"skipped_files": skipped}
+    text_files.replace_catalog_csv(spark, tables, output_dir)
+    log.info("files by verdict: %s", dict(judged.groupBy("verdict").count().collect()))
+    return judged
 
 
 def record_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

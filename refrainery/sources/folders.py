@@ -7,6 +7,7 @@ be replaced gets a new numbered version instead.
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import uuid
@@ -29,6 +30,16 @@ class Location:
         self.path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self.files = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def at(self, path) -> Location:
+        """Another path of the same file system, as its listing gives it."""
+        other = copy.copy(self)
+        other.path = path
+        return other
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self.files.makeQualified(self.path).toString()
+
     def exists(self) -> bool:
         return self.files.exists(self.path)
 
@@ -48,13 +59,16 @@ class Location:
         if target.exists() or not self.files.rename(self.path, target.path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self.files.open(self.path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         stream = self.files.create(self.path, False)
         try:
