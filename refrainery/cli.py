@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from refrainery.operators.crawl import Sites
 from refrainery.plans import catalog, crawl, graph, models, reports, runs, similarity, streams, wording
 from refrainery.session import build_session
+from refrainery.sources.folders import temporary_tables
 
 # How a parameter is read, by the first name in its annotation; any other is a single text.
 OPTION_KINDS = {
@@ -60,8 +61,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("refrainery").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"refrainery {name}"), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=40)
+    spark = build_session(f"refrainery {name}")
+    with temporary_tables(spark):
+        result = jobs()[name](spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=40)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 BROADCAST_BYTES = 64 * 1024 * 1024
 SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Where intermediate tables go while a ``temporary_tables`` block is open.
+TABLE_FOLDER: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +44,11 @@ def new_folder(spark: SparkSession, name: str = "output") -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table."""
+    return f"{TABLE_FOLDER.get() or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -60,7 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Loops that join a table to itself need this. A checkpoint inherits Spark's size estimate, which squares
     at each such join until planning spends its time on the arithmetic.
     """
-    path = new_folder(df.sparkSession, "table")
+    path = new_table_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -116,5 +124,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     shared_folder(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

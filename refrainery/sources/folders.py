@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refrainery.execution import new_folder
+from refrainery.execution import TABLE_FOLDER, new_folder
 
 Writer = Callable[[str], Any]
 VERSION_NAME = re.compile(r"v([0-9]{8,})")
@@ -118,6 +118,21 @@ def scratch_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         made.files.delete(made.path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of the enclosed work in a new folder, and remove that folder afterwards.
+
+    A result is lazy and rests on such tables, so write it or collect it before the block ends.
+    """
+    made = Location(spark, folder := new_folder(spark, "tables"))
+    outer = TABLE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        TABLE_FOLDER.reset(outer)
+        made.files.delete(made.path, True)
+
+
 def versions(spark: SparkSession, folder: str) -> list[int]:
     matches = map(VERSION_NAME.fullmatch, Location(spark, folder).children())
     return sorted(int(match[1]) for match in matches if match)

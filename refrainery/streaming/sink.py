@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from refrainery.sources.folders import scratch_table
+from refrainery.sources.folders import scratch_table, temporary_tables
 from refrainery.sources.store import Change, TableStore
 
 
@@ -22,7 +22,7 @@ def into_store(
 
     def commit(batch: DataFrame, number: int) -> None:
         # A replayed batch is read as well, because that is what advances the stream's own state.
-        with scratch_table(store.spark, batch) as arrived:
+        with temporary_tables(store.spark), scratch_table(store.spark, batch) as arrived:
             if store.commits() == number:
                 store.upsert(changes(arrived))
             elif store.commits() != number + 1:
