@@ -1,8 +1,7 @@
 """Masking of personal data, and of the words that would give it away, with built-in functions only.
 
-Patterns find the identifiers. Masking them is not enough where the words around one occur nowhere else in the
-corpus. As in C-sanitisation (Sánchez and Batet, 2016), a term discloses an entity by their pointwise mutual
-information, and is risky if that reaches a given share of the entity's own information content.
+Patterns find the identifiers. Masking them is not enough where a name or a key that goes with one stays behind,
+in the same text or in any other. ``disclosure`` finds those terms.
 """
 
 from __future__ import annotations
@@ -10,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
+from refrainery.execution import broadcast_if_small, spread, table_bytes
+from refrainery.llm.disclosure import STEM_LETTERS, TERM, disclosing_terms, random_keys, stem, term_frequencies, terms_of
 from refrainery.llm.frames import Scratch, attach, stored, text_key
 from refrainery.llm.spans import bind, covered_before, matches, replace_spans
 
@@ -23,9 +23,6 @@ IDENTIFIERS = {
 }
 GENERALISED, REMOVED = "generalised", "removed"
 KINDS = (*IDENTIFIERS, GENERALISED, REMOVED)
-TERM = r"[\p{L}\p{M}\p{N}]+"
-# A term is generalised to its first letters.
-STEM_LETTERS, STEM_MARK = 2, "…"
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -61,92 +58,86 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
-def sanitize(docs: DataFrame, disclosure: float = 0.9, min_support: int = 1, text: str = "text") -> DataFrame:
+def sanitize(
+    docs: DataFrame, disclosure: float = 0.9, min_support: int = 2, key_bits: float = 24.0, text: str = "text"
+) -> DataFrame:
     """Add ``spans`` (start, end, kind, replacement; in code points, by start) and ``clean_text`` with them replaced.
 
-    Every identifier is a protected entity, and is replaced by its kind, as in ``[EMAIL]``. In the texts that
-    name an entity, a term is risky if it reveals at least the share ``disclosure`` of the entity's information.
-    That includes a name or a key that occurs in one such text and nowhere else; a ``min_support`` above 1 spares
-    the terms that are seen with the entity in fewer different texts. A risky term is generalised to its first
-    letters, or removed if even they are risky. All documents count towards the probabilities, and a text without
-    an identifier is never changed.
+    Every identifier is a protected entity, and is replaced by its kind, as in ``[EMAIL]``. A term is risky if it
+    reveals at least the share ``disclosure`` of an entity's information, and the two are seen together in at least
+    ``min_support`` independent texts. It is generalised to its first letters, or removed if even they are risky. That
+    happens in every text, whether or not it names the entity. A long string of letters and digits that is ``key_bits``
+    likelier to be random than a word of the corpus is a key, and is removed even if it is seen once.
 
-    A null or empty text has no spans and stays as it is. Texts are read whole. Repeated rows count as documents,
-    but not as support, and get equal results. Overlapping spans are replaced as one, under the first's kind.
-    An empty table stays empty. Other columns pass through, except that a result replaces one of its name.
+    A null or empty text has no spans and stays as it is. Texts are read whole, and all of them count towards the
+    probabilities. Repeated rows get equal results; like near copies, they are together one sighting of an entity.
+    Overlapping spans are replaced as one, under the first's kind. An empty table stays empty. Other columns pass
+    through, except that a result replaces one of its name.
     """
+    if not 0 < disclosure <= 1 or min_support < 1:
+        raise ValueError("the disclosure must be above 0 and at most 1, and the support at least 1")
     texts = spread(docs.select(F.col(text).alias("text")))
     with Scratch(docs.sparkSession) as scratch:
         suspects = texts.where(F.col("text").rlike("[0-9@]")).groupBy("text").agg(F.count("*").alias("copies"))
         found = suspects.select(text_key("text").alias("key"), "*", identifiers(F.col("text")).alias("identifiers"))
         named = scratch.table(found).where(F.size("identifiers") > 0)
-        risky = scratch.table(_risky_terms(texts, named, docs.count(), disclosure, min_support, scratch))
-        spans = stored(_all_spans(named, risky))
+        naming = named.select("key", "text", "copies", _entities("identifiers").alias("entities"))
+        frequencies = scratch.table(term_frequencies(texts))
+        risky = scratch.table(disclosing_terms(naming, frequencies, docs.count(), disclosure, min_support, scratch))
+        treatments = scratch.table(_treatments(risky, random_keys(frequencies, key_bits, scratch)))
+        findings = stored(named.select("key", "identifiers").join(_occurrences(texts, treatments), "key", "full"))
 
-    marked, name = attach(docs, text_key(text), spans)
-    found = F.coalesce(F.col(name)["spans"], F.array().cast(SPANS_TYPE))
-    cleaned = replace_spans(F.col(text), found, lambda span: span["replacement"])
-    return marked.withColumns({"spans": found, "clean_text": cleaned}).drop(name)
+    marked, name = attach(docs, text_key(text), findings)
+    marked = marked.withColumn(name, _spans(F.col(text), F.col(name)["identifiers"], F.col(name)["terms"]))
+    cleaned = replace_spans(F.col(text), F.col(name), lambda span: span["replacement"])
+    return marked.withColumns({"spans": F.col(name), "clean_text": cleaned}).drop(name)
 
 
 def _record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _stem(term: Column) -> Column:
-    return F.concat(F.substring(term, 1, STEM_LETTERS), F.lit(STEM_MARK))
+def _entities(found: str) -> Column:
+    """The distinct entities among identifiers, whatever their case and spacing."""
 
+    def entity(one: Column) -> Column:
+        digits = F.regexp_replace(one["value"], "[^0-9]", "")
+        spelling = F.when(one["kind"].isin("card", "phone"), digits).otherwise(F.lower(one["value"]))
+        return F.concat_ws(":", one["kind"], spelling)
 
-def _terms_and_stems(text: str) -> Column:
-    """One row for each distinct lower-cased term of a text, and for each of their generalisations."""
-    terms = F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
-    return F.explode(bind(terms, lambda terms: F.array_union(terms, F.transform(terms, _stem)))).alias("term")
+    return F.array_distinct(F.transform(found, entity))
 
 
-def _risky_terms(
-    texts: DataFrame, named: DataFrame, total: int, disclosure: float, min_support: int, scratch: Scratch
-) -> DataFrame:
-    """(key, term) for the terms and stems that disclose an entity of the text ``key``."""
-    value, kind = F.col("value"), F.col("kind")
-    spelling = F.when(kind.isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value))
-    mentions = named.select("key", "copies", F.inline("identifiers"))
-    mentions = mentions.select("key", "copies", F.concat_ws(":", kind, spelling).alias("entity")).distinct()
-    # Entities that occur in the same texts have the same statistics. Folding them keeps long address lists cheap.
-    profile = F.bit_xor(F.xxhash64("key")).alias("profile")
-    support = F.count("*").alias("texts")
-    entities = mentions.groupBy("entity").agg(profile, F.sum("copies").alias("entity_docs"), support)
-    entities = scratch.table(entities.where(F.col("texts") >= min_support))
-    protected = scratch.table(mentions.join(entities, "entity").select("key", "profile", "entity_docs").distinct())
-
-    contexts = named.join(protected, "key").select("key", "copies", "profile", "entity_docs", _terms_and_stems("text"))
-    together = contexts.groupBy("profile", "entity_docs", "term").agg(F.sum("copies").alias("both"), support)
-    frequencies = texts.select(_terms_and_stems("text")).groupBy("term").agg(F.count("*").alias("term_docs"))
-    information = F.log(total / F.col("entity_docs"))
-    mutual_information = information + F.log(F.col("both") / F.col("term_docs"))
-    # A common word occurs with every entity. The rebalance lets adaptive execution split the join on it.
-    scored = together.where(F.col("texts") >= min_support).join(frequencies.hint("rebalance"), "term")
-    revealing = scored.where((mutual_information > 0) & (mutual_information >= disclosure * information))
-    return contexts.join(revealing, ["profile", "term"], "left_semi").select("key", "term").distinct()
-
-
-def _all_spans(named: DataFrame, risky: DataFrame) -> DataFrame:
-    """(key, spans): the identifiers of each text, and its risky terms outside them."""
-    words = named.join(risky, "key", "left_semi").select("key", F.inline(matches(F.col("text"), TERM)))
-    words = words.withColumn("term", F.lower("value")).join(risky, ["key", "term"], "left_semi")
-    risky_stems = risky.selectExpr("key", "term AS stem", "true AS stem_is_risky")
-    words = words.withColumn("stem", _stem(F.col("term"))).join(risky_stems, ["key", "stem"], "left")
-    can_generalise = F.col("stem_is_risky").isNull() & (F.length("value") > STEM_LETTERS)
-    span = _record(
-        start=F.col("start"),
-        end=F.col("end"),
-        kind=F.when(can_generalise, GENERALISED).otherwise(REMOVED),
-        replacement=F.when(can_generalise, _stem(F.col("value"))).otherwise(""),
-    )
-    added = words.groupBy("key").agg(F.collect_list(span).alias("terms"))
-
-    def masked(found: Column) -> Column:
-        mask = F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
-        return _record(start=found["start"], end=found["end"], kind=found["kind"], replacement=mask)
+def _treatments(risky: DataFrame, keys: DataFrame) -> DataFrame:
+    """(term, kind): whether each risky term and each key is generalised or removed."""
+    stemmed = risky.withColumn("stem", stem(F.col("term")))
+    stemmed = stemmed.join(risky.selectExpr("term AS stem", "true AS stem_is_risky"), "stem", "left")
+    can_stay = (F.col("stem_is_risky").isNull() & (F.length("term") > STEM_LETTERS)).alias("can_stay")
+    judged = stemmed.select("term", can_stay).union(keys.select("term", F.lit(False)))
+    return judged.groupBy("term").agg(F.when(F.bool_and("can_stay"), GENERALISED).otherwise(REMOVED).alias("kind"))
+
+
+def _occurrences(texts: DataFrame, treatments: DataFrame) -> DataFrame:
+    """(key, terms): the terms of each text that are to be treated, as their ``place`` among its terms and ``kind``."""
+    split = texts.select(text_key("text").alias("key"), terms_of("text").alias("terms"))
+    terms = split.select("key", F.posexplode_outer("terms").alias("place", "term"))
+    found = terms.join(broadcast_if_small(treatments, treatments.agg(table_bytes("term")).first()[0]), "term")
+    return found.drop("term").distinct().groupBy("key").agg(F.collect_list(F.struct("place", "kind")).alias("terms"))
+
+
+def _spans(text: Column, found: Column, treated: Column) -> Column:
+    """The spans of the identifiers ``found`` in a text, and of its ``treated`` terms outside them."""
+
+    def masked(one: Column) -> Column:
+        mask = F.concat(F.lit("["), F.upper(one["kind"]), F.lit("]"))
+        return _record(start=one["start"], end=one["end"], kind=one["kind"], replacement=mask)
+
+    def replaced(term: Column, kind: Column) -> Column:
+        replacement = F.when(kind == GENERALISED, stem(term["value"])).otherwise("")
+        return _record(start=term["start"], end=term["end"], kind=kind, replacement=replacement)
+
+    def located(terms: Column) -> Column:
+        return F.transform(treated, lambda one: replaced(terms[one["place"]], one["kind"]))
 
     def is_term(span: Column) -> Column:
         return span["kind"].isin(GENERALISED, REMOVED)
@@ -155,7 +146,7 @@ def _all_spans(named: DataFrame, risky: DataFrame) -> DataFrame:
         kept = F.zip_with(spans, covered_before(spans), lambda s, end: F.when(~is_term(s) | (s["end"] > end), s))
         return F.filter(kept, lambda span: span.isNotNull())
 
-    both = F.concat(F.transform("identifiers", masked), F.coalesce("terms", F.array().cast(SPANS_TYPE)))
+    parts = F.transform(found, masked), F.when(treated.isNotNull(), bind(matches(text, TERM), located))
+    both = F.concat(*(F.coalesce(part, F.array().cast(SPANS_TYPE)) for part in parts))
     keyed = F.transform(both, lambda s: _record(start=s["start"], later=is_term(s), shorter=-s["end"], span=s))
-    spans = bind(F.sort_array(keyed)["span"], outside_identifiers)
-    return named.join(added, "key", "left").select("key", spans.alias("spans"))
+    return bind(F.sort_array(keyed)["span"], outside_identifiers)

@@ -1,13 +1,23 @@
-"""All names, addresses and numbers in these tests are made up."""
+"""All names, addresses, keys and numbers in these tests are made up."""
 
 import hashlib
 import math
 import random
 import re
 
-from refrainery.llm import queries
+import pytest
+
+from refrainery.llm import disclosure, queries
 from refrainery.llm.sanitization import sanitize
-from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, docs_frame, numbered, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_other_columns_kept,
+    docs_frame,
+    edited,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, physical_plan, table_rows, write_tables
 
 PLAIN_PATTERNS = {
@@ -67,22 +77,73 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert set(result[203:]) == {"the lone Xanadu is [EMAIL]"}
 
 
-def test_the_risky_terms_are_those_of_brute_force(spark):
+@pytest.mark.parametrize("directory_entities", [0, 2, 16], ids=["all directories", "some", "none"])
+def test_the_risky_terms_are_those_of_brute_force(spark, monkeypatch, directory_entities):
+    monkeypatch.setattr(disclosure, "DIRECTORY_ENTITIES", directory_entities)
     draw = random.Random(5)
-    texts = [[f"w{int(draw.paretovariate(0.5))}" for _ in range(20)] for _ in range(300)]
-    entities = [f"+1-555-000-{draw.randrange(25):04}" for _ in range(60)] + [None] * 240
-    texts, entities = texts + texts[:5], entities + entities[:5]
-
-    def discloses(word, entity):
-        holders = [own for words, own in zip(texts, entities) if word in words]
-        information = math.log(len(texts) / entities.count(entity))
-        return information + math.log(holders.count(entity) / len(holders)) >= 0.9 * information
-
-    rows = numbered([*words, "at", entity] if entity else [*words, "at"] for words, entity in zip(texts, entities))
-    result = sanitize(docs_frame(spark, rows)).orderBy("doc_id").collect()
-    found = [[row.text[span.start : span.end] for span in row.spans if span.kind != "phone"] for row in result]
-    assert found == [[w for w in words if entity and discloses(w, entity)] for words, entity in zip(texts, entities)]
-    assert any(found)
+    people = [draw.sample(range(60), draw.choice([1, 1, 2, 5])) for _ in range(100)] + [[]] * 300
+    texts = [[f"w{int(draw.paretovariate(0.5)) % 10**6}" for _ in range(20)] for _ in people]
+    for words, own in zip(texts, people):
+        words += [f"w{n}x" for n in own if draw.random() < 0.7] + [f"w{draw.randrange(400)}x"]
+
+    def discloses(word, person):
+        holders = [own for words, own in zip(texts, people) if word in words]
+        both = sum(person in own for own in holders)
+        information = math.log(len(texts) / sum(person in own for own in people))
+        return both >= 2 and information + math.log((both - 0.5) / len(holders)) >= 0.9 * information
+
+    risky = {word for words, own in zip(texts, people) for word in words if any(discloses(word, n) for n in own)}
+    rows = numbered([*words, *(f"+1-555-000-{n:04}," for n in own)] for words, own in zip(texts, people))
+    for row in sanitize(docs_frame(spark, rows + rows[:5])).collect():
+        found = [row.text[span.start : span.end] for span in row.spans if span.kind != "phone"]
+        assert found == [word for word in texts[row.doc_id] if word in risky]
+    assert 10 < len(risky) < 60
+
+
+def test_a_risky_name_goes_from_a_text_without_the_identifier_too(spark):
+    told = [f"note {number}: Quillon Zyx writes from ann@x.test" for number in range(20)]
+    others = [f"note {number}: the quiet man writes from home" for number in range(200)]
+    result = cleaned(spark, [*told, "note: Quillon Zyx was there", *others])
+    assert result[:20] == [f"note {number}: Qu…  writes from [EMAIL]" for number in range(20)]
+    assert result[20:] == ["note: Qu…  was there", *others]
+
+
+def test_one_sighting_discloses_nothing_however_often_it_is_mirrored(spark):
+    page = prose(1, 200)
+    mirrors = [" ".join([*edited(page, seed % 8, seed), "ann@x.test"]) for seed in range(100)]
+    texts = [*mirrors, "a lone Xanadu bob@x.test", *(" ".join(prose(seed, 100)) for seed in range(2, 300))]
+    assert cleaned(spark, texts) == [re.sub(r"\S+@x.test", "[EMAIL]", text) for text in texts]
+
+
+def test_keys_go_and_ordinary_words_stay(spark, sample_dir):
+    keys = ["9f86d081884c7d659a2feaa0c55ad015", "QXJZKWVBGYPFMQZXJKVW", "Zx81KqT4vBn7Lw20"]
+    texts = [*(f"secret={key};" for key in keys), *(row[1] for row in table_rows(sample_dir, "documents"))]
+    rows = sanitize(docs_frame(spark, numbered(texts))).orderBy("doc_id").collect()
+    assert [row.clean_text for row in rows[:3]] == ["secret=;"] * 3
+    assert not any(re.search("[0-9a-f]{40}", row.clean_text) for row in rows)
+    changed = [row.text[span.start : span.end] for row in rows[3:] for span in row.spans]
+    words = sum(len(row.text.split()) for row in rows if row.spans)
+    assert sum(map(str.isalpha, changed)) <= 0.002 * words
+
+
+@pytest.mark.parametrize("pages", [1, 3])
+def test_the_rows_joined_follow_the_length_of_a_directory(spark, monkeypatch, pages):
+    frame_type, joined = type(spark.range(0)), []
+    join = frame_type.join
+
+    def counting(*arguments):
+        joined.append((result := join(*arguments)).count())
+        return result
+
+    def work(size):
+        joined.clear()
+        entries = [f"Name{n} user{n}@x.test" for n in range(size)]
+        directories = [" ".join(random.Random(page).sample(entries, size)) for page in range(pages)]
+        assert not re.search("Name|user", "".join(cleaned(spark, [*directories, *entries, *["filler"] * size])))
+        return sum(joined)
+
+    monkeypatch.setattr(frame_type, "join", counting)
+    assert work(600) <= 2.1 * work(300)
 
 
 def test_a_term_is_safe_once_enough_other_documents_use_it(spark):
@@ -100,7 +161,7 @@ def test_overlaps_odd_texts_and_very_long_ones(spark):
         many: " or ".join(["[IP]"] * 5000),
         **{text: text for text in ODD_TEXTS},
     }
-    assert cleaned(spark, list(cases), min_support=3) == list(cases.values())
+    assert cleaned(spark, list(cases)) == list(cases.values())
 
 
 def test_other_columns_stay_and_an_empty_table_is_empty(spark):
