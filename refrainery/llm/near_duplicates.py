@@ -1,8 +1,9 @@
 """Near-duplicate texts, by the Jaccard similarity of their word shingles.
 
 Equal texts are folded first. Each remaining text is confirmed against a few of its neighbours in an LSH forest,
-which links a crowd of any size with work in proportion to it. Every candidate that is still in another component
-is then confirmed too, so that nothing is capped. Links are always confirmed on the full sets.
+which links a crowd of any size with work in proportion to it. Nothing is capped after that: a sparse root is one
+region, whose other pairs are confirmed too, and under a crowded root an exact prefix filter says who can still link.
+Links are always confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -14,16 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrainery.execution import spread
 from refrainery.functions.sets import SetIndex, chunks, pack, unpack
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, window_hashes
 from refrainery.llm.components import components, least_reachable
 from refrainery.llm.frames import Scratch, attach, free_name, keyed_texts, stored, text_key
 from refrainery.llm.lsh_forest import Forest, minhash
+from refrainery.llm.prefix_filter import Prefixes
 from refrainery.llm.tiles import map_tiles, part_of_node
 from refrainery.operators.relational import both_ways
 
 WORD_RULE = byte_rule(WHITESPACE, fold_case=True)
-SHINGLES_PER_BLOCK = 200_000
+CROWDED_ROOT = 32
+SHINGLES_PER_BLOCK, SHINGLES_PER_BUNDLE = 200_000, 6_000
 # What a text counts for beyond its shingles, which bounds the texts of a block.
 SHINGLES_PER_TEXT = 200
 RANDOM_NEIGHBOURS = 2
@@ -110,17 +114,19 @@ def _find_groups(
     distinct = scratch.table(distinct.select("first.node", "key", "first", "copies"))
 
     members = scratch.table(_members(rows.join(distinct, "node", "left_semi"), forest))
-    owners = members.selectExpr("node", "key AS own_key", "doc_id AS own_id")
+    crowded = "size(trees) > size(sparse_trees) AS crowded"
+    owners = members.selectExpr("node", "key AS own_key", "doc_id AS own_id", crowded)
     own_text = [F.col("key") == F.col("own_key"), F.col("doc_id").eqNullSafe(F.col("own_id"))]
-    member_texts = scratch.table(texts.join(owners, own_text).select("node", "text").dropDuplicates(["node"]))
+    member_texts = scratch.table(texts.join(owners, own_text).select("node", "crowded", "text").distinct())
 
     def confirmed(candidates: DataFrame) -> DataFrame:
-        return scratch.table(_confirm(candidates, member_texts, width, forest.percent))
+        return scratch.table(_confirm(candidates, member_texts.drop("crowded"), width, forest.percent))
 
-    links = confirmed(_a_few_each(forest.neighbours(members), members.select("node", "block")))
-    linked = components(links, scratch)
+    prefixes = Prefixes.of(_shingled(member_texts.where("crowded"), width), forest.percent, scratch)
+    likeliest = _a_few_each(forest.neighbours(members)).union(prefixes.likeliest_partners())
+    linked = components(confirmed(_in_bundles(likeliest, members)), scratch)
     placed = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = confirmed(forest.strangers(scratch.table(placed)))
+    further = confirmed(_open_candidates(scratch.table(placed), forest, prefixes, scratch))
     if not further.isEmpty():
         linked = components(linked.toDF("a", "b").union(further), scratch)
 
@@ -134,35 +140,60 @@ def _find_groups(
 
 
 def _members(distinct: DataFrame, forest: Forest) -> DataFrame:
-    """The texts that share a root with another, with those ``trees`` and a ``block`` of likely partners."""
+    """The texts that share a root with another, with those ``trees`` and the ``sparse_trees`` among them.
+
+    Likely partners are dealt into the same large ``block`` and the same small ``bundle``.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")
     roots = distinct.select("node", "signature", tree).select("node", "tree", forest.root(F.col("tree")).alias("root"))
     shared = roots.groupBy("root").agg(F.min("node").alias("family"), F.count("*").alias("n")).where("n > 1")
     # The rebalance lets adaptive execution split the join on a crowded root.
-    sharing = roots.join(shared.hint("rebalance"), "root")
-    per_text = sharing.groupBy("node").agg(F.collect_list("tree").alias("trees"), F.min("family").alias("family"))
+    per_text = roots.join(shared.hint("rebalance"), "root").groupBy("node")
+    sparse_trees = F.collect_list(F.when(F.col("n") <= CROWDED_ROOT, F.col("tree"))).alias("sparse_trees")
+    per_text = per_text.agg(F.collect_list("tree").alias("trees"), sparse_trees, F.min("family").alias("family"))
     members = distinct.join(per_text, "node")
-    load = F.sum(F.col("n_shingles") + SHINGLES_PER_TEXT)
-    families = members.groupBy("family").agg(F.ceil(load / SHINGLES_PER_BLOCK).alias("blocks"))
-    block = F.xxhash64("family", part_of_node(F.col("blocks")))
-    return members.join(families.hint("rebalance"), "family").withColumn("block", block).drop("family", "blocks")
+    families = members.groupBy("family").agg(F.sum(F.col("n_shingles") + SHINGLES_PER_TEXT).alias("load"))
+    sizes = {"block": SHINGLES_PER_BLOCK, "bundle": SHINGLES_PER_BUNDLE}
+    lots = {name: F.xxhash64("family", part_of_node(F.ceil(F.col("load") / size))) for name, size in sizes.items()}
+    return members.join(families.hint("rebalance"), "family").withColumns(lots).drop("family", "load")
+
+
+def _shingled(texts: DataFrame, width: int) -> DataFrame:
+    def shingle(batch: pa.Array) -> pa.Array:
+        return pa.array((own.view(np.int64) for own in shingle_sets(batch, width)), pa.list_(pa.int64()))
+
+    return spread(texts).select("node", per_slice(shingle, "array<bigint>")("text").alias("shingles"))
 
 
-def _a_few_each(neighbours: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each text's most promising neighbour, and some at random, which is enough to connect a crowd."""
+def _a_few_each(neighbours: DataFrame) -> DataFrame:
+    """(a, b): each text's most promising neighbour, and some at random, which is enough to connect a crowd."""
     drawn = (F.min_by("b", F.xxhash64("a", "b", F.lit(draw))) for draw in range(RANDOM_NEIGHBOURS))
     some = F.array(F.max_by("b", "agreement"), *drawn).alias("some")
     chosen = both_ways(neighbours, ("a", "b")).groupBy("a").agg(some)
-    pairs = chosen.select("a", F.explode(F.array_distinct("some")).alias("b"))
-    placed = pairs.join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
-    return placed.select("block_a", "block_b", F.array("a", "b").alias("nodes"))
+    return chosen.select("a", F.explode(F.array_distinct("some")).alias("b"))
+
+
+def _in_bundles(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) as candidates (tile, nodes), with one tile for each bundle of ``a``."""
+    placed = pairs.join(members.selectExpr("node AS a", "bundle AS tile"), "a")
+    return placed.select("tile", F.array("a", "b").alias("nodes"))
+
+
+def _open_candidates(placed: DataFrame, forest: Forest, prefixes: Prefixes, scratch: Scratch) -> DataFrame:
+    """(tile, nodes) for all that may still link two components of ``placed``, with one tile for each two blocks."""
+    known, blocks = placed.select("node", "component"), placed.select("node", "block")
+    undecided = prefixes.undecided(known, scratch).withColumn("undecided", F.lit(True))
+    searched = placed.join(undecided, "node", "left").withColumn("trees", F.expr("if(undecided, trees, sparse_trees)"))
+    rare = prefixes.rare_pairs(known).join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
+    found = forest.strangers(scratch.table(searched)).union(rare.select("block_a", "block_b", F.array("a", "b")))
+    tile = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b"))
+    return found.select(tile.alias("tile"), "nodes")
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the similar texts among ``candidates`` (block_a, block_b, nodes).
+    """Links (a, b) that connect the similar texts among ``candidates`` (tile, nodes).
 
-    The candidates between two blocks form a tile, to which each of their texts travels once. There the full sets
-    are intersected, and only one link per text comes back.
+    Each text travels once to a tile. There the full sets are intersected, and only one link per text comes back.
     """
 
     def confirm(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -176,6 +207,5 @@ def _confirm(candidates: DataFrame, texts: DataFrame, width: int, percent: int)
         leaders = nodes[least_reachable(*np.nonzero(np.triu(np.concatenate(similar), 1)), len(nodes))]
         yield pa.record_batch({"a": nodes, "b": leaders}).filter(nodes != leaders)
 
-    tile = F.xxhash64(F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("tile")
-    needed = candidates.groupBy(tile).agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    needed = candidates.groupBy("tile").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     return map_tiles(needed.select("tile", F.explode("nodes").alias("node")).join(texts, "node"), confirm, LINKS)

@@ -1,0 +1,77 @@
+"""Lossless prefix filtering for the sets that crowd a root of the forest (after Xiao, Wang, Lin and Yu, 2008).
+
+Pages of one template resemble each other through its shingles, so MinHash proposes nearly all their pairs even if
+none reaches the threshold. Here each set is read from its rarest shingle on. Two sets overlap in no more than what is
+left of either at the first shingle that they share, so a page with enough wording of its own meets nobody.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from refrainery.llm.frames import Scratch
+
+# The pairs of a shingle are listed if it is in at most this many prefixes.
+FEW_HOLDERS = 16
+FITTING = "size <= other_room AND other_size <= room"
+
+
+@dataclass(frozen=True)
+class Prefixes:
+    """Stored ``entries`` (node, shingle, size, room, holders): the shingles that a set can share first with a partner.
+
+    ``room`` is the size of the largest such partner, and ``holders`` the number of entries with the shingle.
+    """
+
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, sets: DataFrame, percent: int, scratch: Scratch) -> Prefixes:
+        """From ``sets`` (node, shingles), for partners with a Jaccard similarity of ``percent``."""
+        held = sets.select("node", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        # A shingle of one set alone comes first in it and is shared with nobody.
+        shared = held.join(scratch.table(held.groupBy("shingle").count().where("count > 1")), "shingle")
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")
+        prefix = shared.withColumn("left", left).where(f"100 * left >= {percent}L * size")
+        room = f"({100 + percent} * left) div {percent} - size AS room"
+        prefix = scratch.table(prefix.selectExpr("node", "shingle", "size", room))
+        holders = prefix.groupBy("shingle").agg(F.count("*").alias("holders"), *_most_favourable())
+        fitting = prefix.join(holders.where("holders > 1").hint("rebalance"), "shingle").where(FITTING)
+        return cls(scratch.table(fitting.drop("other_size", "other_room"), replacing=prefix))
+
+    def likeliest_partners(self) -> DataFrame:
+        """(a, b): for each set with a much-held shingle, the holder that has the least wording of its own.
+
+        That is the bare template, or the original of many copies, which links with whoever links through it at all.
+        """
+        common = self.entries.where(F.col("holders") > FEW_HOLDERS)
+        best = F.max(F.expr("struct(room - size AS play, node AS b, size AS other_size, room AS other_room)"))
+        met = common.join(common.groupBy("shingle").agg(best.alias("best")).hint("rebalance"), "shingle")
+        met = met.select("node", "size", "room", "best.*").where(f"node != b AND {FITTING}")
+        return met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("play", "b"))["b"].alias("b"))
+
+    def rare_pairs(self, placed: DataFrame) -> DataFrame:
+        """(a, b): the sets of different components of ``placed`` (node, component) that fit at a little-held shingle."""
+        rare = self.entries.where(F.col("holders") <= FEW_HOLDERS).join(placed, "node")
+        holders = rare.groupBy("shingle").agg(F.collect_list(F.struct("node", "component", "size", "room")).alias("all"))
+        mixed = holders.where("array_min(all.component) != array_max(all.component)")
+        met = mixed.select("all", F.inline("all")).selectExpr("*", "inline(all) AS (b, other, other_size, other_room)")
+        return met.where(f"component < other AND {FITTING}").selectExpr("node AS a", "b").distinct()
+
+    def undecided(self, placed: DataFrame, scratch: Scratch) -> DataFrame:
+        """The ``node``s that may fit, at a much-held shingle, with a set of another component of ``placed``."""
+        common = scratch.table(self.entries.where(F.col("holders") > FEW_HOLDERS).join(placed, "node"))
+        shares = common.groupBy("shingle", "component").count()
+        largest = shares.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+        loose = common.join(largest.hint("rebalance"), ["shingle", "component"], "left_anti")
+        reach = loose.groupBy("shingle").agg(*_most_favourable())
+        facing = common.join(reach.hint("rebalance"), "shingle").where(FITTING)
+        return loose.select("node").union(facing.select("node")).distinct()
+
+
+def _most_favourable() -> list:
+    """Aggregates that describe a partner at least as fitting as any of a group of entries."""
+    return [F.min("size").alias("other_size"), F.max("room").alias("other_room")]

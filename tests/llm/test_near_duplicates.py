@@ -92,6 +92,40 @@ def test_a_crowd_around_the_threshold_is_resolved_without_listing_its_pairs(spar
     assert sum(candidate_rows) <= 4 * len(rows)
 
 
+def templated(own_lengths):
+    """Pages that share 300 words and each have some of their own."""
+    template = prose(1, 300, vocabulary=10**6)
+    return [[*template, *(f"p{page}x{i}" for i in range(length))] for page, length in enumerate(own_lengths)]
+
+
+@pytest.mark.parametrize("own_lengths", [[60], range(20, 100)], ids=["none linked", "the short ones linked"])
+def test_the_pairs_compared_follow_the_number_of_templated_pages(spark, monkeypatch, own_lengths):
+    map_tiles, compared = near_duplicates.map_tiles, []
+
+    def counting(rows, *rest):
+        compared.append(rows.groupBy("tile").count().selectExpr("sum(count * count)").first()[0] or 0)
+        return map_tiles(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counting)
+    monkeypatch.setattr(lsh_forest, "map_tiles", counting)
+    lengths = np.resize(own_lengths, 3000)
+    groups = near_duplicate_groups(docs_frame(spark, numbered(templated(lengths))), width=2)
+    linked = 100 * 299 >= 80 * (299 + lengths + lengths.min())
+    assert_rows(groups.select("doc_id", "component_id"), [(i, 0 if linked[i] else i) for i in range(len(lengths))])
+    assert sum(compared) <= 250 * len(lengths)
+
+
+def test_the_prefix_filter_alone_loses_no_link_under_crowded_roots(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_ROOT", 0)
+    monkeypatch.setattr(near_duplicates, "_a_few_each", lambda neighbours: neighbours.select("a", "b").limit(0))
+    pages = templated([60] * 60)
+    pages += [edited(pages[seed % 5], 10 + seed, seed) for seed in range(15)]
+    pages += [edited(pages[9], 6 + seed % 12, seed) for seed in range(100, 160)]
+    pages += [pages[10][start:] for start in (71, 72, 129)] + [pages[11][: 300 + keep] for keep in (14, 15)]
+    rows = numbered(pages)
+    assert_rows(near_duplicate_groups(docs_frame(spark, rows), width=2), brute_force(rows, 2))
+
+
 def test_regions_reach_deeper_where_a_prefix_is_crowded():
     def pairs(common):
         return {pair for found in lsh_forest.region_pairs(np.array(common), 5) for pair in zip(*found)}
