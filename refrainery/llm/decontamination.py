@@ -1,13 +1,15 @@
 """Removal of benchmark passages from a training corpus.
 
 Each task cuts its texts into shards of a few megabytes, builds an FM-index of each shard's words, and searches
-it for all windows of the benchmark. The corpus is never shuffled.
+it for all windows of the benchmark. The corpus is never copied, nor shuffled unless the benchmark needs many passes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import materialize, spread, table_bytes
+from refrainery.execution import spread, table_bytes
+from refrainery.functions import sets
 from refrainery.llm.batches import Words, byte_rule, per_slice, ranges, unpack
 from refrainery.llm.fm_index import FMIndex
-from refrainery.llm.frames import free_name, text_bytes, with_fields
+from refrainery.llm.frames import Scratch, attach, free_name, stored, text_bytes, text_key, with_fields
 from refrainery.llm.spans import replace_spans
 
 WORD_RULE = byte_rule(bytes(value for value in range(128) if not chr(value).isalnum()), fold_case=True)
@@ -48,34 +51,72 @@ def decontaminate(
     corpus stays empty. A benchmark too large to broadcast is searched in blocks, one pass over the corpus each.
     Other columns pass through, except that a result replaces one of its name.
     """
-    name = free_name(docs, "_findings")
-    searched, earlier = spread(docs), []
-    for block in _blocks(benchmark.select(F.col(item_id).cast("string").alias("item_id"), text_bytes(text))):
-        if earlier:
-            searched = materialize(searched)
-        items = docs.sparkSession.sparkContext.broadcast(block)
-        searched, earlier = searched.withColumn(name, _search(items, window, text_bytes(text), *earlier)), [F.col(name)]
+    items = benchmark.select(F.col(item_id).cast("string"), text_bytes(text)).toDF("item_id", "text").distinct()
+    count = (items.agg(table_bytes("item_id", "text")).first()[0] or 0) // BENCHMARK_BYTES_PER_PASS + 1
+
+    def block(number: int) -> Broadcast:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+        return docs.sparkSession.sparkContext.broadcast(Windows.of(own.toArrow(), window))
+
+    searched, name, earlier = spread(docs), free_name(docs, "_findings"), []
+    if count > 1:
+        searched, name = attach(searched, text_key(text), _findings(docs, text, map(block, range(1, count))))
+        earlier = [F.struct(*(F.coalesce(F.col(name)[part], F.array()).alias(part) for part in ("item_ids", "spans")))]
+    searched = searched.withColumn(name, _search(block(0), text_bytes(text), *earlier))
     cleaned = replace_spans(F.col(text), F.col(name)["spans"], lambda span: F.lit(""))
     return with_fields(searched, F.col(name).withField("clean_text", cleaned)).drop(name)
 
 
-def _blocks(items: DataFrame) -> Iterator[dict]:
-    """The benchmark in blocks of a measured size, split into words; always at least one."""
-    items = items.toDF("item_id", "text").distinct()
-    count = (items.agg(table_bytes("item_id", "text")).first()[0] or 0) // BENCHMARK_BYTES_PER_PASS + 1
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
-        words = Words.of(block["text"].combine_chunks(), WORD_RULE)
-        ids = block["item_id"].to_pylist()
-        yield {"ids": ids, "vocabulary": words.vocabulary, "codes": words.codes, "bounds": words.bounds}
+@dataclass(frozen=True)
+class Windows:
+    """The distinct windows of a block of benchmark items, whose words are ``vocabulary[codes]``.
 
+    Window ``i`` is the ``lengths[i]`` words before ``ends[i]``, and belongs to the items ``ids[owners[i]]``.
+    """
 
-def _search(items: Broadcast, window: int, *columns: Column) -> Column:
+    vocabulary: pa.Array
+    codes: np.ndarray
+    ends: np.ndarray
+    lengths: np.ndarray
+    owners: pa.ListArray
+    ids: list[str | None]
+
+    @classmethod
+    def of(cls, items: pa.Table, window: int) -> Windows:
+        words = Words.of(items["text"].combine_chunks(), WORD_RULE)
+        widths = np.minimum(words.counts, window)
+        counts = np.where(widths > 0, words.counts - widths + 1, 0)
+        owners, ends = sets.owners(counts), ranges(words.bounds[:-1] + widths, counts)
+        # Windows keep the same name as long as they agree, word by word from their ends.
+        names = widths[owners]
+        for back in range(1, window + 1):
+            word = words.codes[ends - np.minimum(back, widths[owners])]
+            names = pa.array(names.astype(np.int64) << 32 | word).dictionary_encode().indices.to_numpy()
+        _, firsts, repeats = np.unique(names, return_index=True, return_counts=True)
+        listed = sets.pack(owners[np.argsort(names, kind="stable")].astype(np.int32), repeats)
+        places = ends[firsts].astype(np.int32), widths[owners[firsts]].astype(np.int32)
+        return cls(words.vocabulary, words.codes, *places, listed, items["item_id"].to_pylist())
+
+
+def _findings(docs: DataFrame, text: str, blocks: Iterable[Broadcast]) -> DataFrame:
+    """(key, item_ids, spans) of the texts that any of the ``blocks`` hits. Nothing else is kept between passes."""
+    texts = spread(docs.select(text_key(text).alias("key"), text_bytes(text).alias("text")))
+    with Scratch(docs.sparkSession) as scratch:
+        hits = []
+        for items in blocks:
+            found = texts.select("key", _search(items, F.col("text")).alias("found")).where("found.n_hit > 0")
+            hits.append(scratch.table(found.select("key", "found.item_ids", "found.spans").distinct()))
+            items.destroy()
+        merged = (F.array_distinct(F.flatten(F.collect_list(part))).alias(part) for part in ("item_ids", "spans"))
+        return stored(reduce(DataFrame.union, hits).groupBy("key").agg(*merged))
+
+
+def _search(items: Broadcast, *columns: Column) -> Column:
     """The findings of one block of ``items`` in a text, merged with the findings of earlier blocks, if given."""
 
     def search_shard(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
         words = Words.of(texts, WORD_RULE)
-        starts, ends, item_ids = _occurrences(words, items.value, window)
+        starts, ends, item_ids = _occurrences(words, items.value)
         if earlier is not None:
             spans = earlier.field("spans")
             shift = np.repeat(words.bounds[:-1], spans.value_lengths().to_numpy())
@@ -96,30 +137,23 @@ def _search(items: Broadcast, window: int, *columns: Column) -> Column:
     return per_slice(search_shard, FINDINGS_TYPE)(*columns)
 
 
-def _occurrences(words: Words, items: dict, window: int) -> tuple[np.ndarray, np.ndarray, dict[int, set]]:
+def _occurrences(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray, dict[int, set]]:
     """The first and the last-plus-one word of every occurrence of a window, and the items found in each text."""
     index = FMIndex(np.insert(words.codes + FIRST_WORD, words.bounds[1:], BOUNDARY))
-    symbols = pc.add(pc.index_in(items["vocabulary"], words.vocabulary), FIRST_WORD).fill_null(-1).to_numpy()
-    sizes = np.diff(items["bounds"])
-    widths = np.minimum(sizes, window)
-    counts = np.where(sizes > 0, sizes - widths + 1, 0)
-    owners = np.repeat(np.arange(len(sizes)), counts)
-    low, high = index.search(symbols[items["codes"]], ranges(items["bounds"][:-1] + widths, counts), widths[owners])
-
-    # Equal windows have the same rows and length, and are located once.
-    found = np.flatnonzero(low < high)
-    described = np.array([low[found], high[found] - low[found], widths[owners[found]]])
-    (low, repeats, lengths), phrase_of = np.unique(described, axis=1, return_inverse=True)
-    phrases = np.repeat(np.arange(len(low)), repeats)
-    positions = index.locate(ranges(low, repeats))
+    known = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), FIRST_WORD).fill_null(-1).to_numpy()
+    symbols = known[windows.codes]
+    # A window with a word that the shard lacks needs no search.
+    lacking = np.r_[0, np.cumsum(symbols < 0)]
+    sought = np.flatnonzero(lacking[windows.ends] == lacking[windows.ends - windows.lengths])
+    low, high = index.search(symbols, windows.ends[sought], windows.lengths[sought])
+    found, positions = np.repeat(sought, high - low), index.locate(ranges(low, high - low))
     rows = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, side="right") - 1
 
-    items_of, item_ids = defaultdict(set), defaultdict(set)
-    for phrase, item in zip(phrase_of.ravel().tolist(), owners[found].tolist()):
-        items_of[phrase].add(items["ids"][item])
-    for row, phrase in set(zip(rows.tolist(), phrases.tolist())):
-        item_ids[row] |= items_of[phrase]
-    return positions - rows, positions - rows + lengths[phrases], item_ids
+    distinct = np.unique(found)
+    owners, item_ids = dict(zip(distinct.tolist(), windows.owners.take(distinct).to_pylist())), defaultdict(set)
+    for row, number in set(zip(rows.tolist(), found.tolist())):
+        item_ids[row].update(windows.ids[owner] for owner in owners[number])
+    return positions - rows, positions - rows + windows.lengths[found], item_ids
 
 
 def _merged_spans(texts: pa.Array, words: Words, hit: np.ndarray) -> pa.Array:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from refrainery.llm import batches, decontamination, queries, queries_sql
 from refrainery.llm.decontamination import decontaminate
@@ -63,6 +64,16 @@ def test_hits_are_those_of_brute_force(spark, monkeypatch, bytes_per_pass):
     assert all(len(words_of(row.clean_text)) == row.n_words - row.n_hit for row in result.collect())
 
 
+def test_several_passes_store_no_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 150)
+    write, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
+    items = numbered(prose(n, 10) for n in range(3))
+    result = decontaminate(docs_frame(spark, [*items, (3, "clean")]), frame(spark, ITEMS, items))
+    assert_rows(result.select("doc_id", "item_ids"), [(0, ["0"]), (1, ["1"]), (2, ["2"]), (3, [])])
+    assert len(written) == 3 and {name for table in written for name in table.columns} == {"key", "item_ids", "spans"}
+
+
 def test_spans_are_merged_and_cut_by_code_point(spark):
     docs = with_clashing_columns(docs_frame(spark, [(1, "😀é: A b, c d! Stays. b c"), (2, None), (3, "a c")]))
     result = decontaminate(docs, frame(spark, ITEMS, [(10, "a b c"), (9, "c d")]), window=2)
