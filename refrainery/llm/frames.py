@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refrainery.execution import new_folder, spread
+from refrainery.execution import new_folder, new_table_path, spread
 from refrainery.sources.folders import Location
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
+
 
 def text_bytes(text: Column | str) -> Column:
     """A text's UTF-8 bytes; null has none."""
@@ -62,15 +67,29 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     Nothing depends on the shuffles behind a written table, so their files are freed at once.
     """
     spark = df.sparkSession
-    path, before = path or new_folder(spark, "table"), spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    path = path or new_table_path(spark)
+    with _freeing_shuffles(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Hold ``FREE_SHUFFLES`` on. Of writes that overlap, the last one to end puts back what the first one found."""
+    with _writes_lock:
+        writes, before = _writes.get(spark) or (0, spark.conf.get(FREE_SHUFFLES))
+        _writes[spark] = writes + 1, before
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if writes := _writes.pop(spark)[0] - 1:
+                _writes[spark] = writes, before
+            else:
+                spark.conf.set(FREE_SHUFFLES, before)
+
+
 class Scratch:
     """The intermediate tables of one operator call, in a shared folder of its own that is removed afterwards."""
 

@@ -31,8 +31,8 @@ LETTERS_PER_WORD = 5
 TOLERANCE = 1e-3
 
 SHARES = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("languages", SHARES)])
-VERDICT_TYPE = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("fit", pa.float64()), ("languages", SHARES)])
+VERDICT_TYPE = "lang_pred string, score double, fit double, languages array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,19 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageRules:
+    """What a text needs to stay: a score of ``min_score``, and a fit that is not both low and unusual.
+
+    A fit is low below ``min_fit``; a half is midway between chance and a language's own training texts. It is unusual
+    if it lies more than ``deviations`` standard deviations below those of labelled texts that were not learned from.
+    """
+
+    min_score: float = 0.3
+    min_fit: float = 0.5
+    deviations: float = 4.0
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document belongs to the fold that is never learned from. One without an id does."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(True))
@@ -87,15 +100,13 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang",
     return LanguageModel(tuple(languages), np.log((1 - SMOOTHING) * own + SMOOTHING * pooled).astype(np.float32))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 4.0, min_fit: float | None = None
-) -> DataFrame:
-    """Add ``languages`` (lang, share of the letters; largest first), its first as ``lang_pred``, and a ``score``.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 4.0) -> DataFrame:
+    """Add ``languages`` (lang, share of the letters; largest first), its first as ``lang_pred``, ``score`` and ``fit``.
 
     The score is the first language's share, times the probability that it fits better than the languages left
     out. A further language must raise the log-likelihood by ``penalty`` plus half the log of the text's words.
-    The score only compares the learned languages with each other. With ``min_fit``, a text whose ``absolute_fit``
-    to its languages is lower is ``und``.
+    The score only compares the learned languages with each other. The fit is the text's ``absolute_fit`` to its
+    languages, and null if it has none.
 
     A null text, one without a letter, and every text under a model without languages is ``und`` with score 0.
     Languages that fit equally well go by name, as in an unknown script, which scores one over their number.
@@ -118,19 +129,36 @@ def identify_languages(
             codes = words.codes[part]
             size = sizes[codes]
             if not names or not size.any():
-                verdicts.append((UNDETERMINED, 0.0, []))
+                verdicts.append((UNDETERMINED, 0.0, None, []))
                 continue
             shares, score = infer_mixture(fits.take(codes, axis=0), size, penalty)
-            if min_fit is not None and absolute_fit(gains[codes], grams[codes], shares, usual_gains) < min_fit:
-                verdicts.append((UNDETERMINED, 0.0, []))
-                continue
+            fit = absolute_fit(gains[codes], grams[codes], shares, usual_gains)
             found = [(names[i], shares[i]) for i in np.argsort(-shares, kind="stable") if shares[i]]
-            verdicts.append((found[0][0], score, found))
+            verdicts.append((found[0][0], score, fit, found))
         return pa.array(verdicts, VERDICT)
 
     return with_fields(spread(docs), per_slice(judge, VERDICT_TYPE)(text_bytes(text)))
 
 
+def screen_languages(docs: DataFrame, labelled: DataFrame, rules: LanguageRules = LanguageRules()) -> DataFrame:
+    """Add the columns of ``identify_languages``, and the ``reason`` why a text should go, or null if it may stay.
+
+    The reasons are 'no_letters' (null and empty texts too), 'unknown_language' and 'no_main_language'. The model is
+    learned from ``labelled`` (doc_id, text, lang), and its held-out fifth shows what fits are usual. The fewer of
+    those there are, the more a text gets the benefit of the doubt: without any, no fit is unusual.
+    """
+    model = fit_language_model(labelled.where(~held_out()))
+    trial = identify_languages(labelled.where(held_out() & F.col("lang").isNotNull()).select("text"), model)
+    doubt = F.sqrt(F.try_divide(F.count("fit") + 1, F.count("fit") - 1))
+    unusual = trial.agg(F.avg("fit") - rules.deviations * doubt * F.stddev("fit")).first()[0]
+    reason = (
+        F.when(F.col("fit").isNull(), F.when(~F.coalesce("text", F.lit("")).rlike(r"\p{L}"), "no_letters"))
+        .when((F.col("fit") < rules.min_fit) & (F.col("fit") < unusual), "unknown_language")
+        .when(F.col("score") < rules.min_score, "no_main_language")
+    )
+    return identify_languages(docs, model).withColumn("reason", reason)
+
+
 def infer_mixture(fits: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The language shares and the score of a text, from each word's likelihood per language and its weight."""
     total = sizes.sum()

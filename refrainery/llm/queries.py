@@ -19,8 +19,17 @@ from refrainery.llm.repeated_spans import remove_repeated_spans
 from refrainery.llm.sanitization import IDENTIFIERS, KINDS, sanitize
 from refrainery.llm.sharding import balance_shards
 from refrainery.llm.token_files import read_token_files, write_token_files
+from refrainery.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from refrainery.sources.tables import Tables
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder with all its columns."""
@@ -68,6 +77,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=2)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: DataFrame) -> DataFrame:
+    """The verdict on every page's URL, by the longest of ``URL_RULES`` or else by the ``url``s of ``blocklist``."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, blocklist, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in one of 16 shards of nearly equal bytes; equal texts stay together."""
     sized = read_table(spark, data_dir, "documents").select(

@@ -1,11 +1,13 @@
 import random
 import zlib
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from refrainery.llm import language, queries
-from refrainery.llm.language import fit_language_model, identify_languages
+from refrainery.llm.language import LanguageRules, fit_language_model, identify_languages, screen_languages
 from tests.llm.corpus import assert_other_columns_kept, docs_frame, numbered, with_clashing_columns
 from tests.support import frame, table_rows
 
@@ -96,3 +98,45 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     docs = frame(spark, "doc_id bigint, text string, lang string", [(i, *row) for i, row in enumerate(rows)])
     kept = {row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert {text for text, _ in rows} - kept == set(unknown)
+
+
+@pytest.mark.parametrize("labels", [0, 1, 3, 200])
+def test_no_clean_text_goes_however_few_are_labelled(spark, small_dir, labels):
+    docs = queries.read_table(spark, small_dir, "documents")
+    assert screen_languages(docs, docs.orderBy("doc_id").limit(labels)).where("reason IS NOT NULL").isEmpty()
+
+
+def test_the_rules_can_be_set_and_each_reject_has_its_reason(spark):
+    rows = [(3 * seed + i, speak(lang, 50, seed), lang) for i, lang in enumerate(SYLLABLES) for seed in range(10)]
+    labelled = frame(spark, "doc_id bigint, text string, lang string", rows)
+    docs = docs_frame(spark, numbered([None, "if (x > y) { qwxz[j] = 0; }", f"{speak('aa', 30)} {speak('cc', 30)}"]))
+
+    def reasons(rules):
+        return [row.reason for row in screen_languages(docs, labelled, rules).orderBy("doc_id").collect()]
+
+    assert reasons(LanguageRules()) == ["no_letters", "unknown_language", None]
+    assert reasons(LanguageRules(min_score=0.6, min_fit=-9))[::2] == ["no_letters", "no_main_language"]
+    assert reasons(LanguageRules(min_score=0, min_fit=-9)) == ["no_letters", None, None]
+
+
+def best_of_all_subsets(fits, sizes, penalty):
+    """Plain expectation-maximisation for every set of languages, and the shares of the best after its penalty."""
+    price, outcomes = penalty + 0.5 * np.log1p(sizes.sum()), []
+    for subset in (s for size in range(1, fits.shape[1] + 1) for s in combinations(range(fits.shape[1]), size)):
+        shares = np.isin(np.arange(fits.shape[1]), subset) / len(subset)
+        for _ in range(200):
+            posterior = fits * shares / (fits @ shares)[:, None]
+            shares = np.average(posterior, axis=0, weights=sizes)
+        outcomes.append((sizes @ np.log(fits @ shares) - price * len(subset), shares))
+    return max(outcomes, key=lambda outcome: outcome[0])[1]
+
+
+@pytest.mark.parametrize("words", [3, 20, 300])
+def test_the_mixture_is_the_best_of_all_sets_of_languages(words):
+    draw = np.random.default_rng(words)
+    for _ in range(15):
+        spoken = draw.choice(4, words, p=draw.dirichlet([0.5] * 4))
+        scores = draw.normal(size=(words, 4)) + 6 * np.eye(4)[spoken]
+        fits, sizes = np.exp(scores - scores.max(axis=1, keepdims=True)) + 0.01, draw.uniform(0.4, 2, words)
+        shares, expected = language.infer_mixture(fits, sizes, 4.0)[0], best_of_all_subsets(fits, sizes, 4.0)
+        assert ((shares > 0) == (expected > 0)).all() and shares == pytest.approx(expected, abs=0.005)

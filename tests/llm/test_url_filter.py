@@ -1,10 +1,12 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from refrainery.llm import url_filter
+from refrainery.llm import queries, url_filter
 from refrainery.llm.url_filter import ALLOW, BLOCK, BlockedBloomFilter, Rule, canonical_url, filter_urls
 from tests.llm.corpus import assert_other_columns_kept, with_clashing_columns
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan, table_rows
 
 # All addresses here are made up.
 RULES = [Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/en/1"), Rule(BLOCK, "tie.test"), Rule(ALLOW, "tie.test")]
@@ -62,3 +64,18 @@ def test_the_exact_join_corrects_a_saturated_filter(spark, monkeypatch):
 @pytest.mark.parametrize("pages, listed", [([], ["http://a.test/"]), (["http://a.test/"], [])])
 def test_empty_tables(spark, pages, listed):
     assert_rows(filter_urls(urls(spark, pages), urls(spark, listed)).select("verdict"), [(ALLOW,)] * len(pages))
+
+
+def test_the_sample_pages_are_judged_as_by_plain_patterns(spark, small_dir):
+    pages = table_rows(small_dir, "pages")
+    listed = {url for _, url, _ in pages[::3]}
+    expected = []
+    for page_id, url, _ in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)|$", url or "").groups("")
+        host = host.encode().lower().decode()
+        fitting = [r for r in queries.URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fitting, key=lambda r: len(r.host + r.path), default=None)
+        verdict = rule.verdict if rule else BLOCK if url in listed else ALLOW
+        expected.append((page_id, host, path, rule and rule.host + rule.path, verdict, url in listed))
+    respelled = [re.sub(r"^\w+://([^/]*)", lambda found: f"ftp://{found[1].upper()}", f"{url}#x") for url in listed]
+    assert_rows(queries.url_verdicts(spark, small_dir, urls(spark, respelled)), expected)
