@@ -9,39 +9,47 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrainery.execution import new_folder
 from refrainery.llm.decontamination import decontaminate
-from refrainery.llm.language import UNDETERMINED, fit_language_model, held_out, identify_languages
+from refrainery.llm.frames import stored
+from refrainery.llm.language import LanguageRules, screen_languages
 from refrainery.llm.near_duplicates import drop_near_duplicates
 from refrainery.llm.packing import cut_pieces, pack_pieces
 from refrainery.llm.queries import read_table
 from refrainery.llm.sanitization import sanitize
 from refrainery.session import build_session
-from refrainery.sources.folders import RunFolder
+from refrainery.sources.folders import RunFolder, temporary_tables
 from refrainery.sources.tables import Tables
 
-MIN_LANGUAGE_SCORE = 0.3
-# Halfway between chance and the likelihood of a language's own training texts.
-MIN_LANGUAGE_FIT = 0.5
+REJECTS = "language_rejects"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or have no learned language with a score of 0.3.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    rules: LanguageRules = LanguageRules(),
+    store_rejects: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
+    """Drop the texts that are null, empty or without a letter, and those in no learned language by ``rules``.
 
-    Gibberish and unlearned languages lean towards some learned language too, and go by ``MIN_LANGUAGE_FIT``.
-    The model is learned from the labelled documents that are not held out. If there are none, nothing can be
-    judged, and only the texts without a letter go.
+    The languages are learned from the labels of ``docs``. The dropped rows go to ``store_rejects`` as one column
+    ``row``, with ``reason``, ``lang_pred``, ``score`` and ``fit``. Languages that tie go by name, and repeated
+    rows stay or go together.
     """
-    model = fit_language_model(docs.where(~held_out()))
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(_wrapped(docs), model, min_fit=MIN_LANGUAGE_FIT)
-    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    judged = screen_languages(_wrapped(docs), docs, rules)
+    row = F.col("row").withField("text", F.col("text")).alias("row")
+    judged = judged.select(row, "reason", "lang_pred", "score", "fit")
+    if store_rejects:
+        judged = stored(judged)
+        store_rejects(judged.where("reason IS NOT NULL"))
+    return judged.where("reason IS NULL").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,19 +63,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what the table ``benchmark`` holds too, and drop a document if that is all its words.
 
-    Other texts, null and empty ones included, stay as they are.
+    Other texts, null and empty ones included, stay as they are. Passages that overlap are cut as one, and repeated
+    rows are each cut alike.
     """
     cleaned = decontaminate(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _rewritten(cleaned.where("n_hit = 0 OR n_hit < n_words"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that disclose them. No row goes, and texts without any stay as they are."""
+    """Mask identifiers, keys and the terms that disclose an identifier. No row goes.
+
+    Texts without any, null and empty ones included, stay as they are. Of spans that start together the longest gives
+    the mask, and repeated rows are each masked alike.
+    """
     return _rewritten(sanitize(_wrapped(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2048; null is empty."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048.
+
+    A null or empty text is the end id alone. Pieces of equal length are placed in the order of their ids, and a
+    repeated row gives its pieces again.
+    """
     pieces = cut_pieces(docs)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -81,17 +98,24 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, language_rules: LanguageRules = LanguageRules()
+) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the packed pieces.
 
-    Every stage is stored as Parquet in ``output_dir``, by default a new folder under ``spark.checkpoint.dir``.
-    Started again with the same folder, a run goes on after the last finished stage.
+    Every stage is stored as Parquet in ``output_dir``, by default a new folder under ``spark.checkpoint.dir``, and so
+    is the table ``language_rejects``. Nothing else is left once a stage is stored. Started again with the same folder,
+    a run goes on after the last finished stage.
     """
     inputs = [Tables(spark, sf_dir).path(name) for name in ("documents", "benchmark")]
-    stored = RunFolder(spark, output_dir or new_folder(spark, "corpus"), inputs, {"stages": list(dict(STAGES))})
+    settings = {"stages": list(dict(STAGES)), "language_rules": asdict(language_rules)}
+    outputs = RunFolder(spark, output_dir or new_folder(spark, "corpus"), inputs, settings)
+    screening = {"rules": language_rules, "store_rejects": lambda rows: outputs.once(REJECTS, rows.write.parquet)}
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored.table(name, lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
+        options = screening if stage is keep_known_languages else {}
+        with temporary_tables(spark):
+            docs = outputs.table(name, partial(stage, spark, docs, sf_dir, **options))
     return docs
 
 
@@ -114,5 +138,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one Parquet table per stage")
-    arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
+    for rule, default in asdict(LanguageRules()).items():
+        parser.add_argument(f"--{rule.replace('_', '-')}", type=float, default=default, help="see LanguageRules")
+    arguments = vars(parser.parse_args())
+    folders = arguments.pop("data_dir"), arguments.pop("output_dir")
+    run(build_session("corpus pipeline"), *folders, LanguageRules(**arguments))
