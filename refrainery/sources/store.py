@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,8 @@ from refrainery.sources.folders import Location, publish, version_name, versions
 # given share of its size, and otherwise only with each other.
 MOST_CHANGE_FOLDERS = 16
 REWRITE_SHARE = 0.25
-MOST_PUSHED_VALUES = 1000
+SLOT, SLOTS = "_slot", 2**16
+SLOTTED_GROUP_BYTES = 1024 * 1024
 LISTING = "_tables.json"
 
 
@@ -33,14 +34,15 @@ class Keyed(NamedTuple):
     """A table's schema and the columns by which its rows are replaced. A key may have several rows.
 
     In a table of ``counters``, a change is added to its key's row instead, and a row of zeros is no row. The
-    files are partitioned by ``partition_by``, and have Bloom filters on the columns that are ``looked_up``.
+    files are partitioned by ``partition_by``. A ``slotted`` table is sorted by a hash of its first key column into
+    small row groups, so that Parquet can skip most of them in a look-up.
     """
 
     schema: str
     key: Sequence[str]
     counters: bool = False
     partition_by: Sequence[str] = ()
-    looked_up: Sequence[str] = ()
+    slotted: bool = False
 
 
 class Change(NamedTuple):
@@ -50,6 +52,10 @@ class Change(NamedTuple):
     deleted: DataFrame | None = None
 
 
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+
+
 class TableStore:
     """A folder of keyed tables with one writer and any number of readers."""
 
@@ -70,22 +76,23 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as of now; later commits do not alter the returned DataFrame."""
-        folders = self._listing().get(name)
-        if not folders:
-            return empty_table(self.spark, self.tables[name].schema)
-        return self._overlay(name, folders[0], self._read_changes(name, folders[1:]))
+        return self._read_part(name, F.lit(True))
 
-    def look_up(self, name: str, column: str, values: DataFrame) -> DataFrame:
-        """The rows whose ``column`` is in the one-column table ``values``.
+    def look_up(self, name: str, values: DataFrame) -> DataFrame:
+        """The rows of a slotted or partitioned table whose first key column is in the one-column table ``values``.
 
-        A few values become a filter with which Parquet skips the row groups that lack them; more are joined.
+        Only the slots or partitions of those values are read. Their number is bounded, however many the values are.
         """
+        table = self.tables[name]
         if not self.has(name):
             return self.read(name)
-        few = values.dropna().distinct().take(MOST_PUSHED_VALUES + 1)
-        if len(few) > MOST_PUSHED_VALUES:
-            return select_seeds(self.read(name), column, values)
-        return self.read(name).where(F.col(column).isin([value for (value,) in few]))
+        column = table.key[0]
+        values = values.toDF(column).to(StructType([StructType.fromDDL(table.schema)[column]])).dropna()
+        parts = [part for (part,) in values.select(_slot(column) if table.slotted else column).distinct().collect()]
+        if not table.slotted or not parts:
+            return self._read_part(name, F.col(column).isin(parts))
+        wanted = F.expr(f"{SLOT} IN ({','.join(map(str, parts))})") if len(parts) <= SLOTS / 2 else F.lit(True)
+        return select_seeds(self._read_part(name, wanted), column, values.distinct())
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Commit complete new contents for the given tables."""
@@ -138,13 +145,22 @@ class TableStore:
 
     def _write(self, name: str, rows: DataFrame, path: str) -> None:
         table = self.tables[name]
-        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.looked_up}
-        writer = rows.write.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
+        if table.slotted:
+            order = [SLOT, *table.key]
+            rows = rows.withColumn(SLOT, _slot(table.key[0])).repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = rows.write.option("parquet.block.size", SLOTTED_GROUP_BYTES) if table.slotted else rows.write
         writer.partitionBy(*table.partition_by).parquet(path)
 
-    def _read(self, schema: str, folder: str) -> DataFrame:
-        fields = StructType.fromDDL(schema)
-        return self.spark.read.schema(fields).parquet(f"{self.folder}/{folder}").select(*fields.names)
+    def _read(self, schema: str, folder: str, part: Column | None = None) -> DataFrame:
+        stored = self.spark.read.schema(f"{schema}, {SLOT} int").parquet(f"{self.folder}/{folder}")
+        return (stored if part is None else stored.where(part)).select(*StructType.fromDDL(schema).names)
+
+    def _read_part(self, name: str, part: Column) -> DataFrame:
+        """The current rows that meet a condition which follows from their key."""
+        folders = self._listing().get(name)
+        if not folders:
+            return empty_table(self.spark, self.tables[name].schema)
+        return self._overlay(name, folders[0], self._read_changes(name, folders[1:], part), part)
 
     def _summed(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
         key, rows = self.tables[name].key, reduce(DataFrame.union, (part.drop("_deleted") for part in parts))
@@ -163,8 +179,8 @@ class TableStore:
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.tables[name].schema))
 
-    def _read_changes(self, name: str, folders: Sequence[str]) -> list[DataFrame]:
-        return [self._read(f"{self.tables[name].schema}, _deleted boolean", folder) for folder in folders]
+    def _read_changes(self, name: str, folders: Sequence[str], part: Column | None = None) -> list[DataFrame]:
+        return [self._read(f"{self.tables[name].schema}, _deleted boolean", folder, part) for folder in folders]
 
     def _newest(self, name: str, changes: Sequence[DataFrame]) -> DataFrame:
         """For each key, the rows of the last change that has it, or the sum of its changes to counters."""
@@ -177,8 +193,8 @@ class TableStore:
         last_steps = changed.groupBy(*key).agg(F.max("_step").alias("_step"))
         return with_keys(changed, last_steps, [*key, "_step"]).drop("_step")
 
-    def _overlay(self, name: str, full_folder: str, changes: Sequence[DataFrame]) -> DataFrame:
-        key, full = self.tables[name].key, self._read(self.tables[name].schema, full_folder)
+    def _overlay(self, name: str, folder: str, changes: Sequence[DataFrame], part: Column | None = None) -> DataFrame:
+        key, full = self.tables[name].key, self._read(self.tables[name].schema, folder, part)
         if not changes:
             return full
         if self.tables[name].counters:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from refrainery.execution import checkpoint
 from refrainery.operators import crawl
 from refrainery.operators.crawl import PAGE_KEY, Sites
-from refrainery.operators.relational import without_keys
+from refrainery.operators.relational import with_keys, without_keys
 from refrainery.sources.store import Change, Keyed, TableStore
 from refrainery.streaming.sink import into_store
-from refrainery.streaming.state import newest, once_each
+from refrainery.streaming.state import Newest, once_each
 
 SECONDS_PER_HOUR = 3600
 
@@ -22,13 +22,19 @@ PROGRESS_TABLES = {
         ["hour_start", "kind"],
         counters=True,
     ),
+    "obtained": Keyed("url string, kind string, hour_start timestamp", ["url", "kind"], slotted=True),
 }
+# ``titles`` and ``hits`` lead back from a page to those that depend on it. An outdated row there only rebuilds a song.
 ENRICHMENT_TABLES = {
-    "song_pages": Keyed("url string, name string, artist string, lyric string", ["url"], looked_up=["name"]),
-    "searches": Keyed("query string, link string, performers string", ["query"], looked_up=["query", "link"]),
-    "tracks": Keyed("link string, genres string", ["link"], looked_up=["link"]),
+    "song_pages": Keyed("url string, name string, artist string, lyric string", ["url"], slotted=True),
+    "searches": Keyed("query string, link string, performers string", ["query"], slotted=True),
+    "tracks": Keyed("link string, genres string", ["link"], slotted=True),
+    "titles": Keyed("name string, url string", ["name", "url"], slotted=True),
+    "hits": Keyed("link string, query string", ["link", "query"], slotted=True),
     "songs": Keyed("url string, name string, artist string, performers string, genres string, lyric string", ["url"]),
 }
+NEWEST_PAGES = Newest(PAGE_KEY, crawl.FETCH_VERSION)
+EARLIEST_HOURS = Newest(PAGE_KEY, ["-unix_seconds(hour_start)"])
 
 
 def track_progress(fetches: DataFrame, store: TableStore, lateness: str | None = None) -> DataStreamWriter:
@@ -41,11 +47,18 @@ def track_progress(fetches: DataFrame, store: TableStore, lateness: str | None =
     outcomes = fetches.withColumns({"hour_start": hour, "failed": F.col("html").isNull()}).drop("html")
     counted = once_each(outcomes, crawl.FETCH_VERSION, lateness and ("fetched_at", lateness))
     obtained = (counted if lateness else outcomes).where("NOT failed").select(*PAGE_KEY, "hour_start")
-    moved = newest(obtained, PAGE_KEY, (-F.unix_seconds("hour_start"), F.lit(0)), ["hour_start"])
-    moves = moved.selectExpr("stack(2, hour_start, 1, replaced.hour_start, -1) AS (hour_start, change)", "kind")
-    tallies = counted.selectExpr("hour_start", "kind", "1 AS fetches", "int(failed) AS failures", "0 AS new_pages")
-    differences = tallies.union(moves.dropna().selectExpr("hour_start", "kind", "0", "0", "change"))
-    return into_store(differences, store, lambda batch: {"progress": Change(batch)})
+    tallies = counted.selectExpr("hour_start", "kind", "1 AS fetches", "int(failed) AS failures")
+
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        earliest = EARLIEST_HOURS.winners(batch)
+        known = EARLIEST_HOURS.seen_before(batch, earliest)
+        left = with_keys(store.look_up("obtained", known.select("url")), earliest, PAGE_KEY)
+        rows = batch.where("fetches = 1").selectExpr("hour_start", "kind", "fetches", "failures", "0 AS new_pages")
+        for pages, change in ((earliest, "1"), (left, "-1")):
+            rows = rows.union(pages.selectExpr("hour_start", "kind", "0", "0", change))
+        return {"progress": Change(rows), "obtained": Change(earliest)}
+
+    return into_store(EARLIEST_HOURS.track(obtained).unionByName(tallies, allowMissingColumns=True), store, changes)
 
 
 def enrich_songs(fetches: DataFrame, store: TableStore, sites: Sites = Sites()) -> DataStreamWriter:
@@ -55,23 +68,27 @@ def enrich_songs(fetches: DataFrame, store: TableStore, sites: Sites = Sites())
     on a page that it changed, and looks up what they need in one narrow table per kind of page.
     """
 
-    def with_stored(name: str, fresh: DataFrame, column: str, values: DataFrame, replaced: DataFrame) -> DataFrame:
-        stored = without_keys(store.look_up(name, column, values), replaced, store.tables[name].key)
+    def current(name: str, keys: DataFrame, fresh: DataFrame, replaced: DataFrame) -> DataFrame:
+        """The ``fresh`` rows of a table, and the stored ones with any of ``keys`` that are not ``replaced``."""
+        stored = without_keys(store.look_up(name, keys), replaced, store.tables[name].key)
         return checkpoint(fresh.unionByName(stored)) if store.has(name) else fresh
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        song_urls, new_songs = crawl.of_kind(batch, "song"), crawl.song_fields(batch)
-        new_searches, new_tracks = crawl.search_results(batch, sites), crawl.track_results(batch)
-        changed = with_stored("searches", new_searches, "link", new_tracks.select("link"), new_searches)
-        songs = with_stored("song_pages", new_songs, "name", changed.select("query"), song_urls)
-        searches = with_stored("searches", changed, "query", new_songs.select("name"), changed)
-        tracks = with_stored("tracks", new_tracks, "link", searches.select("link"), new_tracks)
+        pages = NEWEST_PAGES.winners(batch)
+        song_urls, new_songs = crawl.of_kind(pages, "song"), crawl.song_fields(pages)
+        new_searches, new_tracks = crawl.search_results(pages, sites), crawl.track_results(pages)
+        titles = new_searches.select("query").union(store.look_up("hits", new_tracks.select("link")).select("query"))
+        songs = current("song_pages", store.look_up("titles", titles).select("url"), new_songs, song_urls)
+        searches = current("searches", songs.select("name"), new_searches, new_searches)
+        tracks = current("tracks", searches.select("link"), new_tracks, new_tracks)
         return {
             "song_pages": Change(new_songs, deleted=song_urls),
             "searches": Change(new_searches),
             "tracks": Change(new_tracks),
+            "titles": Change(new_songs),
+            "hits": Change(new_searches.dropna(subset="link")),
             "songs": Change(crawl.enrich_songs(songs, crawl.with_track_genres(searches, tracks)), deleted=song_urls),
         }
 
     parsed = crawl.parse_fetches(fetches, ("song", "search", "track"), sites)
-    return into_store(newest(parsed, PAGE_KEY, (F.unix_micros("fetched_at"), F.col("fetch_id"))), store, changes)
+    return into_store(NEWEST_PAGES.track(parsed), store, changes)

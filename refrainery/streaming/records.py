@@ -17,7 +17,7 @@ from refrainery.operators.stoplist import StopList
 from refrainery.sources.store import Change, Keyed, TableStore
 from refrainery.sources.tables import SCHEMAS
 from refrainery.streaming.sink import into_store
-from refrainery.streaming.state import newest, once_each
+from refrainery.streaming.state import Newest, once_each
 
 SONG = ["song_id"]
 SECONDS_PER_DAY = 86_400
@@ -34,16 +34,14 @@ DAILY_REPORT_TABLES = {
     ),
     "reports": Keyed("day date, n int, place int, words string, count bigint", ["day", "n"]),
 }
-PERFORMER_COUNT_TABLES = {"counts": Keyed("performer string, count bigint, songs bigint", ["performer"], counters=True)}
+PERFORMER_COUNT_TABLES = {
+    "counts": Keyed("performer string, count bigint, songs bigint", ["performer"], counters=True),
+    "casts": Keyed("song_id bigint, performers array<string>", SONG, slotted=True),
+}
 ALERT_TABLES = {
-    "alerts": Keyed(
-        "file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"], looked_up=["file_id"]
-    )
+    "alerts": Keyed("file_id bigint, song_id bigint, seed_id bigint, jaccard double", ["file_id"], slotted=True)
 }
-
-
-def _newest_records(valid: DataFrame, remembered: Sequence[str] = ()) -> DataFrame:
-    return newest(valid, SONG, (F.unix_micros("written_at"), F.col("file_id")), remembered)
+NEWEST_RECORDS = Newest(SONG, records.VERSION)
 
 
 def ingest_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -53,30 +51,33 @@ def ingest_records(files: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        fresh = checkpoint(records.parse_records(records.valid_records(batch)))
-        tables = records.catalog_tables(fresh) | {"songs": fresh, "quarantine": records.rejected_records(batch)}
+        fresh = checkpoint(records.parse_records(spread(NEWEST_RECORDS.winners(batch))))
+        faulty = records.rejected_records(batch.where("fault IS NOT NULL"))
+        tables = records.catalog_tables(fresh) | {"songs": fresh, "quarantine": faulty}
         return {name: Change(rows) for name, rows in tables.items()}
 
-    fresh = _newest_records(records.valid_records(files))
-    faulty = records.with_faults(files).where("fault IS NOT NULL")
-    return into_store(fresh.select(*files.columns).union(faulty.select(*files.columns)), store, changes)
+    tracked = NEWEST_RECORDS.track(records.valid_records(files))
+    set_aside = records.with_faults(files).where("fault IS NOT NULL")
+    return into_store(tracked.unionByName(set_aside, allowMissingColumns=True), store, changes)
 
 
 def count_performers(files: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``PERFORMER_COUNT_TABLES`` current. A newer record withdraws the credits of the one it replaces.
 
-    The stream remembers each song's performers, so a batch only adds its differences to the table.
+    A batch only adds its differences to the counts, and looks up the casts of just the songs that it corrects.
     """
 
-    def credits(batch: DataFrame, cast: str, sign: int) -> DataFrame:
-        listed = batch.select("song_id", F.explode(cast).alias("performer")).groupBy("performer")
+    def credits(casts: DataFrame, sign: int) -> DataFrame:
+        listed = casts.select("song_id", F.explode("performers").alias("performer")).groupBy("performer")
         return listed.agg((F.count("*") * sign).alias("count"), (F.count_distinct("song_id") * sign).alias("songs"))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        return {"counts": Change(credits(batch, "performers", 1).union(credits(batch, "replaced.performers", -1)))}
+        fresh = NEWEST_RECORDS.winners(batch)
+        replaced = store.look_up("casts", NEWEST_RECORDS.seen_before(batch, fresh).select("song_id"))
+        return {"counts": Change(credits(fresh, 1).union(credits(replaced, -1))), "casts": Change(fresh)}
 
     casts = records.parse_records(records.valid_records(files)).select("song_id", "file_id", "written_at", "performers")
-    return into_store(_newest_records(casts, ["performers"]), store, changes)
+    return into_store(NEWEST_RECORDS.track(casts), store, changes)
 
 
 def report_daily_ngrams(
@@ -91,7 +92,7 @@ def report_daily_ngrams(
     def changes(batch: DataFrame) -> dict[str, Change]:
         tokenized = ngrams.filtered_tokens(records.parse_records(spread(batch)), stop, ["day"])
         added = checkpoint(ngrams.count_ngrams(tokenized, stop, ["day"]))
-        counts = added.union(store.look_up("counts", "day", batch.select("day")))
+        counts = added.union(store.look_up("counts", batch.select("day")))
         totals = counts.groupBy("day", "n", "words").agg(F.sum("count").alias("count"))
         return {"counts": Change(added), "reports": Change(ngrams.most_frequent(totals, k, ["day"]))}
 
@@ -110,7 +111,7 @@ def alert_on_resemblance(
     seeds = Seeds(with_terms(watched.select("song_id", "lyric")))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        alerted = store.look_up("alerts", "file_id", batch.select("file_id"))
+        alerted = store.look_up("alerts", batch.select("file_id"))
         unseen = without_keys(batch.distinct(), alerted, ["file_id"])
         lyrics = records.parse_records(spread(unseen)).select("file_id", "song_id", "lyric")
         return {"alerts": Change(matches_above(with_terms(lyrics), seeds, threshold))}

@@ -28,7 +28,8 @@ def into_store(
             elif store.commits() != number + 1:
                 raise ValueError(f"{store.folder} does not belong to the stream's checkpoint")
 
-    return rows.writeStream.option("checkpointLocation", f"{store.folder}/_stream").foreachBatch(commit)
+    writer = rows.writeStream.outputMode("update")
+    return writer.option("checkpointLocation", f"{store.folder}/_stream").foreachBatch(commit)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

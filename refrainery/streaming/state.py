@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Rows pass through pandas as JSON, which keeps nested values, null integers and instants as they are.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-VERSION = ["major", "minor"]
+from refrainery.execution import materialize
+from refrainery.operators.relational import latest, with_keys
+
+VERSION, SEEN = "_version", "_seen"
 
 
 def once_each(rows: DataFrame, key: Sequence[str], watermark: tuple[str, str] | None = None) -> DataFrame:
@@ -21,50 +22,49 @@ def once_each(rows: DataFrame, key: Sequence[str], watermark: tuple[str, str] |
     return (rows.withWatermark(*watermark) if watermark else rows).dropDuplicates(list(key))
 
 
-def _thinned(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Keep only the last row by ``order`` of each key in every Arrow batch, so that a hot key floods no task."""
+def _thinned(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep only one row of each key in every Arrow batch, so that a hot key floods no task."""
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.select([*key, *order]).to_pandas().sort_values(list(order))
-            yield batch.take(ordered.drop_duplicates(list(key), keep="last").index.to_numpy())
+            yield batch.take(np.flatnonzero(~batch.select(list(key)).to_pandas().duplicated()))
 
     return rows.mapInArrow(thin, rows.schema)
 
 
-def newest(
-    rows: DataFrame, key: Sequence[str], version: tuple[Column, Column], remembered: Sequence[str] = ()
-) -> DataFrame:
-    """Per batch and key, the row with the greatest integer ``version``, if no earlier batch had one as great.
+@dataclass(frozen=True)
+class Newest:
+    """Keeps the greatest ``version``, a list of SQL expressions, of each ``key`` in a streaming aggregation.
 
-    The state is that version and the ``remembered`` columns. If there are any, the struct ``replaced`` has their
-    values in the row that is superseded, and is null for a key's first row.
+    The state is that version and a count, so it stays small however large the rows are, and a hot key is reduced
+    before the shuffle. The rows themselves pass beside the aggregation, and meet its updates in the batch.
     """
 
-    def advance(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = (values for chunk in chunks for values in chunk.to_numpy().tolist())
-        _, major, minor, row, memory = max(arrived, key=lambda values: values[1:3])
-        known = state.getOption
-        if known is None or (major, minor) > tuple(known[:2]):
-            state.update((major, minor, memory))
-            yield pd.DataFrame([[row, known and known[2]]], columns=["row", "replaced"])
-
-    memory = F.to_json(F.struct(*remembered), JSON_OPTIONS)
-    numbers = (part.cast("bigint") for part in version)
-    packed = rows.select(F.to_json(F.struct(*key)), *numbers, F.to_json(F.struct("*"), JSON_OPTIONS), memory)
-    changed = (
-        _thinned(packed.toDF("key", *VERSION, "row", "memory"), ["key"], VERSION)
-        .groupBy("key")
-        .applyInPandasWithState(
-            advance,
-            outputStructType="row string, replaced string",
-            stateStructType="major bigint, minor bigint, memory string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    unpacked = changed.withColumn("row", F.from_json("row", rows.schema, JSON_OPTIONS))
-    if not remembered:
-        return unpacked.select("row.*")
-    replaced = F.from_json("replaced", rows.select(*remembered).schema, JSON_OPTIONS)
-    return unpacked.select("row.*", replaced.alias("replaced"))
+    key: Sequence[str]
+    version: Sequence[str]
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        """The stream of ``rows``, and in each batch one more row with the state of every key that it touches."""
+        versioned = rows.withColumn(VERSION, F.expr(f"struct({', '.join(self.version)})"))
+        state = versioned.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION), F.count("*").alias(SEEN))
+        return versioned.unionByName(state, allowMissingColumns=True)
+
+    def winners(self, batch: DataFrame) -> DataFrame:
+        """Of a batch of ``track``, each key's newest row, unless an earlier batch had a newer one.
+
+        A row that is delivered again wins again, so applying it twice must do no harm.
+        """
+        arrived, state = self._parts(batch)
+        newest = with_keys(latest(arrived, self.key, [VERSION]), state, [*self.key, VERSION])
+        return materialize(newest.drop(VERSION, SEEN))
+
+    def seen_before(self, batch: DataFrame, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key was in an earlier batch. Only they can supersede something stored."""
+        arrived, state = self._parts(batch)
+        counts = arrived.select(*self.key, F.lit(-1).alias(SEEN)).union(state.select(*self.key, SEEN))
+        return with_keys(rows, counts.groupBy(*self.key).agg(F.sum(SEEN).alias(SEEN)).where(F.col(SEEN) > 0), self.key)
+
+    @staticmethod
+    def _parts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        tracked = batch.where(F.col(VERSION).isNotNull())
+        return tracked.where(F.col(SEEN).isNull()), tracked.where(F.col(SEEN).isNotNull())

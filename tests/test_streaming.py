@@ -7,15 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from refrainery.operators.crawl import parse_fetches
+from refrainery.operators.records import valid_records
 from refrainery.plans import streams, streams_sql
 from refrainery.sources.store import Keyed, TableStore
 from refrainery.sources.tables import Tables
 from refrainery.streaming import crawl
-from refrainery.streaming.records import CATALOG_TABLES
+from refrainery.streaming.records import CATALOG_TABLES, NEWEST_RECORDS
 from refrainery.streaming.sink import run_to_end
 from tests.awkward_rows import at
 from tests.small_crawl import ENRICHED, FETCHES
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame, settings, table_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    settings,
+    table_rows,
+    write_tables,
+)
 
 
 class Feed:
@@ -126,11 +137,12 @@ def test_songs_are_enriched_whichever_page_comes_first(spark, tmp_path, order):
     "job, name, rows, history",
     [
         (streams.stream_record_ingest, "record_files", VERSIONS, "*"),
-        (streams.stream_performer_counts, "record_files", VERSIONS, "*"),
+        (streams.stream_performer_counts, "record_files", [(5, "2.txt", *VERSIONS[0][2:]), *VERSIONS], "*"),
+        (streams.stream_performer_counts, "record_files", VERSIONS, "counts"),
         (streams.stream_crawl_progress, "fetched_pages", FETCHES, "*"),
         (streams.stream_daily_top_ngrams, "record_files", VERSIONS, "counts/day=*"),
     ],
-    ids=["ingest", "performer_counts", "progress", "daily_ngrams"],
+    ids=["ingest", "new_casts", "corrected_casts", "progress", "daily_ngrams"],
 )
 def test_a_batch_does_not_read_the_history(spark, tmp_path, job, name, rows, history):
     feed = Feed(tmp_path, name)
@@ -145,17 +157,24 @@ def test_a_batch_does_not_read_the_history(spark, tmp_path, job, name, rows, his
     assert stored and Path(feed.output, "v00000001").exists()
 
 
-def test_looking_up_a_few_values_skips_the_rest_of_a_table(spark, tmp_path, monkeypatch):
-    store = TableStore(spark, str(tmp_path), {"pages": Keyed("url string, name string", ["url"], looked_up=["name"])})
-    store.replace({"pages": spark.range(0, 40_000, 1, 20).selectExpr("string(id) AS url", "md5(string(id)) AS name")})
-    wanted = frame(spark, "id string", [("7",), ("7",), (None,), ("absent",)]).selectExpr("md5(id)")
+@pytest.mark.parametrize("keys, share_read", [(1, 0.01), (1200, 0.5)])
+def test_a_look_up_skips_most_of_a_slotted_table(spark, tmp_path, monkeypatch, keys, share_read):
+    monkeypatch.setattr("refrainery.sources.store.SLOTTED_GROUP_BYTES", 1024)
+    store = TableStore(spark, str(tmp_path), {"pages": Keyed("url string", ["url"], slotted=True)})
+    store.replace({"pages": spark.range(300_000).selectExpr("string(id) AS url")})
+    wanted = frame(spark, "id string", [*((str(i),) for i in range(keys)), ("0",), (None,), ("absent",)])
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = store.look_up("pages", "name", wanted)
-        assert [row.url for row in found.collect()] == ["7"]
+        found = store.look_up("pages", wanted)
+        assert sorted(int(row.url) for row in found.collect()) == list(range(keys))
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000 / 4
-    monkeypatch.setattr("refrainery.sources.store.MOST_PUSHED_VALUES", 1)
-    assert [row.url for row in store.look_up("pages", "name", wanted).collect()] == ["7"]
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 300_000 * share_read
+
+
+def test_versions_are_kept_without_python_and_pages_are_parsed_once(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    plan = physical_plan(NEWEST_RECORDS.track(valid_records(tables["record_files"])))
+    assert "partial_max" in plan and not any(name in plan for name in ("Python", "Pandas", "Arrow"))
+    assert physical_plan(crawl.NEWEST_PAGES.track(parse_fetches(tables["fetched_pages"]))).count("EvalPython") == 1
 
 
 def test_a_stream_takes_a_stop_list_of_any_length(spark, tmp_path):
