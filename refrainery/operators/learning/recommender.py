@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, fan_out, materialize
 from refrainery.operators.credits import known_credits
-from refrainery.operators.learning.vectors import close_partners, dot, random_signs, sum_along, to_unit_length
+from refrainery.operators.learning.partners import close_partners
+from refrainery.operators.learning.vectors import dot, random_signs, sum_along, to_unit_length
 from refrainery.operators.relational import dense_index, not_null, top_k
 
 POSITIONS_PER_ROW = 10_000
@@ -52,7 +53,7 @@ def recommend_performers(
     artists, singers = artists.join(tastes.toDF("id", "vector"), "id"), singers.join(voices, "id")
     asking = artists.selectExpr("id", "vector", f"partners + {k} AS wanted", "0D AS appeal")
     members = asking.union(singers.selectExpr("id", "vector", "0", "total"))
-    close = close_partners(members, sum(counts), sharpness, used=k)
+    close = close_partners(members, sharpness, used=k)
     close = close.join(artists, "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
     popular = fallback.join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
     popular = popular.withColumn("cosine", dot("taste", "vector"))

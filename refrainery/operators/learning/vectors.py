@@ -1,30 +1,14 @@
-"""Tables of dense vectors: sums along links, and an exact or audited search for close partners."""
+"""Tables of dense vectors, and their sums along links."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from refrainery.execution import broadcast_if_small, checkpoint_measured, empty_table, materialize
-from refrainery.functions.sets import pack, unpack
-from refrainery.operators.tiles import TILE_SIDE, compare_in_tiles
 
-log = logging.getLogger(__name__)
-
-BUCKET_SIZE = 512
-# The first tables miss a partner at this cosine with at most this chance.
-FAR_COSINE, MISS_RATE = 0.6, 0.05
-MIN_RECALL = 0.95
-AUDIT_SIZE = 1000
-ASKS, OFFERED = "wanted > 0", "appeal != 0"
-PARTNERS = "id bigint, partner bigint, score double"
+from refrainery.execution import broadcast_if_small
+from refrainery.functions.sets import unpack
 
 
 def random_signs(key: str, dimensions: int, seed: int = 42) -> Column:
@@ -53,108 +37,3 @@ def sum_along(links: DataFrame, vectors: DataFrame, count: int, dimensions: int)
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unpack(vectors)[0].reshape(len(vectors), -1).astype(np.float64)
-
-
-def close_partners(members: DataFrame, count: int, sharpness: int = 1, used: int | None = None) -> DataFrame:
-    """Candidates (id, partner, score) among ``count`` ``members`` (id, unit vector, wanted, appeal).
-
-    A member looks for the ``wanted`` best of those with an ``appeal``. The score is that appeal times the signed
-    power ``sharpness`` of the cosine. All pairs are compared, and none is missed, unless buckets are cheaper.
-
-    In each of several tables, members fall into buckets by their sides of random hyperplanes; there are more planes
-    and tables for more members. A bucket is compared in full, however crowded. The tables double until a sample has
-    ``MIN_RECALL`` of its true best, or until they are no longer cheaper. A caller that goes on with only ``used`` of
-    a member's best says so, and every miss then counts against those.
-    """
-    members = materialize(members)
-    asking, offered = _sizes(members).first()
-    planes = math.ceil(math.log2(max(count / BUCKET_SIZE, 1)))
-    tables, found, truth = range(tables_needed(planes)), empty_table(members.sparkSession, PARTNERS), None
-    # Buckets must shuffle fewer copies of a vector than the full comparison, and score fewer pairs.
-    while tables.stop < count / TILE_SIDE:
-        entries = _in_buckets(members, planes, tables)
-        sizes, work = checkpoint_measured(_sizes(entries, "bucket"), pairs=F.expr("sum(double(asking) * offered)"))
-        if work["pairs"] >= asking * offered:
-            break
-        sized = entries.join(sizes, "bucket")
-        met = _best_in_tiles(sized, sized, (F.col("asking"), F.col("offered")), sharpness, by=["bucket"])
-        found = materialize(_distinct(found.union(met)))
-        if truth is None:
-            truth = _true_scores(members, offered, sharpness)
-        recall = _recall(found, truth, used)
-        log.info("the audited recall among %d vectors is %.3f with %d tables", count, recall, tables.stop)
-        if recall >= MIN_RECALL:
-            return found
-        tables = range(tables.stop, 2 * tables.stop)
-    return _best_in_tiles(members, members, (F.lit(asking), F.lit(offered)), sharpness)
-
-
-def tables_needed(planes: int) -> int:
-    """How many tables it takes for two vectors at ``FAR_COSINE`` to share a bucket, but for ``MISS_RATE``."""
-    together = (1 - math.acos(FAR_COSINE) / math.pi) ** planes
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-together)) if planes else 1
-
-
-def _true_scores(members: DataFrame, offered: int, sharpness: int) -> DataFrame:
-    """(id, score, due): how many of the best partners have each score, by brute force for a sample of members."""
-    sample = materialize(members.where(ASKS).orderBy(F.xxhash64("id")).limit(AUDIT_SIZE))
-    scored = _best_in_tiles(sample, members, (F.lit(AUDIT_SIZE), F.lit(offered)), sharpness)
-    ranked = scored.withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"))))
-    best = ranked.join(sample.select("id", "wanted"), "id").where("place <= wanted")
-    return materialize(best.groupBy("id", "score").agg(F.count("*").alias("due")))
-
-
-def _recall(found: DataFrame, truth: DataFrame, used: int | None) -> float:
-    """The mean share of a sampled member's best that was ``found``. Partners of equal score stand for each other."""
-    key = ["id", "score"]
-    got = found.join(truth, key, "left_semi").groupBy(*key).agg(F.count("*").alias("got"))
-    missed, places = F.sum(F.expr("greatest(due - coalesce(got, 0), 0)")), F.least(F.sum("due"), F.lit(used))
-    shares = truth.join(got, key, "left").groupBy("id").agg(F.greatest(1 - missed / places, F.lit(0)).alias("share"))
-    return shares.agg(F.avg("share")).first()[0] or 0.0
-
-
-def _in_buckets(members: DataFrame, planes: int, tables: range) -> DataFrame:
-    """Every member once per table, with its ``bucket`` there."""
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors)
-        normals = (np.random.RandomState(table).normal(size=(matrix.shape[1], planes)) for table in tables)
-        codes = np.column_stack([(matrix @ normal > 0) @ 2 ** np.arange(planes) for normal in normals])
-        return pack((codes + np.array(tables) * 2**planes).ravel(), np.full(len(matrix), len(tables)))
-
-    return members.withColumn("bucket", F.explode(buckets("vector")))
-
-
-def _sizes(members: DataFrame, *by: str) -> DataFrame:
-    return members.groupBy(*by).agg(F.expr(f"count_if({ASKS}) AS asking"), F.expr(f"count_if({OFFERED}) AS offered"))
-
-
-def _distinct(found: DataFrame) -> DataFrame:
-    return found.groupBy("id", "partner").agg(F.max("score").alias("score"))
-
-
-def _best_in_tiles(
-    asking: DataFrame, offered: DataFrame, sizes: tuple[Column, Column], sharpness: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Score all pairs of each group. Only a member's ``wanted`` best leave a tile, and ties go by id."""
-
-    def compare(rows: Iterable[pa.Table], columns: pa.Table) -> Iterator[pa.Table]:
-        columns = columns.sort_by("id")
-        partners, appeal, matrix = columns["id"].to_numpy(), columns["appeal"].to_numpy(), as_matrix(columns["vector"])
-        for chunk in rows:
-            ids, wanted = chunk["id"].to_numpy(), np.minimum(chunk["wanted"].to_numpy(), len(partners))
-            scores = as_matrix(chunk["vector"]) @ matrix.T
-            scores.clip(-1, 1, out=scores)
-            scores *= appeal if sharpness == 1 else np.abs(scores) ** (sharpness - 1) * appeal
-            scores.round(6, out=scores)
-            scores[ids[:, None] == partners] = -np.inf
-            best = np.sort(np.partition(scores, -wanted.max(), axis=1)[:, -wanted.max() :], axis=1)
-            row, column = np.nonzero(scores >= best[np.arange(len(ids)), -wanted, None])
-            column = column[np.lexsort((-scores[row, column], row))]
-            kept = (np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]) & (ids[row] != partners[column])
-            row, column = row[kept], column[kept]
-            yield pa.table({"id": ids[row], "partner": partners[column], "score": scores[row, column]})
-
-    sides = asking.where(ASKS), offered.where(OFFERED)
-    return compare_in_tiles(*sides, sizes, compare, StructType.fromDDL(PARTNERS), by, key="id")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from refrainery.execution import checkpoint, checkpoint_measured, materialize, spread
 from refrainery.functions.sets import pack
 from refrainery.functions.text import words
-from refrainery.operators.learning.vectors import as_matrix, close_partners, random_signs, sum_along, to_unit_length
+from refrainery.operators.learning.partners import close_partners
+from refrainery.operators.learning.vectors import as_matrix, random_signs, sum_along, to_unit_length
 from refrainery.operators.relational import top_k
 
 
@@ -70,7 +71,7 @@ def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
 def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
     """For each ``word`` of a fitted model, the ``k`` closest others (``neighbor``) by ``close_partners``."""
     members = vectors.selectExpr("xxhash64(word) AS id", "vector", f"{k} AS wanted", "1D AS appeal")
-    best = top_k(close_partners(members, vectors.count()), [F.desc("score"), "partner"], k, by=["id"])
+    best = top_k(close_partners(members), [F.desc("score"), "partner"], k, by=["id"])
     names = vectors.select(F.xxhash64("word").alias("id"), "word")
     named = best.join(names, "id").join(names.toDF("partner", "neighbor"), "partner")
     return named.selectExpr("word", "place", "neighbor", "score AS similarity")

@@ -27,6 +27,7 @@ def compare_in_tiles(
     schema: StructType,
     by: Sequence[str] = (),
     key: str = "song_id",
+    block_size: int | None = None,
 ) -> DataFrame:
     """Run ``compare`` on blocks of both sides, so that within a group each two rows meet exactly once.
 
@@ -34,7 +35,7 @@ def compare_in_tiles(
     Blocks are shuffled, never pairs; what leaves a tile is up to ``compare``.
     """
     tile = [*by, "_left_block", "_right_block"]
-    left_blocks, right_blocks = (F.greatest(F.ceil(size / TILE_SIDE), F.lit(1)) for size in sizes)
+    left_blocks, right_blocks = (F.greatest(F.ceil(size / (block_size or TILE_SIDE)), F.lit(1)) for size in sizes)
     nothing = to_arrow_schema(schema).empty_table()
 
     def dealt(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
