@@ -31,7 +31,10 @@ def band_departures(members: DataFrame, threshold: float, miss_rate: float, min_
     Two remote lyrics of a family that reach ``threshold`` share a bucket, but for ``miss_rate``. A family with
     at most ``min_size`` remote lyrics gets no buckets.
     """
-    measured = materialize(_with_departures(members, threshold))
+    # Two lyrics reach the threshold only if they share this part of each one's departures.
+    allowed = (1 - threshold) / (1 + threshold) * F.size("terms")
+    needed_share = (F.col("distance") - allowed) / 2 / F.greatest(F.size("departures"), F.lit(1))
+    measured = materialize(with_departures(members).withColumn("needed_share", needed_share))
     remote = measured.where(F.col("needed_share") >= REMOTE_SHARE)
     uses = remote.select("family", F.explode("departures")).groupBy("family", "col").count()
     overlaps = uses.groupBy("family").agg(F.expr("sum(double(count) * (count - 1)) / sum(count) AS others"))
@@ -51,11 +54,8 @@ def band_departures(members: DataFrame, threshold: float, miss_rate: float, min_
     return fan_out(placed, "song_id").select(*members.columns, F.when(own_bands > 0, keys).alias("buckets"))
 
 
-def _with_departures(members: DataFrame, threshold: float) -> DataFrame:
-    """Add the ``departures`` that another member can have too, and the ``needed_share`` of them.
-
-    Two lyrics reach the threshold only if they share, of each one's departures, its needed share.
-    """
+def with_departures(members: DataFrame) -> DataFrame:
+    """Add each member's ``distance`` from its family's consensus, and the ``departures`` that another can share."""
     sizes = checkpoint(members.groupBy("family").agg(F.count("*").alias("size")))
     held = members.select("song_id", "family", F.explode("terms").alias("term"))
     uses = held.groupBy("family", "term").count().where("count > 1").join(sizes, "family")
@@ -68,10 +68,8 @@ def _with_departures(members: DataFrame, threshold: float) -> DataFrame:
     compared = compared.withColumns({name: F.coalesce(name, F.array()) for name in ("consensus", "added")})
     lacking = F.array_except("consensus", "terms")
     distance = 2 * F.size(lacking) + F.size("terms") - F.size("consensus")
-    allowed = (1 - threshold) / (1 + threshold) * F.size("terms")
-    departed = compared.withColumn("departures", F.concat(lacking, "added"))
-    share = (distance - allowed) / 2 / F.greatest(F.size("departures"), F.lit(1))
-    return departed.withColumn("needed_share", share).drop("consensus", "added")
+    departed = compared.withColumns({"distance": distance, "departures": F.concat(lacking, "added")})
+    return departed.drop("consensus", "added")
 
 
 def _band_keys(departures: pa.Array, families: pa.Array, bands: pa.Array, rows: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from refrainery.operators import near_copies, tiles
+from refrainery.operators import closest_rewrites, near_copies, tiles
 from refrainery.plans import catalog_sql, similarity
 from tests.support import assert_rows, lyrics_frame, sql_rows, table_rows, words_of
 
@@ -139,3 +139,41 @@ def test_crowds_within_a_crowd_and_lyrics_near_its_consensus_are_found(spark, mo
     lyrics = list(map(" ".join, lyrics))
     terms = term_sets(enumerate(lyrics, 1))
     check_pairs(near_copies.similar_pairs(lyrics_frame(spark, lyrics)), terms, close_pairs(terms))
+
+
+def light_edits(count, seed):
+    """Copies of a lyric of a hundred words, each with two to five of them replaced; all pairs are close."""
+    draw = random.Random(seed)
+    changes = (set(draw.sample(range(100), draw.randint(2, 5))) for _ in range(count))
+    return [" ".join(f"x{draw.randrange(9999)}" if i in own else f"w{i}" for i in range(100)) for own in changes]
+
+
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    scored, tiled, counts = closest_rewrites._scored, near_copies.compare_in_tiles, []
+
+    def counting_tiles(left, *others, by):
+        counts.append(left.groupBy().sum("columns").first()[0] or 0)
+        return tiled(left, *others, by)
+
+    monkeypatch.setattr(closest_rewrites, "_scored", lambda met: counts.append(met.count()) or scored(met))
+    monkeypatch.setattr(near_copies, "compare_in_tiles", counting_tiles)
+    return counts
+
+
+def test_the_nearest_of_many_light_edits_are_found_without_scoring_their_pairs(spark, scored_pairs):
+    lyrics = light_edits(3000, 1)
+    terms = term_sets(enumerate(lyrics, 1))
+    found = near_copies.nearest_songs(lyrics_frame(spark, lyrics)).collect()
+    assert all(row.jaccard == jaccard(terms[row.song_id], terms[row.neighbor_id]) for row in found)
+    best = {a: sorted(jaccard(terms[a], terms[b]) for b in terms if b != a)[:-6:-1] for a in range(1, 3001, 30)}
+    wanted = {(song_id, *entry) for song_id, scores in best.items() for entry in enumerate(scores, 1)}
+    assert len(wanted & {(row.song_id, row.place, row.jaccard) for row in found}) >= 0.95 * len(wanted)
+    assert len(found) == 5 * 3000 and sum(scored_pairs) <= 600 * 3000
+
+
+def test_the_best_match_among_many_light_edits_is_found_without_scoring_all(spark, scored_pairs):
+    new, known = light_edits(1500, 2), light_edits(3000, 3)
+    result = near_copies.best_matches(lyrics_frame(spark, new), lyrics_frame(spark, known, first_id=5000))
+    check_matches(result.where("song_id <= 100"), term_sets(enumerate(new[:100], 1)), term_sets(enumerate(known, 5000)))
+    assert sum(scored_pairs) <= 400 * (1500 + 3000)
