@@ -1,11 +1,14 @@
-"""Checks and summaries of the three catalogue tables."""
+"""Checks, summaries and the clean-up of the three catalogue tables."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.functions.text import canonical_title, is_blank
+from refrainery.functions.text import canonical_title, empty_to_null, is_blank
 
 
 def integrity_findings(songs: DataFrame, performers: DataFrame, genres: DataFrame) -> DataFrame:
@@ -44,3 +47,39 @@ def title_versions(songs: DataFrame, performers: DataFrame) -> DataFrame:
     )
     singers = titled.join(performers, "song_id").groupBy("title").agg(F.count_distinct("performer").alias("performers"))
     return versions.where(F.col("songs") > 1).join(singers, "title", "left").fillna(0, "performers")
+
+
+def clean_name(name: Column | str) -> Column:
+    """A name lower-cased, with single inner spaces and in Unicode form NFC; null if nothing is left.
+
+    Spark has no function for that form, so Python makes it, once for each distinct name of a batch.
+    """
+
+    @F.arrow_udf("string")
+    def composed(names: pa.Array) -> pa.Array:
+        distinct = names.dictionary_encode()
+        forms = [unicodedata.normalize("NFC", text) for text in distinct.dictionary.to_pylist()]
+        return pa.array(forms, pa.string()).take(distinct.indices)
+
+    spaced = F.trim(F.regexp_replace(F.lower(F.make_valid_utf8(name)), r"\p{IsWhite_Space}+", " "))
+    # Otherwise a later filter on the result is pushed down as a second evaluation.
+    return composed.asNondeterministic()(empty_to_null(spaced))
+
+
+def with_clean_names(songs: DataFrame, performers: DataFrame, genres: DataFrame) -> dict[str, DataFrame]:
+    """The catalogue under clean names: every song, and each known credit of a song once."""
+    return {
+        "songs": songs.withColumn("artist", clean_name("artist")),
+        "performers": performers.withColumn("performer", clean_name("performer")).dropna().distinct(),
+        "genres": genres.withColumn("genre", clean_name("genre")).dropna().distinct(),
+    }
+
+
+def credit_spellings(songs: DataFrame, performers: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per ``kind`` and clean ``name``: its sorted ``spellings``, its rows (``credits``) and its distinct ``songs``."""
+    credits = songs.selectExpr("'composer' AS kind", "song_id", "artist AS spelling")
+    for table, kind in ((performers, "performer"), (genres, "genre")):
+        credits = credits.union(table.select(F.lit(kind), "song_id", kind))
+    named = credits.withColumn("name", clean_name("spelling")).dropna(subset="name").groupBy("kind", "name")
+    spellings = F.sort_array(F.collect_set("spelling")).alias("spellings")
+    return named.agg(spellings, F.count("*").alias("credits"), F.count_distinct("song_id").alias("songs"))

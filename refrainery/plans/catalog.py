@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrainery.execution import materialize, new_folder
-from refrainery.operators import catalog, records
+from refrainery.operators import catalog, entries, records
 from refrainery.sources import text_files
-from refrainery.sources.folders import Location, publish, publish_table
+from refrainery.sources.folders import Location, publish, publish_table, publish_version
 from refrainery.sources.store import Change, Keyed, TableStore
-from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables
+from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -94,6 +94,31 @@ def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.title_versions(tables["songs"], tables["performers"])
 
 
+def unify_credit_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the spellings of a name that differ only in case, spacing or Unicode form, and list them by name.
+
+    The catalogue under its clean names becomes the next version in ``output_dir``, all three tables at once.
+    """
+    tables = Tables(spark, data_dir).catalog()
+    publish_version(spark, output_dir or new_folder(spark), partial(write_tables, catalog.with_clean_names(**tables)))
+    return catalog.credit_spellings(**tables)
+
+
+def merge_song_entries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = entries.THRESHOLD
+) -> DataFrame:
+    """Merge the entries of one song, which have its title, composer and nearly its lyric, and pool their credits.
+
+    The merged catalogue and the table ``kept_ids``, from each old id to the one that stays, become the next version
+    in ``output_dir``, all at once.
+    """
+    tables = Tables(spark, data_dir).catalog()
+    kept = materialize(entries.surviving_ids(tables["songs"], threshold))
+    merged = entries.merged_tables(kept, **tables) | {"kept_ids": kept}
+    folder = publish_version(spark, output_dir or new_folder(spark), partial(write_tables, merged))
+    return entries.merged_entries(kept, **Tables(spark, folder).catalog())
+
+
 def upsert_songs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered records into the stored songs, and say of each song what happened to it."""
     store, delivered = _store_and_delivery(spark, data_dir, output_dir, ["songs"])

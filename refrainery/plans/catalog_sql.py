@@ -1,10 +1,12 @@
 """The results of the catalogue jobs, stated in DuckDB SQL."""
 
-from refrainery.plans.text_sql import cleaned, stripped
+from refrainery.plans.text_sql import UNICODE_SPACE, cleaned, ngrams, stripped, words
 
-_LYRIC = cleaned("array_to_string(fields[5:], '.')")
 
-RECORDS = rf"""
+def records(line_separator: str = ".") -> str:
+    """The distinct ``files``, the valid ``records`` among them, and each song's latest as the ``delivery``."""
+    lyric = cleaned(f"array_to_string(fields[5:], '{line_separator}')")
+    return rf"""
 files AS (
     SELECT *, try_cast(regexp_extract(path, '(^|/)([0-9]{{1,18}})(\.[^./]*)?$', 2) AS BIGINT) AS song_id,
            CASE WHEN body = '' THEN [] ELSE string_split(
@@ -13,7 +15,7 @@ files AS (
 ),
 records AS (
     SELECT song_id, file_id, written_at, nullif(fields[1], '') AS name, nullif(fields[2], '') AS artist,
-           nullif({_LYRIC}, '') AS lyric,
+           nullif({lyric}, '') AS lyric,
            list_transform(string_split(fields[3], ','), lambda item: nullif(item, '')) AS performers,
            list_transform(string_split(fields[4], ','), lambda item: nullif(item, '')) AS genres
     FROM (SELECT *, list_transform(lines, lambda line: {stripped("line")}) AS fields FROM files)
@@ -23,6 +25,9 @@ delivery AS (
     SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY written_at DESC, file_id DESC) = 1
 )"""
 
+
+RECORDS = records()
+
 NORMALIZED_CORPUS = f"WITH {RECORDS} SELECT song_id, name, artist, lyric, performers, genres FROM delivery"
 
 RECORD_VERDICTS = f"""
@@ -92,3 +97,33 @@ SELECT {stripped(_UNMARKED)} AS title, count(DISTINCT song_id) AS songs, min(son
        count(DISTINCT artist) AS composers, count(DISTINCT performer) AS performers
 FROM songs LEFT JOIN performers USING (song_id)
 GROUP BY title HAVING title <> '' AND count(DISTINCT song_id) > 1"""
+
+CREDIT_SPELLINGS = f"""
+SELECT kind, nfc_normalize(trim(regexp_replace(lower(spelling), '{UNICODE_SPACE}+', ' ', 'g'), ' ')) AS name,
+       list_sort(list(DISTINCT spelling)) AS spellings, count(*) AS credits, count(DISTINCT song_id) AS songs
+FROM (
+    SELECT 'composer' AS kind, song_id, artist AS spelling FROM songs
+    UNION ALL SELECT 'performer', song_id, performer FROM performers
+    UNION ALL SELECT 'genre', song_id, genre FROM genres
+) WHERE name <> '' GROUP BY kind, name"""
+
+MERGED_ENTRIES = f"""
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT song_id, artist, title, list_distinct(items || {ngrams("items", 2)}) AS terms
+    FROM (SELECT *, {stripped(_UNMARKED)} AS title, {words("lyric")} AS items FROM songs)
+    WHERE title <> '' AND len(items) > 0
+),
+matches AS MATERIALIZED (
+    SELECT a.song_id AS near, b.song_id AS far FROM entries a JOIN entries b USING (title, artist)
+    WHERE 5 * len(list_intersect(a.terms, b.terms)) >= 4 * len(list_distinct(a.terms || b.terms))
+),
+reached(song_id, near) AS (
+    SELECT song_id, song_id FROM songs UNION SELECT song_id, far FROM reached JOIN matches USING (near)
+),
+kept AS (SELECT song_id, min(near) AS kept_id FROM reached GROUP BY song_id),
+pooled AS (
+    SELECT kept_id AS song_id, list_sort(list(DISTINCT kept.song_id)) AS member_ids,
+           list_sort(list_distinct(list(performer))) AS performers, list_sort(list_distinct(list(genre))) AS genres
+    FROM kept LEFT JOIN performers USING (song_id) LEFT JOIN genres USING (song_id) GROUP BY kept_id
+)
+FROM songs JOIN pooled USING (song_id)"""

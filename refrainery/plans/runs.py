@@ -26,7 +26,7 @@ from refrainery.plans.graph import closeness, composer_influence, write_vertex_r
 from refrainery.plans.reports import REPORTS
 from refrainery.plans.similarity import write_composer_ranking, write_song_ranking
 from refrainery.sources.folders import RunFolder
-from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, label_table
+from refrainery.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, label_table, write_tables
 from refrainery.sources.text_files import STOP_LIST_FILE, catalog_csv_path, import_catalog_csv, read_stop_terms
 
 Labels = Sequence[str] | DataFrame
@@ -76,14 +76,10 @@ def pages_to_reports(
     run = RunFolder(spark, output_dir or new_folder(spark), inputs, {"size": size, "gzip": gzip} | asdict(sites))
     bodies = stored_records(run, tables["fetched_pages"], sites).select("song_id", "body")
     parsed = records.catalog_tables(records.parse_records(spread(bodies)))
-    catalog = Tables(spark, run.once("catalog", partial(_write_tables, spark, parsed))).catalog()
+    catalog = Tables(spark, run.once("catalog", partial(write_tables, parsed))).catalog()
     return _write_reports(run, catalog | {"stopwords": tables["stopwords"]}, list(REPORTS), gzip, size=size)
 
 
-def _write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    concurrently(spark, *(partial(df.write.parquet, Tables(spark, folder).path(name)) for name, df in tables.items()))
-
-
 def _write_reports(
     run: RunFolder, tables: Mapping[str, DataFrame], names: Sequence[str], gzip: bool, **options
 ) -> DataFrame:
@@ -167,7 +163,7 @@ def graph_ranking_run(
 
     def store_graph(folder: str) -> None:
         built = catalog_graph(**_import_tables(run, catalog_dir, names, one_line_rows), link_by=link_by)
-        _write_tables(spark, {"vertices": built.vertices, "edges": built.network.arcs}, folder)
+        write_tables({"vertices": built.vertices, "edges": built.network.arcs}, folder)
 
     stored = Tables(spark, run.once("graph", store_graph))
     vertices, arcs = (spark.read.parquet(stored.path(name)) for name in ("vertices", "edges"))

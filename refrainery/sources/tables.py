@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refrainery.execution import concurrently
+
 SCHEMAS = {
     "songs": "song_id bigint, name string, artist string, lyric string",
     "performers": "song_id bigint, performer string",
@@ -53,6 +56,12 @@ class Tables:
         return self["anchors"].where(F.col("kind") == kind).select("label")
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write a folder that ``Tables`` can read."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, *(partial(df.write.parquet, Tables(spark, folder).path(name)) for name, df in tables.items()))
+
+
 def label_table(spark: SparkSession, labels: Iterable[str]) -> DataFrame:
     """Titles or names given as arguments, in the shape of ``Tables.anchor_labels``."""
     return spark.createDataFrame(pa.table({"label": pa.array(list(labels), pa.string())}))
