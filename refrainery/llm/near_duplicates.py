@@ -21,8 +21,8 @@ from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, wind
 from refrainery.llm.components import components, least_reachable
 from refrainery.llm.frames import Scratch, attach, free_name, keyed_texts, stored, text_key
 from refrainery.llm.lsh_forest import Forest, minhash
-from refrainery.llm.prefix_filter import Prefixes
 from refrainery.llm.tiles import map_tiles, part_of_node
+from refrainery.operators.prefix_filter import Prefixes
 from refrainery.operators.relational import both_ways
 
 WORD_RULE = byte_rule(WHITESPACE, fold_case=True)
@@ -122,7 +122,7 @@ def _find_groups(
     def confirmed(candidates: DataFrame) -> DataFrame:
         return scratch.table(_confirm(candidates, member_texts.drop("crowded"), width, forest.percent))
 
-    prefixes = Prefixes.of(_shingled(member_texts.where("crowded"), width), forest.percent, scratch)
+    prefixes = Prefixes.of(_shingled(member_texts.where("crowded"), width), forest.percent, scratch.table)
     likeliest = _a_few_each(forest.neighbours(members)).union(prefixes.likeliest_partners())
     linked = components(confirmed(_in_bundles(likeliest, members)), scratch)
     placed = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -182,7 +182,7 @@ def _in_bundles(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def _open_candidates(placed: DataFrame, forest: Forest, prefixes: Prefixes, scratch: Scratch) -> DataFrame:
     """(tile, nodes) for all that may still link two components of ``placed``, with one tile for each two blocks."""
     known, blocks = placed.select("node", "component"), placed.select("node", "block")
-    undecided = prefixes.undecided(known, scratch).withColumn("undecided", F.lit(True))
+    undecided = DataFrame.union(*prefixes.undecided(known)).distinct().withColumn("undecided", F.lit(True))
     searched = placed.join(undecided, "node", "left").withColumn("trees", F.expr("if(undecided, trees, sparse_trees)"))
     rare = prefixes.rare_pairs(known).join(blocks.toDF("a", "block_a"), "a").join(blocks.toDF("b", "block_b"), "b")
     found = forest.strangers(scratch.table(searched)).union(rare.select("block_a", "block_b", F.array("a", "b")))
