@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
+from refrainery.execution import checkpoint, spread
 from refrainery.functions import html
 from refrainery.functions.text import canonical_title, captured_number, no_texts, null_to_empty, strip
 from refrainery.operators.records import FIELDS, normalize_fields, record_body
-from refrainery.operators.relational import dense_index, latest
+from refrainery.operators.relational import dense_index, latest, top_k
 
 KINDS = ("listing", "song", "search", "track")
 PAGE_KEY = ("kind", "url")
@@ -177,6 +177,19 @@ def enrich_songs(songs: DataFrame, enrichment: DataFrame) -> DataFrame:
     return normalize_fields(joined).select("url", *FIELDS)
 
 
+def enrichment_statuses(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
+    """For each usable song page, where the look-up of its performers and that of its genres ended."""
+    searched = searches(pages, sites).withColumn("names", matching_performers("titles", "query"))
+    tracks = of_kind(pages, "track").select(F.col("url").alias("link"), F.size("genres").alias("tags"))
+    no_hits = F.when(F.size("titles") == 0, "no_hits")
+    performers = no_hits.when(F.size("names") == 0, "no_match").when(F.array_max("names") == "", "no_names")
+    genres = no_hits.when(F.col("link").isNull(), "no_link").when(F.col("tags").isNull(), "no_track_page")
+    statuses = {"performer_status": performers, "genre_status": genres.when(F.col("tags") == 0, "no_tags")}
+    ends = searched.join(tracks, "link", "left").select("query", *(end.otherwise("found") for end in statuses.values()))
+    judged = song_fields(pages).join(ends.toDF("name", *statuses), "name", "left")
+    return judged.select("url", "name", *statuses).fillna("no_search_page")
+
+
 def number_songs(pages: DataFrame) -> DataFrame:
     """Give the links that lead to a usable song page ids from 1, in the order in which the site lists them."""
     usable = listing_links(pages).join(song_fields(pages).select(F.col("url").alias("href")), "href", "left_semi")
@@ -190,6 +203,34 @@ def song_records(pages: DataFrame, sites: Sites = Sites()) -> DataFrame:
     return number_songs(pages).join(songs, "url").select("song_id", "url", "name", record_body().alias("body"))
 
 
+def first_pass(fetches: DataFrame) -> DataFrame:
+    """The earliest fetch of each page, failed or not. Only the keys are ranked, and no HTML."""
+    earliest = top_k(fetches.select(*PAGE_KEY, *FETCH_VERSION), FETCH_VERSION, 1, by=PAGE_KEY)
+    return fetches.join(earliest, "fetch_id", "left_semi")
+
+
+def carry_over_ids(stored: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The ``stored`` records as a later crawl has them, under their old ids, and its further records under new ones.
+
+    Both tables are like ``song_records``. The records of one url pair up in the order of their ids. The ``action`` is
+    'kept' or 'changed' for a pair, 'gone' for a stored record that stays without one, and else 'added'.
+    """
+
+    def by_turn(records: DataFrame, side: str) -> DataFrame:
+        numbered = dense_index(records.select("song_id", "url", "name", "body"), ["url", "song_id"], "turn")
+        firsts = checkpoint(numbered.groupBy("url").agg(F.min("turn").alias("first")))
+        record = F.struct("song_id", "name", "body").alias(side)
+        return numbered.join(firsts, "url").select("url", (F.col("turn") - F.col("first")).alias("turn"), record)
+
+    paired = checkpoint(by_turn(stored, "old").join(by_turn(crawled, "new"), ["url", "turn"], "full"))
+    action = F.expr("CASE WHEN new IS NULL THEN 'gone' WHEN new.body = old.body THEN 'kept' ELSE 'changed' END")
+    known = paired.where("old IS NOT NULL").withColumns({"action": action, "new": F.coalesce("new", "old")})
+    next_id = (stored.agg(F.max("song_id")).first()[0] or 0) + 1
+    added = dense_index(paired.where("old IS NULL"), ["new.song_id"], "song_id", start=next_id)
+    columns = "url", "new.name", "new.body"
+    return known.select("old.song_id", *columns, "action").union(added.select("song_id", *columns, F.lit("added")))
+
+
 def skipped_links(pages: DataFrame) -> DataFrame:
     """The links that give no record, with the ``reason``: the song page is 'missing' or 'unusable'."""
     unusable = F.col("name").isNull() | F.col("artist").isNull() | F.col("lyric").isNull()

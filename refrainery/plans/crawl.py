@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,16 @@ from refrainery.operators import crawl
 from refrainery.operators.crawl import Sites
 from refrainery.operators.records import record_path
 from refrainery.sources.folders import RunFolder, output_path, publish_table
+from refrainery.sources.store import Keyed, TableStore
 from refrainery.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+CRAWLED_RECORDS = {
+    "records": Keyed("song_id bigint, url string, name string, body string", ["song_id"]),
+    "delivery": Keyed("path string, body string", ["path"]),
+}
+
 
 def _pages(spark: SparkSession, data_dir: str, sites: Sites, *kinds: str) -> DataFrame:
     return crawl.parse_pages(Tables(spark, data_dir)["fetched_pages"], kinds or crawl.KINDS, sites)
@@ -43,6 +52,51 @@ def search_enrichment(spark: SparkSession, data_dir: str, sites: Sites = Sites()
     return crawl.search_enrichment(checkpoint(_pages(spark, data_dir, sites, "search", "track")), sites)
 
 
+def enrichment_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sites = Sites()
+) -> DataFrame:
+    """Tell for every crawled song where its performer and genre look-ups ended.
+
+    Writes the tables ``findings`` and ``summary``, the songs per status. A wrong address or selector leaves every song
+    without credits, which is logged as a warning.
+    """
+    output_dir = output_dir or new_folder(spark)
+    paths = [output_path(spark, output_dir, name) for name in ("findings", "summary")]
+    pages = materialize(_pages(spark, data_dir, sites, "song", "search", "track"))
+    findings = publish_table(crawl.enrichment_statuses(pages, sites), paths[0])
+    ends = findings.selectExpr("stack(2, 'performers', performer_status, 'genres', genre_status) AS (credits, status)")
+    summary = publish_table(ends.groupBy(*ends.columns).count().withColumnRenamed("count", "songs"), paths[1]).collect()
+    for credits in ("performers", "genres"):
+        counts = {row.status: row.songs for row in summary if row.credits == credits}
+        log.info("songs by the status of their %s: %s", credits, counts)
+        if "found" not in counts:
+            log.warning("no song gets any %s; check the sites' addresses and selectors", credits)
+    return findings
+
+
+def recrawl_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored: str | None = None, sites: Sites = Sites()
+) -> DataFrame:
+    """Fold retried and refetched pages into the stored records, without renumbering any song.
+
+    ``output_dir`` keeps the ``records`` from pass to pass. They start as the Parquet table ``stored``, such as the
+    records of ``pages_to_records``, or else as those of each page's first fetch. One commit replaces them and the table
+    ``delivery`` (path, body) of added and changed records. Each returned record says what happened to it.
+    """
+    fetches = Tables(spark, data_dir)["fetched_pages"]
+    store = TableStore(spark, output_dir or new_folder(spark), CRAWLED_RECORDS)
+
+    def records_of(some: DataFrame) -> DataFrame:
+        return materialize(crawl.song_records(materialize(crawl.parse_pages(some, sites=sites)), sites))
+
+    if not store.has("records"):
+        store.replace({"records": spark.read.parquet(stored) if stored else records_of(crawl.first_pass(fetches))})
+    carried = materialize(crawl.carry_over_ids(store.read("records"), records_of(fetches)))
+    delivery = carried.where("action IN ('added', 'changed')").withColumn("path", record_path())
+    store.replace({"records": carried, "delivery": delivery})
+    return carried
+
+
 def crawl_frontier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sites: Sites = Sites()
 ) -> DataFrame:
