@@ -10,7 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from refrainery.operators.crawl import Sites
-from refrainery.plans import catalog, crawl, graph, models, reports, runs, similarity, streams, wording
+from refrainery.plans import (
+    catalog,
+    crawl,
+    evaluation,
+    graph,
+    models,
+    release,
+    reports,
+    runs,
+    similarity,
+    streams,
+    wording,
+)
 from refrainery.session import build_session
 from refrainery.sources.folders import temporary_tables
 
@@ -18,10 +30,11 @@ from refrainery.sources.folders import temporary_tables
 OPTION_KINDS = {
     "int": {"type": int},
     "float": {"type": float},
-    "bool": {"action": "store_true"},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "Labels": {"nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Ranges": {"nargs": "+", "type": lambda text: tuple(map(int, text.split("-"))), "metavar": "M-N"},
     "Sites": {"type": Sites.from_json, "metavar": "JSON"},
 }
 
@@ -30,7 +43,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``plans`` modules that take a session."""
     return {
         name: function
-        for module in (runs, crawl, catalog, reports, wording, similarity, graph, streams, models)
+        for module in (runs, release, crawl, catalog, reports, wording, similarity, graph, evaluation, streams, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in inspect.signature(function).parameters

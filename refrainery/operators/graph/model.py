@@ -86,26 +86,29 @@ def catalog_vertices(songs: DataFrame, performers: DataFrame, genres: DataFrame
 
 
 def catalog_graph(
-    songs: DataFrame, performers: DataFrame, genres: DataFrame | None = None, link_by: str = "name"
+    songs: DataFrame,
+    performers: DataFrame,
+    genres: DataFrame | None = None,
+    link_by: str = "name",
+    placeholders: bool = True,
 ) -> Graph:
     """Build the graph. A null name is a vertex but has no links.
 
     With ``link_by='name'``, songs that share a title share all their people. With ``'song_id'``, namesakes
-    stay apart, and songs that are credited but not in the catalogue get placeholder vertices.
+    stay apart, and songs that are credited but not in the catalogue get vertices if ``placeholders`` is set.
     """
     if link_by not in ("name", "song_id"):
         raise ValueError(f"link_by must be 'name' or 'song_id', not {link_by!r}")
     songs = songs.select("song_id", "name", "artist")
-    credits = _credits(songs, performers, genres)
+    credits, vertices = _credits(songs, performers, genres), catalog_vertices(songs, performers, genres)
     if link_by == "name":
-        vertices = catalog_vertices(songs, performers, genres)
         own = vertices.where("kind = 'song'")
         titles = own.groupBy(F.col("label").alias("name"))
         nodes = checkpoint(titles.agg(F.min("id").alias("node"), F.count("*").alias("size")))
         song_vertices = own.join(nodes, F.col("label").eqNullSafe(F.col("name"))).drop("name")
         credits = credits.join(songs.select("song_id", "name"), "song_id")
     else:
-        vertices = _with_placeholders(catalog_vertices(songs, performers, genres), credits)
+        vertices = _with_placeholders(vertices, credits) if placeholders else vertices
         nodes = song_vertices = _unfolded(vertices.where("kind = 'song'"))
     people = _unfolded(vertices.where("kind != 'song'"))
     links = (

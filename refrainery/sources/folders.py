@@ -8,10 +8,11 @@ be replaced gets a new numbered version instead.
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from refrainery.execution import TABLE_FOLDER, new_folder
 
 Writer = Callable[[str], Any]
+DESCRIPTION = "_run.json"
 VERSION_NAME = re.compile(r"v([0-9]{8,})")
 
 
@@ -144,11 +146,15 @@ def version_name(number: int) -> str:
 
 def publish_version(spark: SparkSession, folder: str, write: Writer) -> str:
     """Replace what ``folder`` holds, all at once, by publishing its next version."""
-    path = f"{folder}/{version_name(max(versions(spark, folder), default=-1) + 1)}"
+    path = _next_version(spark, folder)
     publish(spark, path, write)
     return path
 
 
+def _next_version(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/{version_name(max(versions(spark, folder), default=-1) + 1)}"
+
+
 def current_version(spark: SparkSession, folder: str) -> str:
     """The latest version in ``folder``, or the folder itself if it is a plain one."""
     numbers = versions(spark, folder)
@@ -165,10 +171,8 @@ class RunFolder:
     def __init__(self, spark: SparkSession, folder: str, inputs: Iterable[str], settings: Mapping[str, Any]):
         self.spark = spark
         self.folder = folder
-        found = {path: Location(spark, path) for path in inputs}
-        fingerprints = {path: location.fingerprint() for path, location in found.items() if location.exists()}
-        description = json.dumps({"inputs": fingerprints, "settings": settings}, sort_keys=True, indent=1)
-        stored = self.once("_run.json", lambda path: Location(spark, path).write_text(description))
+        description = _describe(spark, inputs, settings)
+        stored = self.once(DESCRIPTION, lambda path: Location(spark, path).write_text(description))
         if Location(spark, stored).read_text() != description:
             raise ValueError(f"{folder} belongs to a run with other inputs or settings; choose a new output folder")
 
@@ -185,3 +189,31 @@ class RunFolder:
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The Parquet table ``name``; ``build`` is called only if it is not stored yet."""
         return self.spark.read.parquet(self.once(name, lambda path: build().write.parquet(path)))
+
+
+def publish_run(
+    spark: SparkSession,
+    folder: str,
+    inputs: Sequence[str],
+    settings: Mapping[str, Any],
+    build: Callable[[RunFolder], Any],
+) -> str:
+    """Let ``build`` complete a hidden ``RunFolder``, which then becomes the next version of ``folder``.
+
+    If the current version has these very inputs and settings, it stays. Either way its path is returned.
+    """
+    description, current = _describe(spark, inputs, settings), current_version(spark, folder)
+    stored = Location(spark, f"{current}/{DESCRIPTION}")
+    if stored.exists() and stored.read_text() == description:
+        return current
+    unfinished = f"{folder}/_unfinished-{hashlib.sha256(description.encode()).hexdigest()[:32]}"
+    build(RunFolder(spark, unfinished, inputs, settings))
+    path = _next_version(spark, folder)
+    Location(spark, unfinished).rename(Location(spark, path))
+    return path
+
+
+def _describe(spark: SparkSession, inputs: Iterable[str], settings: Mapping[str, Any]) -> str:
+    found = {path: Location(spark, path) for path in inputs}
+    fingerprints = {path: location.fingerprint() for path, location in found.items() if location.exists()}
+    return json.dumps({"inputs": fingerprints, "settings": settings}, sort_keys=True, indent=1)
