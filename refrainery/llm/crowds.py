@@ -7,57 +7,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refrainery.llm.balls import SLACK, Balls, angle_between
 from refrainery.llm.frames import Scratch
 from refrainery.llm.projections import cosines, map_leaves, orders_needed, unit_vector
-from refrainery.llm.tiles import facing_tiles, map_tiles, open_tiles
+from refrainery.llm.tiles import facing_tiles, map_tiles
 from refrainery.operators.learning.vectors import dot
 
 TILE_SIDE = 1024
-# Added to every geometric bound, so that rounding cannot rule a link out.
-SLACK = 1e-6
 
 
 class Crowds:
     """Crowded ``points`` (node, vector, copies, crowd), with a centre and an angular radius for each crowd."""
 
-    def __init__(self, points: DataFrame, threshold: float, width: int, scratch: Scratch):
-        self.threshold, self.angle, self.width, self.scratch = threshold, math.acos(threshold), width, scratch
-        points = points.withColumn("unit", unit_vector("vector", width))
-        centres = scratch.table(_centres(points, width))
-        placed = points.join(centres.hint("rebalance"), "crowd").withColumn("offset", _offset())
-        self.points = scratch.table(placed.drop("unit", "centre"))
-        radii = self.points.groupBy("crowd").agg(F.max("offset").alias("radius"))
-        self.balls = scratch.table(centres.join(radii, "crowd"))
+    def __init__(self, points: DataFrame, threshold: float, scratch: Scratch):
+        self.threshold, self.angle, self.scratch = threshold, math.acos(threshold), scratch
+        self._outermost = Balls.around(scratch.table(points.withColumnRenamed("crowd", "ball")), scratch)
+        self.points = self._outermost.members.withColumnRenamed("ball", "crowd")
+        self.balls = self._outermost.balls.withColumnRenamed("ball", "crowd")
 
     def link_counts(self) -> DataFrame:
-        """Partial counts (node, linked) of all links within each crowd.
-
-        Points within half the threshold's angle of the centre are all linked, by the triangle inequality, so
-        only the others are compared.
-        """
-        width, threshold = self.width, self.threshold
-        settled = (F.col("offset") < self.angle / 2 - SLACK).alias("settled")
-        placed = self.points.select("node", "vector", "copies", F.col("crowd").alias("group"), settled)
-        sizes = placed.groupBy("group").agg(
-            F.count_if("settled").alias("n_settled"),
-            F.count_if(~F.col("settled")).alias("n_loose"),
-            F.sum(F.when(F.col("settled"), F.col("copies"))).alias("settled_rows"),
-        )
-        placed = placed.join(sizes.hint("rebalance"), "group")
-
-        def count(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            left, right = tile.filter(tile["left"]), tile.filter(tile["right"])
-            linked = cosines(left["vector"], right["vector"], width) >= threshold
-            linked &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
-            yield pa.record_batch({"node": left["node"], "linked": linked @ right["copies"].to_numpy()})
-            if left.num_rows + right.num_rows == tile.num_rows:
-                yield pa.record_batch({"node": right["node"], "linked": left["copies"].to_numpy() @ linked})
-
-        compared = map_tiles(open_tiles(placed, TILE_SIDE), count, "node bigint, linked bigint")
-        return compared.union(placed.where("settled").selectExpr("node", "settled_rows - copies AS linked"))
+        """Partial counts (node, linked) of all links within each crowd."""
+        return self._outermost.link_counts(self.threshold, TILE_SIDE, self.scratch)
 
     def bridges(self, visitors: DataFrame) -> DataFrame:
         """For each point ``a`` and each crowd besides its own that it links with, one such member ``b``.
@@ -65,11 +38,11 @@ class Crowds:
         A neighbour list shows only a few members of a crowd, so it misses links that few of them have. The
         points tried are those of nearby crowds, and ``visitors`` (node, vector, crowd) seen next to a crowd.
         """
-        width, threshold = self.width, self.threshold
+        threshold = self.threshold
 
         def first_links(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             left, right = tile.filter(tile["left"]), tile.filter(tile["right"])
-            linked = cosines(left["vector"], right["vector"], width) >= threshold
+            linked = cosines(left["vector"], right["vector"]) >= threshold
             if linked.any():
                 found = {"group": left["group"], "a": left["node"], "b": right["node"].take(linked.argmax(axis=1))}
                 yield pa.record_batch(found).filter(linked.any(axis=1))
@@ -83,9 +56,9 @@ class Crowds:
 
     def _visitors_and_hosts(self, visitors: DataFrame) -> DataFrame:
         """(node, vector, group, left): the visitors within reach of a crowd's ball, facing that crowd."""
-        placed = visitors.withColumn("unit", unit_vector("vector", self.width))
+        placed = visitors.withColumn("unit", unit_vector("vector"))
         placed = placed.join(self.balls.hint("rebalance"), "crowd")
-        near = placed.where(_offset() <= F.col("radius") + self.angle + SLACK)
+        near = placed.where(angle_between("unit", "centre") <= F.col("radius") + self.angle + SLACK)
         near = self.scratch.table(near.selectExpr("node", "vector", "crowd AS group", "true AS left"))
         hosts = self.points.selectExpr("node", "vector", "crowd AS group", "false AS left")
         return near.unionByName(hosts.join(near.select("group").distinct(), "group", "left_semi"))
@@ -95,17 +68,17 @@ class Crowds:
 
         The centres are searched like any vectors, with enough orders for radii as wide as that angle.
         """
-        width, reach, size = self.width, self.angle + SLACK, self.balls.count()
+        reach, size = self.angle + SLACK, self.balls.count()
 
         def touching(leaf: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             names, radii = leaf["node"].to_numpy(), leaf["radius"].to_numpy()
-            apart = np.arccos(cosines(leaf["vector"], leaf["vector"], width).clip(-1, 1))
+            apart = np.arccos(cosines(leaf["vector"], leaf["vector"]).clip(-1, 1))
             a, b = np.nonzero((apart <= radii[:, None] + radii + reach) & (names[:, None] < names))
             yield pa.record_batch({"crowd": names[np.r_[a, b]], "other": names[np.r_[b, a]]})
 
         centres = self.balls.selectExpr("crowd AS node", "centre AS vector", "radius")
         orders = range(orders_needed(size, min(3 * self.angle, math.pi / 2)))
-        pairs = map_leaves(centres, size, width, orders, touching, "crowd bigint, other bigint")
+        pairs = map_leaves(centres, size, orders, touching, "crowd bigint, other bigint")
         return self.scratch.table(pairs.distinct())
 
     def _fronts(self, neighbours: DataFrame) -> DataFrame:
@@ -118,7 +91,7 @@ class Crowds:
         centres = self.balls.select("crowd", "centre")
         axis = F.zip_with("far_centre", "centre", lambda far, own: far - own).alias("axis")
         axes = neighbours.join(centres, "crowd").join(centres.toDF("other", "far_centre"), "other")
-        units = self.points.withColumn("unit", unit_vector("vector", self.width))
+        units = self.points.withColumn("unit", unit_vector("vector"))
         along = units.join(axes.select("crowd", "other", axis).hint("rebalance"), "crowd")
         along = along.withColumn("advance", dot("unit", "axis"))
         foremost = along.groupBy("crowd", "other").agg(F.max("advance")).toDF("other", "crowd", "far_advance")
@@ -127,18 +100,3 @@ class Crowds:
         front = front.where(gap <= chord * F.sqrt(dot("axis", "axis")) + SLACK)
         group = F.xxhash64(F.least("crowd", "other"), F.greatest("crowd", "other")).alias("group")
         return front.select("node", "vector", group, (F.col("crowd") < F.col("other")).alias("left"))
-
-
-def _centres(points: DataFrame, width: int) -> DataFrame:
-    """(crowd, centre): the mean direction of the column ``unit``, or any direction where they cancel out."""
-    sums = points.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos").agg(F.sum("col").alias("total"))
-    totals = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
-    summed = sums.groupBy("crowd").agg(totals.alias("totals"), F.sqrt(F.sum(F.col("total") ** 2)).alias("norm"))
-    scaled = F.transform("totals", lambda total: total / F.col("norm"))
-    centre = F.when(F.col("norm") > SLACK, scaled).otherwise(F.array_repeat(F.lit(width**-0.5), width))
-    return summed.select("crowd", centre.alias("centre"))
-
-
-def _offset() -> Column:
-    """The angle between the columns ``unit`` and ``centre``."""
-    return F.acos(F.greatest(F.least(dot("unit", "centre"), F.lit(1.0)), F.lit(-1.0)))

@@ -1,16 +1,17 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
-Neighbour lists start from random-projection orders and improve by joins with the lists of neighbours. A list
-that is full of links doubles. A brute-force audit of a sample measures the recall, and more orders are added
-until it is reached. Vectors whose links outgrow the longest list are counted exactly, in tiles, without pairs,
+Neighbour lists start from a few random-projection orders and improve by joins with the lists of neighbours. A list
+that is full of links doubles. An audit of fixed size measures the recall, and more orders are added only if it falls
+short. Vectors whose links outgrow the longest list are counted exactly, by nested balls and without listing pairs,
 and so are the vectors and the other crowds next to them.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,48 +19,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrainery.execution import empty_table, spread
+from refrainery.functions.sets import chunks
 from refrainery.llm.components import components
-from refrainery.llm.crowds import TILE_SIDE, Crowds
+from refrainery.llm.crowds import Crowds
 from refrainery.llm.frames import Scratch, stored
-from refrainery.llm.projections import cosines, map_leaves, orders_needed, unit_rows
-from refrainery.operators.relational import both_ways
+from refrainery.llm.projections import by_length, cosine, cosines, map_leaves, orders_needed, turned, unit_rows
+from refrainery.operators.relational import both_ways, top_k
+
+log = logging.getLogger(__name__)
 
 FIRST_LIST, LONGEST_LIST = 4, 64
-PROBES = 3
+FOLLOWED_NEIGHBOURS = 3
+# The first orders may leave this share of the pairs at the threshold to the descent.
+SEEDING_MISS = 0.1
 # Each order shuffles every vector once. Larger tables need more orders, but never hold more than these on disk.
 ORDERS_PER_PASS = 6
 AUDIT_VALUES = 2**22
-# An audit draws vectors until this many of them have a true link.
-AUDIT_LINKED = 200
+# A probe lies at this share of the threshold's angle, so that rounding leaves it linked.
+PROBE_ANGLE = 0.999
 MAX_ATTEMPTS = 5
 EDGES = "a bigint, b bigint, cosine double"
 
+Recalls = tuple[float | None, float | None]
+
 
 def embedding_duplicate_groups(
     vectors: DataFrame,
     threshold: float = 0.95,
     min_recall: float = 0.98,
+    min_probe_recall: float = 0.9,
     audit_size: int = 2000,
+    probes: int = 500,
     vector: str = "embedding",
     vec_id: str = "vec_id",
 ) -> DataFrame:
-    """Per row, and nothing else: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the audited ``recall``.
+    """Per row, and nothing else: ``vec_id``, ``n_links``, ``component_id``, ``kept``, ``recall`` and ``probe_recall``.
 
     Vectors are linked if they are found and their cosine, in double precision, is at least ``threshold``.
     ``component_id`` is the smallest id that can be reached by links, and a row is kept if that is its own.
-    The audit compares blocks of up to ``audit_size`` distinct vectors, chosen by hash, with all others, until
-    ``AUDIT_LINKED`` of them have a link or none is left; so the rarer links are, the longer it takes. It finds the
-    mean share of their links that was found, for vectors inside and outside crowds apart. The recall is the lower
-    share, and null if no two distinct vectors link. Below ``min_recall`` the search is widened, and after
-    ``MAX_ATTEMPTS`` it fails.
+
+    The audit costs one scan, however rare links are. It compares up to ``audit_size`` vectors inside crowds and as
+    many outside, chosen by hash, with all others. ``recall`` is the lower of their mean shares of links found, and
+    null if they have none. Besides, up to ``probes`` vectors get a made-up partner right at the threshold, the
+    hardest kind to find, which goes through the search and is then taken out. ``probe_recall`` is the share of those
+    found outside crowds. While either is below its minimum the search is widened, and after ``MAX_ATTEMPTS`` it fails.
 
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing, nor do vectors
-    of different lengths link. Equal vectors and repeated rows are linked to each other. A null id names a
-    component only if it has no other. An empty table stays empty, and other columns are ignored.
+    of different lengths link; a very long one costs only its own length. Equal vectors and repeated rows are linked
+    to each other. A null id names a component only if it has no other. An empty table stays empty, and other columns
+    are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the cosine threshold must be above 0 and at most 1")
-    values = F.col(vector)
+    is_single = vectors.select(vector).dtypes[0][1] == "array<float>"
+    values = F.col(vector) if is_single else F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = finite & F.exists(values, lambda x: x != 0)
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.when(usable, values).alias("vector"))
@@ -69,7 +82,7 @@ def embedding_duplicate_groups(
         summary = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
         distinct = rows.where("key IS NOT NULL").groupBy("key").agg(*summary)
         points = scratch.table(distinct.withColumn("node", F.monotonically_increasing_id()))
-        groups, recall = Descent(points, threshold, scratch).search(min_recall, audit_size)
+        groups, recalls = Descent(points, threshold, scratch).search((min_recall, min_probe_recall), audit_size, probes)
         component_id = F.coalesce("component_id", "vec_id")
         return stored(
             rows.join(groups, "key", "left").select(
@@ -77,7 +90,7 @@ def embedding_duplicate_groups(
                 F.coalesce(F.col("linked") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
                 component_id.alias("component_id"),
                 component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-                F.lit(recall).cast("double").alias("recall"),
+                *(F.lit(value).cast("double").alias(name) for name, value in zip(("recall", "probe_recall"), recalls)),
             )
         )
 
@@ -94,26 +107,46 @@ class Descent:
     points: DataFrame
     threshold: float
     scratch: Scratch
-
-    def __post_init__(self) -> None:
-        self.size, longest = self.points.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.width, self.steps, self.explored = longest or 1, 0, 0
-
-    def search(self, min_recall: float, audit_size: int) -> tuple[DataFrame, float | None]:
-        """(node, key, copies, linked, crowded, component_id) for every point, and the recall."""
+    vectors: DataFrame = field(init=False)
+    size: int = 0
+    steps: int = 0
+    explored: int = 0
+
+    def search(self, minima: tuple[float, float], audit_size: int, probes: int) -> tuple[DataFrame, Recalls]:
+        """(node, key, copies, linked, crowded, component_id) for every point, and recalls of at least ``minima``."""
+        planted = self._plant(probes)
+        self.vectors = self.points.select("node", "vector").union(planted)
+        self.size = self.vectors.count()
         graph, orders = None, range(0)
         for _ in range(MAX_ATTEMPTS):
             orders = range(orders.stop, 2 * orders.stop or self._orders_needed())
             for first in range(0, len(orders), ORDERS_PER_PASS):
                 graph = self._lists(self._seed(orders[first : first + ORDERS_PER_PASS]), graph)
             graph = self._descend(graph)
-            groups = self._groups(graph)
-            if (recall := self._audit(groups, audit_size)) is None or recall >= min_recall:
-                return groups, recall
-        raise RuntimeError(f"the audited recall is {recall:.3f} after {orders.stop} projection orders")
+            groups = self._groups(graph.where("a >= 0 AND b >= 0"))
+            recalls = self._audit(groups, audit_size), self._probes_found(planted, graph, groups)
+            log.info("after %d orders of %d vectors, the recalls are %s and %s", orders.stop, self.size, *recalls)
+            if all(recall is None or recall >= least for recall, least in zip(recalls, minima)):
+                return groups, recalls
+        raise RuntimeError(f"the recalls of sample and probes are {recalls} after {orders.stop} projection orders")
 
     def _orders_needed(self) -> int:
-        return orders_needed(self.size, math.acos(self.threshold))
+        return orders_needed(self.size, math.acos(self.threshold), SEEDING_MISS)
+
+    def _plant(self, count: int) -> DataFrame:
+        """(node, vector) of up to ``count`` probes. The probe that links with node ``n`` is node ``-1 - n``."""
+        sources = top_k(self.points.where("size(vector) > 1"), [F.desc("key")], count)
+        angle = PROBE_ANGLE * math.acos(self.threshold)
+        probe = turned("vector", F.crc32("key"), angle).cast(self.points.schema["vector"].dataType)
+        linked = sources.withColumn("probe", probe).where(cosine("vector", "probe") > self.threshold + 1e-12)
+        return self.scratch.table(linked.selectExpr("-1 - node AS node", "probe AS vector"))
+
+    def _probes_found(self, planted: DataFrame, graph: DataFrame, groups: DataFrame) -> float | None:
+        """The share of probes that are linked to their point. Links into a crowd are not found by lists at all."""
+        due = groups.where("NOT crowded").join(planted.selectExpr("-1 - node AS node"), "node", "left_semi")
+        found = graph.where("a >= 0 AND b = -1 - a").where(F.col("cosine") >= self.threshold)
+        met = due.join(found, F.col("node") == F.col("a"), "left")
+        return met.agg(F.try_divide(F.count("a"), F.count("*"))).first()[0]
 
     def _seed(self, orders: range) -> DataFrame:
         """Edges within leaves, which are runs of the points sorted by their sides of random hyperplanes.
@@ -121,10 +154,10 @@ class Descent:
         A point gets its nearest ones and its weakest link, which is the likeliest to lead to another crowd. Only
         links are offered to their other end too, as that has nearer points of its own.
         """
-        width, threshold = self.width, self.threshold
+        threshold = self.threshold
 
         def within(leaf: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            nodes, scores = leaf["node"].to_numpy(), cosines(leaf["vector"], leaf["vector"], width)
+            nodes, scores = leaf["node"].to_numpy(), cosines(leaf["vector"], leaf["vector"])
             scores[nodes[:, None] == nodes] = -1
             nearest = np.argpartition(-scores, min(FIRST_LIST, len(nodes) - 1), axis=1)[:, :FIRST_LIST]
             weakest = np.where(scores >= threshold, scores, 3 - scores).argmin(axis=1)
@@ -134,7 +167,7 @@ class Descent:
             a, b = np.nonzero(chosen & (scores > -1) | chosen.T & (scores >= threshold))
             yield pa.record_batch({"a": nodes[a], "b": nodes[b], "cosine": scores[a, b]})
 
-        return map_leaves(self.points.select("node", "vector"), self.size, width, orders, within, EDGES)
+        return map_leaves(self.vectors, self.size, orders, within, EDGES)
 
     def _descend(self, graph: DataFrame) -> DataFrame:
         """Refine the graph until a step finds no new link."""
@@ -170,29 +203,21 @@ class Descent:
         """
         fresh = F.col("since") > self.explored
         promising = (fresh | (F.col("cosine") >= self.threshold)).alias("promising")
-        asking = graph.where((F.col("links") < LONGEST_LIST) & (F.col("place") <= PROBES))
+        asking = graph.where((F.col("links") < LONGEST_LIST) & (F.col("place") <= FOLLOWED_NEIGHBOURS))
         asking = asking.select("a", F.col("b").alias("via"), promising)
         listed = graph.where(F.col("place") <= LONGEST_LIST).select(F.col("a").alias("via"), "b", fresh.alias("fresh"))
         met = asking.join(listed, "via").where("a != b AND (promising OR fresh)")
         return met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().join(graph, ["a", "b"], "left_anti")
 
     def _score(self, pairs: DataFrame) -> DataFrame:
-        width = self.width
-
-        @F.arrow_udf("double")
-        def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-            (a, sizes_a), (b, sizes_b) = unit_rows(left, width), unit_rows(right, width)
-            return pa.array(np.where(sizes_a == sizes_b, np.einsum("ij,ij->i", a, b), -1.0))
-
-        vectors = self.points.select("node", "vector")
-        paired = pairs.join(vectors.toDF("a", "vector_a"), "a").join(vectors.toDF("b", "vector_b"), "b")
+        paired = pairs.join(self.vectors.toDF("a", "vector_a"), "a").join(self.vectors.toDF("b", "vector_b"), "b")
         return paired.select("a", "b", cosine("vector_a", "vector_b").alias("cosine"))
 
     def _groups(self, graph: DataFrame) -> DataFrame:
         """Name the components, and count for every point the rows of other points that it is ``linked`` to."""
         links = graph.where(F.col("cosine") >= self.threshold)
         named, counted = components(links, self.scratch), self._listed_counts(links)
-        full = links.where(f"place = 1 AND links >= {LONGEST_LIST}").selectExpr("a AS node")
+        full = links.where(F.col("links") >= LONGEST_LIST).selectExpr("a AS node").distinct()
         crowded = empty_table(graph.sparkSession, "node bigint, crowded boolean")
         if not full.isEmpty():
             named, crowds = self._join_crowds(graph, named, full)
@@ -216,7 +241,7 @@ class Descent:
 
         def crowds_of(nodes: DataFrame, named: DataFrame) -> Crowds:
             members = self.points.join(nodes, "node", "left_semi").join(named.toDF("node", "crowd"), "node")
-            return Crowds(members.select("node", "vector", "copies", "crowd"), self.threshold, self.width, self.scratch)
+            return Crowds(members.select("node", "vector", "copies", "crowd"), self.threshold, self.scratch)
 
         crowds = crowds_of(full, named)
         seen = graph.where(F.col("links") < LONGEST_LIST).join(crowds.points.selectExpr("node AS b", "crowd"), "b")
@@ -229,38 +254,31 @@ class Descent:
 
     def _audit(self, groups: DataFrame, audit_size: int) -> float | None:
         """The lower of the recalls outside and inside crowds, whose exact counts would hide the others' misses."""
-        size = max(min(audit_size, AUDIT_VALUES // self.width), 1)
-        kinds = groups.groupBy("crowded").count().collect()
-        recalls = (self._recall(groups.where(F.col("crowded") == crowded), total, size) for crowded, total in kinds)
-        return min((recall for recall in recalls if recall is not None), default=None)
-
-    def _recall(self, groups: DataFrame, total: int, size: int) -> float | None:
-        """The mean share of true links found, drawing ``size`` of the ``total`` points of ``groups`` at a time."""
-        audited, shares, last = 0, 0.0, b""
-        for _ in range(0, total, size):
-            block = groups.where(F.col("key") > F.lit(last)).orderBy("key").limit(size).select("node")
-            drawn = self.points.join(F.broadcast(block), "node").select("node", "vector", "key").toArrow()
-            compared = self._true_links(drawn).join(groups, "node")
-            linked, found = compared.agg(F.count("*"), F.sum(F.col("linked") / F.col("actual"))).first()
-            audited, shares, last = audited + linked, shares + (found or 0), max(drawn["key"].to_pylist())
-            if audited >= AUDIT_LINKED:
-                break
-        return shares / audited if audited else None
+        chosen = top_k(groups, ["key"], audit_size, by=["crowded"]).select("node", "place")
+        drawn = self.points.join(F.broadcast(chosen), "node")
+        # Shorter vectors come first, and the sample ends before it holds too many components to broadcast.
+        load = F.sum(F.size("vector")).over(Window.orderBy(F.size("vector"), "place", "node"))
+        sample = drawn.withColumn("load", load).where(F.col("load") <= AUDIT_VALUES).select("node", "vector").toArrow()
+        compared = self._true_links(sample).join(groups, "node")
+        recalls = compared.groupBy("crowded").agg(F.avg(F.col("linked") / F.col("actual"))).collect()
+        return min((recall for _, recall in recalls), default=None)
 
     def _true_links(self, drawn: pa.Table) -> DataFrame:
         """(node, actual) for the ``drawn`` points that have links, counted against all points."""
-        width, threshold = self.width, self.threshold
-        sample = self.points.sparkSession.sparkContext.broadcast(drawn)
+        threshold, nodes, vectors = self.threshold, drawn["node"].to_numpy(), drawn["vector"].combine_chunks()
+        units = {size: (rows, unit_rows(vectors.take(rows))) for size, rows in by_length(vectors).items()}
+        sample = self.points.sparkSession.sparkContext.broadcast(units)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            nodes, vectors = sample.value["node"].to_numpy(), sample.value["vector"].combine_chunks()
             totals = np.zeros(len(nodes), np.int64)
-            for batch in batches:
-                for start in range(0, batch.num_rows, TILE_SIDE):
-                    block = batch.slice(start, TILE_SIDE)
-                    asked, found = np.nonzero(cosines(vectors, block["vector"], width) >= threshold)
-                    others = nodes[asked] != block["node"].to_numpy()[found]
-                    np.add.at(totals, asked[others], block["copies"].to_numpy()[found[others]])
+            for block in (block for batch in batches for block in chunks(batch)):
+                for size, rows in by_length(block["vector"]).items():
+                    if size in sample.value:
+                        places, matrix = sample.value[size]
+                        asked, found = np.nonzero(matrix @ unit_rows(block["vector"].take(rows)).T >= threshold)
+                        asked, found = places[asked], rows[found]
+                        others = nodes[asked] != block["node"].to_numpy()[found]
+                        np.add.at(totals, asked[others], block["copies"].to_numpy()[found[others]])
             yield pa.record_batch({"node": nodes[totals > 0], "actual": totals[totals > 0]})
 
         actual = self.points.select("node", "vector", "copies").mapInArrow(count, "node bigint, actual bigint")

@@ -1,4 +1,7 @@
-"""Cosines of vector columns, and leaves of vectors that random projections bring together."""
+"""Cosines of vector columns, and leaves of vectors that random projections bring together.
+
+Vectors of different lengths never link. They are handled apart, so none is ever padded to the length of another.
+"""
 
 from __future__ import annotations
 
@@ -11,71 +14,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import shuffle_partitions
+from refrainery.functions import sets
 from refrainery.llm.batches import pack
 from refrainery.llm.tiles import TileFunction
 
 LEAF_SIZE = 512
 CODE_BITS = 128
+# Longer vectors are folded to this length before they are projected, which bounds the size of the planes.
+LONGEST_PLANE = 4096
+
+
+def unit_values(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of non-zero ``vectors`` scaled to length 1, one vector after another, and their numbers."""
+    values, sizes = sets.unpack(vectors)
+    starts = np.cumsum(sizes) - sizes
+    values = values / np.maximum.reduceat(np.abs(values, dtype=float), starts).repeat(sizes)
+    return values / np.sqrt(np.add.reduceat(values**2, starts)).repeat(sizes), sizes
+
 
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """``vectors`` of one length as the rows of a matrix, scaled to length 1."""
+    return unit_values(vectors)[0].reshape(len(vectors), -1)
 
-def unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """``vectors`` scaled to length 1 and padded with zeros to ``width``, and their numbers of components."""
+
+def by_length(vectors: pa.Array) -> dict[int, np.ndarray]:
+    """The places of the vectors of each length."""
     sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), width))
-    matrix[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), sizes
+    return {size: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}
 
 
-def unit_vector(vector: str, width: int) -> Column:
-    """The column ``vector`` scaled to length 1 and padded with zeros to ``width``."""
+def unit_vector(vector: str) -> Column:
+    """The column ``vector`` scaled to length 1."""
 
     @F.arrow_udf("array<double>")
     def unit(vectors: pa.Array) -> pa.Array:
-        flat = unit_rows(vectors, width)[0].ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, width, dtype=np.int32), flat)
+        return sets.pack(*unit_values(vectors))
 
     return unit(vector)
 
 
-def cosines(left: pa.Array, right: pa.Array, width: int) -> np.ndarray:
-    """The cosine of every left with every right vector; -1 where their lengths differ."""
-    (a, sizes_a), (b, sizes_b) = unit_rows(left, width), unit_rows(right, width)
-    return np.where(sizes_a[:, None] == sizes_b, a @ b.T, -1.0)
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two columns whose vectors have the same length in each row."""
+
+    @F.arrow_udf("double")
+    def paired(one: pa.Array, other: pa.Array) -> pa.Array:
+        (a, sizes), (b, _) = unit_values(one), unit_values(other)
+        return pa.array(np.add.reduceat(a * b, np.cumsum(sizes) - sizes))
+
+    return paired(left, right)
+
 
+def cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The cosine of every left with every right vector, all of one length."""
+    return unit_rows(left) @ unit_rows(right).T if len(left) and len(right) else np.zeros((len(left), len(right)))
 
-def orders_needed(size: int, angle: float) -> int:
-    """Enough orders of ``size`` vectors to put two at ``angle`` into one leaf 99 times in 100."""
+
+def turned(vector: str, seed: Column, angle: float) -> Column:
+    """A unit vector at ``angle`` from ``vector``, which has at least two components, in a random direction."""
+
+    @F.arrow_udf("array<double>")
+    def turn(vectors: pa.Array, seeds: pa.Array) -> pa.Array:
+        values, sizes = unit_values(vectors)
+        for unit, own_seed in zip(np.split(values, np.cumsum(sizes)[:-1]), seeds.to_pylist()):
+            aside = np.random.default_rng([own_seed, len(unit)]).standard_normal(len(unit))
+            aside -= (aside @ unit) * unit
+            unit[:] = math.cos(angle) * unit + math.sin(angle) * aside / np.linalg.norm(aside)
+        return sets.pack(values, sizes)
+
+    return turn(vector, seed)
+
+
+def orders_needed(size: int, angle: float, miss: float = 0.01) -> int:
+    """Enough orders of ``size`` vectors to put two at ``angle`` into one leaf, but for the chance ``miss``."""
     same_leaf = 0.75 * (1 - angle / math.pi) ** math.log2(max(2 * size / LEAF_SIZE, 1))
-    return math.ceil(math.log(0.01) / math.log1p(-same_leaf))
+    return math.ceil(math.log(miss) / math.log1p(-same_leaf))
 
 
-def map_leaves(
-    points: DataFrame, size: int, width: int, orders: range, function: TileFunction, schema: str
-) -> DataFrame:
+def map_leaves(points: DataFrame, size: int, orders: range, function: TileFunction, schema: str) -> DataFrame:
     """Call ``function`` on each leaf of ``size`` ``points`` (node, vector and any other columns).
 
-    An order sorts the points by their sides of random hyperplanes, and a leaf is a run of ``LEAF_SIZE`` in it.
-    A leaf at the end of one order reaches into the next, so it may hold a point twice.
+    An order sorts the points by length and by their sides of random hyperplanes, and a leaf is a run of up to
+    ``LEAF_SIZE`` of one length. A leaf at the end of one order reaches into the next, so it may hold a point twice.
     """
 
     @F.arrow_udf("array<binary>")
     def codes(vectors: pa.Array) -> pa.Array:
-        units = unit_rows(vectors, width)[0]
-        planes = (np.random.default_rng(order).standard_normal((width, CODE_BITS)) for order in orders)
-        sides = np.stack([np.packbits(units @ normals > 0, axis=1) for normals in planes], axis=1)
+        sides = np.empty((len(vectors), len(orders), CODE_BITS // 8), np.uint8)
+        for rows in by_length(vectors).values():
+            units = _folded(unit_rows(vectors.take(rows)))
+            planes = (np.random.default_rng(order).standard_normal((units.shape[1], CODE_BITS)) for order in orders)
+            sides[rows] = np.stack([np.packbits(units @ normals > 0, axis=1) for normals in planes], axis=1)
         flat = pack(sides.ravel(), np.arange(0, sides.size + 1, CODE_BITS // 8))
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(orders), dtype=np.int32), flat)
+        return sets.pack(flat, np.full(len(vectors), len(orders)))
 
     leaf_size = LEAF_SIZE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, leaf_size):
-                yield from function(batch.slice(start, leaf_size))
+            for rows in by_length(batch["vector"]).values():
+                for start in range(0, len(rows), leaf_size):
+                    yield from function(batch.take(rows[start : start + leaf_size]))
 
     coded = points.select("*", F.posexplode(codes("vector")).alias("order", "code"))
-    order = ["order", "code", F.xxhash64("node", "order")]
+    order = ["order", F.size("vector"), "code", F.xxhash64("node", "order")]
     tasks = min(shuffle_partitions(points.sparkSession), size * len(orders) // (4 * leaf_size) + 1)
     ordered = coded.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ordered.select(*points.columns).mapInArrow(run, schema)
+
+
+def _folded(units: np.ndarray) -> np.ndarray:
+    """Rows of at most ``LONGEST_PLANE`` sums of components with random signs, which have nearly the same angles."""
+    if (width := units.shape[1]) <= LONGEST_PLANE:
+        return units
+    signed = units * np.random.default_rng(0).choice([-1.0, 1.0], width)
+    return np.pad(signed, ((0, 0), (0, -width % LONGEST_PLANE))).reshape(len(units), -1, LONGEST_PLANE).sum(axis=1)

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from refrainery.llm import crowds, projections, queries
+from refrainery.llm import balls, crowds, embedding_duplicates, projections, queries
 from refrainery.llm.embedding_duplicates import LONGEST_LIST, Descent, embedding_duplicate_groups
+from refrainery.llm.frames import Scratch
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, table_rows
 
@@ -105,19 +106,55 @@ def test_the_recall_is_null_without_any_link(spark):
     assert_rows(result.select("recall"), [(None,)] * 3)
 
 
-def test_the_audit_draws_on_until_it_meets_rare_links(spark, monkeypatch):
+def test_probes_show_a_failing_search_although_the_sample_has_no_link(spark, monkeypatch):
     monkeypatch.setattr(Descent, "_descend", lambda self, graph: graph.where("cosine < 0.95"))
-    # The only linked pair is not among the first ten vectors drawn.
+    monkeypatch.setattr(embedding_duplicates, "MAX_ATTEMPTS", 1)
+    # The only linked pair is not among the ten vectors drawn.
     matrix = clusters(np.random.default_rng(12), [2, *[1] * 58], 0.01)
-    vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
-    assert embedding_duplicate_groups(vectors, min_recall=0, audit_size=10).first().recall == 0
+    with pytest.raises(RuntimeError, match=r"\(None, 0.0\)"):
+        embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(matrix.tolist()))), audit_size=10)
+
+
+def test_a_table_without_links_is_audited_in_one_scan(spark, monkeypatch):
+    true_links, drawn = Descent._true_links, []
+    monkeypatch.setattr(Descent, "_true_links", lambda self, rows: drawn.append(len(rows)) or true_links(self, rows))
+    vectors = frame(spark, VECTORS, list(enumerate(np.random.default_rng(13).normal(size=(3000, 32)).tolist())))
+    (row,) = embedding_duplicate_groups(vectors, audit_size=100).drop("vec_id", "component_id").distinct().collect()
+    assert drawn == [100] and row[:3] == (0, True, None) and row.probe_recall >= 0.9
+
+
+def test_very_long_vectors_cost_only_their_own_length(spark):
+    draw = np.random.default_rng(14)
+    short, long = clusters(draw, [2] * 1000, 0.01, width=16), clusters(draw, [2], 0.01, width=300_000)
+    result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate([*short.tolist(), *long.tolist()]))))
+    assert_rows(result.select(*COLUMNS), [*brute_force(short), (2000, 1, 2000, True), (2001, 1, 2000, False)])
+
+
+def test_nested_balls_settle_most_pairs_of_a_wide_crowd(spark, monkeypatch):
+    compare, compared = balls._compare, []
+
+    def counting(tiles, threshold):
+        sides = tiles.groupBy("tile").agg((F.count_if("left") * F.count_if("right")).alias("pairs"))
+        compared.append(sides.agg(F.sum("pairs")).first()[0] or 0)
+        return compare(tiles, threshold)
+
+    monkeypatch.setattr(balls, "_compare", counting)
+    draw = np.random.default_rng(15)
+    # Twelve clumps along an arc, each linked with the next but not with the one after.
+    matrix = np.concatenate([around(draw, 0.21 * step, 250, width=8) for step in range(12)])
+    points = frame(spark, VECTORS, list(enumerate(matrix.tolist()))).toDF("node", "vector")
+    with Scratch(spark) as scratch:
+        crowd = balls.Balls.around(points.selectExpr("*", "1L AS copies", "0L AS ball"), scratch)
+        counts = crowd.link_counts(0.95, 260, scratch).groupBy("node").sum("linked")
+        assert_rows(counts, [row[:2] for row in brute_force(matrix)])
+    assert sum(compared) <= 0.02 * len(matrix) ** 2
 
 
 def test_a_crowd_does_not_hide_the_links_missed_outside_it(spark, monkeypatch):
     def only_the_crowd(self, graph):
-        return graph.where("links > 1").withColumn("links", F.lit(LONGEST_LIST))
+        return graph.where("links > 3").withColumn("links", F.lit(LONGEST_LIST))
 
     monkeypatch.setattr(Descent, "_descend", only_the_crowd)
     matrix = clusters(np.random.default_rng(10), [200, 2], 0.01)
     vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
-    assert embedding_duplicate_groups(vectors, min_recall=0).first().recall == 0
+    assert embedding_duplicate_groups(vectors, min_recall=0, min_probe_recall=0).first().recall == 0
