@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import checkpoint, fan_out, materialize
@@ -81,7 +81,10 @@ def _unsettled(
 
 
 def _facing_leaders(asking: DataFrame, offered: DataFrame, leaders: int, bands: int, wave: int) -> DataFrame:
-    """Each asker beside the ``leaders`` (other_id, ...) of each of its buckets: those nearest the consensus."""
+    """Each asker beside the ``leaders`` (other_id, ...) of its buckets, as far as they could reach its floor.
+
+    The leaders of a bucket are those nearest the consensus.
+    """
 
     def in_buckets(side: DataFrame, *more: str) -> DataFrame:
         keys = (band_keys("departures", bands, length, seed=wave * 1000 + length) for length in BAND_LENGTHS)
@@ -92,15 +95,20 @@ def _facing_leaders(asking: DataFrame, offered: DataFrame, leaders: int, bands:
     other = "struct(song_id AS other_id, size AS other_size, distance AS other_distance, departures AS others)"
     lists = leading.groupBy("family", "bucket").agg(F.collect_list(F.expr(other)).alias("leaders"))
     met = in_buckets(asking, "floor").join(lists.hint("rebalance"), ["family", "bucket"])
-    return met.select("song_id", "size", "distance", "departures", "floor", F.inline("leaders"))
+    met = met.select("song_id", "size", "distance", "departures", "floor", F.inline("leaders"))
+    at_best = _jaccard(F.least(F.size("departures"), F.size("others")))
+    return met.where((F.col("song_id") != F.col("other_id")) & (at_best >= F.col("floor")))
 
 
 def _scored(met: DataFrame) -> DataFrame:
-    """Two lyrics differ in exactly the terms in which their departures do, so those give the exact ``jaccard``."""
-    differing = F.col("distance") + F.col("other_distance") - 2 * F.size(F.array_intersect("departures", "others"))
-    measured = met.where("song_id != other_id").withColumn("differing", differing)
-    jaccard = "(size + other_size - differing) / (size + other_size + differing) AS jaccard"
-    return measured.selectExpr("song_id", "other_id", jaccard, "floor")
+    measured = met.withColumn("shared", F.size(F.array_intersect("departures", "others")))
+    return measured.select("song_id", "other_id", _jaccard(F.col("shared")).alias("jaccard"), "floor")
+
+
+def _jaccard(shared: Column) -> Column:
+    """Two lyrics differ in exactly the departures that are not ``shared``, which gives their exact similarity."""
+    sizes, differing = F.col("size") + F.col("other_size"), F.col("distance") + F.col("other_distance") - 2 * shared
+    return (sizes - differing) / (sizes + differing)
 
 
 def _recall(best: DataFrame, truth: DataFrame, two_sided: bool) -> float:
