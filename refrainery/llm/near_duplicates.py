@@ -8,6 +8,7 @@ Links are always confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import spread
+from refrainery.execution import shuffle_partitions, spread
 from refrainery.functions.sets import SetIndex, chunks, pack, unpack
 from refrainery.llm.batches import WHITESPACE, Words, byte_rule, per_slice, window_hashes
 from refrainery.llm.components import components, least_reachable
@@ -153,8 +154,10 @@ def _members(distinct: DataFrame, forest: Forest) -> DataFrame:
     per_text = per_text.agg(F.collect_list("tree").alias("trees"), sparse_trees, F.min("family").alias("family"))
     members = distinct.join(per_text, "node")
     families = members.groupBy("family").agg(F.sum(F.col("n_shingles") + SHINGLES_PER_TEXT).alias("load"))
-    sizes = {"block": SHINGLES_PER_BLOCK, "bundle": SHINGLES_PER_BUNDLE}
-    lots = {name: F.xxhash64("family", part_of_node(F.ceil(F.col("load") / size))) for name, size in sizes.items()}
+    bundles, blocks = (F.ceil(F.col("load") / size) for size in (SHINGLES_PER_BUNDLE, SHINGLES_PER_BLOCK))
+    # Two blocks make a tile, and a crowd should have a tile for every task.
+    blocks = F.greatest(blocks, F.least(bundles, F.lit(math.isqrt(2 * shuffle_partitions(members.sparkSession)))))
+    lots = {name: F.xxhash64("family", part_of_node(count)) for name, count in (("block", blocks), ("bundle", bundles))}
     return members.join(families.hint("rebalance"), "family").withColumns(lots).drop("family", "load")
 
 
