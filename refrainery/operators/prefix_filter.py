@@ -59,7 +59,7 @@ class Prefixes:
         return met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("play", "b"))["b"].alias("b"))
 
     def rare_pairs(self, placed: DataFrame) -> DataFrame:
-        """(a, b): the sets of different components of ``placed`` (node, component) that fit at a little-held term."""
+        """(a, b): sets of different components of ``placed`` (node, component) that fit at a little-held term."""
         rare = self.entries.where(F.col("holders") <= FEW_HOLDERS).join(placed, "node")
         holders = rare.groupBy("term").agg(F.collect_list(F.struct("node", "component", "size", "room")).alias("all"))
         mixed = holders.where("array_min(all.component) != array_max(all.component)")
