@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refrainery.execution import broadcast_if_small, spread, table_bytes
-from refrainery.llm.disclosure import STEM_LETTERS, TERM, disclosing_terms, random_keys, stem, term_frequencies, terms_of
+from refrainery.llm.disclosure import (
+    STEM_LETTERS,
+    TERM,
+    disclosing_terms,
+    random_keys,
+    stem,
+    term_frequencies,
+    terms_of,
+)
 from refrainery.llm.frames import Scratch, attach, stored, text_key
 from refrainery.llm.spans import bind, covered_before, matches, replace_spans
 

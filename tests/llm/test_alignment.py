@@ -75,7 +75,7 @@ def brute_force(rows, tokens_of):
 
 
 @pytest.mark.parametrize("bytes_per_pair", [64, 2**40], ids=["broadcast", "shuffled"])
-def test_counts_and_digests_are_those_of_brute_force(spark, tmp_path, small_dir, tokens_of, monkeypatch, bytes_per_pair):
+def test_the_figures_are_those_of_brute_force(spark, tmp_path, small_dir, tokens_of, monkeypatch, bytes_per_pair):
     monkeypatch.setattr(alignment, "SLICE_BYTES", 20_000)
     monkeypatch.setattr(alignment, "BYTES_PER_PAIR", bytes_per_pair)
     rows = numbered([*AWKWARD_TEXTS, prose(1, 30_000), *(row[1] for row in table_rows(small_dir, "documents")[:60])])
@@ -116,7 +116,8 @@ def test_a_tokenizer_aligns_with_itself_token_by_token(spark):
 
 def test_tied_pairs_are_all_best(spark):
     aligned = spark.createDataFrame([([1, 2**32 + 1, 2],), ([2, 2**32 + 2],), ([],), (None,)], "pairs array<bigint>")
-    assert_rows(count_links(aligned).drop("pair"), [(1, 0, 1, True), (1, 1, 1, True), (2, 0, 2, True), (1, 1, 2, False)])
+    counts = [(1, 0, 1, True), (1, 1, 1, True), (2, 0, 2, True), (1, 1, 2, False)]
+    assert_rows(count_links(aligned).drop("pair"), counts)
     assert_rows(score_links(aligned).drop("pairs"), [(3, 4), (1, 3), (0, 0), (0, 0)])
 
 
