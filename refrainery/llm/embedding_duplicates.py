@@ -170,14 +170,17 @@ class Descent:
         return map_leaves(self.vectors, self.size, orders, within, EDGES)
 
     def _descend(self, graph: DataFrame) -> DataFrame:
-        """Refine the graph until a step finds no new link."""
-        known = -1
+        """Refine the graph until a step finds no link that matters.
+
+        Links of a point with a full list do not, as its crowd is counted in full, nor do a probe's with strangers.
+        """
         while True:
-            before, known = known, graph.where(F.col("cosine") >= self.threshold).count()
-            if known == before:
-                return graph
             edges, self.explored = self._score(self._neighbours_of_neighbours(graph)), self.steps
             graph = self._lists(both_ways(edges, ("a", "b")), graph)
+            new = graph.where((F.col("since") == self.steps) & (F.col("cosine") >= self.threshold))
+            open_ends = new.where(f"links < {LONGEST_LIST} AND (least(a, b) >= 0 OR a + b = -1)")
+            if open_ends.groupBy(F.least("a", "b"), F.greatest("a", "b")).count().where("count = 2").isEmpty():
+                return graph
 
     def _lists(self, edges: DataFrame, graph: DataFrame | None) -> DataFrame:
         """The next ``graph``: each point's links and best other edges. A list doubles whenever links fill it."""
