@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from refrainery.execution import broadcast_if_small, spread
 from refrainery.functions.sets import pack as pack_lists
-from refrainery.llm.batches import pack, slices, unpack
+from refrainery.llm.batches import SPACE, pack, slices, unpack
 from refrainery.llm.frames import attach, free_name, stored, text_bytes, with_fields
 from refrainery.llm.tokens import Encoder
 
@@ -31,8 +32,10 @@ DEFAULT_A, DEFAULT_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The edges of their byte ranges that two overlapping tokens must share to be linked.
 LINK_RULES = {"overlap": (), "start": ("starts",), "end": ("ends",), "equal": ("starts", "ends")}
 # Aligning takes some hundred bytes of working memory for each byte of text.
-SLICE_BYTES = 512 * 1024
-ID_BITS = 32
+SLICE_BYTES = 128 * 1024
+# The words that come first are mostly the frequent ones, so a worker keeps those.
+REMEMBERED_WORDS = 50_000
+ID_BITS, ID_BYTES = 32, 4
 BYTES_PER_PAIR = 64
 INTEGER_LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "a_links", "b_links")
 ALIGNMENT_TYPE = ", ".join([*(f"{name} array<int>" for name in INTEGER_LISTS), "pairs array<bigint>", "groups string"])
@@ -49,7 +52,9 @@ class Vocabulary:
         """The file is read where the job starts and is broadcast, so executors need no copy."""
         return cls(Path(path).read_bytes())
 
-    def open(self) -> ByteLevel | Pieces:
+    @cached_property
+    def tokenizer(self) -> ByteLevel | Pieces:
+        """Built once in each Python worker, for all its tasks."""
         return ByteLevel(self.contents) if self.contents.startswith(b"{") else Pieces(self.contents)
 
 
@@ -70,23 +75,50 @@ class ByteLevel:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = self.encoder.encode(_after_a_space(texts))
+        self.encoder.forget_all_but(REMEMBERED_WORDS)
         return np.delete(ids, bounds[1:] - 1).astype(np.int32), np.diff(bounds) - 1
 
 
 class Pieces:
-    """A SentencePiece model, which puts a space before a text by itself."""
+    """A SentencePiece model, which puts a space before a text by itself.
+
+    A BPE, whose scores are ranks, cannot merge a space with what precedes it unless some piece holds both. Texts
+    are then cut into words, and the model is asked only about those that are not remembered.
+    """
 
     def __init__(self, contents: bytes):
         self.model = SentencePieceProcessor(model_proto=contents)
-        self.spellings = pa.array(map(self._spelling, range(self.model.vocab_size())), pa.binary())
+        numbers = range(self.model.vocab_size())
+        spelled = [self._spelling(number) for number in numbers]
+        self.spellings = pa.array(spelled, pa.binary())
+        is_bpe = all(score.is_integer() for score in self.model.get_score(list(numbers)))
+        self.by_word = is_bpe and not any(b" " in piece.lstrip(b" ") for piece in spelled)
+        self.known: dict[bytes, bytes] = {}
 
     def _spelling(self, number: int) -> bytes:
         piece = self.model.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = self.model.encode(texts.cast(pa.string()).to_pylist(), num_threads=1)
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64)
+        if not self.by_word:
+            ids, bounds = unpack(self._ids(texts.to_pylist()))
+            return ids.view(np.int32), np.diff(bounds) // ID_BYTES
+        data, text_bounds = unpack(_after_a_space(texts))
+        is_cut = np.r_[False, (data[1:] == SPACE) & (data[:-1] != SPACE), False]
+        is_cut[text_bounds - 1], is_cut[text_bounds] = False, True
+        cuts = np.flatnonzero(is_cut)
+        words = pack(data, cuts).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
+        self.known.update(zip(new, self._ids([word[1:] for word in new]).to_numpy(zero_copy_only=False)))
+        ids, bounds = unpack(pa.array([self.known[word] for word in distinct], pa.binary()).take(words.indices))
+        for _ in range(len(self.known) - REMEMBERED_WORDS):
+            self.known.popitem()
+        return ids.view(np.int32), np.diff(bounds[np.searchsorted(cuts, text_bounds)]) // ID_BYTES
+
+    def _ids(self, texts: list[bytes]) -> pa.Array:
+        found = self.model.encode([text.decode() for text in texts], num_threads=1) if texts else []
+        return pack(np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([0, *map(len, found)]) * ID_BYTES)
 
 
 @dataclass(frozen=True)
@@ -123,7 +155,7 @@ def align_tokens(
 
     @F.arrow_udf(ALIGNMENT_TYPE)
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizers = [vocabulary.open() for vocabulary in shared.value]
+        tokenizers = [vocabulary.tokenizer for vocabulary in shared.value]
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield _alignment(*_tokenize(texts[part], tokenizers), LINK_RULES[link])

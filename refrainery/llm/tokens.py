@@ -63,6 +63,11 @@ class Encoder:
         ids, bounds = self._by_text(texts) if self.word_openers is None else self._by_word(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
+    def forget_all_but(self, words: int) -> None:
+        """Remember only the first so many words."""
+        if self.word_openers is not None:
+            self.known_words, self.known_ids = self.known_words[:words], self.known_ids[:words]
+
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self.tokenizer.encode_batch_fast
         found = [encode([text.decode()], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
