@@ -52,8 +52,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks as good (1) or bad (0).
 
-    At most ``sample_size`` labelled ids of each class are drawn by hash, and weighted to stand for the rest. The
-    dictionaries are built from at most ``passages`` kilobytes per class, drawn from anywhere in those texts, and the
+    About ``sample_size`` labelled ids of each class are drawn by hash, and weighted to stand for the rest. The
+    dictionaries are built from about ``passages`` kilobytes per class, drawn from anywhere in those texts, and the
     score is calibrated on the whole texts. Only those passages and one margin per id are collected.
 
     Null and other labels, null ids and ids without a document teach nothing. Repeated rows count once, an id with
@@ -64,14 +64,14 @@ def fit_quality_model(
     marks = marks.where(F.col("id").isNotNull() & F.col("label").cast("double").isin(BAD, GOOD))
     with Scratch(docs.sparkSession) as scratch:
         marks = scratch.table(marks.withColumn("label", F.col("label").cast("int")).distinct())
-        totals = dict(marks.groupBy("label").count().collect())
-        drawn = top_k(marks, [F.xxhash64("id"), "id"], sample_size, by=["label"]).drop("place")
-        drawn = broadcast_if_small(drawn, 2 * sample_size * BYTES_PER_LABEL)
+        drawn, totals = _draw(marks, "id", sample_size)
+        drawn = scratch.table(drawn)
+        drawn = broadcast_if_small(drawn, drawn.count() * BYTES_PER_LABEL)
         texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("text")).join(drawn, "id")
         texts = top_k(texts.withColumn("digest", F.xxhash64("text")), ["digest"], 1, by=["id", "label"])
         # Copies share a fold, so that no text is measured against a dictionary that holds it.
         sample = scratch.table(texts.select("label", "text", "digest", F.pmod("digest", F.lit(FOLDS)).alias("fold")))
-        drawn_passages = _draw_passages(sample, passages)
+        drawn_passages = _draw_passages(sample, passages, scratch)
         by_fold = [_dictionaries([row for row in drawn_passages if row["fold"] != fold]) for fold in range(FOLDS)]
         margin = _margin(sample, by_fold, F.col("text"), F.col("fold")).alias("margin")
         measured = spread(sample).select("label", margin).toArrow()
@@ -161,13 +161,21 @@ def _margin(df: DataFrame, by_fold: list[tuple[bytes, bytes]], text: Column, fol
     return measure(text, fold)
 
 
-def _draw_passages(sample: DataFrame, count: int) -> list[dict]:
-    """Up to ``count`` distinct passages (label, fold, passage) of each class, in an order that their bytes decide."""
+def _draw(rows: DataFrame, key: str, count: int) -> tuple[DataFrame, dict[int, int]]:
+    """About ``count`` of the distinct ``rows`` of each label, or all if they are fewer, and the rows per label."""
+    totals = dict(rows.groupBy("label").count().collect())
+    size = F.lit([totals.get(kind, 1) for kind in (BAD, GOOD)])[F.col("label")]
+    return rows.where(F.pmod(F.xxhash64(key), size) < count), totals
+
+
+def _draw_passages(sample: DataFrame, count: int, scratch: Scratch) -> list[dict]:
+    """About ``count`` distinct passages (label, fold, passage) of each class, in an order that their bytes decide."""
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE_BYTES))
     cut = F.transform(starts, lambda start: F.substring("text", start, PASSAGE_BYTES))
     passages = sample.where("length(text) > 0").select("label", "fold", F.explode(cut).alias("passage"))
-    distinct = passages.groupBy("label", "passage").agg(F.min("fold").alias("fold"))
-    return top_k(distinct, [F.xxhash64("passage"), "passage"], count, ["label"]).toArrow().sort_by("place").to_pylist()
+    distinct = scratch.table(passages.groupBy("label", "passage").agg(F.min("fold").alias("fold")))
+    drawn, _ = _draw(distinct, "passage", count)
+    return drawn.withColumn("order", F.xxhash64("passage")).toArrow().sort_by("order").to_pylist()
 
 
 def _dictionaries(passages: Sequence[dict]) -> tuple[bytes, bytes]:
