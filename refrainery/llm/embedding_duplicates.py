@@ -257,7 +257,8 @@ class Descent:
 
     def _audit(self, groups: DataFrame, audit_size: int) -> float | None:
         """The lower of the recalls outside and inside crowds, whose exact counts would hide the others' misses."""
-        chosen = top_k(groups, ["key"], audit_size, by=["crowded"]).select("node", "place")
+        inside, outside = (top_k(groups.where(kind), ["key"], audit_size) for kind in ("crowded", "NOT crowded"))
+        chosen = inside.union(outside).select("node", "place")
         drawn = self.points.join(F.broadcast(chosen), "node")
         # Shorter vectors come first, and the sample ends before it holds too many components to broadcast.
         load = F.sum(F.size("vector")).over(Window.orderBy(F.size("vector"), "place", "node"))
