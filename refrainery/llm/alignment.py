@@ -11,7 +11,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -32,9 +32,9 @@ DEFAULT_A, DEFAULT_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The edges of their byte ranges that two overlapping tokens must share to be linked.
 LINK_RULES = {"overlap": (), "start": ("starts",), "end": ("ends",), "equal": ("starts", "ends")}
 # Aligning takes some hundred bytes of working memory for each byte of text.
-SLICE_BYTES = 128 * 1024
+SLICE_BYTES = 256 * 1024
 # The words that come first are mostly the frequent ones, so a worker keeps those.
-REMEMBERED_WORDS = 50_000
+REMEMBERED_WORDS = 150_000
 ID_BITS, ID_BYTES = 32, 4
 BYTES_PER_PAIR = 64
 INTEGER_LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "a_links", "b_links")
@@ -251,9 +251,15 @@ def _alignment(a: Tokens, b: Tokens, shared_edges: tuple[str, ...]) -> pa.Array:
 def _written_out(a: Tokens, b: Tokens, a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.Array:
     runs = np.column_stack([a_sizes, b_sizes]).ravel()
     in_b = np.repeat(np.arange(len(runs)) % 2 == 1, runs)
-    ids, marks = np.empty(len(in_b), np.int32), np.full(len(in_b), ord(","), np.uint8)
+    ids = np.empty(len(in_b), np.int32)
     ids[~in_b], ids[in_b] = a.ids, b.ids
-    marks[np.cumsum(runs) - 1] = np.tile(np.frombuffer(b"|;", np.uint8), len(a_sizes))
-    digits = pa.array(ids).cast(pa.string()).cast(pa.binary())
-    data, bounds = unpack(pc.binary_join_element_wise(digits, pack(marks, np.arange(len(marks) + 1)), b""))
+    data, bounds = unpack(_numerals(int(ids.max(initial=0)).bit_length()).take(ids))
+    data = data.copy()
+    data[bounds[np.cumsum(runs)] - 1] = np.tile(np.frombuffer(b"|;", np.uint8), len(a_sizes))
     return pc.ascii_rtrim(pack(data, bounds[np.r_[0, np.cumsum(a.counts + b.counts)]]).view(pa.string()), ";")
+
+
+@cache
+def _numerals(bits: int) -> pa.Array:
+    """Every number of that many bits in decimal, followed by a comma."""
+    return pa.array([b"%d," % number for number in range(2**bits)], pa.binary())
