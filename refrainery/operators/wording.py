@@ -1,4 +1,4 @@
-"""Statistics of wording: distinctive words, compounds, keywords and phrase search.
+"""Statistics of wording: distinctive words, compounds and keywords.
 
 Unlike the n-gram reports, these count only non-empty words, and a repeated genre tag counts once.
 """
@@ -144,27 +144,3 @@ def genre_similarity(songs: DataFrame, genres: DataFrame, stop: StopList) -> Dat
         .fillna(0)
         .selectExpr("genre_a", "genre_b", "shared_songs", "least(product / (norm_a * norm_b), 1D) AS cosine")
     )
-
-
-def phrase_hits(songs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Where the ``phrases`` (anchor_id, label) occur as whole words: per song, the ``hits`` and the first position.
-
-    Every position of a lyric is joined to the phrases that start with its word, so any number of phrases
-    costs one pass.
-    """
-    wanted, measured = checkpoint_measured(
-        phrases.where(has_words("label")).select("anchor_id", "label", words("label").alias("phrase")),
-        longest=F.max(F.size("phrase")),
-        size=table_bytes("label"),
-    )
-    openings = wanted.select("anchor_id", "phrase", F.get("phrase", 0).alias("word"))
-    tokenized = spread(songs.select("song_id", "lyric")).select("song_id", words("lyric").alias("tokens"))
-    positions = tokenized.select("song_id", "tokens", F.posexplode_outer("tokens").alias("pos", "word"))
-    ahead = F.slice("tokens", F.col("pos") + 1, measured["longest"] or 0).alias("ahead")
-    return (
-        positions.select("song_id", "pos", "word", ahead)
-        .join(broadcast_if_small(openings, measured["size"]), "word")
-        .where(F.slice("ahead", 1, F.size("phrase")) == F.col("phrase"))
-        .groupBy("anchor_id", "song_id")
-        .agg(F.count("*").alias("hits"), F.min("pos").cast("bigint").alias("first_pos"))
-    )
