@@ -1,6 +1,7 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 from hypothesis import given, settings
@@ -50,6 +51,34 @@ def test_the_sums_are_those_of_the_plain_method(seed, count, shards):
     assert sorted(sums, reverse=True) == plain_differencing(sizes, shards)
 
 
+def family_rows(seed, rows, families):
+    """Rows with random weights in random families, and the size of each family."""
+    draw, sizes = random.Random(seed), Counter()
+    made = [(i, draw.randrange(10**9), f"family {draw.randrange(families)}") for i in range(rows)]
+    for _, weight, family in made:
+        sizes[family] += weight
+    return made, list(sizes.values())
+
+
+def test_the_fullest_shard_is_near_the_best_of_all_assignments(spark):
+    rows, sizes = family_rows(1, 40, 9)
+    loads = checked_loads(balanced(spark, rows, 3).collect(), "weight", "family")
+    best = min(np.bincount(homes, sizes).max() for homes in product(range(3), repeat=len(sizes)))
+    assert loads[::-1] == plain_differencing(sizes, 3)
+    # The method's worst case for three shards (Michiels, Korst, Aarts and van Leeuwen, 2003).
+    assert best <= loads[-1] <= best * (4 / 3 - 1 / 9)
+
+
+def test_levels_of_blocks_balance_better_than_largest_first(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ITEMS_PER_BLOCK", 1)
+    rows, sizes = family_rows(2, 4000, 1500)
+    greedy = [0] * 4
+    for size in sorted(sizes, reverse=True):
+        greedy[greedy.index(min(greedy))] += size
+    loads = checked_loads(balanced(spark, rows, 4).collect(), "weight", "family")
+    assert sum(loads) == sum(sizes) and loads[-1] - loads[0] < max(greedy) - min(greedy)
+
+
 def test_levels_of_blocks_fill_the_shards_around_heavy_groups(spark, monkeypatch):
     monkeypatch.setattr(sharding, "ITEMS_PER_BLOCK", 1)
     draw = random.Random(1)
