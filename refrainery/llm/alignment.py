@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import chain
@@ -37,8 +38,9 @@ SLICE_BYTES = 256 * 1024
 REMEMBERED_WORDS = 150_000
 ID_BITS, ID_BYTES = 32, 4
 BYTES_PER_PAIR = 64
+COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 INTEGER_LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "a_links", "b_links")
-ALIGNMENT_TYPE = ", ".join([*(f"{name} array<int>" for name in INTEGER_LISTS), "pairs array<bigint>", "groups string"])
+OUTPUTS = dict.fromkeys(INTEGER_LISTS, "array<int>") | {"pairs": "array<bigint>", "groups": "string"}
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,7 @@ class ByteLevel:
         spelled = {i: entry.translate(as_latin).encode("latin-1") for entry, i in settings["model"]["vocab"].items()}
         spelled |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self.spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+        self.word_openers = np.zeros(256, bool) if self.encoder.word_openers is None else self.encoder.word_openers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = self.encoder.encode(_after_a_space(texts))
@@ -93,6 +96,7 @@ class Pieces:
         self.spellings = pa.array(spelled, pa.binary())
         is_bpe = all(score.is_integer() for score in self.model.get_score(list(numbers)))
         self.by_word = is_bpe and not any(b" " in piece.lstrip(b" ") for piece in spelled)
+        self.word_openers = (np.arange(256) > SPACE) & self.by_word
         self.known: dict[bytes, bytes] = {}
 
     def _spelling(self, number: int) -> bytes:
@@ -108,12 +112,13 @@ class Pieces:
         is_cut[text_bounds - 1], is_cut[text_bounds] = False, True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._ids([word[1:] for word in new]).to_numpy(zero_copy_only=False)))
-        ids, bounds = unpack(pa.array([self.known[word] for word in distinct], pa.binary()).take(words.indices))
-        for _ in range(len(self.known) - REMEMBERED_WORDS):
-            self.known.popitem()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self.known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(~found.astype(bool))
+        found[new] = self._ids([word[1:] for word in distinct[new]]).to_numpy(zero_copy_only=False)
+        remembered = new[: REMEMBERED_WORDS - len(self.known)]
+        self.known.update(zip(distinct[remembered], found[remembered]))
+        ids, bounds = unpack(pa.array(found, pa.binary()).take(words.indices))
         return ids.view(np.int32), np.diff(bounds[np.searchsorted(cuts, text_bounds)]) // ID_BYTES
 
     def _ids(self, texts: list[bytes]) -> pa.Array:
@@ -132,33 +137,53 @@ class Tokens:
 
 
 def align_tokens(
-    docs: DataFrame, a: Vocabulary | None = None, b: Vocabulary | None = None, link: str = "overlap", text: str = "text"
+    docs: DataFrame,
+    a: Vocabulary | None = None,
+    b: Vocabulary | None = None,
+    link: str = "overlap",
+    text: str = "text",
+    outputs: Sequence[str] = tuple(OUTPUTS),
 ) -> DataFrame:
     """Tokenise a space and each whole text by ``a`` and by ``b``, and add how the two tokenizations correspond.
 
     The defaults are the byte-level BPE and the SentencePiece model in ``$TOKENIZER_DIR``. The added columns are:
 
+    - ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, the numbers of tokens, groups and links;
     - ``a_ids`` and ``b_ids``, the tokens, without special ones;
     - ``a_sizes`` and ``b_sizes``, the tokens of each side in each group; a group ends where both sides do;
     - ``groups``, the same written out as ``a1,a2|b1;a3|b2,b3``;
     - ``a_links`` and ``b_links``, the places from 0 of the tokens that are linked by one of ``LINK_RULES``;
     - ``pairs``, the two ids of each link as ``a_id * 2 ** 32 + b_id``.
 
-    A text that is null, empty, malformed, or not spelled out exactly by the tokens of both sides has empty lists
-    and an empty ``groups``. Repeated rows get equal results, and an empty table stays empty. Other columns pass
-    through, except that a result replaces one of its name.
+    Together these are some fifteen times as large as the text, so name the ``outputs`` that you need; the numbers
+    are always added. A very long text is aligned passage by passage, cut at spaces where both sides start a token.
+
+    A text that is null, empty, malformed, or not spelled out exactly by the tokens of both sides has zeros, empty
+    lists and an empty ``groups``. Repeated rows get equal results, and an empty table stays empty. Other columns
+    pass through, except that a result replaces one of its name.
     """
     if link not in LINK_RULES:
         raise ValueError(f"choose a link rule among {', '.join(LINK_RULES)}")
+    if not set(outputs) <= OUTPUTS.keys():
+        raise ValueError(f"choose outputs among {', '.join(OUTPUTS)}")
     shared = docs.sparkSession.sparkContext.broadcast([a or _default(DEFAULT_A), b or _default(DEFAULT_B)])
+    types = dict.fromkeys(COUNTS, "bigint") | {name: OUTPUTS[name] for name in outputs}
     slice_bytes = SLICE_BYTES
 
-    @F.arrow_udf(ALIGNMENT_TYPE)
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizers = [vocabulary.tokenizer for vocabulary in shared.value]
-        for texts in batches:
-            for part in slices(texts, slice_bytes):
-                yield _alignment(*_tokenize(texts[part], tokenizers), LINK_RULES[link])
+
+        def aligned(texts: pa.Array) -> pa.RecordBatch:
+            return _alignment(*_tokenize(texts, tokenizers), LINK_RULES[link], list(types))
+
+        for texts in (batch[part] for batch in batches if len(batch) for part in slices(batch, slice_bytes)):
+            # Only the last text of a slice can be longer than a slice.
+            passages = _passages(texts[-1].as_py(), tokenizers, slice_bytes)
+            if len(whole := texts if len(passages) == 1 else texts[:-1]):
+                yield aligned(whole).to_struct_array()
+            if len(passages) > 1:
+                yield _rejoined(pa.concat_batches([aligned(pa.array([part])) for part in passages])).to_struct_array()
 
     # Marked so that Spark does not evaluate it a second time for a filter on its result.
     return with_fields(spread(docs), align.asNondeterministic()(text_bytes(F.try_validate_utf8(text))))
@@ -201,6 +226,38 @@ def _after_a_space(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pa.scalar(b"", texts.type), texts, pa.scalar(b" ", texts.type))
 
 
+def _passages(text: bytes, tokenizers: list[ByteLevel | Pieces], size: int) -> list[bytes]:
+    """Split a text after every ``size`` bytes, at the next space with which all ``tokenizers`` start a token."""
+    openers = np.all([tokenizer.word_openers for tokenizer in tokenizers], axis=0)
+    if len(text) <= size or not openers.any():
+        return [text]
+    space = re.compile(b"(?<! ) (?=[%s])" % re.escape(bytes(np.flatnonzero(openers).tolist())))
+    passages, start = [], 0
+    while cut := space.search(text, start + size):
+        passages.append(text[start : cut.start()])
+        start = cut.end()
+    return [*passages, text[start:]]
+
+
+def _rejoined(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """The alignment of a text from those of its ``passages``. If one of them has no tokens, neither has the text."""
+    counts = {name: passages[name].to_numpy() for name in COUNTS}
+    if not counts["n_a"].all():
+        return passages.take([counts["n_a"].argmin()])
+
+    def whole(name: str) -> pa.Array:
+        if name in COUNTS:
+            return pa.array(counts[name].sum(keepdims=True))
+        if name == "groups":
+            return pa.array([";".join(passages[name].to_pylist())])
+        values = passages[name].flatten().to_numpy()
+        if side := {"a_links": "n_a", "b_links": "n_b"}.get(name):
+            values = values + np.repeat((np.cumsum(counts[side]) - counts[side]).astype(np.int32), counts["n_links"])
+        return pack_lists(values, np.array([len(values)]))
+
+    return pa.record_batch({name: whole(name) for name in passages.column_names})
+
+
 def _tokenize(texts: pa.Array, tokenizers: list[ByteLevel | Pieces]) -> list[Tokens]:
     """The tokens of each side, for the texts that both sides spell out exactly."""
     encoded, faithful = [], pc.binary_length(texts).to_numpy() > 0
@@ -231,7 +288,7 @@ def coalesce(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return later - seen_b, seen_b - 1, opens[later - 1]
 
 
-def _alignment(a: Tokens, b: Tokens, shared_edges: tuple[str, ...]) -> pa.Array:
+def _alignment(a: Tokens, b: Tokens, shared_edges: tuple[str, ...], columns: list[str]) -> pa.RecordBatch:
     in_a, in_b, opens = coalesce(a, b)
     a_sizes, b_sizes = np.diff(in_a[opens], append=len(a.ids)), np.diff(in_b[opens], append=len(b.ids))
     a_bounds, b_bounds = np.r_[0, np.cumsum(a.counts)], np.r_[0, np.cumsum(b.counts)]
@@ -242,10 +299,12 @@ def _alignment(a: Tokens, b: Tokens, shared_edges: tuple[str, ...]) -> pa.Array:
     links = np.diff(np.searchsorted(in_a, a_bounds))
     lists = [(a.ids, a.counts), (b.ids, b.counts), (a_sizes, groups), (b_sizes, groups)]
     lists += [(in_a - np.repeat(a_bounds[:-1], links), links), (in_b - np.repeat(b_bounds[:-1], links), links)]
-    fields = [pack_lists(values.astype(np.int32), counts) for values, counts in lists]
-    fields.append(pack_lists(a.ids[in_a].astype(np.int64) << ID_BITS | b.ids[in_b], links))
-    fields.append(_written_out(a, b, a_sizes, b_sizes))
-    return pa.StructArray.from_arrays(fields, [*INTEGER_LISTS, "pairs", "groups"])
+    fields = dict(zip(COUNTS, (a.counts, b.counts, groups, links)))
+    fields |= {name: pack_lists(values.astype(np.int32), sizes) for name, (values, sizes) in zip(INTEGER_LISTS, lists)}
+    fields["pairs"] = pack_lists(a.ids[in_a].astype(np.int64) << ID_BITS | b.ids[in_b], links)
+    if "groups" in columns:
+        fields["groups"] = _written_out(a, b, a_sizes, b_sizes)
+    return pa.record_batch(fields).select(columns)
 
 
 def _written_out(a: Tokens, b: Tokens, a_sizes: np.ndarray, b_sizes: np.ndarray) -> pa.Array:

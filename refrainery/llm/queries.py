@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refrainery.execution import materialize, new_folder
-from refrainery.llm.alignment import align_tokens, score_links
+from refrainery.llm.alignment import COUNTS, align_tokens, score_links
 from refrainery.llm.decontamination import decontaminate
 from refrainery.llm.divergence import count_terms, source_distances, telling_terms
 from refrainery.llm.embedding_duplicates import embedding_duplicate_groups
@@ -128,12 +128,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two default tokenizers cut every document, and how usual the pairs of tokens that end together are."""
-    aligned = align_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), link="end")
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "pairs"}
-    counts = (F.size(listed).cast("bigint").alias(name) for name, listed in sizes.items())
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, link="end", outputs=["pairs", "groups"])
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    scored = score_links(aligned.select("doc_id", *counts, digest, "pairs"))
-    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+    scored = score_links(aligned.select("doc_id", *COUNTS, digest, "pairs"))
+    return scored.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

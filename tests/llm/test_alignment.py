@@ -13,7 +13,7 @@ from refrainery.llm import alignment, queries
 from refrainery.llm.alignment import Vocabulary, align_tokens, count_links, score_links
 from refrainery.llm.tokens import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, docs_frame, numbered, prose, with_clashing_columns
-from tests.support import assert_rows, physical_plan, table_rows, write_tables
+from tests.support import assert_rows, assert_same_frames, physical_plan, table_rows, write_tables
 
 AWKWARD_TEXTS = [*ODD_TEXTS, " ", "a<|endoftext|>b <s> </s> <unk>", "<0x41>", "has ▁ in it", "𝔘𝔫𝔦 ꙮ 12345", " " * 40]
 
@@ -108,6 +108,30 @@ def test_links_are_those_of_comparing_all_tokens(spark, tokens_of, link, holds):
         assert row.pairs == [a[i][0] * 2**32 + b[j][0] for i, j in links]
 
 
+def test_aligning_passage_by_passage_changes_nothing(spark, monkeypatch):
+    draw = random.Random(3)
+    parts = [*"   \n\té😀中'.0\u00a0\u3000", "'s", "the", "ing", "<|endoftext|>"]
+    texts = [*AWKWARD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 80))) for _ in range(100))]
+    docs = docs_frame(spark, numbered([*texts, [*prose(1, 30), "▁", *prose(2, 30)]]))
+    at_once = align_tokens(docs)
+    monkeypatch.setattr(alignment, "SLICE_BYTES", 8)
+    assert_same_frames(align_tokens(docs), at_once)
+
+
+def test_a_very_long_text_is_cut_into_passages_of_bounded_size():
+    text = " ".join(prose(1, 50_000)).encode()
+    passages = alignment._passages(text, [Vocabulary.read(piece_model()).tokenizer], 1000)
+    assert b" ".join(passages) == text and max(map(len, passages)) < 1100
+
+
+def test_only_the_named_outputs_are_added(spark):
+    docs = docs_frame(spark, numbered(AWKWARD_TEXTS))
+    expected = align_tokens(docs).select(*docs.columns, *alignment.COUNTS, "b_ids")
+    assert_same_frames(align_tokens(docs, outputs=["b_ids"]), expected)
+    with pytest.raises(ValueError, match="outputs"):
+        align_tokens(docs, outputs=["offsets"])
+
+
 def test_a_tokenizer_aligns_with_itself_token_by_token(spark):
     pieces = Vocabulary.read(piece_model())
     (row,) = align_tokens(docs_frame(spark, [(1, "one tokenizer, twice")]), pieces, pieces).collect()
