@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refrainery.llm.frames import Scratch
 from refrainery.operators.relational import both_ways
 
 LINKS_PER_TASK = 500_000
+SALTS = 64
 
 
 def components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
@@ -35,6 +36,17 @@ def components(links: DataFrame, scratch: Scratch, level: int = 0) -> DataFrame:
     return scratch.table(named.select("node", F.coalesce("component", "leader").alias("component")))
 
 
+def with_smallest(members: DataFrame, column: str, name: str) -> DataFrame:
+    """Add to ``members`` (node, component, ...), as ``name``, the smallest ``column`` in each one's component.
+
+    One component may hold much of a table, so it is salted, and only the minima of its parts meet in one task.
+    """
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+    parts = salted.groupBy("component", "salt").agg(F.min(column).alias(name))
+    smallest = parts.withColumn(name, F.min(name).over(Window.partitionBy("component")))
+    return salted.join(smallest, ["component", "salt"]).drop("salt")
+
+
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not pairs:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from refrainery.execution import empty_table, spread
 from refrainery.functions.sets import chunks
-from refrainery.llm.components import components
+from refrainery.llm.components import components, with_smallest
 from refrainery.llm.crowds import Crowds
 from refrainery.llm.frames import Scratch, stored
 from refrainery.llm.projections import by_length, cosine, cosines, map_leaves, orders_needed, turned, unit_rows
@@ -228,8 +228,8 @@ class Descent:
             marked = links.join(crowded.toDF("a", "in_a"), "a", "left").join(crowded.toDF("b", "in_b"), "b", "left")
             counted = self._listed_counts(marked.where("in_a IS NULL OR in_b IS NULL")).union(crowds.link_counts())
         totals = counted.groupBy("node").agg(F.sum("linked").alias("linked"))
-        names = self.points.join(named, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = named.join(names.hint("rebalance"), "component")
+        members = named.join(self.points.select("node", "first_id"), "node")
+        named = with_smallest(members, "first_id", "component_id").select("node", "component_id")
         joined = self.points.join(named, "node", "left").join(totals, "node", "left").fillna(0, "linked")
         joined = joined.join(crowded, "node", "left").fillna(False, "crowded")
         component_id = F.coalesce("component_id", "first_id").alias("component_id")
