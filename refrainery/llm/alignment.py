@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from refrainery.execution import broadcast_if_small, spread
+from refrainery.execution import BROADCAST_BYTES, spread
 from refrainery.functions.sets import pack as pack_lists
 from refrainery.llm.batches import SPACE, pack, slices, unpack
 from refrainery.llm.frames import attach, free_name, stored, text_bytes, with_fields
@@ -36,6 +36,8 @@ LINK_RULES = {"overlap": (), "start": ("starts",), "end": ("ends",), "equal": ("
 SLICE_BYTES = 256 * 1024
 # The words that come first are mostly the frequent ones, so a worker keeps those.
 REMEMBERED_WORDS = 150_000
+# What a byte-level BPE keeps apart, by the first letter of the Unicode category.
+CHARACTER_KINDS = {"L": "letter", "N": "number", "M": "other", "P": "other", "S": "other"}
 ID_BITS, ID_BYTES = 32, 4
 BYTES_PER_PAIR = 64
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -74,7 +76,12 @@ class ByteLevel:
         spelled = {i: entry.translate(as_latin).encode("latin-1") for entry, i in settings["model"]["vocab"].items()}
         spelled |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self.spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
-        self.word_openers = np.zeros(256, bool) if self.encoder.word_openers is None else self.encoder.word_openers
+        self.by_kind = self.encoder.word_openers is not None and not settings["added_tokens"]
+
+    def splits(self, before: str, after: str) -> bool:
+        """Whether a token ends between two characters, whatever surrounds them. An apostrophe may open a suffix."""
+        first, second = _kind(before), _kind(after)
+        return self.by_kind and before != "'" and first not in (None, "space", second) and second is not None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = self.encoder.encode(_after_a_space(texts))
@@ -96,13 +103,17 @@ class Pieces:
         self.spellings = pa.array(spelled, pa.binary())
         is_bpe = all(score.is_integer() for score in self.model.get_score(list(numbers)))
         self.by_word = is_bpe and not any(b" " in piece.lstrip(b" ") for piece in spelled)
-        self.word_openers = (np.arange(256) > SPACE) & self.by_word
+        self.joined = {pair for piece in spelled for pair in pairwise(piece.decode(errors="ignore"))}
         self.known: dict[bytes, bytes] = {}
 
     def _spelling(self, number: int) -> bytes:
         piece = self.model.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
 
+    def splits(self, before: str, after: str) -> bool:
+        """Whether a token ends between two characters, whatever surrounds them."""
+        return self.by_word and (before, after) not in self.joined
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
             ids, bounds = unpack(self._ids(texts.to_pylist()))
@@ -135,6 +146,12 @@ class Tokens:
     ends: np.ndarray
     counts: np.ndarray
 
+    def from_byte(self, start: int) -> Tokens:
+        """Without the tokens before ``start``, which lies in the first text."""
+        first = np.searchsorted(self.starts, start)
+        counts = np.r_[self.counts[0] - first, self.counts[1:]]
+        return Tokens(self.ids[first:], self.starts[first:], self.ends[first:], counts)
+
 
 def align_tokens(
     docs: DataFrame,
@@ -156,7 +173,8 @@ def align_tokens(
     - ``pairs``, the two ids of each link as ``a_id * 2 ** 32 + b_id``.
 
     Together these are some fifteen times as large as the text, so name the ``outputs`` that you need; the numbers
-    are always added. A very long text is aligned passage by passage, cut at spaces where both sides start a token.
+    are always added. A very long text is aligned passage by passage, cut where both sides must start a token. Line
+    breaks, punctuation and digits serve as well as spaces, so only one endless word is ever aligned in one piece.
 
     A text that is null, empty, malformed, or not spelled out exactly by the tokens of both sides has zeros, empty
     lists and an empty ``groups``. Repeated rows get equal results, and an empty table stays empty. Other columns
@@ -174,16 +192,18 @@ def align_tokens(
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizers = [vocabulary.tokenizer for vocabulary in shared.value]
 
-        def aligned(texts: pa.Array) -> pa.RecordBatch:
-            return _alignment(*_tokenize(texts, tokenizers), LINK_RULES[link], list(types))
+        def aligned(texts: pa.Array, start: int = 0) -> pa.RecordBatch:
+            sides = (side.from_byte(start) for side in _tokenize(texts, tokenizers))
+            return _alignment(*sides, LINK_RULES[link], list(types))
 
         for texts in (batch[part] for batch in batches if len(batch) for part in slices(batch, slice_bytes)):
             # Only the last text of a slice can be longer than a slice.
-            passages = _passages(texts[-1].as_py(), tokenizers, slice_bytes)
-            if len(whole := texts if len(passages) == 1 else texts[:-1]):
-                yield aligned(whole).to_struct_array()
-            if len(passages) > 1:
-                yield _rejoined(pa.concat_batches([aligned(pa.array([part])) for part in passages])).to_struct_array()
+            is_long = len(last := texts[-1].as_py()) > slice_bytes
+            if len(short := texts[:-1] if is_long else texts):
+                yield aligned(short).to_struct_array()
+            if is_long:
+                parts = [aligned(pa.array([part]), start) for part, start in _passages(last, tokenizers, slice_bytes)]
+                yield _rejoined(pa.concat_batches(parts)).to_struct_array()
 
     # Marked so that Spark does not evaluate it a second time for a filter on its result.
     return with_fields(spread(docs), align.asNondeterministic()(text_bytes(F.try_validate_utf8(text))))
@@ -209,15 +229,29 @@ def score_links(aligned: DataFrame) -> DataFrame:
     """
     row = free_name(aligned, "_row")
     aligned = stored(aligned.withColumn(row, F.monotonically_increasing_id()))
-    counts = stored(count_links(aligned))
     links = aligned.select(F.col(row).alias("key"), F.explode("pairs").alias("pair"))
-    counted = links.join(broadcast_if_small(counts, counts.count() * BYTES_PER_PAIR), "pair")
+    counted = _with_counts(links, stored(count_links(aligned)))
     totals = counted.groupBy("key").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
     scored, found = attach(aligned, F.col(row), totals)
     scores = {name: F.coalesce(F.col(found)[name], F.lit(0)) for name in ("n_best", "count_sum")}
     return scored.withColumns(scores).drop(row, found)
 
 
+def _with_counts(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join ``links`` to the ``counts`` of their pairs, without ever shuffling a frequent one.
+
+    Fewer than ``n`` pairs can each hold more than an ``n``-th of all links. If not all pairs fit into a broadcast,
+    those still do, and none of the others is a hot key.
+    """
+    fitting = max(BROADCAST_BYTES // BYTES_PER_PAIR, 1)
+    pairs, total = counts.agg(F.count("*"), F.sum("count")).first()
+    if pairs <= fitting:
+        return links.join(F.broadcast(counts), "pair")
+    is_frequent = F.col("count") > total // fitting
+    frequent, rare = F.broadcast(counts.where(is_frequent)), counts.where(~is_frequent).hint("merge")
+    return links.join(frequent, "pair").union(links.join(frequent, "pair", "left_anti").join(rare, "pair"))
+
+
 def _default(name: str) -> Vocabulary:
     return Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
@@ -226,17 +260,29 @@ def _after_a_space(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pa.scalar(b"", texts.type), texts, pa.scalar(b" ", texts.type))
 
 
-def _passages(text: bytes, tokenizers: list[ByteLevel | Pieces], size: int) -> list[bytes]:
-    """Split a text after every ``size`` bytes, at the next space with which all ``tokenizers`` start a token."""
-    openers = np.all([tokenizer.word_openers for tokenizer in tokenizers], axis=0)
-    if len(text) <= size or not openers.any():
-        return [text]
-    space = re.compile(b"(?<! ) (?=[%s])" % re.escape(bytes(np.flatnonzero(openers).tolist())))
-    passages, start = [], 0
-    while cut := space.search(text, start + size):
-        passages.append(text[start : cut.start()])
-        start = cut.end()
-    return [*passages, text[start:]]
+@cache
+def _kind(character: str) -> str | None:
+    """One of ``CHARACTER_KINDS`` or ``space``; None wherever versions of Unicode or of a tokenizer might disagree."""
+    if character in " \t\n\r":
+        return "space"
+    old, new = (CHARACTER_KINDS.get(version.category(character)[0]) for version in (unicodedata.ucd_3_2_0, unicodedata))
+    return new if old == new else None
+
+
+def _passages(text: bytes, tokenizers: list[ByteLevel | Pieces], size: int) -> Iterator[tuple[bytes, int]]:
+    """Split a text after about every ``size`` bytes, at the next place where all ``tokenizers`` start a token.
+
+    A later passage repeats the character before it, which takes up the space that precedes whatever is tokenised.
+    Each passage comes with the number of bytes, that space included, whose tokens are not its own.
+    """
+    characters = text.decode()
+    step, start = max(size * len(characters) // len(text), 1), 0
+    while start < len(characters):
+        later = range(start + step, len(characters))
+        cuts = (i for i in later if all(side.splits(characters[i - 1], characters[i]) for side in tokenizers))
+        end, lead = next(cuts, len(characters)), characters[start - 1].encode() if start else b""
+        yield lead + characters[start:end].encode(), len(lead) + 1 if lead else 0
+        start = end
 
 
 def _rejoined(passages: pa.RecordBatch) -> pa.RecordBatch:

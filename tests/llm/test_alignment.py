@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from refrainery.llm import alignment, queries
 from refrainery.llm.alignment import Vocabulary, align_tokens, count_links, score_links
+from refrainery.llm.frames import stored
 from refrainery.llm.tokens import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, docs_frame, numbered, prose, with_clashing_columns
 from tests.support import assert_rows, assert_same_frames, physical_plan, table_rows, write_tables
@@ -74,7 +75,7 @@ def brute_force(rows, tokens_of):
         yield doc_id, len(a_tokens), len(b_tokens), len(groups), len(links), best, total, digest
 
 
-@pytest.mark.parametrize("bytes_per_pair", [64, 2**40], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("bytes_per_pair", [64, 2**16, 2**40], ids=["broadcast", "both", "shuffled"])
 def test_the_figures_are_those_of_brute_force(spark, tmp_path, small_dir, tokens_of, monkeypatch, bytes_per_pair):
     monkeypatch.setattr(alignment, "SLICE_BYTES", 20_000)
     monkeypatch.setattr(alignment, "BYTES_PER_PAIR", bytes_per_pair)
@@ -118,10 +119,36 @@ def test_aligning_passage_by_passage_changes_nothing(spark, monkeypatch):
     assert_same_frames(align_tokens(docs), at_once)
 
 
-def test_a_very_long_text_is_cut_into_passages_of_bounded_size():
-    text = " ".join(prose(1, 50_000)).encode()
-    passages = alignment._passages(text, [Vocabulary.read(piece_model()).tokenizer], 1000)
-    assert b" ".join(passages) == text and max(map(len, passages)) < 1100
+@pytest.fixture(scope="module")
+def tokenizers():
+    return [Vocabulary(read_tokenizer().encode()).tokenizer, Vocabulary.read(piece_model()).tokenizer]
+
+
+@pytest.mark.parametrize("separator", [" ", "\n", "中文。", '","', "7"])
+def test_a_very_long_text_is_cut_into_passages_of_bounded_size(tokenizers, separator):
+    text = separator.join(prose(1, 50_000)).encode()
+    passages = list(alignment._passages(text, tokenizers, 1000))
+    assert b"".join((b" " + part)[start:] for part, start in passages) == b" " + text
+    assert max(len(part) for part, _ in passages) < 1100
+
+
+def test_no_possible_cut_changes_a_token(tokenizers, tokens_of):
+    draw = random.Random(4)
+    parts = [*"  \n\r\t'.,-_/\"0²é\u0301😀中。ก\u0e31\u00a0\u3000\x1c\x85\u200b", "'s", "'ll", "the", "://", "<s>", "12"]
+    for text in ("".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(2000)):
+        cut = alignment._passages(text.encode(), tokenizers, 1)
+        passages = [(tokens_of(part.decode()), start) for part, start in cut]
+        for side, whole in enumerate(tokens_of(text)):
+            pieced = [token[0] for tokens, start in passages for token in tokens[side] if token[1] >= start]
+            assert pieced == [token[0] for token in whole]
+
+
+def test_frequent_pairs_stay_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BROADCAST_BYTES", 10 * alignment.BYTES_PER_PAIR)
+    links = spark.range(3000).selectExpr("id AS key", "if(id % 3 = 0, 0, id) AS pair")
+    counted = alignment._with_counts(links, stored(links.groupBy("pair").count()))
+    assert sorted(row["count"] for row in counted.collect()) == [1] * 2000 + [1000] * 1000
+    assert re.search(r"SortMergeJoin.*Exchange hashpartitioning.*LeftAnti", physical_plan(counted), re.DOTALL)
 
 
 def test_only_the_named_outputs_are_added(spark):
