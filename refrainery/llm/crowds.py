@@ -17,6 +17,7 @@ from refrainery.llm.tiles import facing_tiles, map_tiles
 from refrainery.operators.learning.vectors import dot
 
 TILE_SIDE = 1024
+NEIGHBOURS = "crowd bigint, other bigint"
 
 
 class Crowds:
@@ -66,7 +67,8 @@ class Crowds:
     def _neighbouring_crowds(self) -> DataFrame:
         """(crowd, other), both ways, where two balls come within the threshold's angle of each other.
 
-        The centres are searched like any vectors, with enough orders for radii as wide as that angle.
+        The centres are searched like any vectors, with enough orders for radii as wide as that angle. A wider crowd,
+        such as a long chain, can touch one whose centre lies anywhere, so its centre meets all others in tiles.
         """
         reach, size = self.angle + SLACK, self.balls.count()
 
@@ -78,7 +80,11 @@ class Crowds:
 
         centres = self.balls.selectExpr("crowd AS node", "centre AS vector", "radius")
         orders = range(orders_needed(size, min(3 * self.angle, math.pi / 2)))
-        pairs = map_leaves(centres, size, orders, touching, "crowd bigint, other bigint")
+        pairs = map_leaves(centres, size, orders, touching, NEIGHBOURS)
+        if not (wide := centres.where(F.col("radius") > self.angle)).isEmpty():
+            sides = wide.withColumn("left", F.lit(True)).union(centres.withColumn("left", F.lit(False)))
+            tiles = facing_tiles(sides.withColumn("group", F.size("vector")), TILE_SIDE)
+            pairs = pairs.union(map_tiles(tiles, touching, NEIGHBOURS))
         return self.scratch.table(pairs.distinct())
 
     def _fronts(self, neighbours: DataFrame) -> DataFrame:

@@ -101,6 +101,20 @@ def test_the_few_links_into_a_crowd_are_all_found(spark, size, links):
     assert_rows(result.select(*COLUMNS), brute_force(matrix))
 
 
+def test_wide_crowds_that_touch_are_neighbours_although_their_centres_are_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(projections, "LEAF_SIZE", 8)
+    # Two long arcs of one circle meet at their ends, among many crowds that are single points.
+    angles = np.linspace(0, 5.8, 60)
+    arcs = np.pad(np.c_[np.cos(angles), np.sin(angles)], ((0, 0), (0, 30)))
+    matrix = np.r_[arcs, np.random.default_rng(16).normal(size=(300, 32))]
+    names = [*[0] * 30, *[1] * 30, *range(2, 302)]
+    rows = [(node, vector, 1, name) for node, (vector, name) in enumerate(zip(matrix.tolist(), names))]
+    points = frame(spark, "node bigint, vector array<double>, copies bigint, crowd bigint", rows)
+    with Scratch(spark) as scratch:
+        neighbours = crowds.Crowds(points, 0.95, scratch)._neighbouring_crowds()
+        assert_rows(neighbours.where("crowd < 2 AND other < 2"), [(0, 1), (1, 0)])
+
+
 def test_the_recall_is_null_without_any_link(spark):
     result = embedding_duplicate_groups(frame(spark, VECTORS, list(enumerate(np.eye(3).tolist()))))
     assert_rows(result.select("recall"), [(None,)] * 3)
