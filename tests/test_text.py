@@ -3,7 +3,7 @@ from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from refrainery.functions import text
-from refrainery.operators import ngrams, wording
+from refrainery.operators import ngrams, phrase_search, wording
 from refrainery.operators.stoplist import StopList
 from refrainery.sources.tables import Tables
 from tests.awkward_rows import NBSP, WIDE_SPACE
@@ -68,7 +68,7 @@ def test_a_stop_list_too_long_to_inline_is_joined_with_the_same_result(spark, aw
 def test_a_long_text_is_read_to_its_end(spark):
     songs = lyrics_frame(spark, ["la " * 200_000 + "the very end"])
     phrases = frame(spark, "anchors", [(1, "phrase", "very END"), (2, "phrase", "la la")])
-    assert_rows(wording.phrase_hits(songs, phrases), [(1, 1, 1, 200_001), (2, 1, 199_999, 0)])
+    assert_rows(phrase_search.phrase_hits(songs, phrases), [(1, 1, 1, 200_001), (2, 1, 199_999, 0)])
     assert ngrams.ngram_table(songs, StopList()).where("words = 'the very end'").count() == 1
 
 
