@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint, checkpoint_measured
+from refrainery.execution import broadcast_if_small, checkpoint, checkpoint_measured, fan_out, materialize, table_bytes
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.network import STEPS_PER_CHECKPOINT, Adjacency, destination, own
 from refrainery.operators.relational import dense_index, top_k
@@ -21,6 +22,12 @@ RESET = 0.15
 GLOBAL_TOLERANCE = 0.001
 PERSONALIZED_TOLERANCE = 0.0001
 WALKS_PER_ROW = 10
+# A backward walk steps over the titles with at most this many people.
+BRIDGED_PEOPLE = 16
+# The part of a score's permitted error that may wait at the other titles.
+TITLE_ERROR_SHARE = 0.15
+ARCS_PER_ROW = 1024
+PUSHES_PER_MERGE = 2
 
 
 class NoSourceError(ValueError):
@@ -228,39 +235,91 @@ def mean_personalized_pagerank(graph: Graph, sources: DataFrame, steps: int = 5,
 def closest_of_kind(graph: Graph, kind: str, k: int = 5, precision: float = 0.002, reset: float = RESET) -> DataFrame:
     """For every person (``label``) of ``kind``, the ``k`` others (``related``) with the highest personalized rank.
 
-    The walks are followed backwards, from each target to the sources that may reach it (Andersen et al., 2007).
-    A node keeps the chance that reaches it until that has added up to ``precision``, and then passes it on.
-    Nothing is discarded, so no score falls short by more than ``precision``. A hub passes only a tiny share of
-    its walks to any one target, so the work stays in proportion to the graph and not to its square.
+    ``graph`` links songs with people, as ``catalog_graph`` does. The walks are followed backwards, from each target to
+    the sources that may reach it (Andersen et al., 2007), and go straight from person to person. A node keeps the
+    chance that reaches it until that has added up to its limit, and then passes it on. Nothing is discarded, and the
+    limits are such that no score falls short by more than ``precision``. A hub passes only a tiny share of its walks
+    to any one target, so the work stays in proportion to the graph and not to its square.
     """
     _check(precision, reset)
-    people = graph.of_kind(kind).select("node", "label")
-    flagged = graph.network.nodes.where("volume > 0").join(people.selectExpr("node", "true AS wanted"), "node", "left")
-    network = graph.network.towards(checkpoint(flagged.selectExpr("node AS dst", "volume AS dst_volume", "wanted")))
-    active = F.col("chance") > precision
-    arriving = F.coalesce(F.expr("sum(chance * weight / dst_volume)"), F.lit(0.0)) * (1 - reset)
-    waiting = F.coalesce(own(F.when(~active, F.col("chance"))), F.lit(0.0))
-    gained = F.when(F.max("wanted"), arriving * reset).otherwise(0.0)
-    updates = (waiting + arriving).alias("chance"), (F.coalesce(own("score"), F.lit(0.0)) + gained).alias("score")
-
-    state = people.selectExpr("node AS target", "node", "1D AS chance", "0D AS score")
-    with network.laid_out() as adjacency:
-        while True:
-            # Only the active rows go through the next steps; the rest wait to be added to what those bring.
-            moving = state.where(active)
-            for _ in range(STEPS_PER_CHECKPOINT):
-                sent = adjacency.leaving(moving, one_row_per_node=False).where(F.col("stay") | active)
-                moving = sent.groupBy("target", destination()).agg(*updates)
-            merged = moving.union(state.where(~active)).groupBy("target", "node").sum("chance", "score")
-            state, seen = adjacency.advance(merged.toDF(*state.columns), active=F.count_if(active))
-            if not seen["active"]:
-                break
-    totals = adjacency.hand_back(state).where("score > 0 AND node != target")
-    best = top_k(totals, [F.desc("score"), "target"], k, by=["node"])
-    named = best.join(people, "node").join(people.toDF("target", "related"), "target")
+    # After its start, a person's walk spends (1 - reset) ** 2 / (2 - reset) of its time at people, and
+    # (1 - reset) / (2 - reset) at songs. Chances are counted in units of their node's limit.
+    per_person = (1 - reset) ** 2 / (2 - reset) / (precision * (1 - TITLE_ERROR_SHARE)) or 1.0
+    per_title = (1 - reset) / (2 - reset) / (precision * TITLE_ERROR_SHARE) or 1.0
+    arcs, returns = _backward_arcs(graph, reset, per_title / per_person)
+    people = graph.of_kind(kind).select("node", "label").join(returns, "node", "left").fillna(1.0, "visits")
+    people, found = checkpoint_measured(people, size=table_bytes())
+
+    state = materialize(people.select(F.col("node").alias("target"), "node", *_arrived(F.lit(per_person))))
+    active, settled = F.col("waiting") > 1, []
+    while True:
+        targets, moving = checkpoint_measured(state.where(active).select("target").distinct(), size=table_bytes())
+        targets = broadcast_if_small(targets, moving["size"])
+        settled.append(state.join(targets, "target", "left_anti"))
+        if not moving["size"]:
+            break
+        state = state.join(targets, "target", "left_semi")
+        # Only the active rows go through the next steps; the rest wait to be added to what those bring.
+        front = state.where(active)
+        for _ in range(PUSHES_PER_MERGE - 1):
+            front = _added_up(_pushed(front, arcs))
+        state = _added_up(_pushed(front, arcs).union(state.where(~active)))
+
+    sources = broadcast_if_small(people.drop("label"), found["size"])
+    totals = reduce(DataFrame.union, settled).where("node != target").join(sources, "node")
+    score = (F.col("waiting") + F.col("passed")) * F.col("visits") * (reset / per_person)
+    # Equal scores must tie in whatever order they were summed.
+    scored = totals.select("node", "target", (F.floor(score * 1e13 + 0.5) / 1e13).alias("score")).where("score > 0")
+    best, names = top_k(scored, [F.desc("score"), "target"], k, by=["node"]), people.drop("visits")
+    named = best.join(names, "node").join(names.toDF("target", "related"), "target")
     return named.select("label", "place", "related", "score")
 
 
+def _backward_arcs(graph: Graph, reset: float, title_unit: float) -> tuple[DataFrame, DataFrame]:
+    """The ``shares`` of a ``node``'s chance that go to its ``receivers``, and its ``visits`` by returning to itself.
+
+    A title with few people is replaced by arcs among them. Any other stays a node, where a chance counts
+    ``title_unit`` times. Returns are summed in closed form, and a hub's receivers are cut into several rows.
+    """
+    nodes, on = graph.network.nodes, F.col("weight") * (1 - reset)
+    titles = nodes.join(graph.of_kind("song"), "node", "left_semi")
+    links = graph.network.arcs.join(nodes.selectExpr("node AS dst", "volume AS dst_volume"), "dst").join(titles, "node")
+    shares = (on / F.col("volume")).alias("to_person"), (on / F.col("dst_volume")).alias("to_title")
+    links = materialize(links.select(F.col("node").alias("title"), F.col("dst").alias("person"), "arc_count", *shares))
+    small, crowded = links.where(f"arc_count <= {BRIDGED_PEOPLE}"), links.where(f"arc_count > {BRIDGED_PEOPLE}")
+    senders = small.selectExpr("title", "person AS node", "to_person")
+    bridges = senders.join(small.selectExpr("title", "person AS dst", "to_title"), "title").groupBy("node", "dst")
+    arcs = materialize(
+        bridges.agg(F.expr("sum(to_person * to_title) AS share"))
+        .union(crowded.select("person", "title", F.col("to_person") * title_unit))
+        .union(crowded.select("title", "person", F.col("to_title") / title_unit))
+    )
+    visits = F.expr("1 / (1 - sum(if(node = dst, share, 0D))) AS visits")
+    returns = materialize(arcs.groupBy("node").agg(visits, F.ceil(F.count("*") / ARCS_PER_ROW).alias("rows")))
+    onward = arcs.where("node != dst").join(returns, "node").groupBy("node", F.pmod(F.hash("dst"), "rows"))
+    lists = onward.agg(F.expr("collect_list(struct(dst, share * visits AS share)) AS arcs"))
+    return materialize(lists.selectExpr("node", "arcs.dst AS receivers", "arcs.share AS shares")), returns.drop("rows")
+
+
+def _arrived(chance: Column) -> tuple[Column, Column]:
+    return chance.alias("waiting"), F.lit(0.0).alias("passed")
+
+
+def _pushed(state: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The rows of ``state`` (target, node, waiting, passed) and what those over their limit pass on, not yet summed."""
+    sending = fan_out(state.where("waiting > 1").drop("passed"), "node").join(arcs, "node")
+    sent = sending.select("target", "waiting", F.inline(F.arrays_zip("receivers", "shares")))
+    kept = state.selectExpr("target", "node", "if(waiting > 1, 0D, waiting)", "passed + if(waiting > 1, waiting, 0D)")
+    arriving = sent.select("target", "receivers", *_arrived(F.col("waiting") * F.col("shares")))
+    return arriving.union(kept).toDF(*state.columns)
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    """Few rows of a task have the same key, so they are shuffled before any is summed."""
+    dealt = fan_out(rows, "target", "node")
+    return materialize(dealt.groupBy("target", "node").sum("waiting", "passed").toDF(*rows.columns))
+
+
 def _check(tolerance: float, reset: float) -> None:
     if not (tolerance > 0 and 0 < reset <= 1):
         raise ValueError("the iteration ends only for a positive tolerance and a reset probability in (0, 1]")

@@ -248,3 +248,19 @@ def test_more_walks_than_fit_one_row(small, monkeypatch):
     together = pagerank.restart_walks(small, sources, steps=2)
     monkeypatch.setattr(pagerank, "WALKS_PER_ROW", 3)
     assert_same_frames(pagerank.restart_walks(small, sources, steps=2), together)
+
+
+@pytest.mark.parametrize("bridged", [2, 16])
+def test_backward_walks_keep_their_precision_without_stopping_at_small_titles(spark, tmp_path, monkeypatch, bridged):
+    monkeypatch.setattr(pagerank, "BRIDGED_PEOPLE", bridged)
+    monkeypatch.setattr(pagerank, "ARCS_PER_ROW", 3)
+    added_up, states = pagerank._added_up, []
+    monkeypatch.setattr(pagerank, "_added_up", lambda rows: states.append(added_up(rows)) or states[-1])
+    draw = random.Random(4)
+    songs = [(i, f"title {i % 290}", f"composer {draw.randrange(6)}", "") for i in range(300)]
+    folder = write_tables(tmp_path, songs=songs, performers=[(i % 300, str(draw.randrange(9))) for i in range(400)])
+    steps, composers = dense_graph(folder)
+    true, rows = walk_shares(steps), graph.related_composers_for_all(spark, folder).collect()
+    assert len(rows) == 6 * 5
+    assert all(-1e-12 <= true[composers[row.artist], composers[row.related]] - row.score <= 0.002 for row in rows)
+    assert bridged == 2 or max(state.count() for state in states) <= 6 * (6 + 9)
