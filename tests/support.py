@@ -6,6 +6,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, shared_folder
 from refrainery.sources.tables import SCHEMAS
 
 
@@ -117,6 +118,17 @@ def side_by_side(request, spark, folder):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def stored_tables(spark):
+    """Yields a list that afterwards has the (rows, bytes) of each Parquet table that the enclosed code stored."""
+    folder, sizes = Path(urlparse(shared_folder(spark)).path), []
+    before = set(folder.glob("table-*"))
+    yield sizes
+    for table in set(folder.glob("table-*")) - before:
+        files = list(table.glob("*.parquet"))
+        sizes.append((sum(pq.read_metadata(f).num_rows for f in files), sum(f.stat().st_size for f in files)))
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
