@@ -177,3 +177,25 @@ def test_the_best_match_among_many_light_edits_is_found_without_scoring_all(spar
     result = near_copies.best_matches(lyrics_frame(spark, new), lyrics_frame(spark, known, first_id=5000))
     check_matches(result.where("song_id <= 100"), term_sets(enumerate(new[:100], 1)), term_sets(enumerate(known, 5000)))
     assert sum(scored_pairs) <= 400 * (1500 + 3000)
+
+
+@pytest.fixture
+def strangers(monkeypatch):
+    """Lyrics that fill buckets by a common opening alone, and then a cover of each of the first five."""
+    monkeypatch.setattr(near_copies, "CROWDED_BUCKET", 8)
+    monkeypatch.setattr(near_copies, "_families", lambda _: pytest.fail("strangers were taken for a family"))
+    scored = near_copies._scored
+
+    def scoring_few(pairs, lyrics):
+        assert pairs.count() <= 20
+        return scored(pairs, lyrics)
+
+    monkeypatch.setattr(near_copies, "_scored", scoring_few)
+    lyrics = [" ".join([*"abcdefgh", *(f"x{song}-{i}" for i in range(40))]) for song in range(2000)]
+    return lyrics + [f"{lyric} again" for lyric in lyrics[:5]]
+
+
+def test_neighbours_are_not_sought_among_lyrics_that_only_share_common_words(spark, strangers):
+    covers = [(i, 1, 2000 + i, 95 / 97) for i in range(1, 6)]
+    found = near_copies.nearest_songs(lyrics_frame(spark, strangers))
+    assert_rows(found, covers + [(b, place, a, score) for a, place, b, score in covers])
