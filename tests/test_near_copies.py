@@ -204,3 +204,8 @@ def test_neighbours_are_not_sought_among_lyrics_that_only_share_common_words(spa
 def test_matches_are_not_sought_among_lyrics_that_only_share_common_words(spark, strangers):
     new, catalog = lyrics_frame(spark, strangers[1000:], first_id=1001), lyrics_frame(spark, strangers[:1000])
     assert_rows(near_copies.best_matches(new, catalog), [(2000 + i, i, 95 / 97) for i in range(1, 6)])
+
+
+def test_lyrics_that_only_share_common_words_are_not_scored_as_pairs(spark, strangers):
+    found = near_copies.similar_pairs(lyrics_frame(spark, strangers))
+    assert_rows(found, [(i, 2000 + i, 95 / 97) for i in range(1, 6)])
