@@ -51,17 +51,15 @@ def signature_tuning(
     fitted = features.fit_vocabulary(songs, sizes=[n for low, high in ngram_ranges for n in range(low, high + 1)])
 
     def score_songs(low: int, high: int) -> DataFrame:
-        """Lyrics are signed once per range, as a shorter signature is the start of a longer one."""
+        """All lengths are scored as the lyrics are signed, since a shorter signature is the start of a longer one."""
         vocabulary = features.Vocabulary.of(fitted.where(F.col("n").between(low, high)))
-        signed = materialize(features.sign_songs(songs.drop("artist"), vocabulary, family))
-        error, parts = F.abs(F.col("positional_score") - F.col("exact_jaccard")), []
+        sign = partial(features.sign_songs, vocabulary=vocabulary, family=family)
+        pairs = similarity.pair_scores(songs.drop("artist"), titles, sign, sorted(set(signature_lengths)))
+        error = F.abs(F.col("positional_score") - F.col("exact_jaccard"))
         means = [F.round(F.avg(name), 9).alias(name) for name in ("set_score", "exact_jaccard")]
         errors = F.count("*").alias("pairs"), F.sum(error).alias("error"), F.max(error).alias("max_error")
-        for length in sorted(set(signature_lengths)):
-            pairs = similarity.pair_scores(signed.withColumn("hashes", F.slice("hashes", 1, length)), titles)
-            setting = dict(zip(SETTING, map(F.lit, (low, high, length))))
-            parts.append(pairs.groupBy("song_id").agg(*means, *errors).withColumns(setting))
-        return materialize(reduce(DataFrame.union, parts))
+        per_song = pairs.groupBy("song_id", "num_hashes").agg(*means, *errors)
+        return materialize(per_song.withColumns({"min_n": F.lit(low), "max_n": F.lit(high)}))
 
     ranges = sorted(set(map(tuple, ngram_ranges)))
     scored = reduce(DataFrame.union, concurrently(spark, *(partial(score_songs, *bounds) for bounds in ranges)))

@@ -8,7 +8,7 @@ import pytest
 
 from refrainery.operators.agreement import rank_correlation
 from refrainery.plans import evaluation, graph_sql, similarity_sql, text_sql
-from tests.support import assert_rows, frame, sql_rows, table_rows, write_tables
+from tests.support import assert_rows, frame, sql_rows, stored_tables, table_rows, write_tables
 
 BOTH_SCORES = {
     "song": f"SELECT song_id, jaccard, rank FROM ({similarity_sql.SIMILAR_SONGS})"
@@ -78,3 +78,9 @@ def test_ties_share_their_mean_position_and_a_constant_score_has_no_correlation(
     rows = [("tied", x, y) for x, y in [(1, 1), (2, 1), (2, 3), (2, 3), (9, 2)]] + [("flat", 1, 5), ("flat", 2, 5)]
     found = dict(rank_correlation(frame(spark, "name string, x int, y int", rows), ("x", "y"), ["name"]).collect())
     assert found == {"tied": pytest.approx(np.corrcoef([1, 3, 3, 3, 5], [1.5, 1.5, 4.5, 4.5, 3])[0, 1]), "flat": None}
+
+
+def test_tuning_stores_scores_but_no_signatures(spark, sample_dir):
+    with stored_tables(spark) as stored:
+        assert evaluation.signature_tuning(spark, sample_dir, ngram_ranges=[(1, 2)]).count() == 3
+    assert sum(size for _, size in stored) <= 300 * len(table_rows(sample_dir, "songs"))
