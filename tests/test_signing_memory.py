@@ -47,3 +47,9 @@ def test_encoding_a_full_batch_takes_the_memory_of_a_part(in_process):
     encode = term_vector("tokens", SimpleNamespace(value=terms), (1, 2))
     batch = pack(terms.take(np.random.default_rng(2).integers(0, 500, 10_000 * 150)), np.full(10_000, 150))
     assert peak_bytes(encode, batch) <= 1.5 * peak_bytes(encode, batch[:2500])
+
+
+def test_a_batch_of_long_lyrics_is_signed_a_few_at_a_time(in_process):
+    sign = signature("indices", HashFamily.random(8), 500)
+    batch = pack(np.random.default_rng(3).integers(0, 500, 200 * 10_000), np.full(200, 10_000))
+    assert peak_bytes(sign, batch) <= 1.5 * peak_bytes(sign, batch[150:])
