@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import materialize
+from refrainery.execution import broadcast_if_small, checkpoint_measured, materialize, table_bytes
 from refrainery.functions.text import canonical_title, has_words, no_texts
 from refrainery.operators.graph.model import Graph
 from refrainery.operators.graph.traversal import connected_components
@@ -33,7 +33,11 @@ def surviving_ids(songs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         raise ValueError("the threshold must be from 0.01 to 1")
     titled = not_null(songs, "artist").withColumn("title", canonical_title("name")).where("title != ''")
     family = F.sha2(F.to_json(F.struct("title", "artist")), 256).alias("family")
-    entries = with_terms(titled.where(has_words("lyric")).select("song_id", family, "lyric"))
+    # Most entries are alone in their family, which their names tell without a look at any lyric.
+    named = titled.select("song_id", family, "lyric").withColumn("key", F.xxhash64("family"))
+    shared, found = checkpoint_measured(named.groupBy("key").count().where("count > 1"), size=table_bytes())
+    named = named.join(broadcast_if_small(shared, found["size"]), "key", "left_semi").drop("key")
+    entries = with_terms(materialize(named.where(has_words("lyric"))))
     # Terms are made particular to their family, so that nothing is ever shared across two.
     entries = entries.withColumn("terms", F.transform("terms", lambda term: F.xxhash64("family", term)))
     entries = materialize(entries.withColumn("lyric", F.struct("family", F.xxhash64("terms").alias("digest"))))

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from refrainery.operators import entries
 from refrainery.plans import catalog, catalog_sql
 from refrainery.sources.folders import current_version
 from tests.awkward_rows import ACUTE, NBSP
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, stored_tables, write_tables
 
 
 def stored(spark, folder, name):
@@ -53,3 +54,11 @@ def test_no_match_is_missed_in_a_crowd_under_one_title(spark, tmp_path):
     lyrics = [" ".join(f"x{draw.randrange(300)}" if draw.random() < r else f"w{i}" for i in range(60)) for r in rates]
     data = write_tables(tmp_path, songs=[(i, "t", "trad", lyric) for i, lyric in enumerate(lyrics + lyrics[::9])])
     assert 100 < assert_matches_sql(catalog.merge_song_entries(spark, data), catalog_sql.MERGED_ENTRIES, data) < 300
+
+
+def test_lyrics_of_entries_without_a_namesake_are_never_stored(spark):
+    songs = [(i, f"title {i}", "composer", " ".join(f"x{i}-{word}" for word in range(200))) for i in range(500)]
+    with stored_tables(spark) as tables:
+        kept = entries.surviving_ids(frame(spark, "songs", [*songs, (500, "Title 3 - Remix", *songs[3][2:])]))
+    assert_rows(kept, [(i, i) for i in range(500)] + [(500, 3)])
+    assert sum(size for _, size in tables) <= 200_000
