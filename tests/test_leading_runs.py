@@ -46,3 +46,8 @@ def test_rare_runs_never_leave_their_block(spark, in_blocks, monkeypatch):
         found = ngrams.top_ngrams(songs, StopList(), 1)
     assert_rows(found, [(1, 1, "la", 6000), (2, 1, "la la", 4000), (3, 1, "la la la", 2000)])
     assert max(rows for rows, _ in stored) <= 200
+
+
+def test_the_report_by_language(spark, awkward_dir, in_blocks):
+    found = reports.top_ngrams_by_language(spark, awkward_dir)
+    assert assert_matches_sql(found, reports_sql.TOP_NGRAMS_BY_LANGUAGE, awkward_dir)
