@@ -51,3 +51,8 @@ def test_rare_runs_never_leave_their_block(spark, in_blocks, monkeypatch):
 def test_the_report_by_language(spark, awkward_dir, in_blocks):
     found = reports.top_ngrams_by_language(spark, awkward_dir)
     assert assert_matches_sql(found, reports_sql.TOP_NGRAMS_BY_LANGUAGE, awkward_dir)
+
+
+def test_the_report_by_genre(spark, awkward_dir, in_blocks):
+    found = reports.top_ngrams_by_genre(spark, awkward_dir)
+    assert assert_matches_sql(found, reports_sql.TOP_NGRAMS_BY_GENRE, awkward_dir)
