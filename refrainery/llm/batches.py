@@ -45,11 +45,11 @@ def slices(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
     return (slice(start, end) for start, end in zip(cuts, cuts[1:]))
 
 
-def per_slice(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def per_slice(function: Callable[..., pa.Array], result_type: str, size: int | None = None) -> Callable[..., Column]:
     """A column function that calls ``function`` on slices of its arguments, of which the first is a text."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0])])
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0], size)])
 
     # Marked so that Spark does not evaluate it a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

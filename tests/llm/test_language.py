@@ -1,9 +1,12 @@
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from refrainery.llm import language, queries
@@ -140,3 +143,19 @@ def test_the_mixture_is_the_best_of_all_sets_of_languages(words):
         fits, sizes = np.exp(scores - scores.max(axis=1, keepdims=True)) + 0.01, draw.uniform(0.4, 2, words)
         shares, expected = language.infer_mixture(fits, sizes, 4.0)[0], best_of_all_subsets(fits, sizes, 4.0)
         assert ((shares > 0) == (expected > 0)).all() and shares == pytest.approx(expected, abs=0.005)
+
+
+def test_a_large_batch_is_judged_in_little_memory(spark, monkeypatch):
+    applied, as_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda function, kind: applied.append(function) or as_udf(function, kind))
+    model = language.LanguageModel(("aa", "bb"), np.full((2, 256), -np.log(256), np.float32))
+    identify_languages(spark.sql("SELECT '' AS text"), model)
+    # Random letters, made up for the test, so that hardly any word repeats.
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z"), (100, 40_000), np.uint8)
+    letters[:, ::8] = ord(" ")
+    tracemalloc.start()
+    try:
+        assert len(applied[0](pa.array([row.tobytes() for row in letters]))) == 100
+        assert tracemalloc.get_traced_memory()[1] <= 150_000_000
+    finally:
+        tracemalloc.stop()
