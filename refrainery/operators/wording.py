@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import broadcast_if_small, checkpoint, checkpoint_measured, spread, table_bytes
+from refrainery.execution import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    spread,
+    spread_texts,
+    table_bytes,
+)
 from refrainery.functions.text import has_words, ngrams, words
 from refrainery.operators.credits import known_tags
 from refrainery.operators.ngrams import REPORT_SIZE, filtered_tokens, term_frequencies
@@ -82,16 +90,38 @@ def song_frequencies(tokenized: DataFrame) -> tuple[DataFrame, int, int]:
     return table.drop("opens"), totals["songs"] or 0, totals["size"] or 0
 
 
-def song_keywords(songs: DataFrame, stop: StopList, k: int = 5) -> DataFrame:
-    """Each song's ``k`` best words by TF-IDF ``score``."""
-    lyrics = spread(songs.select("song_id", "lyric"), "song_id")
+def song_keywords(songs: DataFrame, stop: StopList, k: int = 5, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Each song's ``k`` best words by TF-IDF ``score``.
+
+    As many of the commonest words as ``broadcast_bytes`` hold are scored where the song lies. Only its ``k`` best of
+    those and its rarer words are shuffled.
+    """
+    lyrics = spread_texts(songs.select("song_id", "lyric"), "lyric", "song_id")
     tokenized = filtered_tokens(lyrics, stop, ["song_id"], drop_empty=True)
     frequencies, song_count, size = song_frequencies(tokenized)
-    rarity = frequencies.select("word", F.log((song_count + 1) / (F.col("songs") + 1)).alias("rarity"))
+    score = F.col("count") * F.log((song_count + 1) / (F.col("songs") + 1))
+
+    def best(rows: DataFrame, *by: str) -> DataFrame:
+        rounded = rows.withColumns({"score": score, "rounded": F.floor(score * 1e9 + 0.5)})
+        return top_k(rounded, [F.desc("rounded"), "word"], k, by=["song_id", *by])
+
     counts = tokenized.select("song_id", F.explode_outer("tokens").alias("word")).groupBy("song_id", "word").count()
-    scored = counts.join(broadcast_if_small(rarity, size), "word").withColumn("score", F.col("count") * F.col("rarity"))
-    rounded = scored.withColumn("rounded", F.floor(F.col("score") * 1e9 + 0.5))
-    return top_k(rounded, [F.desc("rounded"), "word"], k, by=["song_id"]).select("song_id", "place", "word", "score")
+    if size <= broadcast_bytes:
+        return best(counts.join(F.broadcast(frequencies), "word")).select("song_id", "place", "word", "score")
+    is_common = F.col("songs") > _most_songs_left_out(frequencies, broadcast_bytes)
+    met = counts.where("word IS NOT NULL").join(F.broadcast(frequencies.where(is_common)), "word", "left")
+    shortlist = best(met.withColumn("rare", F.when(F.col("songs").isNull(), F.col("word"))), "rare")
+    rare = frequencies.where(~is_common).selectExpr("word", "songs AS few_songs").hint("merge")
+    known = shortlist.select("song_id", "word", "count", "songs").join(rare, "word", "left")
+    return best(known.withColumn("songs", F.coalesce("songs", "few_songs"))).select("song_id", "place", "word", "score")
+
+
+def _most_songs_left_out(frequencies: DataFrame, room: int) -> int:
+    """The words of more ``songs`` than this fit into ``room`` bytes. Only a histogram is collected."""
+    for songs, size in sorted(frequencies.groupBy("songs").agg(table_bytes("word")).collect(), reverse=True):
+        if (room := room - size) < 0:
+            return songs
+    return 0
 
 
 def stopword_candidates(songs: DataFrame, stop: StopList, min_share: float = 0.2) -> DataFrame:

@@ -78,3 +78,10 @@ def test_lifts_that_doubles_cannot_tell_apart_are_still_ordered(spark):
     fractions = frame(spark, "part bigint, whole bigint", [(large - 1, large), (large, large + 1), (1, 3), (2, 6)])
     lower, higher, third, two_sixths = fractions.select(*wording._fraction_digits("part", "whole")).collect()
     assert lower < higher and third == two_sixths
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 20_000])
+def test_keywords_are_the_same_if_only_the_commonest_words_can_be_broadcast(spark, awkward_dir, broadcast_bytes):
+    songs = Tables(spark, awkward_dir)["songs"]
+    found = wording.song_keywords(songs, STOP, broadcast_bytes=broadcast_bytes)
+    assert_same_frames(found, wording.song_keywords(songs, STOP))
