@@ -171,3 +171,11 @@ def test_clusters_use_words_beyond_their_number_of_features(spark):
     counter = themes.fit_clusters(songs, k=2, features=64).stages[0]
     counted = counter.transform(songs.withColumnRenamed("tokens", counter.getInputCol())).collect()
     assert {row[counter.getOutputCol()].values.sum() for row in counted} == {9}
+
+
+def test_the_words_to_cluster_lie_in_partitions_of_bounded_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("refrainery.execution.SMALL_INPUT_BYTES_PER_CORE", 0)
+    monkeypatch.setattr("refrainery.execution.TEXT_BYTES_PER_TASK", 100_000)
+    songs, count = models._content_words(models.Tables(spark, sample_dir))
+    sizes = songs.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert max(size for _, size in sizes.collect()) <= count / 8
