@@ -35,3 +35,15 @@ def test_matching_makes_no_row_per_lyric_and_band(spark, stored_plans):
     new, catalog = lyrics_frame(spark, ["a b c d e"], first_id=9), lyrics_frame(spark, ["a b c d", "x y"])
     assert_rows(near_copies.best_matches(new, catalog), [(9, 1, 7 / 9)])
     assert not any("explode(buckets" in plan for plan in stored_plans)
+
+
+def test_the_pair_search_fetches_sketches_by_a_join_that_can_spill(spark, stored_plans):
+    assert_rows(near_copies.similar_pairs(lyrics_frame(spark, ["a b c d", "x y", "a b c d e"])), [(1, 3, 7 / 9)])
+    assert not any("ShuffledHashJoin" in plan for plan in stored_plans)
+
+
+def test_a_bucket_that_is_dealt_to_lanes_gives_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "MEMBERS_PER_LANE", 7)
+    fields = "id AS song_id", "id AS family", "1L AS bucket", "0 AS side", "40 AS size", "array_repeat(0L, 8) AS sketch"
+    pairs = near_copies._across_families(spark.range(40).selectExpr(*fields), False, 0.5)
+    assert_rows(pairs, [(a, b) for b in range(40) for a in range(b)])
