@@ -2,7 +2,8 @@
 
 Centroids are fitted on a bounded sample, and every offered vector is filed in the list of the nearest. A member
 that asks probes its most promising lists. How many that must be is measured first, on a sample that probes them all.
-Neighbouring lists share a shelf, to which a member travels once however many of them it probes.
+Neighbouring lists share a shelf, to which a member travels once however many of them it probes. Shelves and
+tiles widen with the table, as far as a task can hold them, so that vectors are not copied ever more often.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from refrainery.execution import empty_table, materialize, spread
+from refrainery.execution import empty_table, fan_out, materialize, spread
 from refrainery.functions.sets import ROWS_PER_CHUNK, chunks, pack
 from refrainery.operators.learning.vectors import as_matrix
 from refrainery.operators.relational import top_k
@@ -29,8 +31,12 @@ log = logging.getLogger(__name__)
 
 # Lists grow with the square root of the table from this size on.
 LIST_SIZE = 512
-LISTS_PER_SHELF = 16
+# The lists that a member probes on a shelf are the bits of one number.
+MOST_LISTS_PER_SHELF = 63
 TILE_SIDE = 16_384
+# A tile takes this part of a larger table, until it is so many times as wide.
+TILE_GROWTH = 8
+CHUNKS_AT_ONCE = 32
 MIN_PROBES = 16
 MIN_RECALL = 0.95
 AUDIT_SIZE = 1000
@@ -40,7 +46,7 @@ FITTING_STEPS = 8
 TIER_RATIO = 1.5
 # A list is judged by its mean score plus this many standard deviations.
 OPTIMISM = 2.0
-PARTNERS = "id bigint, partner bigint, score double, list int"
+PARTNERS = "id bigint, partner bigint, score double, list int, wanted bigint"
 
 
 def close_partners(
@@ -60,14 +66,18 @@ def close_partners(
     tier = F.floor(F.log("appeal") / (sharpness * math.log(TIER_RATIO)))
     offered = materialize(offered.select("id", "vector", "appeal", tier.alias("tier")))
     if not most_wanted or offered.isEmpty():
-        return empty_table(members.sparkSession, PARTNERS).drop("list")
+        return empty_table(members.sparkSession, PARTNERS).drop("list", "wanted")
 
     index = members.sparkSession.sparkContext.broadcast(InvertedFile.fit(offered, sharpness, sample_size))
     filed = materialize(spread(offered).select("id", "vector", "appeal", _nearest_list(index).alias("list")))
     sample = materialize(top_k(asking, [F.xxhash64("id")], AUDIT_SIZE).drop("place"))
     probes, recall = _probes_needed(sample, filed, index, used)
     log.info("with %d probes of %d lists, the audited recall is %.3f", probes, len(index.value.tiers), recall)
-    return _search(spread(asking), filed, index, probes).drop("list")
+    found = _search(spread(asking), filed, index, probes).drop("list")
+    found = fan_out(found, "id", at_least=asking.count() // TILE_SIDE)
+    # Ties for the last place all stay, as callers break them in their own ways.
+    ranked = found.withColumn("place", F.rank().over(Window.partitionBy("id").orderBy(F.desc("score"))))
+    return ranked.where("place <= wanted").select("id", "partner", "score")
 
 
 @dataclass(frozen=True)
@@ -82,6 +92,8 @@ class InvertedFile:
     tiers: np.ndarray
     sharpness: int
     list_size: int
+    per_shelf: int
+    tile_side: int
 
     @classmethod
     def fit(cls, offered: DataFrame, sharpness: int, sample_size: int) -> InvertedFile:
@@ -96,8 +108,11 @@ class InvertedFile:
         fitted = [_k_means(points[sample["tier"].to_numpy() == tier], lists[tier]) for tier in sorted(lists)]
         centroids, spreads = (np.concatenate(parts) for parts in zip(*fitted))
         tiers = np.repeat(sorted(lists), [len(own) for _, own in fitted])
-        order = _shelf_order(centroids)
-        return cls(centroids[order], spreads[order], tiers[order], sharpness, list_size)
+        tile_side = min(max(total // TILE_GROWTH, TILE_SIDE), TILE_SIDE * TILE_GROWTH)
+        # Lists differ in length, so a shelf is planned to leave a quarter of its tile free.
+        per_shelf = min(max(tile_side * 3 // 4 // list_size, 1), MOST_LISTS_PER_SHELF)
+        order = _shelf_order(centroids, per_shelf)
+        return cls(centroids[order], spreads[order], tiers[order], sharpness, list_size, per_shelf, tile_side)
 
     def nearest_lists(self, vectors: pa.Array, appeals: pa.Array, tiers: pa.Array) -> np.ndarray:
         distances = _distances(_scaled(vectors, appeals, self.sharpness), self.centroids)
@@ -129,13 +144,13 @@ def _k_means(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return centroids, np.sqrt(np.bincount(nearest, ((points - centroids[nearest]) ** 2).mean(axis=1)) / sizes)
 
 
-def _shelf_order(centroids: np.ndarray) -> np.ndarray:
-    """An order in which each run of ``LISTS_PER_SHELF`` lies close together, by halving along the widest axis."""
-    if len(centroids) <= LISTS_PER_SHELF:
+def _shelf_order(centroids: np.ndarray, per_shelf: int) -> np.ndarray:
+    """An order in which each run of ``per_shelf`` lies close together, by halving along the widest axis."""
+    if len(centroids) <= per_shelf:
         return np.arange(len(centroids))
     order = np.argsort(np.linalg.svd(centroids - centroids.mean(axis=0), full_matrices=False)[0][:, 0])
-    halves = np.split(order, [math.ceil(len(order) / 2 / LISTS_PER_SHELF) * LISTS_PER_SHELF])
-    return np.concatenate([half[_shelf_order(centroids[half])] for half in halves])
+    halves = np.split(order, [math.ceil(len(order) / 2 / per_shelf) * per_shelf])
+    return np.concatenate([half[_shelf_order(centroids[half], per_shelf)] for half in halves])
 
 
 def _nearest_list(index: Broadcast) -> Column:
@@ -160,7 +175,7 @@ def _probes_needed(sample: DataFrame, filed: DataFrame, index: Broadcast, used:
     def places(vectors: pa.Array) -> pa.Array:
         return pack(index.value.probe_order(vectors).argsort().astype(np.int32).ravel(), np.full(len(vectors), count))
 
-    orders = sample.select("id", "wanted", places("vector").alias("places"))
+    orders = sample.select("id", places("vector").alias("places"))
     probe = F.ceil((F.get("places", "list") + 1) / _lists_per_probe(index)).alias("probe")
     scored = _search(sample, filed, index, count).join(orders, "id").select("id", "wanted", "score", probe)
     own = Window.partitionBy("id")
@@ -177,22 +192,24 @@ def _probes_needed(sample: DataFrame, filed: DataFrame, index: Broadcast, used:
 
 def _search(asking: DataFrame, filed: DataFrame, index: Broadcast, probes: int) -> DataFrame:
     """``PARTNERS``: for each shelf that a member probes, its ``wanted`` best in the lists that it probes there."""
-    sharpness, per_shelf = index.value.sharpness, LISTS_PER_SHELF
+    sharpness, per_shelf = index.value.sharpness, index.value.per_shelf
 
-    @F.arrow_udf("array<struct<shelf: int, lists: int>>")
+    @F.arrow_udf("array<struct<shelf: int, lists: bigint>>")
     def visits(vectors: pa.Array, depths: pa.Array) -> pa.Array:
         found = []
         for part, depth in zip(chunks(vectors), chunks(depths)):
             order = index.value.probe_order(part)
             probed = np.zeros((len(part), math.ceil(order.shape[1] / per_shelf) * per_shelf), bool)
             np.put_along_axis(probed, order, np.arange(order.shape[1]) < depth.to_numpy()[:, None], axis=1)
-            masks = probed.reshape(len(part), -1, per_shelf) @ (1 << np.arange(per_shelf, dtype=np.int32))
+            masks = probed.reshape(len(part), -1, per_shelf) @ (1 << np.arange(per_shelf, dtype=np.int64))
             fields = np.nonzero(masks)[1].astype(np.int32), masks[masks > 0]
             found.append(pack(pa.StructArray.from_arrays(fields, ["shelf", "lists"]), (masks > 0).sum(axis=1)))
         return pa.concat_arrays(found)
 
     def compare(rows: Iterable[pa.Table], columns: pa.Table) -> Iterator[pa.Table]:
-        yield _best_on_shelf(pa.concat_tables(rows), columns.sort_by("id"), sharpness, per_shelf)
+        columns = columns.sort_by("id")
+        for some in batched(rows, CHUNKS_AT_ONCE):
+            yield _best_on_shelf(pa.concat_tables(some), columns, sharpness, per_shelf)
 
     planned = materialize(asking.withColumn("visits", visits("vector", probes * _lists_per_probe(index))))
     visiting = planned.select("id", "vector", "wanted", F.inline("visits"))
@@ -201,20 +218,22 @@ def _search(asking: DataFrame, filed: DataFrame, index: Broadcast, probes: int)
     # There is one row per shelf, so the bounded sample bounds this table too.
     sizes = F.broadcast(materialize(heights.toDF("shelf", "rows").join(widths.toDF("shelf", "columns"), "shelf")))
     sides, lengths = (side.join(sizes, "shelf") for side in (visiting, shelved)), (F.col("rows"), F.col("columns"))
-    return compare_in_tiles(*sides, lengths, compare, StructType.fromDDL(PARTNERS), ["shelf"], "id", TILE_SIDE)
+    schema = StructType.fromDDL(PARTNERS)
+    return compare_in_tiles(*sides, lengths, compare, schema, ["shelf"], "id", index.value.tile_side)
 
 
 def _best_on_shelf(rows: pa.Table, columns: pa.Table, sharpness: int, per_shelf: int) -> pa.Table:
     ids, wanted, masks = (rows[name].to_numpy() for name in ("id", "wanted", "lists"))
     partners, appeal, lists = (columns[name].to_numpy() for name in ("id", "appeal", "list"))
-    asking, offered = as_matrix(rows["vector"]), as_matrix(columns["vector"])
+    asking = as_matrix(rows["vector"])
     # Each member's floor rises to the weakest of its best in any one list; nothing below it is kept.
     floors, found = np.full(len(ids), -np.inf), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
     for number in np.unique(lists):
         listed, probing = np.flatnonzero(lists == number), np.flatnonzero(masks >> number % per_shelf & 1)
+        offered = as_matrix(columns["vector"].take(listed))
         for start in range(0, len(probing), ROWS_PER_CHUNK):
             part = probing[start : start + ROWS_PER_CHUNK]
-            scores = (asking[part] @ offered[listed].T).clip(-1, 1)
+            scores = (asking[part] @ offered.T).clip(-1, 1)
             scores *= appeal[listed] if sharpness == 1 else np.abs(scores) ** (sharpness - 1) * appeal[listed]
             scores.round(6, out=scores)
             scores[ids[part, None] == partners[listed]] = -np.inf
@@ -228,4 +247,6 @@ def _best_on_shelf(rows: pa.Table, columns: pa.Table, sharpness: int, per_shelf:
     order = np.lexsort((column, -score, row))
     row, column, score = row[order], column[order], score[order]
     kept = (np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]) & (score > -np.inf)
-    return pa.table({"id": ids[row], "partner": partners[column], "score": score, "list": lists[column]}).filter(kept)
+    row, column, score = row[kept], column[kept], score[kept]
+    best = {"id": ids[row], "partner": partners[column], "score": score}
+    return pa.table(best | {"list": lists[column], "wanted": wanted[row]})

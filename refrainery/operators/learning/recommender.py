@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint, fan_out, materialize
+from refrainery.execution import broadcast_if_small, checkpoint, fan_out, materialize
 from refrainery.operators.credits import known_credits
 from refrainery.operators.learning.partners import close_partners
-from refrainery.operators.learning.vectors import dot, random_signs, sum_along, to_unit_length
+from refrainery.operators.learning.vectors import dot, random_signs, sum_along, to_unit_length, vector_bytes
 from refrainery.operators.relational import dense_index, not_null, top_k
 
 POSITIONS_PER_ROW = 10_000
@@ -55,7 +55,9 @@ def recommend_performers(
     members = asking.union(singers.selectExpr("id", "vector", "0", "total"))
     close = close_partners(members, sharpness, used=k)
     close = close.join(artists, "id").join(singers.selectExpr("id AS partner", "performer"), "partner")
-    popular = fallback.join(artists.selectExpr("artist", "vector AS taste"), "artist").join(singers, "performer")
+    stars = materialize(singers.join(fallback.select("performer").distinct(), "performer", "left_semi"))
+    stars = broadcast_if_small(stars, vector_bytes(stars.count(), dimensions))
+    popular = fallback.join(artists.selectExpr("artist", "vector AS taste"), "artist").join(stars, "performer")
     popular = popular.withColumn("cosine", dot("taste", "vector"))
     scored = popular.selectExpr(*PAIR, f"round(signum(cosine) * pow(abs(cosine), {sharpness}) * total, 6) AS score")
     scores = scored.union(close.select(*PAIR, "score")).groupBy(*PAIR).agg(F.max("score").alias("score"))

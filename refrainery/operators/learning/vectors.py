@@ -7,9 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import broadcast_if_small
+from refrainery.execution import BROADCAST_BYTES, checkpoint, fan_out
 from refrainery.functions.sets import unpack
 
+LINKS_PER_BLOCK = 250_000
+HUB_LINKS = 10_000
+
 
 def random_signs(key: str, dimensions: int, seed: int = 42) -> Column:
     """A vector of 1 and -1 that depends only on ``key``. Those of different keys are nearly orthogonal."""
@@ -27,12 +30,34 @@ def to_unit_length(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("vector", F.zip_with("vector", length, lambda x, by: (x / by).cast("float")))
 
 
+def vector_sum(dimensions: int, weight: str = "1") -> Column:
+    """An aggregate: the sum of each row's ``vector`` times its ``weight``."""
+    sums = ", ".join(f"float(sum(vector[{place}] * {weight}))" for place in range(dimensions))
+    return F.expr(f"array({sums}) AS vector")
+
+
+def vector_bytes(count: int, dimensions: int) -> int:
+    return count * (4 * dimensions + 64)
+
+
 def sum_along(links: DataFrame, vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
-    """Give each far end of ``links`` (near, far, weight) the weighted sum of the ``count`` near ends' ``vectors``."""
+    """Give each far end of ``links`` (near, far, weight) the weighted sum of the ``count`` near ends' ``vectors``.
+
+    Vectors too many to broadcast travel once to each block of far ends that needs them, where the sums are finished.
+    Only a hub, which would overfill its block, is summed in parts where the vectors lie.
+    """
     near, far, weight = links.columns
-    known = broadcast_if_small(vectors.select(near, "vector"), count * (4 * dimensions + 64))
-    sums = ", ".join(f"float(sum(vector[{place}] * {weight}))" for place in range(dimensions))
-    return links.join(known, near).groupBy(far).agg(F.expr(f"array({sums}) AS vector"))
+    known, total = vectors.select(near, "vector"), vector_sum(dimensions, weight)
+    if vector_bytes(count, dimensions) <= BROADCAST_BYTES:
+        return links.join(F.broadcast(known), near).groupBy(far).agg(total)
+    known, blocks = known.hint("merge"), links.count() // LINKS_PER_BLOCK + 1
+    hubs = F.broadcast(checkpoint(links.groupBy(far).count().where(F.col("count") > HUB_LINKS).select(far)))
+    of_hubs, ordinary = (links.join(hubs, far, how) for how in ("left_semi", "left_anti"))
+    block = F.pmod(F.xxhash64(far), F.lit(blocks)).alias("block")
+    needs = fan_out(ordinary, near).groupBy(near, block).agg(F.collect_list(F.struct(far, weight)).alias("ends"))
+    arrived = fan_out(needs.join(known, near), "block", at_least=2 * blocks).select("block", "vector", F.inline("ends"))
+    sums = arrived.groupBy("block", far).agg(total).drop("block")
+    return sums.union(of_hubs.join(known, near).groupBy(far).agg(total))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
