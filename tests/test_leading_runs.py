@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refrainery.operators import leading_runs, ngrams
 from refrainery.operators.stoplist import StopList
 from refrainery.plans import reports, reports_sql
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, stored_tables
+from tests.support import assert_matches_sql, assert_rows, frame, lyrics_frame, rows_of, stored_tables
 
 
 @pytest.fixture
@@ -56,3 +56,14 @@ def test_the_report_by_language(spark, awkward_dir, in_blocks):
 def test_the_report_by_genre(spark, awkward_dir, in_blocks):
     found = reports.top_ngrams_by_genre(spark, awkward_dir)
     assert assert_matches_sql(found, reports_sql.TOP_NGRAMS_BY_GENRE, awkward_dir)
+
+
+@pytest.mark.parametrize("options", [{}, {"drop_empty": True}, {"clean": True}])
+def test_a_block_splits_and_filters_its_own_texts(spark, monkeypatch, options):
+    draw, pieces = random.Random(2), ["a", "B", "ΟΣ", "İ", "!", "\0", "\xa0", "\x1c", *"    \t\n\v\f\r"]
+    songs = lyrics_frame(spark, ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(200)])
+    stop = StopList.of(["b", "a a", "ος"])
+    expected = rows_of(ngrams.top_ngrams(songs, stop, **options))
+    monkeypatch.setattr(ngrams, "SMALL_CORPUS_BYTES", -1)
+    monkeypatch.setattr(StopList, "drop_items", lambda *_: pytest.fail("every token was looked up"))
+    assert_rows(ngrams.top_ngrams(songs, stop, **options), expected)
