@@ -70,3 +70,9 @@ def test_the_join_partition_of_a_catch_all_composer_is_split(spark):
         pairs = credits.composer_performer_pairs(songs, performers)
         assert len(pairs.collect()) == 30_000
     assert "skew=true" in physical_plan(pairs)
+
+
+def test_delivered_songs_are_encoded_and_signed_by_one_python_worker(tables):
+    vocabulary = features.Vocabulary.of(features.fit_vocabulary(tables["songs"]))
+    plan = physical_plan(features.sign_new_songs(tables["songs"], vocabulary, HashFamily.random(8)))
+    assert plan.count("ArrowEvalPython") == 1
