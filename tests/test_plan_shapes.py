@@ -9,7 +9,7 @@ from refrainery.operators import crawl, credits, features, ngrams
 from refrainery.operators.graph.model import catalog_graph
 from refrainery.operators.stoplist import StopList
 from refrainery.sources.tables import Tables
-from tests.support import physical_plan, settings
+from tests.support import assert_same_frames, physical_plan, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +76,10 @@ def test_delivered_songs_are_encoded_and_signed_by_one_python_worker(tables):
     vocabulary = features.Vocabulary.of(features.fit_vocabulary(tables["songs"]))
     plan = physical_plan(features.sign_new_songs(tables["songs"], vocabulary, HashFamily.random(8)))
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_the_catalogue_is_encoded_and_signed_by_one_python_worker(tables):
+    fitted, family = features.fit_vocabulary(tables["songs"]), HashFamily.random(8)
+    signed = features.sign_songs(tables["songs"], features.Vocabulary.of(fitted), family)
+    assert physical_plan(signed).count("ArrowEvalPython") == 1
+    assert_same_frames(signed, features.sign_songs(tables["songs"], features.Vocabulary.of(fitted, 0), family))
