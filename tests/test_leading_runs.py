@@ -1,6 +1,7 @@
 """Reports counted in blocks, against counting every run."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from refrainery.operators import leading_runs, ngrams
 from refrainery.operators.stoplist import StopList
 from refrainery.plans import reports, reports_sql
-from tests.support import assert_matches_sql, assert_rows, frame, lyrics_frame, rows_of, stored_tables
+from tests.support import assert_matches_sql, assert_rows, frame, lyrics_frame, physical_plan, rows_of, stored_tables
 
 
 @pytest.fixture
@@ -67,3 +68,13 @@ def test_a_block_splits_and_filters_its_own_texts(spark, monkeypatch, options):
     monkeypatch.setattr(ngrams, "SMALL_CORPUS_BYTES", -1)
     monkeypatch.setattr(StopList, "drop_items", lambda *_: pytest.fail("every token was looked up"))
     assert_rows(ngrams.top_ngrams(songs, stop, **options), expected)
+
+
+def test_a_second_count_takes_only_the_sizes_in_doubt_and_keeps_a_language_divided(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr("refrainery.execution.BROADCAST_BYTES", 0)
+    as_rows, asked = ngrams.ngram_rows, []
+    monkeypatch.setattr(ngrams, "ngram_rows", lambda rows, sizes: asked.extend(sizes) or as_rows(rows, sizes))
+    texts = frame(spark, "id bigint, lang string, text string", [(i, "en", f"la la x{i}") for i in range(2000)])
+    found = ngrams.top_ngrams(texts, StopList(), 1, text="text", by=["lang"])
+    assert set(asked) == {3} and not re.search(r"SortMergeJoin \[group#\d+\]", physical_plan(found))
+    assert_rows(found, [("en", 1, 1, "la", 4000), ("en", 2, 1, "la la", 2000), ("en", 3, 1, "la la x0", 1)])
