@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from refrainery.execution import estimated_bytes, spread
+from refrainery.execution import estimated_bytes, materialize, spread, spread_texts
 from refrainery.functions.text import ngram_size, ngrams, shifted, strip_punctuation, tokenize, words
 from refrainery.operators.leading_runs import RUN, leading_runs
 from refrainery.operators.relational import not_null, top_k
@@ -120,7 +120,7 @@ def genre_lyrics(songs: DataFrame, genres: DataFrame) -> DataFrame:
     """Each song with its non-null ``tags`` (genre, copies). A repeated tag is a weight and not a second item."""
     counted = not_null(genres, "genre").groupBy("song_id", "genre").agg(F.count("*").alias("copies"))
     tags = counted.groupBy("song_id").agg(F.collect_list(F.struct("genre", "copies")).alias("tags"))
-    return spread(songs.select("song_id", "lyric"), "song_id").join(tags, "song_id")
+    return songs.select("song_id", "lyric").join(tags, "song_id")
 
 
 def top_ngrams_by_genre(
@@ -128,10 +128,13 @@ def top_ngrams_by_genre(
 ) -> DataFrame:
     """The most frequent runs of all genres at once. A small catalogue takes one pass that tokenises each lyric once."""
     if _is_large(songs, stop):
-        tagged = genre_lyrics(not_null(songs, "lyric"), genres).select("song_id", "lyric", F.inline("tags"))
+        # The join with the tags sorts a task's lyrics, so it gets a bounded amount of them, and runs only once.
+        lyrics = spread_texts(not_null(songs.select("song_id", "lyric")), "lyric", "song_id")
+        tagged = materialize(genre_lyrics(lyrics, genres)).select("song_id", "lyric", F.inline("tags"))
         keyed = tagged.select(F.struct(F.col("genre").alias("by_0")), "lyric", "copies", "song_id")
         return _top_in_blocks(keyed, stop, k, ["genre"], SIZES, False, drop_empty)
-    tokenized = filtered_tokens(genre_lyrics(songs, genres), stop, ["tags"], drop_empty=drop_empty)
+    lyrics = spread(songs.select("song_id", "lyric"), "song_id")
+    tokenized = filtered_tokens(genre_lyrics(lyrics, genres), stop, ["tags"], drop_empty=drop_empty)
     per_genre = tokenized.select("tokens", F.inline("tags"))
     return most_frequent(count_ngrams(per_genre, stop, ["genre"], weight="copies"), k, ["genre"])
 

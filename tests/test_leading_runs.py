@@ -78,3 +78,13 @@ def test_a_second_count_takes_only_the_sizes_in_doubt_and_keeps_a_language_divid
     found = ngrams.top_ngrams(texts, StopList(), 1, text="text", by=["lang"])
     assert set(asked) == {3} and not re.search(r"SortMergeJoin \[group#\d+\]", physical_plan(found))
     assert_rows(found, [("en", 1, 1, "la", 4000), ("en", 2, 1, "la la", 2000), ("en", 3, 1, "la la x0", 1)])
+
+
+def test_lyrics_meet_their_genres_in_tasks_of_bounded_size(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr("refrainery.execution.TEXT_BYTES_PER_TASK", 200)
+    join, joined = ngrams.genre_lyrics, []
+    monkeypatch.setattr(ngrams, "genre_lyrics", lambda *tables: joined.append(join(*tables)) or joined[-1])
+    songs = lyrics_frame(spark, ["la la"] * 800)
+    found = ngrams.top_ngrams_by_genre(songs, songs.selectExpr("song_id", "'pop' AS genre"), StopList())
+    assert_rows(found, [("pop", 1, 1, "la", 1600), ("pop", 2, 1, "la la", 800)])
+    assert max(size for _, size in joined[0].groupBy(F.spark_partition_id()).count().collect()) <= 80
