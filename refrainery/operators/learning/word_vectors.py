@@ -2,6 +2,7 @@
 
 The leading singular vectors of the songs-by-words matrix are found by subspace iteration (Halko et al., 2011).
 The vectors stay in a table and travel by joins; only their dimensions-by-dimensions moments are collected.
+Songs lie in blocks of bounded size. In a pass, a block fetches each of its words once and returns one sum for it.
 """
 
 from __future__ import annotations
@@ -9,40 +10,88 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from refrainery.execution import checkpoint, checkpoint_measured, materialize, spread
-from refrainery.functions.sets import pack
+from refrainery.execution import broadcast_if_small, checkpoint_measured, fan_out, materialize
+from refrainery.functions.sets import owners, pack, unpack
 from refrainery.functions.text import words
 from refrainery.operators.learning.partners import close_partners
-from refrainery.operators.learning.vectors import as_matrix, random_signs, sum_along, to_unit_length
+from refrainery.operators.learning.vectors import as_matrix, random_signs, to_unit_length, vector_bytes, vector_sum
 from refrainery.operators.relational import top_k
 
+TEXT_BYTES_PER_BLOCK = 32 * 1024 * 1024
+SUMS = pa.schema({"id": pa.int64(), "vector": pa.list_(pa.float64())})
+
 
 def fit_word_vectors(
     songs: DataFrame, dimensions: int = 48, min_songs: int = 5, passes: int = 4, seed: int = 42
 ) -> DataFrame:
     """A unit ``vector`` for every ``word`` that at least ``min_songs`` songs hold."""
-    held = spread(songs.select("song_id", "lyric")).select("song_id", F.explode(F.array_distinct(words("lyric"))))
-    held = held.toDF("song_id", "word").withColumn("id", F.xxhash64("word"))
-    frequencies = held.groupBy("id", "word").agg(F.count("*").alias("songs")).where(F.col("songs") >= min_songs)
+    blocks, block_count = _song_blocks(songs)
+    held = blocks.select("block", F.posexplode(F.arrays_zip("word", "songs")).alias("slot", "entry"))
+    held = held.select("block", "slot", "entry.*").withColumn("id", F.xxhash64("word"))
+    frequencies = held.groupBy("id", "word").agg(F.sum("songs").alias("songs")).where(F.col("songs") >= min_songs)
     common, found = checkpoint_measured(frequencies, words=F.count("*"))
-    links = materialize(held.join(common, "id", "left_semi").select("song_id", "id"))
-    lengths, sung = checkpoint_measured(links.groupBy("song_id").count(), songs=F.count("*"))
-    links = checkpoint(spread(links.join(lengths, "song_id"), "song_id"))
+    needs = materialize(held.join(common, "id", "left_semi").select("block", "slot", "id"))
+    links = fan_out(blocks.select("block", "slots", "lengths"), "block", at_least=block_count).groupBy("block")
 
     vectors = common.withColumn("vector", random_signs("id", dimensions, seed))
     for _ in range(passes if found["words"] else 0):
-        basis = _whitened(vectors, dimensions)
-        means = sum_along(links.selectExpr("id", "song_id", "1 / count AS weight"), basis, found["words"], dimensions)
-        sums = sum_along(links.selectExpr("song_id", "id", "1 AS weight"), means, sung["songs"], dimensions)
+        basis = _whitened(vectors, dimensions).select("id", "vector")
+        fetched = needs.join(broadcast_if_small(basis, vector_bytes(found["words"], dimensions)), "id")
+        met = links.cogroup(fan_out(fetched, "block", at_least=block_count).groupBy("block"))
+        sums = met.applyInArrow(_summed_means, from_arrow_schema(SUMS)).groupBy("id").agg(vector_sum(dimensions))
         mean = F.transform("vector", lambda total: (total / F.col("songs")).cast("float"))
         vectors = materialize(sums.join(common, "id").withColumn("vector", mean))
     return to_unit_length(vectors).select("word", "vector")
 
 
+def _song_blocks(songs: DataFrame) -> tuple[DataFrame, int]:
+    """The songs-by-words matrix, stored as one row per ``block`` of songs, and the number of blocks.
+
+    A block lists each ``word`` with its number of ``songs``. The ``slots`` are places in that list, song after song,
+    and ``lengths`` says how many belong to each.
+    """
+    count = (songs.agg(F.sum(F.octet_length("lyric"))).first()[0] or 0) // TEXT_BYTES_PER_BLOCK + 1
+    count = max(count, songs.sparkSession.sparkContext.defaultParallelism)
+
+    def encode(block: pa.Table) -> pa.Table:
+        block = block.sort_by("song_id")
+        held = block["held"].combine_chunks()
+        encoded, ids = held.flatten().dictionary_encode(), block["song_id"].combine_chunks().drop_null()
+        # Rows with one id are one song. Those without any sort last, and count only towards the frequencies.
+        lengths = np.bincount(ids.dictionary_encode().indices, held.value_lengths()[: len(ids)]).astype(np.int32)
+        slots = encoded.indices.to_numpy()
+        lists = {"word": encoded.dictionary, "songs": np.bincount(slots), "lengths": lengths}
+        own = {"block": block["block"][:1], "slots": [slots[: lengths.sum()].astype("<i4").tobytes()]}
+        return pa.table(own | {name: pack(values, [len(values)]) for name, values in lists.items()})
+
+    placed = songs.select(F.pmod(F.xxhash64("song_id"), F.lit(count)).alias("block"), "song_id", "lyric")
+    dealt = fan_out(placed, "block", at_least=count).sortWithinPartitions("block")
+    held = dealt.select("block", "song_id", F.array_distinct(words("lyric")).alias("held"))
+    schema = "block bigint, slots binary, word array<string>, songs array<bigint>, lengths array<int>"
+    return materialize(held.groupBy("block").applyInArrow(encode, schema)), count
+
+
+def _summed_means(block: pa.Table, basis: pa.Table) -> pa.Table:
+    """For each word of ``basis``, the sum over its songs in the ``block`` of the mean vector of their words."""
+    if not basis.num_rows:
+        return SUMS.empty_table()
+    slots, song = np.frombuffer(block["slots"][0].as_buffer(), "<i4"), owners(unpack(block["lengths"])[0])
+    word = pd.Index(basis["slot"].to_numpy()).get_indexer(slots)
+    song, word = song[word >= 0], word[word >= 0]
+    weights, sums = 1 / np.bincount(song)[song], []
+    for axis in np.ascontiguousarray(as_matrix(basis["vector"]).T):
+        means = np.bincount(song, axis[word] * weights).astype(np.float32).astype(np.float64)
+        sums.append(np.bincount(word, means[song], len(basis)))
+    vectors = pack(np.column_stack(sums).astype(np.float64).ravel(), np.full(len(basis), len(sums)))
+    return pa.table([basis["id"], vectors], schema=SUMS).filter(np.bincount(word, minlength=len(basis)) > 0)
+
+
 def _whitened(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Centre the vectors, which takes out plain word frequency, and make their dimensions orthonormal."""
 

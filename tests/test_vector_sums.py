@@ -1,7 +1,9 @@
 """Sums of vectors that are taken in blocks equal the plain ones."""
 
-from refrainery.operators.learning import vectors
-from tests.support import rows_of
+import numpy as np
+
+from refrainery.operators.learning import vectors, word_vectors
+from tests.support import frame, rows_of, stored_tables
 
 
 def test_vectors_too_many_to_broadcast_give_the_same_sums(spark, monkeypatch):
@@ -11,3 +13,15 @@ def test_vectors_too_many_to_broadcast_give_the_same_sums(spark, monkeypatch):
     for name, value in {"BROADCAST_BYTES": 0, "LINKS_PER_BLOCK": 200, "HUB_LINKS": 50}.items():
         monkeypatch.setattr(vectors, name, value)
     assert rows_of(vectors.sum_along(links, known, 100, 5)) == expected and len(expected) == 71
+
+
+def test_word_vectors_need_no_row_per_song_and_word_and_do_not_depend_on_the_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    lyrics = [" ".join(f"w{word}" for word in draw.integers(0, 20, 15) + i % 2 * 15) for i in range(600)]
+    rows = [(i % 550 or None, "t", "c", lyric) for i, lyric in enumerate([*lyrics, None, "", "rare"])]
+    with stored_tables(spark) as stored:
+        few = dict(word_vectors.fit_word_vectors(frame(spark, "songs", rows), 4, passes=2).collect())
+    assert len(few) == 35 and max(count for count, _ in stored) <= 300
+    monkeypatch.setattr(word_vectors, "TEXT_BYTES_PER_BLOCK", 3000)
+    many = dict(word_vectors.fit_word_vectors(frame(spark, "songs", rows), 4, passes=2).collect())
+    np.testing.assert_allclose([many[word] for word in few], list(few.values()), atol=1e-5)
