@@ -77,24 +77,29 @@ def ranking_agreement(spark: SparkSession, data_dir: str, size: int = 50) -> Dat
     """Measure for every anchor song and composer how far the rankings by lyrics and by graph closeness agree.
 
     A row has the ``items`` that the lyrics rank, how many of them the walk has ``reached``, Spearman's correlation,
-    and how many items both rankings have among their best ``size``. Signatures and graph are built once for all.
+    and how many items both rankings have among their best ``size``. Signatures and graph are built once for all,
+    and one pass over the signatures scores all anchors of a kind.
     """
     tables = Tables(spark, data_dir)
     anchors = tables["anchors"].where("kind IN ('song', 'composer')").select(*ANCHOR).distinct()
-    signed, graph = concurrently(
-        spark,
-        lambda: materialize(catalog_signer(tables)(tables["songs"]).drop("indices")),
-        lambda: catalog_graph(tables["songs"], tables["performers"]),
+
+    def score_lyrics() -> list[DataFrame]:
+        signed = materialize(catalog_signer(tables)(tables["songs"]).drop("indices"))
+        titles, composers = map(tables.anchor_labels, ("song", "composer"))
+        return concurrently(
+            spark,
+            lambda: materialize(similarity.similar_songs(signed, titles, each=True).drop("name", "artist")),
+            lambda: materialize(similarity.similar_composers(signed, composers, each=True)),
+        )
+
+    (by_song, by_composer), graph = concurrently(
+        spark, score_lyrics, lambda: catalog_graph(tables["songs"], tables["performers"])
     )
 
     def score_items(kind: str, label: str) -> DataFrame:
-        labels = label_table(spark, [label])
-        ranks = closeness(graph, kind, labels).withColumnRenamed("label", "artist")
-        if kind == "song":
-            item, alike = "song_id", similarity.similar_songs(signed, labels)
-        else:
-            item, alike = "artist", similarity.similar_composers(signed, labels).toDF("artist", "jaccard")
-        met = alike.join(ranks.select(item, "rank"), item)
+        ranks = closeness(graph, kind, label_table(spark, [label])).withColumnRenamed("label", "artist")
+        item, alike = ("song_id", by_song) if kind == "song" else ("artist", by_composer)
+        met = alike.toDF(item, "label", "jaccard").where(F.col("label") == label).join(ranks.select(item, "rank"), item)
         scores = (F.round(name, 12).alias(name) for name in ("jaccard", "rank"))
         return materialize(met.select(F.lit(kind).alias("kind"), F.lit(label).alias("label"), item, *scores))
 

@@ -74,3 +74,16 @@ def test_seeds_too_many_to_broadcast_are_tiled_with_the_same_result(spark, awkwa
     monkeypatch.setattr(similarity, "MAX_BROADCAST_VALUES", 100)
     monkeypatch.setattr(tiles, "TILE_SIDE", 20)
     assert_same_frames(operator(songs, label_table(spark, ["hit"]), sign), broadcast)
+
+
+@pytest.mark.parametrize("tiled", [False, True])
+@pytest.mark.parametrize("operator", [similarity.similar_songs, similarity.similar_composers])
+def test_one_pass_gives_each_label_the_rows_that_it_gets_alone(spark, monkeypatch, operator, tiled):
+    names = ["a", "b", "c", None, "a"]
+    songs = frame(spark, SIGNED, [(i, names[i % 5], names[i % 4], [i % 2, 2 + i % 3, 5 + i % 4]) for i in range(40)])
+    alone = {label: operator(songs, label_table(spark, [label])).collect() for label in "ab"}
+    if tiled:
+        monkeypatch.setattr(similarity, "MAX_BROADCAST_VALUES", 1)
+        monkeypatch.setattr(tiles, "TILE_SIDE", 5)
+    found = operator(songs, label_table(spark, ["a", "b", "a", "absent"]), each=True)
+    assert_rows(found, [(*row[:-1], label, row[-1]) for label, rows in alone.items() for row in rows])
