@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refrainery.functions.minhash import HashFamily, signature
-from refrainery.functions.sets import pack
+from refrainery.functions.sets import SetIndex, pack
 from refrainery.functions.vectors import term_vector
 
 
@@ -53,3 +53,16 @@ def test_a_batch_of_long_lyrics_is_signed_a_few_at_a_time(in_process):
     sign = signature("indices", HashFamily.random(8), 500)
     batch = pack(np.random.default_rng(3).integers(0, 500, 200 * 10_000), np.full(200, 10_000))
     assert peak_bytes(sign, batch) <= 1.5 * peak_bytes(sign, batch[150:])
+
+
+def test_scoring_against_a_large_repertoire_takes_the_memory_of_a_small_one():
+    def signatures(count):
+        return (np.arange(count)[:, None] % 40 * 1000 + np.arange(1000)).ravel(), np.full(count, 1000)
+
+    def peak_with(seeds):
+        index, songs = SetIndex(*signatures(seeds)), signatures(256)
+        expected = 1000 * (np.arange(256)[:, None] % 40 == np.arange(seeds) % 40)
+        np.testing.assert_array_equal(index.overlaps(*songs), expected)
+        return peak_bytes(lambda _: [index.overlaps(*songs)], range(256))
+
+    assert peak_with(1600) <= 1.5 * peak_with(200)
