@@ -66,3 +66,11 @@ def test_scoring_against_a_large_repertoire_takes_the_memory_of_a_small_one():
         return peak_bytes(lambda _: [index.overlaps(*songs)], range(256))
 
     assert peak_with(1600) <= 1.5 * peak_with(200)
+
+
+def test_encoding_builds_no_hash_table_of_the_vocabulary(in_process):
+    terms, pool = pa.array(map(str, range(500_000))), pa.default_memory_pool()
+    encode, before = term_vector("tokens", SimpleNamespace(value=terms), (1, 2)), pool.total_bytes_allocated()
+    (vectors,) = encode(iter([pa.array([["499999", "7", "x", "7"]])]))
+    assert vectors.to_pylist() == [{"indices": [7, 499_999], "counts": [2, 1]}]
+    assert pool.total_bytes_allocated() - before <= 2 * terms.nbytes
