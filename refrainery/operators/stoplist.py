@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refrainery.execution import checkpoint
+from refrainery.execution import checkpoint, shuffle_partitions
 from refrainery.functions.text import no_texts
 
 MAX_INLINE_TERMS = 20_000
@@ -53,8 +53,12 @@ class StopList:
             return df.withColumn(column, F.expr(f"filter(`{column}`, item -> NOT {_is_one_of('item', self.terms)})"))
         rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
         items = rows.select("_row", F.posexplode(column).alias("_position", "_term"))
+        unlisted = items.join(self.table, "_term", "left_anti")
+        if (tasks := rows.rdd.getNumPartitions()) > shuffle_partitions(df.sparkSession):
+            # At the session's fixed width, the tasks here and in every later step would grow with the table.
+            rows, unlisted = rows.repartition(tasks, "_row"), unlisted.repartition(tasks, "_row")
         in_order = F.sort_array(F.collect_list(F.struct("_position", "_term")))["_term"]
-        kept = items.join(self.table, "_term", "left_anti").groupBy("_row").agg(in_order.alias("_kept"))
+        kept = unlisted.groupBy("_row").agg(in_order.alias("_kept"))
         filtered = rows.join(kept, "_row", "left").withColumn(column, F.coalesce("_kept", no_texts()))
         return filtered.select(*df.columns)
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from refrainery.operators.learning import classifier, themes, word_vectors
+from refrainery.operators.stoplist import MAX_INLINE_TERMS
 from refrainery.plans import models
-from tests.support import assert_rows, assert_same_frames, frame, rows_of, table_rows, words_of, write_tables
+from tests.support import assert_rows, assert_same_frames, frame, rows_of, settings, table_rows, words_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +180,17 @@ def test_the_words_to_cluster_lie_in_partitions_of_bounded_size(spark, sample_di
     songs, count = models._content_words(models.Tables(spark, sample_dir))
     sizes = songs.selectExpr("spark_partition_id() AS part").groupBy("part").count()
     assert max(size for _, size in sizes.collect()) <= count / 8
+
+
+def test_a_stop_list_too_long_to_inline_keeps_the_partitions_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("refrainery.execution.TEXT_BYTES_PER_TASK", 2_000)
+    folder = write_tables(
+        tmp_path,
+        songs=[(i, None, None, f"sea stop{i} moon{i} sea" if i % 10 else "stop0") for i in range(2000)],
+        stopwords=[(f"stop{i}",) for i in range(MAX_INLINE_TERMS + 1)],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        songs, count = models._content_words(models.Tables(spark, folder))
+    assert_rows(songs, [(i, ["sea", f"moon{i}", "sea"]) for i in range(2000) if i % 10])
+    sizes = songs.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    assert count == 1800 and max(size for _, size in sizes.collect()) <= count / 12
